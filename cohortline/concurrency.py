@@ -17,7 +17,9 @@ def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result
 
     If one fails, its error is raised once all have ended.
     """
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    if len(actions) < 2:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 

@@ -15,6 +15,8 @@ _PADDED_DATE = r"\A\d\d-\d\d-[1-9]\d\d\d"
 _LENIENT_DATE = r"(?s)\A *+(\d{1,2})- *+(\d{1,2})- *+(?=0{0,3}[1-9])(\d{1,4}).*"
 _TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 _INTEGER = r"\A[ \t]*+(?!-0*+2147483648)[+-]?\d++[ \t]*+\z"
+# Nearly every scale answer is one of these, and a set lookup is far cheaper than the pattern.
+_SMALL_INTEGERS = [str(number) for number in range(13)]
 _DECIMAL = r"\A[ \t]*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?[ \t]*+\z"
 
 
@@ -37,7 +39,7 @@ def read_date(text: Column) -> Column:
     # The cast wants a year of four to seven digits, which three more zeros always give.
     rewritten = F.regexp_replace(text, _LENIENT_DATE, "000$3-$2-$1")
     iso = F.when(text.rlike(_PADDED_DATE), reordered).when(text.rlike(_LENIENT_DATE), rewritten)
-    return iso.try_cast("date")
+    return F.when(F.octet_length(text) >= len("1-1-1"), iso).try_cast("date")
 
 
 def read_timestamp_day(text: Column) -> Column:
@@ -47,10 +49,7 @@ def read_timestamp_day(text: Column) -> Column:
 
 def read_integer(text: Column) -> Column:
     """Read an optionally signed whole number of magnitude at most 2,147,483,647."""
-    # Nearly every scale answer is one character long and is spared the regular expression.
-    one_digit = F.lit("0123456789").contains(text)
-    readable = F.when(F.octet_length(text) == 1, one_digit).otherwise(text.rlike(_INTEGER))
-    return F.when(readable, text.try_cast("int"))
+    return F.when(text.isin(_SMALL_INTEGERS) | text.rlike(_INTEGER), text.try_cast("int"))
 
 
 def read_double(text: Column) -> Column:
@@ -60,7 +59,9 @@ def read_double(text: Column) -> Column:
 
 def finite(number: Column) -> Column:
     """Null for an infinity or NaN."""
-    return F.when(F.abs(number) < float("inf"), number)
+    # The remainder is the number itself if that is finite, and NaN otherwise. A test in a ``when``
+    # would compute the number twice.
+    return F.nanvl(number % float("inf"), F.lit(None))
 
 
 def read_boolean(text: Column, true: str, false: str) -> Column:

@@ -36,7 +36,7 @@ def cluster(
         if len(found) == wanted:
             break
         # A cluster can end up empty. Starting from distinct points makes that unlikely to repeat.
-        means = KMeans(k=k, seed=attempt, maxIter=300, tol=1e-3)
+        means = KMeans(k=k, seed=attempt, maxIter=300, tol=1e-3, solver="row")
         if attempt:
             means.setInitMode("random").setWeightCol("count")
         model = means.fit(vectors.groupBy("features").count() if attempt else vectors)
@@ -69,7 +69,7 @@ def cluster_progression(
 
     Each profile's size and mean slopes are published.
     """
-    slopes = fit_slopes(Registry.open(spark, snapshot_dir, period).daily_totals)
+    slopes = fit_slopes(Registry(spark, snapshot_dir, period).daily_totals)
     points = materialise(slopes.where(F.col("span_days") >= MIN_SPAN_DAYS))
     members, centres = cluster(points, REGION_SLOPES, profiles, order_by="slope_total")
     Store(spark, output_dir).write("progression_profiles", centres.coalesce(1))

@@ -93,7 +93,7 @@ def cox_hazard_ratios(
     """Estimate how age, sex, bulbar onset, the C9 result and riluzole bear on survival."""
     covariates = {"age_decades": age_above_typical(), **baseline_flags()}
     subjects = (
-        Registry.open(spark, snapshot_dir, period)
+        Registry(spark, snapshot_dir, period)
         .followed_patients.where(F.isnotnull("age_years"))
         .withColumns({"time": F.col("follow_up_days"), "event": F.col("died"), **covariates})
     )

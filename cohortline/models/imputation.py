@@ -103,7 +103,7 @@ def impute_missing_items(
     """
     store, names = Store(spark, output_dir), F.lit(list(IMPUTED_ITEMS))
     hidden = F.get(names, F.pmod("row_no", F.lit(_SIZE)).cast("int"))
-    forms = Registry.open(spark, snapshot_dir).functional.withColumn("test_item", hidden)
+    forms = Registry(spark, snapshot_dir).functional.withColumn("test_item", hidden)
     completed = store.write("completed_assessments", complete_forms(forms))
 
     value = F.element_at(F.array(*IMPUTED_ITEMS), F.array_position(names, F.col("item")).cast("int"))

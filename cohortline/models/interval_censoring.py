@@ -58,7 +58,7 @@ def interval_censored_peg_onset(
 
     The need arises at some time between the last visit that says no and the first that says yes.
     """
-    registry = Registry.open(spark, snapshot_dir, period)
+    registry = Registry(spark, snapshot_dir, period)
     diagnoses = current_record(registry.clinical, "fecha_diagnostico")
     advised, days = F.col("indicacion_peg"), F.datediff("fecha_visita", "fecha_diagnostico")
     month = F.floor(days / MONTH_DAYS)

@@ -251,7 +251,7 @@ def joint_progression_survival(
     decline rate, corrected for dropout by death, are published. Totals off the scale and visits
     dated after death are left out.
     """
-    registry, store = Registry.open(spark, snapshot_dir, period), Store(spark, output_dir)
+    registry, store = Registry(spark, snapshot_dir, period), Store(spark, output_dir)
     traits = registry.patient_summary.select(
         "pid",
         "died",

@@ -28,7 +28,7 @@ def stage_forecast(
     The chain is learned from consecutive staged days of registered patients. Those who died make
     one more move, from their last stage to death.
     """
-    registry = Registry.open(spark, snapshot_dir, period)
+    registry = Registry(spark, snapshot_dir, period)
     stages = registry.daily_scores.where(F.isnotnull("mitos")).select(
         "pid", F.col("mitos").alias("origin"), F.lead("mitos").over(history()).alias("next_stage")
     )

@@ -159,7 +159,7 @@ def mixed_effects_progression(
 
     The fewer visits a patient has, the nearer their line stays to that of the whole registry.
     """
-    visits = on_own_clock(Registry.open(spark, snapshot_dir, period).daily_totals)
+    visits = on_own_clock(Registry(spark, snapshot_dir, period).daily_totals)
     sums = materialise(visits.groupBy("pid").agg(*(v.alias(k) for k, v in visit_sums().items())))
     return with_posterior(with_parameters(sums, fit_population(sums).parameters())).select(
         "pid",

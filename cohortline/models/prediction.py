@@ -90,7 +90,7 @@ def predict_one_year_death(
     A logistic regression is fitted to patients diagnosed before ``split``. The outcome is unknown,
     and not learned from, where a living patient was followed for a year or less.
     """
-    registry, store = Registry.open(spark, snapshot_dir, period), Store(spark, output_dir)
+    registry, store = Registry(spark, snapshot_dir, period), Store(spark, output_dir)
     features = _risk_features()
     days_left = F.datediff("end_date", "fecha_visita")
     outcome = F.when(days_left > RISK_HORIZON_DAYS, False).when(F.col("died"), True)
@@ -176,7 +176,7 @@ def forecast_next_score(
     A linear model of the change is fitted to visits before ``split``, with every patient weighing
     the same, and forecasts the visits since.
     """
-    registry, store = Registry.open(spark, snapshot_dir, period), Store(spark, output_dir)
+    registry, store = Registry(spark, snapshot_dir, period), Store(spark, output_dir)
     features = _change_features()
     held_out = F.col("fecha_visita") >= day_literal(split)
     n_training = F.count_if(~held_out).over(Window.partitionBy("pid"))

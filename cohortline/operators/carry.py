@@ -104,11 +104,11 @@ def attach_nearest(
         .groupBy(*day_keys)
         .agg(*(last_known(name, row_number).alias(name) for name in sources))
     )
-    forwards = Window.partitionBy(key).orderBy(date_column)
-    backwards = Window.partitionBy(key).orderBy(F.desc(date_column))
+    timeline = Window.partitionBy(key).orderBy(date_column)
 
     def nearest(name: str) -> Column:
-        earlier, later = carried(name, forwards), carried(name, backwards)
+        earlier = carried(name, timeline)
+        later = F.expr(f"lead({name}) IGNORE NULLS").over(timeline)
         back = F.datediff(date_column, earlier[date_column])
         ahead = F.datediff(later[date_column], date_column)
         best = F.least(back, ahead, F.lit(within_days))

@@ -32,7 +32,7 @@ def validate_corrections(
     a later one overrides is ``superseded``, which is no failure.
     """
     store = Store(spark, output_dir)
-    statuses = check_corrections(Registry.open(spark, snapshot_dir))
+    statuses = check_corrections(Registry(spark, snapshot_dir))
     checked = store.write("checked_corrections", statuses)
     report_failures(checked, store.table("failed_corrections"), strict=strict)
     return checked
@@ -46,7 +46,7 @@ def apply_patches(
     Forms without a patient or a date are kept, unpatched. Returns one row per overwritten cell.
     Patches that cannot apply are reported, and stop the job if ``strict`` is set.
     """
-    registry, store = Registry.open(spark, snapshot_dir), Store(spark, output_dir)
+    registry, store = Registry(spark, snapshot_dir), Store(spark, output_dir)
     patches = registry.raw("patches")
 
     def publish(form: Form) -> None:
@@ -95,7 +95,7 @@ def purge_excluded_patients(
     changed. Each table is rewritten whole, so its current files no longer hold the rows. Outdated
     files of this run are removed, and those of earlier runs are logged for whoever owns retention.
     """
-    registry, store = Registry.open(spark, snapshot_dir), Store(spark, output_dir)
+    registry, store = Registry(spark, snapshot_dir), Store(spark, output_dir)
     pids = curation.excluded_pids(registry.raw("exclusions"))
     tables = {form.table: store.table(form.table) for form in FORMS}
 

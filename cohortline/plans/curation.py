@@ -20,7 +20,7 @@ def curate_patients(
 
     The levels of each category, and whether they are ordered, are stored as field metadata.
     """
-    patients = Registry.open(spark, snapshot_dir).patients
+    patients = Registry(spark, snapshot_dir).patients
     return Store(spark, output_dir).write("curate_patients", patients)
 
 
@@ -31,7 +31,7 @@ def curate_clinical(
 
     Exclusions that match no form are reported, and stop the job if ``strict`` is set.
     """
-    registry, store = Registry.open(spark, snapshot_dir), Store(spark, output_dir)
+    registry, store = Registry(spark, snapshot_dir), Store(spark, output_dir)
     clinical = registry.clinical
     return publish_corrected(
         lambda: store.write("curate_clinical", clinical),
@@ -48,7 +48,7 @@ def curate_nutrition(
 
     Patches that cannot apply are reported, and stop the job if ``strict`` is set.
     """
-    registry, store = Registry.open(spark, snapshot_dir), Store(spark, output_dir)
+    registry, store = Registry(spark, snapshot_dir), Store(spark, output_dir)
     visits = sort_rows(registry.nutrition, *VISIT_KEYS, "row_no")
     return publish_corrected(
         lambda: store.write("curate_nutrition", visits),
@@ -65,7 +65,7 @@ def curate_respiratory(
 
     Patches that cannot apply are reported, and stop the job if ``strict`` is set.
     """
-    registry, store = Registry.open(spark, snapshot_dir), Store(spark, output_dir)
+    registry, store = Registry(spark, snapshot_dir), Store(spark, output_dir)
     visits = sort_rows(registry.respiratory, *VISIT_KEYS, "row_no")
     return publish_corrected(
         lambda: store.write("curate_respiratory", visits),
@@ -79,7 +79,7 @@ def curate_functional(
     spark: SparkSession, snapshot_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish typed assessments, without blank forms and hand-entered totals."""
-    assessments = Registry.open(spark, snapshot_dir).functional
+    assessments = Registry(spark, snapshot_dir).functional
     return Store(spark, output_dir).write("curate_functional", assessments)
 
 
@@ -90,7 +90,7 @@ def union_visit_forms(
 
     Returns the shared keys and two telling columns of each kind.
     """
-    forms = stack_labelled("form_table", Registry.open(spark, snapshot_dir).visit_forms)
+    forms = stack_labelled("form_table", Registry(spark, snapshot_dir).visit_forms)
     shown = ("caminar", "kings_r", "pcf", "portador_vmni", "peso", "portador_peg")
     stored = Store(spark, output_dir).write("union_visit_forms", forms)
     return stored.select("form_table", "row_no", *VISIT_KEYS, *shown)
@@ -103,7 +103,7 @@ def rejected_forms(
 
     A table's raw rows are exactly its curated rows plus its rejected rows.
     """
-    registry, store = Registry.open(spark, snapshot_dir), Store(spark, output_dir)
+    registry, store = Registry(spark, snapshot_dir), Store(spark, output_dir)
     excluded = only_keys(registry.raw(CLINICAL.table), excluded_pids(registry.raw("exclusions")))
     rejected = {
         CLINICAL.table: excluded.withColumn("reason", F.lit("excluded")),

@@ -46,7 +46,7 @@ SKETCH_SHARDS = 64
 
 def missing_value_profile(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Count each kind of missing answer, and the distinct real ones, in every raw column."""
-    tables = Registry.open(spark, snapshot_dir).raw_forms
+    tables = Registry(spark, snapshot_dir).raw_forms
     text, answered = F.col("text"), parsing.answer(F.col("text")).isNotNull()
     dash, no_answer = parsing.MARKERS
     classes = {
@@ -96,7 +96,7 @@ def _unreadable_cells(raw: DataFrame, form: Form) -> DataFrame:
 
 def unreadable_values(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """List the raw answers that typing silently turns into null, so that staff can patch them."""
-    tables = Registry.open(spark, snapshot_dir).raw_forms
+    tables = Registry(spark, snapshot_dir).raw_forms
     refused = {form.table: _unreadable_cells(tables[form.table], form) for form in FORMS}
     return (
         stack_labelled("form_table", refused)
@@ -118,7 +118,7 @@ def repeated_forms(
 
     Copies agree in patient and all answers; the first is kept. Returns one row per surplus copy.
     """
-    tables, store = Registry.open(spark, snapshot_dir).raw_forms, Store(spark, output_dir)
+    tables, store = Registry(spark, snapshot_dir).raw_forms, Store(spark, output_dir)
     digests = materialise(
         stack_labelled(
             "form_table",
@@ -162,7 +162,7 @@ def _answers_of_shared_days(forms: DataFrame, fields: tuple[str, ...]) -> DataFr
 
 def same_day_conflicts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Find the patient-days and fields on which forms of one kind contradict each other."""
-    visits = Registry.open(spark, snapshot_dir).visit_forms
+    visits = Registry(spark, snapshot_dir).visit_forms
     answers = {t: _answers_of_shared_days(visits[t], names) for t, names in SAME_DAY_FIELDS.items()}
     return (
         stack_labelled("form_table", answers)
@@ -180,7 +180,7 @@ def chronology_violations(
     spark: SparkSession, snapshot_dir: str, *, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Flag visits and diagnoses dated before birth, after death or outside the registry's time."""
-    registry = Registry.open(spark, snapshot_dir, period)
+    registry = Registry(spark, snapshot_dir, period)
 
     def dated(forms: DataFrame, date_column: str) -> DataFrame:
         return forms.select("row_no", "pid", F.col(date_column).alias("event_date"))

@@ -20,7 +20,7 @@ ALIAS_RATIO = 5
 
 def patient_key_audit(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Find patient keys that lack exactly one registration, one clinical form or any visit."""
-    tables = Registry.open(spark, snapshot_dir).raw_forms
+    tables = Registry(spark, snapshot_dir).raw_forms
     table = F.col("form_table")
     counts = {
         "n_registrations": table == PATIENTS.table,
@@ -52,7 +52,7 @@ def link_duplicate_patients(spark: SparkSession, snapshot_dir: str) -> DataFrame
     Keys belong together if a chain of shared hospital numbers or health cards connects them. The
     holders of an identifier are each linked to the lowest of them, not to one another.
     """
-    patients = Registry.open(spark, snapshot_dir).patients.where(F.isnotnull("pid"))
+    patients = Registry(spark, snapshot_dir).patients.where(F.isnotnull("pid"))
     identifiers = {
         "nhc": {"value": F.col("nhc").cast("string")},
         "cip": {"value": F.translate(F.trim("cip"), ascii_lowercase, ascii_uppercase)},
@@ -87,7 +87,7 @@ def municipality_alias_candidates(spark: SparkSession, snapshot_dir: str) -> Dat
     Of the names within two edits, the closest wins, then the most common, then the first.
     """
     names = materialise(
-        Registry.open(spark, snapshot_dir)
+        Registry(spark, snapshot_dir)
         .patients.groupBy(F.col("municipio_residencia").alias("spelling"))
         .agg(F.count("*").alias("n_rows"))
     ).where(F.col("spelling") != "")

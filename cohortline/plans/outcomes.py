@@ -21,7 +21,7 @@ def patient_summary(
     spark: SparkSession, snapshot_dir: str, *, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Build one analysis row per registered patient: baseline traits, visit span and outcome."""
-    return Registry.open(spark, snapshot_dir, period).patient_summary
+    return Registry(spark, snapshot_dir, period).patient_summary
 
 
 def time_to_milestones(
@@ -31,7 +31,7 @@ def time_to_milestones(
 
     A milestone that was not reached is censored at the end of the patient's follow-up.
     """
-    registry = Registry.open(spark, snapshot_dir, period)
+    registry = Registry(spark, snapshot_dir, period)
     answers = stack(
         [
             registry.nutrition.select(*VISIT_KEYS, *PEG_FLAGS),
@@ -68,7 +68,7 @@ def lost_to_follow_up(
     after_days: int = 180,
 ) -> DataFrame:
     """List the patients not known to be dead who have gone unseen too long, with their last total."""
-    registry = Registry.open(spark, snapshot_dir, period)
+    registry = Registry(spark, snapshot_dir, period)
     last_scores = registry.daily_totals.groupBy("pid").agg(
         F.max_by("alsfrs_total", "fecha_visita").alias("last_total"),
         F.max("fecha_visita").alias("last_scored"),
@@ -113,6 +113,6 @@ def survival_curves(
 ) -> DataFrame:
     """Estimate survival after diagnosis by Kaplan-Meier, overall and by region of onset."""
     groups = F.array(F.lit("all"), F.coalesce("patron_debilidad_inicial", F.lit("unknown")))
-    followed = Registry.open(spark, snapshot_dir, period).followed_patients
+    followed = Registry(spark, snapshot_dir, period).followed_patients
     subjects = followed.withColumn("onset", F.explode(groups))
     return kaplan_meier(subjects, "onset", "follow_up_days", "died")

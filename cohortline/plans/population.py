@@ -36,7 +36,7 @@ def monthly_caseload(
     between, so the spreading does not grow with the data.
     """
     spans = (
-        Registry.open(spark, snapshot_dir, period)
+        Registry(spark, snapshot_dir, period)
         .followed_patients.groupBy(
             _month_number("fecha_diagnostico").alias("first"), _month_number("end_date").alias("last")
         )
@@ -92,7 +92,7 @@ def baseline_characteristics(
         "onset": F.coalesce("patron_debilidad_inicial", F.lit("unknown")),
     }
     return (
-        Registry.open(spark, snapshot_dir, period)
+        Registry(spark, snapshot_dir, period)
         .diagnosed_patients.withColumns(dimensions)
         .cube(*dimensions)
         .agg(
@@ -111,7 +111,7 @@ def genetic_testing_yield(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     results = {gene: f"estudio_gen_{gene}" for gene in GENES}
     familial = F.col("historia_familiar_motoneurona")
     family_history = F.when(familial, "familial").when(~familial, "sporadic").otherwise("unknown")
-    clinical = Registry.open(spark, snapshot_dir).clinical
+    clinical = Registry(spark, snapshot_dir).clinical
     return (
         current_record(clinical, "historia_familiar_motoneurona", *results.values())
         .select(
@@ -146,7 +146,7 @@ def approx_patients_seen(
     One mergeable sketch per kind and month is published, so that ``patients_seen`` can estimate
     any other span without the forms.
     """
-    visits = Registry.open(spark, snapshot_dir, period).visit_forms
+    visits = Registry(spark, snapshot_dir, period).visit_forms
     monthly = Store(spark, output_dir).write(
         "monthly_patient_sketches",
         stack_labelled("form_table", {name: v.select(*VISIT_KEYS) for name, v in visits.items()})
@@ -180,7 +180,7 @@ def approx_score_percentiles(
     spark: SparkSession, snapshot_dir: str, *, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Chart percentiles of ALSFRS-R total, weight and body mass index by quarter since diagnosis."""
-    registry = Registry.open(spark, snapshot_dir, period)
+    registry = Registry(spark, snapshot_dir, period)
     keys = list(VISIT_KEYS)
     values = stack(
         [

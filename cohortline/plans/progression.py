@@ -48,7 +48,7 @@ def progression_slopes(
     spark: SparkSession, snapshot_dir: str, *, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Fit each patient's monthly rate of change of the ALSFRS-R total and its four subscores."""
-    return fit_slopes(Registry.open(spark, snapshot_dir, period).daily_totals)
+    return fit_slopes(Registry(spark, snapshot_dir, period).daily_totals)
 
 
 def score_changes(
@@ -59,7 +59,7 @@ def score_changes(
     best = F.max("alsfrs_total").over(by_day.rangeBetween(-LOOKBACK_DAYS, -1))
     previous_day, previous_total = (F.lag(n).over(by_day) for n in ("fecha_visita", "alsfrs_total"))
     return (
-        Registry.open(spark, snapshot_dir, period)
+        Registry(spark, snapshot_dir, period)
         .daily_totals.select(
             *VISIT_KEYS,
             "alsfrs_total",
@@ -79,7 +79,7 @@ def monthly_score_grid(
     Every scored day emits the grid points from itself up to the next one, so there is no join.
     """
     first_day = F.first("fecha_visita").over(history())
-    segments = Registry.open(spark, snapshot_dir, period).daily_totals.select(
+    segments = Registry(spark, snapshot_dir, period).daily_totals.select(
         "pid",
         first_day.alias("first_day"),
         F.datediff("fecha_visita", first_day).alias("start"),
@@ -119,7 +119,7 @@ def stage_transitions(
     previous_day = F.lag("fecha_visita").over(history("staging"))
     leaving = F.sum("n_transitions").over(Window.partitionBy("staging", "from_stage"))
     return (
-        Registry.open(spark, snapshot_dir, period)
+        Registry(spark, snapshot_dir, period)
         .daily_scores.select(*VISIT_KEYS, one_row_each("staging", stagings))
         .where(F.isnotnull("to_stage"))
         .withColumns(
@@ -148,7 +148,7 @@ def weight_loss_trajectory(
     """
     weight, premorbid = F.col("peso"), F.col("peso_premorbido")
     weighings = (
-        Registry.open(spark, snapshot_dir, period)
+        Registry(spark, snapshot_dir, period)
         .nutrition.where(F.isnotnull("pid") & period.covers("fecha_visita") & (weight > 0))
         .groupBy(*VISIT_KEYS)
         .agg(
@@ -184,7 +184,7 @@ def support_episodes(
 
     An episode is a run of "yes" days, however far apart, and ends on the next "no" day.
     """
-    registry = Registry.open(spark, snapshot_dir, period)
+    registry = Registry(spark, snapshot_dir, period)
     answers = {
         device: forms.select("row_no", *VISIT_KEYS, F.col(f"portador_{device}").alias("in_use"))
         for device, forms in (("peg", registry.nutrition), ("vmni", registry.respiratory))

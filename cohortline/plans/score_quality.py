@@ -24,7 +24,7 @@ def stored_score_audit(
 
     The disagreeing forms are published with both values. Returns counts and gaps per outcome.
     """
-    registry = Registry.open(spark, snapshot_dir)
+    registry = Registry(spark, snapshot_dir)
     assessments = (
         curation.functional(registry.raw(FUNCTIONAL.table), keep_tallies=True)
         .withColumns({f"stored_{name}": read_integer(F.col(name)) for name in TALLIES})
@@ -61,7 +61,7 @@ def stored_score_audit(
 def kings_agreement(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Cross the rater's King's stage with each computed one, with agreement and Cohen's kappa."""
     cross_table = (
-        Registry.open(spark, snapshot_dir)
+        Registry(spark, snapshot_dir)
         .scored_visits.where(F.col("kings_r").isin(*KINGS_STAGES))
         .unpivot("kings_r", ["kings_c", "kings_visit"], "stage_rule", "computed_stage")
         .where(F.isnotnull("computed_stage"))
@@ -97,7 +97,7 @@ def score_completeness(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     )
     off_scale = (F.least(*ITEMS) < 0) | (F.greatest(*ITEMS) > NORMAL)
     return (
-        Registry.open(spark, snapshot_dir)
+        Registry(spark, snapshot_dir)
         .scored_visits.groupBy(F.year("fecha_visita").alias("visit_year"), status.alias("status"))
         .agg(
             F.count("*").alias("n_rows"),

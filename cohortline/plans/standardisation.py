@@ -56,7 +56,7 @@ def std_education_employment(spark: SparkSession, snapshot_dir: str) -> DataFram
 
 def std_municipality(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Repair the patients' place names and fold them to ASCII."""
-    return Registry.open(spark, snapshot_dir).patients.select("row_no", "municipio_residencia")
+    return Registry(spark, snapshot_dir).patients.select("row_no", "municipio_residencia")
 
 
 def std_cognition(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def respiratory_readings(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     )
     reading = F.when(below_limit, F.col("limit")).otherwise(F.col("number"))
     return (
-        Registry.open(spark, snapshot_dir)
+        Registry(spark, snapshot_dir)
         .respiratory.select("row_no", *VISIT_KEYS, one_row_each("measure", measures))
         .where(F.isnotnull("text"))
         .withColumn("number", read_double(F.col("text")))
@@ -130,7 +130,7 @@ def category_levels(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     An open category has the labels that occur, in code point order. An ordered one has all its
     declared levels, used or not.
     """
-    registry = Registry.open(spark, snapshot_dir)
+    registry = Registry(spark, snapshot_dir)
 
     def labels(forms: DataFrame, *fields: str) -> DataFrame:
         return forms.unpivot([], list(fields), "field", "label").dropna()

@@ -40,7 +40,7 @@ def merge_form_updates(
     The table starts as a copy of the snapshot. Each batch is published on its own, so a stopped
     merge leaves a readable table; neither the order of batches nor repeating one matters.
     """
-    registry = Registry.open(spark, snapshot_dir)
+    registry = Registry(spark, snapshot_dir)
     table = Store(spark, output_dir).table("merged_assessments")
     if not table.exists():
         table.write(change_log.as_changes(registry.raw(FUNCTIONAL.table)))
@@ -54,7 +54,7 @@ def snapshot_diff(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
     Only forms named in the change log can differ, so only those are compared.
     """
-    registry = Registry.open(spark, snapshot_dir)
+    registry = Registry(spark, snapshot_dir)
     changes = registry.raw(UPDATES)
     old = only_keys(registry.raw(FUNCTIONAL.table), changes.select("row_no"))
     new = change_log.live_forms(change_log.winning_changes(changes))
@@ -98,7 +98,7 @@ def incremental_rescore(
     The snapshot is scored first if the output folder has no scores yet. A refresh is published in
     one step and can be repeated.
     """
-    registry = Registry.open(spark, snapshot_dir)
+    registry = Registry(spark, snapshot_dir)
     table = Store(spark, output_dir).table("current_scores")
     if not table.exists():
         table.write(registry.scored_visits, properties={"regions": registry.table_wide_regions})

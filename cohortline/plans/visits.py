@@ -17,7 +17,7 @@ PLAUSIBLE_HEIGHT_CM = (100, 250)
 
 def visit_spine(spark: SparkSession, snapshot_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the follow-up table: every patient-day with a visit form of any kind."""
-    spine = Registry.open(spark, snapshot_dir).visit_spine
+    spine = Registry(spark, snapshot_dir).visit_spine
     return Store(spark, output_dir).write("visit_spine", spine)
 
 
@@ -26,7 +26,7 @@ def peg_state_timeline(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
     A later "no" overrides a "yes", and undated forms inherit the patient's latest state.
     """
-    registry = Registry.open(spark, snapshot_dir)
+    registry = Registry(spark, snapshot_dir)
     return full_timeline(registry.functional, registry.nutrition, registry.respiratory)
 
 
@@ -43,13 +43,13 @@ def scored_visits(
     An assessment appears once per nutrition form of its day. Until a patient's tube state is known
     there is no telling which cutting item applies, so fine motor score and total are null.
     """
-    scored = Registry.open(spark, snapshot_dir).scored_visits
+    scored = Registry(spark, snapshot_dir).scored_visits
     return Store(spark, output_dir).write("scored_visits", published_scores(scored))
 
 
 def kings_stage(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Give King's stage of each scored visit by the table-wide rule and by the visit's own items."""
-    scored = Registry.open(spark, snapshot_dir).scored_visits
+    scored = Registry(spark, snapshot_dir).scored_visits
     return scored.select(*PAIR_KEYS, *VISIT_KEYS, "kings_c", "kings_visit")
 
 
@@ -58,7 +58,7 @@ def mitos_stage(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
     ``mitos_strict`` counts communication as lost only if both speech and handwriting are.
     """
-    return Registry.open(spark, snapshot_dir).functional.select(
+    return Registry(spark, snapshot_dir).functional.select(
         "row_no",
         *VISIT_KEYS,
         *(lost.alias(domain) for domain, lost in scores.mitos_domains().items()),
@@ -71,7 +71,7 @@ def daily_scores(
     spark: SparkSession, snapshot_dir: str, *, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Reduce scored visits to the last one per patient and plausible day, for progression studies."""
-    return Registry.open(spark, snapshot_dir, period).daily_scores
+    return Registry(spark, snapshot_dir, period).daily_scores
 
 
 def first_assessments(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def first_assessments(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
     Undated assessments are the baseline only of a patient who has no dated one.
     """
-    assessments = Registry.open(spark, snapshot_dir).functional
+    assessments = Registry(spark, snapshot_dir).functional
     baseline = earliest_rows(assessments, ["pid"], "fecha_visita")
     return baseline.select("row_no", *VISIT_KEYS, *scores.ITEMS, scores.mitos_stage().alias("mitos"))
 
@@ -92,7 +92,7 @@ def bmi_backfill(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """
     height = F.when(F.col("estatura").between(*PLAUSIBLE_HEIGHT_CM), F.col("estatura"))
     visits = (
-        Registry.open(spark, snapshot_dir)
+        Registry(spark, snapshot_dir)
         .nutrition.where(F.isnotnull("pid"))
         .select("row_no", *VISIT_KEYS, "peso", height.alias("estatura"), "imc")
     )
@@ -112,7 +112,7 @@ def assessments_with_measurements(
 
     Gaps are in days, negative for a measurement before the assessment.
     """
-    registry = Registry.open(spark, snapshot_dir)
+    registry = Registry(spark, snapshot_dir)
     keys = ("row_no", *VISIT_KEYS)
     measurements = {
         "respiratory": registry.respiratory.select(*keys, "pcf", "portador_vmni"),

@@ -1,15 +1,17 @@
 """One snapshot of the registry and the tables derived from it."""
 
-from collections.abc import Callable
-from functools import cache, cached_property, partial
+from collections.abc import Mapping
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.registry import curation, forms, scoring, timeline
+from cohortline.concurrency import for_each
+from cohortline.registry import curation, scoring, timeline
 from cohortline.registry.forms import CLINICAL, FUNCTIONAL, NUTRITION, PATIENTS, RESPIRATORY
 from cohortline.registry.period import DEFAULT_PERIOD, Period
 from cohortline.registry.summary import summarise_patients
+from cohortline.sources.schemas import FORM_SCHEMAS, SNAPSHOT_TABLES
 from cohortline.sources.snapshot import read_table
 
 
@@ -17,25 +19,36 @@ class Registry:
     """Lazy views of a snapshot. A raw table is opened only when a view needs it.
 
     Args:
-        raw: gives the raw table of a name.
+        snapshot_dir: the folder with the raw tables.
         period: the days on which events are plausible.
+        tables: raw tables to use in place of the folder's, such as streams or database reads.
     """
 
-    def __init__(self, raw: Callable[[str], DataFrame], period: Period = DEFAULT_PERIOD):
-        self.raw = cache(raw)
-        self.period = period
+    def __init__(
+        self,
+        spark: SparkSession,
+        snapshot_dir: str,
+        period: Period = DEFAULT_PERIOD,
+        tables: Mapping[str, DataFrame] | None = None,
+    ):
+        self.spark, self.snapshot_dir, self.period = spark, snapshot_dir, period
+        self._tables = dict(tables or {})
 
-    @classmethod
-    def open(
-        cls, spark: SparkSession, snapshot_dir: str, period: Period = DEFAULT_PERIOD
-    ) -> "Registry":
-        """The registry whose raw tables lie in a snapshot folder."""
-        return cls(partial(read_table, spark, snapshot_dir), period)
+    def open(self, *names: str) -> list[DataFrame]:
+        """These raw tables. Checking a table's columns takes a small job, so that is done at once."""
+        unopened = [name for name in names if name not in self._tables]
+        read = partial(read_table, self.spark, self.snapshot_dir)
+        self._tables |= for_each(self.spark, unopened, read)
+        return [self._tables[name] for name in names]
+
+    def raw(self, name: str) -> DataFrame:
+        """One raw table."""
+        return self.open(name)[0]
 
     @cached_property
     def raw_forms(self) -> dict[str, DataFrame]:
         """The five raw form tables, by name."""
-        return {form.table: self.raw(form.table) for form in forms.FORMS}
+        return dict(zip(FORM_SCHEMAS, self.open(*FORM_SCHEMAS), strict=True))
 
     @cached_property
     def patients(self) -> DataFrame:
@@ -45,17 +58,17 @@ class Registry:
     @cached_property
     def clinical(self) -> DataFrame:
         """Curated clinical forms, without the excluded patients."""
-        return curation.clinical(self.raw(CLINICAL.table), self.raw("exclusions"))
+        return curation.clinical(*self.open(CLINICAL.table, "exclusions"))
 
     @cached_property
     def nutrition(self) -> DataFrame:
         """Curated nutrition forms."""
-        return curation.nutrition(self.raw(NUTRITION.table), self.raw("patches"))
+        return curation.nutrition(*self.open(NUTRITION.table, "patches"))
 
     @cached_property
     def respiratory(self) -> DataFrame:
         """Curated respiratory forms."""
-        return curation.respiratory(self.raw(RESPIRATORY.table), self.raw("patches"))
+        return curation.respiratory(*self.open(RESPIRATORY.table, "patches"))
 
     @cached_property
     def functional(self) -> DataFrame:
@@ -65,6 +78,7 @@ class Registry:
     @cached_property
     def visit_forms(self) -> dict[str, DataFrame]:
         """The three curated visit tables, by the name of their raw table."""
+        self.open(FUNCTIONAL.table, RESPIRATORY.table, NUTRITION.table, "patches")
         return {
             FUNCTIONAL.table: self.functional,
             RESPIRATORY.table: self.respiratory,
@@ -84,7 +98,7 @@ class Registry:
     @cached_property
     def table_wide_regions(self) -> dict[str, bool | None]:
         """The regions that ``kings_c`` shares between all visits. This runs a short Spark job."""
-        return scoring.table_wide_regions(self.functional, self.nutrition, self.respiratory)
+        return scoring.table_wide_regions(*self.visit_forms.values())
 
     @cached_property
     def scored_visits(self) -> DataFrame:
@@ -94,6 +108,7 @@ class Registry:
     @cached_property
     def daily_scores(self) -> DataFrame:
         """The last assessment of each patient on each plausible day."""
+        self.open(FUNCTIONAL.table, NUTRITION.table, "patches")
         return scoring.score_days(self.functional, self.nutrition, self.period)
 
     @cached_property
@@ -104,6 +119,7 @@ class Registry:
     @cached_property
     def patient_summary(self) -> DataFrame:
         """One row per registered patient."""
+        self.open(*SNAPSHOT_TABLES)
         return summarise_patients(self.patients, self.clinical, self.visit_spine, self.period)
 
     @cached_property

@@ -53,6 +53,8 @@ FORM_SCHEMAS = {
     """),
 }
 
+SNAPSHOT_TABLES = (*FORM_SCHEMAS, "patches", "exclusions")
+
 CHANGE_FIELDS = (
     StructField("change_no", LongType()),
     StructField("snapshot_date", DateType()),

@@ -29,7 +29,7 @@ _LAYER, _TOP_LAYER, _CLEARED = "_layer", "_top_layer", "_cleared"
 
 
 class VersionedTable:
-    """A stored table that is written whole, or amended key by key."""
+    """A stored table that is written whole, amended key by key, or appended to."""
 
     def __init__(self, folder: Location):
         self.folder = folder
@@ -87,17 +87,12 @@ class VersionedTable:
             key: the same columns in every call. They may be null and need not be unique.
             cleared: further keys whose stored rows go even if ``rows`` has none for them.
         """
-        manifest = self._manifest()
-        if manifest is None:
-            self.write(rows)
-            return
-        if manifest.setdefault("key", list(key)) != list(key):
-            raise ValueError(f"{self.folder.path} is amended by {manifest['key']}, not by {key}")
-        if cleared is not None:
-            rows = stack([rows, cleared.select(*key).withColumn(_CLEARED, F.lit(True))])
-        manifest = self._publish(rows, manifest, manifest["layers"])
-        if len(manifest["layers"]) - 1 > MAX_AMENDMENTS:
-            self._fold(manifest)
+        marks = [] if cleared is None else [cleared.select(*key, F.lit(True).alias(_CLEARED))]
+        self._amend(rows, marks, list(key), {})
+
+    def append(self, rows: DataFrame, properties: Mapping | None = None) -> None:
+        """Add rows. ``properties`` change in the same step, so they can record what was added."""
+        self._amend(rows, [], [], dict(properties or {}))
 
     def discard_superseded(self) -> list[str]:
         """Remove the outdated folders that this object wrote.
@@ -140,6 +135,18 @@ class VersionedTable:
         (target / _MANIFEST).create_text(json.dumps(published))
         return published
 
+    def _amend(self, rows: DataFrame, marks: list, key: list[str], properties: dict) -> None:
+        manifest = self._manifest()
+        if manifest is None:
+            self.write(rows, properties=properties)
+            return
+        if manifest.setdefault("key", key) != key:
+            raise ValueError(f"{self.folder.path} is amended by {manifest['key']}, not by {key}")
+        manifest["properties"] |= properties
+        manifest = self._publish(stack([rows, *marks]), manifest, manifest["layers"])
+        if len(manifest["layers"]) - 1 > MAX_AMENDMENTS:
+            self._fold(manifest)
+
     def _fold(self, manifest: dict) -> None:
         # What the previous fold outdated goes now; what this one outdates stays for open readers.
         self.discard_superseded()
@@ -162,6 +169,8 @@ class VersionedTable:
     def _overlay(self, manifest: dict, layers: list[str]) -> DataFrame:
         """Each key's rows from the top layer that has the key, marks of cleared keys included."""
         bottom, *upper = (self._load(manifest, name, with_marks=True) for name in layers)
+        if not manifest["key"]:
+            return stack([bottom, *upper])
         amendments = stack(rows.withColumn(_LAYER, F.lit(n)) for n, rows in enumerate(upper))
         top = amendments.groupBy(*manifest["key"]).agg(F.max(_LAYER).alias(_TOP_LAYER))
         layered = join_on(stack([bottom, amendments]), top, manifest["key"])

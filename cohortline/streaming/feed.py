@@ -44,13 +44,13 @@ class StreamJob:
 
     def __init__(self, spark: SparkSession, snapshot_dir: str, output_dir: str | None, feed: Feed):
         self.spark, self.feed = spark, feed
-        self.snapshot = Registry.open(spark, snapshot_dir)
+        self.snapshot = Registry(spark, snapshot_dir)
         self.store = Store(spark, output_dir)
 
     def arriving(self, *tables: str) -> Registry:
         """The registry with these raw tables as streams; the others are the snapshot's."""
         streams = for_each(self.spark, tables, self._stream)
-        return Registry(lambda name: streams[name] if name in streams else self.snapshot.raw(name))
+        return Registry(self.spark, self.snapshot.snapshot_dir, tables=streams)
 
     def append(self, outputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Append each stream, exactly once, to the Parquet table of its name, and read it back."""
@@ -73,7 +73,8 @@ class StreamJob:
         self._run(name, rows.writeStream.outputMode("update").foreachBatch(handle))
         table = self.store.table(name)
         if not table.exists():
-            handle(self.spark.createDataFrame([], rows.schema), 0)
+            # Nothing has arrived yet; an empty batch from before the first makes the table.
+            handle(self.spark.createDataFrame([], rows.schema), -1)
         return table.read()
 
     def upsert(self, name: str, aggregate: DataFrame, key: Sequence[str]) -> DataFrame:

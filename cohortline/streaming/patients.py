@@ -88,7 +88,9 @@ def stream_scored_visits(
     answers = {FUNCTIONAL.table: ITEMS, NUTRITION.table: PEG_FLAGS}
 
     def rescore(forms: DataFrame, batch_no: int) -> None:
-        seen.replace(forms.withColumn("batch_no", F.lit(batch_no).cast("bigint")), ["batch_no"])
+        if seen.properties().get("last_batch") != batch_no:
+            numbered = forms.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+            seen.append(numbered, {"last_batch": batch_no})
         known = seen.read()
         theirs = only_keys(known, known.where(F.col("batch_no") == batch_no).select("pid"))
         with cached(theirs):
