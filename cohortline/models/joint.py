@@ -31,9 +31,9 @@ from cohortline.models.mixed_effects import (
     with_posterior,
 )
 from cohortline.operators.rows import small_table
-from cohortline.plans.progression import history
 from cohortline.registry import DEFAULT_PERIOD, Period, Registry
 from cohortline.registry.period import DAYS_PER_YEAR
+from cohortline.registry.timeline import history
 from cohortline.sources.storage import materialise
 from cohortline.sources.tables import Store
 

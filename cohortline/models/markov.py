@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.operators.rows import small_table
-from cohortline.plans.progression import history
 from cohortline.registry import DEFAULT_PERIOD, Period, Registry
+from cohortline.registry.timeline import history
 
 STATES = ("0", "1", "2", "3", "4", "dead")
 

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.models.fitting import as_matrix, by_differences, maximise, with_parameters
-from cohortline.plans.progression import history
 from cohortline.registry import DEFAULT_PERIOD, Period, Registry
 from cohortline.registry.period import DAYS_PER_YEAR
+from cohortline.registry.timeline import history
 from cohortline.sources.storage import materialise
 
 logger = logging.getLogger(__name__)

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from cohortline.functions.scores import MAX_TOTAL, SUBSCORES
 from cohortline.models.features import age_above_typical, baseline_flags, clamp
 from cohortline.operators.rows import day_literal, small_table
-from cohortline.plans.progression import history
 from cohortline.registry import DEFAULT_PERIOD, Period, Registry
 from cohortline.registry.curation import VISIT_KEYS
 from cohortline.registry.period import DAYS_PER_MONTH
+from cohortline.registry.timeline import history
 from cohortline.sources.storage import materialise
 from cohortline.sources.tables import Store
 

@@ -100,7 +100,7 @@ def attach_nearest(
     )
     days = (
         stack([rows.select(*day_keys), *candidates])
-        .dropna(subset=day_keys)
+        .where(F.isnotnull(key))
         .groupBy(*day_keys)
         .agg(*(last_known(name, row_number).alias(name) for name in sources))
     )

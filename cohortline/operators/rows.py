@@ -47,16 +47,6 @@ def stack_labelled(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
 
 
-def cells(rows: DataFrame, names: Sequence[str], value: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per cell of these columns: those in ``keep``, the ``field`` name and its ``value``.
-
-    Unlike ``unpivot``, this leaves the field name out of the generated rows until it is needed.
-    """
-    spread = F.posexplode(F.array(*map(quoted, names))).alias("_position", value)
-    field = F.get(F.lit(list(names)), "_position").alias("field")
-    return rows.select(*keep, spread).select(*keep, field, value)
-
-
 def one_row_each(label: str, variants: Mapping[str, Mapping[str, Column]]) -> Column:
     """For ``select``: turn each row into one row per variant, named in the column ``label``."""
     structs = (

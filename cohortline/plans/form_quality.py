@@ -10,7 +10,7 @@ from cohortline.functions.scores import ITEMS
 from cohortline.functions.text import first_label, tokens
 from cohortline.operators.columns import quoted
 from cohortline.operators.joins import join_on
-from cohortline.operators.rows import cells, day_literal, one_row_each, stack_labelled
+from cohortline.operators.rows import day_literal, one_row_each, stack_labelled
 from cohortline.plans.loading import for_every_field, text_cells
 from cohortline.registry import DEFAULT_PERIOD, Period, Registry
 from cohortline.registry.curation import VISIT_KEYS
@@ -87,7 +87,7 @@ def _unreadable_cells(raw: DataFrame, form: Form) -> DataFrame:
         for read in dict.fromkeys(checked.values())
     )
     return (
-        cells(raw, list(checked), "raw_value", keep=["row_no"])
+        raw.unpivot("row_no", list(map(quoted, checked)), "field", "raw_value")
         .where(parsing.answer(value).isNotNull())
         .withColumn("target_type", refused_as)
         .where(F.isnotnull("target_type"))
@@ -157,7 +157,7 @@ def _answers_of_shared_days(forms: DataFrame, fields: tuple[str, ...]) -> DataFr
     numbers = join_on(forms, shared, VISIT_KEYS, "semi").select(
         "row_no", *VISIT_KEYS, *(F.col(name).cast("double") for name in fields)
     )
-    return cells(numbers, fields, "value", keep=["row_no", *VISIT_KEYS]).where(F.isnotnull("value"))
+    return numbers.unpivot(["row_no", *VISIT_KEYS], None, "field", "value").dropna()
 
 
 def same_day_conflicts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -211,10 +211,11 @@ def approx_frequent_note_tokens(spark: SparkSession, snapshot_dir: str) -> DataF
     Every token with 0.5% of a field's tokens is listed, and none with under 0.4%. Frequent-item
     sketches of fixed size are merged in two steps, so the long tail of rare tokens is not shuffled.
     """
-    notes = cells(read_table(spark, snapshot_dir, CLINICAL.table), TOKENISED_NOTES, "note")
+    forms = read_table(spark, snapshot_dir, CLINICAL.table)
     counters, most = F.lit(SKETCH_COUNTERS), F.lit(int(1 / FREQUENT_SHARE) + 1)
     return (
-        notes.select("field", F.explode(tokens(F.col("note"))).alias("token"))
+        forms.unpivot([], TOKENISED_NOTES, "field", "note")
+        .select("field", F.explode(tokens(F.col("note"))).alias("token"))
         .where(parsing.answer(F.col("token")).isNotNull())
         .withColumn("shard", F.spark_partition_id() % SKETCH_SHARDS)
         .groupBy("field", "shard")

@@ -8,11 +8,7 @@ from pyspark.sql import functions as F
 from cohortline.concurrency import for_each
 from cohortline.operators.columns import quoted
 from cohortline.operators.rows import small_table, stack_labelled
-from cohortline.registry import DEFAULT_PERIOD, Period
-from cohortline.sources.delimited import write_delimited
-from cohortline.sources.schemas import FORM_SCHEMAS
-from cohortline.sources.snapshot import locate_table, read_table
-from cohortline.sources.storage import scratch_folder
+from cohortline.registry import DEFAULT_PERIOD, Period, Registry
 from cohortline.sources.tables import Store
 
 
@@ -39,22 +35,14 @@ def load_registry_snapshot(
     *,
     period: Period = DEFAULT_PERIOD,
 ) -> DataFrame:
-    """Load the five form tables from delimited text, losing nothing, and report what arrived.
+    """Load the five form tables of a delivered snapshot, losing nothing, and report what arrived.
 
-    Delimited text is the format in which snapshots are exchanged, so a table that the folder holds
-    in another format is exported to it first. The raw tables are published under the snapshot's
-    date, in a folder that other jobs accept as their snapshot; loading again replaces them.
+    ``snapshot_dir`` is a folder of delimited text or Parquet files, or a JDBC URL. The raw tables
+    are published under the snapshot's date, replacing an earlier load of that date. With the two
+    correction lists put beside them, that folder can be the snapshot of every other job.
     """
-    store, exports = Store(spark, output_dir), scratch_folder(spark).path
-
-    def load(table: str) -> DataFrame:
-        forms = read_table(spark, snapshot_dir, table)
-        if not locate_table(spark, snapshot_dir, table).path.endswith(".csv"):
-            write_delimited(forms, f"{exports}/{table}.csv")
-            forms = read_table(spark, exports, table)
-        return store.write(f"{period.snapshot}/{table}", forms)
-
-    loaded = for_each(spark, FORM_SCHEMAS, load)
+    tables, store = Registry(spark, snapshot_dir).raw_forms, Store(spark, output_dir)
+    loaded = for_each(spark, tables, lambda t: store.write(f"{period.snapshot}/{t}", tables[t]))
     counts = (
         text_cells(loaded)
         .groupBy("form_table", "field")

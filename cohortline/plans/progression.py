@@ -4,13 +4,14 @@ Forms are first reduced to one row per patient and plausible day. A per-patient
 at most as many rows as the period has days, however many forms the patient has.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortline.operators.rows import one_row_each, stack_labelled
 from cohortline.registry import DEFAULT_PERIOD, Period, Registry
 from cohortline.registry.curation import VISIT_KEYS
 from cohortline.registry.period import DAYS_PER_MONTH
+from cohortline.registry.timeline import history
 
 SLOPE_SCORES = ("total", "bulbar", "fmotor", "gmotor", "resp")
 MIN_SLOPE_DAYS = 3
@@ -19,11 +20,6 @@ GRID_DAYS = 30
 LOOKBACK_DAYS = 180
 
 
-def history(*keys: str) -> WindowSpec:
-    """A patient's days in order, apart for each value of ``keys``."""
-    return Window.partitionBy("pid", *keys).orderBy("fecha_visita")
-
-
 def fit_slopes(daily_totals: DataFrame) -> DataFrame:
     """Least-squares slopes, in points per month, of patients with at least three scored days."""
     first_day = F.first("fecha_visita").over(history())

@@ -13,7 +13,14 @@ from cohortline.functions.categories import Category
 from cohortline.functions.folding import fold_to_ascii
 from cohortline.functions.parsing import read_integer, without_markers
 from cohortline.functions.scores import ITEMS, body_mass_index
-from cohortline.operators.columns import column, move_columns, quoted, rename_columns
+from cohortline.operators.columns import (
+    column,
+    drop_columns,
+    move_columns,
+    named,
+    quoted,
+    rename_columns,
+)
 from cohortline.operators.joins import without_keys
 from cohortline.operators.patches import patch_cells
 from cohortline.operators.rows import all_null
@@ -118,12 +125,10 @@ def _columns_from_notes() -> list[Column]:
 
 def clinical(raw: DataFrame, exclusions: DataFrame) -> DataFrame:
     """Typed history, phenotype, onset and genetics, without the excluded patients."""
-    typed = (
-        _typed(rename_columns(raw, CLINICAL.renames), CLINICAL)
-        .select("*", *_columns_from_notes())
-        .drop("distribucion_al_inicio", "estudio_genetico_c9", "estudio_genetico_sod1")
-    )
-    return without_keys(move_columns(typed, CLINICAL_COLUMNS), excluded_pids(exclusions))
+    typed = _typed(rename_columns(raw, CLINICAL.renames), CLINICAL)
+    superseded = named("distribucion_al_inicio", "estudio_genetico_c9", "estudio_genetico_sod1")
+    derived = drop_columns(typed.select("*", *_columns_from_notes()), superseded)
+    return without_keys(move_columns(derived, CLINICAL_COLUMNS), excluded_pids(exclusions))
 
 
 def nutrition(raw: DataFrame, patches: DataFrame) -> DataFrame:

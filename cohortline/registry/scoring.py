@@ -8,7 +8,7 @@ earlier exports: in a registry of any size it is never below 2, so analyses use
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.scores import (
@@ -25,6 +25,7 @@ from cohortline.registry.curation import VISIT_KEYS
 from cohortline.registry.period import Period
 from cohortline.registry.timeline import (
     assessments_with_peg_state,
+    history,
     last_assessment_per_day,
     visit_days,
 )
@@ -72,8 +73,9 @@ def score_days(functional: DataFrame, nutrition: DataFrame, period: Period) -> D
 
     A patient has at most one row per day of the period, so per-patient windows are safe on it.
     """
-    days = last_assessment_per_day(functional, nutrition).where(period.covers("fecha_visita"))
-    visit_no = F.row_number().over(Window.partitionBy("pid").orderBy("fecha_visita"))
+    usable = F.isnotnull("pid") & period.covers("fecha_visita")
+    days = last_assessment_per_day(functional, nutrition).where(usable)
+    visit_no = F.row_number().over(history())
     return with_scores(days).select(
         *VISIT_KEYS,
         "functional_row_no",

@@ -8,7 +8,7 @@ narrow ledger of days and nutrition forms, which the wide assessments then join
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortline.functions.scores import ITEMS
@@ -36,6 +36,14 @@ _LATER = {flag: f"_later_{flag}" for flag in PEG_FLAGS}
 _FIRST_ASSESSMENT = "_first_assessment"
 
 
+def history(*keys: str) -> WindowSpec:
+    """A patient's days in order, apart for each value of ``keys``.
+
+    Use it only on rows that are already one per day. All users share one order and thus one sort.
+    """
+    return Window.partitionBy("pid", *keys).orderBy(F.asc_nulls_last("fecha_visita"))
+
+
 def visit_days(*visit_tables: DataFrame) -> DataFrame:
     """Patient and date of every form of these curated tables, repeats included."""
     return stack(visits.select(*VISIT_KEYS) for visits in visit_tables)
@@ -53,11 +61,11 @@ def _openings(assessments: DataFrame, answers: DataFrame, others: Sequence[DataF
         )
         .withColumn("_day", day_order("fecha_visita"))
     )
-    history = Window.partitionBy("pid").orderBy("_day", BLOCK)
+    all_days = Window.partitionBy("pid").orderBy("_day", BLOCK)
     day = Window.partitionBy("pid", "_day").orderBy(BLOCK)
     states = {}
     for flag, later in _LATER.items():
-        states[flag] = carried(flag, history, end=-1)
+        states[flag] = carried(flag, all_days, end=-1)
         closing = carried(flag, day, end=Window.unboundedFollowing)
         states[later] = F.coalesce(carried(flag, day, end=-1), closing, states[flag])
     whole_day = {
@@ -123,7 +131,7 @@ def full_timeline(
 
 
 def last_assessment_per_day(functional: DataFrame, nutrition: DataFrame) -> DataFrame:
-    """The last pair of each assessed day of each known patient.
+    """The last pair of each assessed day of each patient.
 
     That pair holds the day's last assessment and its closing state, so no pairs are built: forms
     are reduced to days before the first shuffle.
@@ -135,12 +143,10 @@ def last_assessment_per_day(functional: DataFrame, nutrition: DataFrame) -> Data
             nutrition.select(*VISIT_KEYS, "row_no", *PEG_FLAGS),
         ]
     )
-    history = Window.partitionBy("pid").orderBy("fecha_visita")
     return (
         forms.groupBy(*VISIT_KEYS)
         .agg(*(last_known(name, "row_no").alias(name) for name in ("assessment", *PEG_FLAGS)))
-        .dropna(subset=list(VISIT_KEYS))
-        .withColumns({flag: carried(flag, history) for flag in PEG_FLAGS})
+        .withColumns({flag: carried(flag, history()) for flag in PEG_FLAGS})
         .where(F.isnotnull("assessment"))
         .select(*VISIT_KEYS, "assessment.*", *PEG_FLAGS)
     )

@@ -39,7 +39,9 @@ def locate_table(spark: SparkSession, snapshot_dir: str, table: str) -> Location
 
 
 def read_table(spark: SparkSession, snapshot_dir: str, table: str) -> DataFrame:
-    """Read one raw table of a snapshot folder and check its columns."""
+    """Read one raw table from a snapshot folder or a JDBC URL, and check its columns."""
+    if str(snapshot_dir).startswith("jdbc:"):
+        return read_database_table(spark, snapshot_dir, table)
     location = locate_table(spark, snapshot_dir, table)
     if location.path.endswith(".parquet"):
         rows = spark.read.parquet(location.path)

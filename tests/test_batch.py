@@ -115,6 +115,7 @@ def test_spinal_muscular_atrophy_must_be_confirmed(spark, snapshot):
     )
     expected = [(f"p{n}", None, None, date(2022, 3, 1)) for n in range(len(confirmed))]
     assert_rows(reports.ame_visits_report(spark, folder), expected)
+    assert reports.ame_visits_report(spark, folder, include_amp=True).count() == len(expected) + 1
 
 
 def test_the_command_line_passes_options_and_publishes_the_result(spark, small_snapshot, output):
