@@ -81,7 +81,7 @@ def fit_cox(subjects: DataFrame, covariates: Sequence[str]) -> DataFrame:
         estimates = np.column_stack([best.point, np.exp(best.point), errors]).tolist()
     return small_table(
         subjects.sparkSession,
-        ((name, *row, n_patients, n_deaths) for name, row in zip(covariates, estimates, strict=True)),
+        ((name, *estimates[i], n_patients, n_deaths) for i, name in enumerate(covariates)),
         "covariate string, coefficient double, hazard_ratio double, std_error double, "
         "n_patients bigint, n_deaths bigint",
     )

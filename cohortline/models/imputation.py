@@ -34,7 +34,9 @@ def _with_visible_answers(forms: DataFrame) -> DataFrame:
     values = zip(usable, IMPUTED_ITEMS, _VISIBLE, strict=True)
     pattern = " + ".join(f"if({test}, {1 << bit}, 0)" for bit, test in enumerate(usable))
     return forms.selectExpr(
-        "*", f"{pattern} AS _pattern", *(f"if({test}, {item}, 0) AS {v}" for test, item, v in values)
+        "*",
+        f"{pattern} AS _pattern",
+        *(f"if({test}, {item}, 0) AS {name}" for test, item, name in values),
     )
 
 
@@ -62,7 +64,8 @@ def _learn_weights(forms: DataFrame) -> DataFrame:
         return [(IMPUTED_ITEMS[i], lines[i].tolist()) for i in np.flatnonzero(~visible)]
 
     models = ((int(p), weights(s == 1)) for p, s in zip(patterns[:, 0], seen, strict=True))
-    return small_table(forms.sparkSession, models, "_pattern int, _weights map<string,array<double>>")
+    schema = "_pattern int, _weights map<string, array<double>>"
+    return small_table(forms.sparkSession, models, schema)
 
 
 def complete_forms(forms: DataFrame) -> DataFrame:
@@ -79,6 +82,7 @@ def complete_forms(forms: DataFrame) -> DataFrame:
 
     guesses = F.col("_guesses")
     gaps = F.array_compact(F.array(*(F.when(F.isnull(item), item) for item in IMPUTED_ITEMS)))
+    # The weights are at most 2,048 rows of about a kilobyte, however many forms there are.
     return (
         visible.join(F.broadcast(_learn_weights(visible)), "_pattern")
         .select(*forms.columns, F.transform_values("_weights", guess).alias("_guesses"))
@@ -96,7 +100,7 @@ def complete_forms(forms: DataFrame) -> DataFrame:
 def impute_missing_items(
     spark: SparkSession, snapshot_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn to fill unanswered scale items from the rest of the form, and test it on hidden answers.
+    """Learn to fill unanswered scale items from the rest of the form, testing on hidden answers.
 
     One item of every form, in rotation by row number, is hidden. The completed forms and the error
     on the hidden answers are published. Returns one row per hidden or unanswered item.
@@ -106,7 +110,7 @@ def impute_missing_items(
     forms = Registry(spark, snapshot_dir).functional.withColumn("test_item", hidden)
     completed = store.write("completed_assessments", complete_forms(forms))
 
-    value = F.element_at(F.array(*IMPUTED_ITEMS), F.array_position(names, F.col("item")).cast("int"))
+    value = F.map_from_arrays(names, F.array(*IMPUTED_ITEMS))[F.col("item")]
     was_null = F.array_contains("imputed_items", F.col("item"))
     guessed = F.array_union("imputed_items", F.array("test_item"))
     cells = completed.withColumn("item", F.explode(guessed)).select(

@@ -46,7 +46,7 @@ def estimate_onset(intervals: DataFrame) -> DataFrame:
         first_point = np.searchsorted(months, last_no, side="right")
         masses = _turnbull_masses(first_point, last_point + 1, counts / counts.sum())
         steps = zip(months, np.bincount(last_point, counts), masses.cumsum(), strict=True)
-        rows = [(int(month), int(n), min(share, 1.0)) for month, n, share in steps if month < np.inf]
+        rows = [(int(at), int(n), min(share, 1.0)) for at, n, share in steps if at < np.inf]
     schema = "month_no int, n_patients bigint, share_indicated double"
     return small_table(intervals.sparkSession, rows, schema)
 

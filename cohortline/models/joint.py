@@ -34,7 +34,7 @@ from cohortline.operators.rows import small_table
 from cohortline.registry import DEFAULT_PERIOD, Period, Registry
 from cohortline.registry.period import DAYS_PER_YEAR
 from cohortline.registry.timeline import history
-from cohortline.sources.storage import materialise
+from cohortline.sources.storage import cached, materialise
 from cohortline.sources.tables import Store
 
 logger = logging.getLogger(__name__)
@@ -147,15 +147,19 @@ def _hazard_derivatives() -> dict[str, str]:
     return derivatives
 
 
+def _squared_errors(a: str, b: str) -> str:
+    """The sum of a patient's squared distances from the line a + b * t."""
+    return f"syy - 2 * ({a} * sy + {b} * sty) + {a} * ({a} * n + 2 * {b} * st) + {b} * {b} * stt"
+
+
 def _improve(patients: DataFrame, model: JointModel) -> tuple[JointModel, float]:
     """One iteration. Also returns the log-likelihood per patient of the model that went in."""
-    residuals = "syy - 2 * ({0} * sy + {1} * sty) + {0} * ({0} * n + 2 * {1} * st) + {1} * {1} * stt"
     explained = "r0 * (p00 * r0 + 2 * p01 * r1) + p11 * r1 * r1"
     terms = {
         "visit_deviance": "ln(det) + n * ln(error_variance)"
-        f" + ({residuals.format('mean_0', 'mean_1')} - ({explained})) / error_variance",
+        f" + ({_squared_errors('mean_0', 'mean_1')} - ({explained})) / error_variance",
         "n_visits": "n",
-        "squares": residuals.format("b0", "b1"),
+        "squares": _squared_errors("b0", "b1"),
         **{f"moment_{i}": m for i, m in enumerate(("b0", "b1", "b0 * b0", "b0 * b1", "b1 * b1"))},
         **_hazard_derivatives(),
     }
@@ -181,7 +185,8 @@ def fit_joint_model(patients: DataFrame, start: Population) -> JointModel:
     The rows have ``pid``, the ``visit_sums``, ``age`` and ``bulbar``, and ``years`` and ``died``
     for the end of follow-up.
     """
-    n_patients, deaths, years = patients.agg(F.count("*"), F.count_if("died"), F.sum("years")).first()
+    totals = patients.agg(F.count("*"), F.count_if("died"), F.sum("years"))
+    n_patients, deaths, years = totals.first()
     hazard = np.zeros(len(HAZARD_TERMS))
     if not n_patients:
         return JointModel(start, hazard)
@@ -207,7 +212,7 @@ def decline_rates(patients: DataFrame, model: JointModel, uncorrected: Populatio
 
 
 def forecasts(visits: DataFrame, model: JointModel) -> DataFrame:
-    """At each visit, the line and the chances of survival, given only what was known on that day."""
+    """At each visit, the line and the chances of survival, given only what was known that day."""
     so_far = history().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = visits.withColumns({name: total.over(so_far) for name, total in visit_sums().items()})
     lines = (
@@ -270,7 +275,9 @@ def joint_progression_survival(
     )
 
     uncorrected = fit_population(patients)
-    model = fit_joint_model(patients, uncorrected)
+    # Held by patient, the rows can be spread over the grid and gathered again without a shuffle.
+    with cached(patients.repartition(len(patients.inputFiles()), "pid")) as by_patient:
+        model = fit_joint_model(by_patient, uncorrected)
     together(
         spark,
         lambda: store.write("joint_model_parameters", _parameter_table(spark, model, uncorrected)),

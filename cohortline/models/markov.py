@@ -1,6 +1,7 @@
 """A Markov chain over MiToS stages and death, with one step per visit."""
 
 import numpy as np
+from numpy.linalg import matrix_power
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ def stage_forecast(
         (
             (n_steps, STATES[origin], STATES[target], chance)
             for n_steps in range(1, steps + 1)
-            for (origin, target), chance in np.ndenumerate(np.linalg.matrix_power(one_step, n_steps))
+            for (origin, target), chance in np.ndenumerate(matrix_power(one_step, n_steps))
         ),
         "n_steps int, from_state string, to_state string, probability double",
     )

@@ -51,7 +51,7 @@ def _relative_covariance(matrix: np.ndarray) -> dict[str, float]:
 
 
 def on_own_clock(daily_totals: DataFrame) -> DataFrame:
-    """Add each patient's ``first_day``, the years ``t`` since it and the total as a double ``y``."""
+    """Add each patient's ``first_day``, the years ``t`` since then, and the total as ``y``."""
     first_day = F.first("fecha_visita").over(history())
     years = F.datediff("fecha_visita", first_day) / DAYS_PER_YEAR
     total = F.col("alsfrs_total").cast("double")

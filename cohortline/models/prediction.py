@@ -33,6 +33,7 @@ TYPICAL_SLOPE = -0.9
 TYPICAL_SLOPE_WEIGHT = 12.0
 
 _RIDGE = 1e-4
+_TOLERANCE = 1e-3
 
 
 def _train(
@@ -48,7 +49,9 @@ def _train(
     else:
         stages = [
             VectorAssembler(inputCols=list(features), outputCol="features"),
-            GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE, tol=1e-3),
+            GeneralizedLinearRegression(
+                family=family, weightCol="weight", regParam=_RIDGE, tol=_TOLERANCE
+            ),
         ]
     path = f"{folder}/{uuid.uuid4().hex}"
     Pipeline(stages=stages).fit(training).save(path)
@@ -85,7 +88,7 @@ def predict_one_year_death(
     period: Period = DEFAULT_PERIOD,
     split: date = date(2019, 1, 1),
 ) -> DataFrame:
-    """Learn each assessment's risk of death within a year from earlier patients, and score the rest.
+    """Learn an assessment's risk of death within a year from earlier patients; score later ones.
 
     A logistic regression is fitted to patients diagnosed before ``split``. The outcome is unknown,
     and not learned from, where a living patient was followed for a year or less.

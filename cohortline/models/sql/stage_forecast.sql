@@ -3,8 +3,8 @@ WITH RECURSIVE states AS (
 ),
 moves AS (
     SELECT mitos::VARCHAR AS from_state,
-        lead(mitos::VARCHAR, 1, if(died, 'dead', NULL)) OVER (PARTITION BY pid ORDER BY fecha_visita)
-            AS to_state
+        lead(mitos::VARCHAR, 1, if(died, 'dead', NULL))
+            OVER (PARTITION BY pid ORDER BY fecha_visita) AS to_state
     FROM daily_scores
     JOIN patient_summary USING (pid)
     WHERE mitos IS NOT NULL

@@ -48,7 +48,7 @@ def apply_changes(forms: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def unmerged_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The winning changes that also beat what is stored for their form, as ``as_changes`` has it."""
+    """The winning changes that also beat their form's row in a stored table of changes."""
     merged = stored.where(F.isnotnull("change_no")).select(
         "row_no", F.struct(*_PRECEDENCE).alias("_merged")
     )

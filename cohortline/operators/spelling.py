@@ -66,12 +66,16 @@ def near_matches(left: DataFrame, left_text: str, right: DataFrame, right_text:
 
     The two sides must have distinct rows and no column name in common.
     """
-    left_length, right_length = F.length(left_text), F.length(right_text)
-    left_keys = _deletion_keys(left.where(left_length <= SHORT_LENGTH + MAX_EDITS), left_text).union(
-        _piece_keys(left.where(left_length > SHORT_LENGTH - MAX_EDITS), left_text, MAX_EDITS)
+    # The right text's length decides the kind of key, so left texts near the limit need both.
+    left_short = left.where(F.length(left_text) <= SHORT_LENGTH + MAX_EDITS)
+    left_long = left.where(F.length(left_text) > SHORT_LENGTH - MAX_EDITS)
+    right_short = right.where(F.length(right_text) <= SHORT_LENGTH)
+    right_long = right.where(F.length(right_text) > SHORT_LENGTH)
+    left_keys = _deletion_keys(left_short, left_text).union(
+        _piece_keys(left_long, left_text, slack=MAX_EDITS)
     )
-    right_keys = _deletion_keys(right.where(right_length <= SHORT_LENGTH), right_text).union(
-        _piece_keys(right.where(right_length > SHORT_LENGTH), right_text, 0)
+    right_keys = _deletion_keys(right_short, right_text).union(
+        _piece_keys(right_long, right_text, slack=0)
     )
     return (
         left_keys.join(right_keys, "_key")

@@ -2,15 +2,17 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.concurrency import for_each
+from cohortline.functions.parsing import read_date, read_timestamp_day
+from cohortline.functions.text import first_label
 from cohortline.operators.columns import rename_columns
 from cohortline.operators.joins import join_on, without_keys
 from cohortline.operators.patches import patch_trail
 from cohortline.operators.rows import small_table, stack, stack_labelled
-from cohortline.registry import Registry, curation
+from cohortline.registry import DEFAULT_PERIOD, Period, Registry, curation
 from cohortline.registry.corrections import (
     check_corrections,
     check_patches,
@@ -18,10 +20,13 @@ from cohortline.registry.corrections import (
     report_failures,
 )
 from cohortline.registry.forms import FORMS, PATCHED_FORMS, Form
+from cohortline.sources.storage import materialise
 from cohortline.sources.tables import Store
 
 logger = logging.getLogger(__name__)
 
+_YEAR_FIRST = r"\A *(\d{4})-(\d\d?)-(\d\d?)"
+
 
 def validate_corrections(
     spark: SparkSession, snapshot_dir: str, output_dir: str | None = None, *, strict: bool = False
@@ -69,6 +74,55 @@ def apply_patches(
     return stack_labelled("form_table", {form.table: trail(form) for form in PATCHED_FORMS})
 
 
+def _date_readings(text: Column, as_typed: Column, entered: Column) -> dict[str, Column]:
+    """Other ways to read a faulty visit date, by name, the most trustworthy first."""
+
+    def in_year_of_entry(years_back: int) -> Column:
+        year = F.year(entered) - years_back
+        return read_date(F.concat_ws("-", F.day(as_typed), F.month(as_typed), year))
+
+    latest = in_year_of_entry(0)
+    return {
+        "slashes": read_date(F.translate(text, "/", "-")),
+        "year_first": read_date(F.regexp_replace(text, _YEAR_FIRST, "$3-$2-$1 ")),
+        "year_of_entry": F.when(latest <= entered, latest).otherwise(in_year_of_entry(1)),
+    }
+
+
+def suggest_date_patches(
+    spark: SparkSession, snapshot_dir: str, *, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """Draft patches, for staff to review, for visit dates that are unreadable or implausible.
+
+    A date with slashes or with the year first is read as it was meant. One with an impossible year
+    gets the year that puts the visit last before the form's entry. Forms whose date already has a
+    patch are skipped, and so are those for which no rule gives a plausible day.
+    """
+    registry = Registry(spark, snapshot_dir, period)
+    forms = {f.table: curation.keyed_forms(registry.raw(f.table), f) for f in PATCHED_FORMS}
+    text = F.col("fecha_visita")
+    entered = read_timestamp_day(F.col("created_datetime")).alias("entered")
+    readings = _date_readings(text, F.col("as_typed"), F.col("entered"))
+    rule = first_label((period.covers(name), name) for name in readings)
+    day = F.coalesce(*map(period.plausible, readings))
+    patched = registry.raw("patches").where(F.col("field") == "fecha_visita")
+    faulty = (
+        stack_labelled("form_table", forms)
+        .select("form_table", "row_no", "id", text, read_date(text).alias("as_typed"), entered)
+        .where(F.isnotnull("id") & period.plausible("as_typed").isNull())
+    )
+    drafts = materialise(faulty.withColumns(readings)).where(day.isNotNull())
+    return without_keys(drafts, patched.select("form_table", "id")).select(
+        "form_table",
+        "row_no",
+        "id",
+        F.lit("fecha_visita").alias("field"),
+        text.alias("old_value"),
+        F.date_format(day, "dd-MM-yyyy").alias("new_value"),
+        rule.alias("rule"),
+    )
+
+
 def _purge_counts(before: DataFrame, after: DataFrame, pids: DataFrame) -> DataFrame:
     """Per form table, the rows before and after a purge and those that belong to ``pids``."""
     states = stack_labelled("state", {"before": before, "after": after})

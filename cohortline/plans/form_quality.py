@@ -1,5 +1,7 @@
 """Audits of the forms themselves: missing, unreadable, repeated and contradictory answers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,8 +78,7 @@ def _target_type(reader) -> str | None:
 
 
 def _unreadable_cells(raw: DataFrame, form: Form) -> DataFrame:
-    readers = form.readers_of([form.renames.get(name, name) for name in raw.columns])
-    checked = {form.raw_name(name): read for name, read in readers.items() if _target_type(read)}
+    checked = {n: read for n, read in form.raw_readers(raw.columns).items() if _target_type(read)}
     field, value = F.col("field"), F.col("raw_value")
     refused_as = first_label(
         (
@@ -151,19 +152,27 @@ def repeated_forms(
     return surplus
 
 
-def _answers_of_shared_days(forms: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    """The non-null answers, as numbers, of the few patient-days that have several forms."""
-    shared = forms.groupBy(*VISIT_KEYS).count().where(F.col("count") > 1).drop("count").dropna()
-    numbers = join_on(forms, shared, VISIT_KEYS, "semi").select(
+def _answers_on(days: DataFrame, forms: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One row per non-null answer, as a number, of the forms of these patient-days."""
+    numbers = join_on(forms, days, VISIT_KEYS, "semi").select(
         "row_no", *VISIT_KEYS, *(F.col(name).cast("double") for name in fields)
     )
-    return numbers.unpivot(["row_no", *VISIT_KEYS], None, "field", "value").dropna()
+    answers = numbers.unpivot(["row_no", *VISIT_KEYS], None, "field", "value")
+    return answers.where(F.isnotnull("value"))
 
 
 def same_day_conflicts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Find the patient-days and fields on which forms of one kind contradict each other."""
+    """Find the patient-days and fields on which forms of one kind contradict each other.
+
+    Few days have several forms. They are found first, and only their forms are taken apart.
+    """
     visits = Registry(spark, snapshot_dir).visit_forms
-    answers = {t: _answers_of_shared_days(visits[t], names) for t, names in SAME_DAY_FIELDS.items()}
+    n_forms = stack_labelled("form_table", visits).groupBy("form_table", *VISIT_KEYS).count()
+    shared = materialise(n_forms.where(F.col("count") > 1)).dropna()
+    answers = {
+        table: _answers_on(shared.where(F.col("form_table") == table), visits[table], fields)
+        for table, fields in SAME_DAY_FIELDS.items()
+    }
     return (
         stack_labelled("form_table", answers)
         .groupBy("form_table", *VISIT_KEYS, "field")
@@ -190,8 +199,9 @@ def chronology_violations(
     lives = current_record(registry.patients, "fecha_nacimiento", "fecha_exitus")
 
     day = F.col("event_date")
-    floors = {"before_registry": day_literal(period.opening), "before_birth": lives.fecha_nacimiento}
-    ceilings = {"after_snapshot": day_literal(period.snapshot), "after_death": lives.fecha_exitus}
+    opening, snapshot = day_literal(period.opening), day_literal(period.snapshot)
+    floors = {"before_registry": opening, "before_birth": F.col("fecha_nacimiento")}
+    ceilings = {"after_snapshot": snapshot, "after_death": F.col("fecha_exitus")}
     broken = {
         **{name: {"limit_date": F.when(day < limit, limit)} for name, limit in floors.items()},
         **{name: {"limit_date": F.when(day > limit, limit)} for name, limit in ceilings.items()},

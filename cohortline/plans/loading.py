@@ -23,7 +23,7 @@ def text_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def for_every_field(counts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Complete counts by ``form_table`` and ``field`` with zeros for the fields of empty tables."""
-    names = ((name, field) for name, rows in tables.items() for field in rows.drop("row_no").columns)
+    names = ((name, field) for name, raw in tables.items() for field in raw.drop("row_no").columns)
     fields = small_table(counts.sparkSession, names, "form_table string, field string")
     return fields.join(counts, ["form_table", "field"], "left").fillna(0)
 

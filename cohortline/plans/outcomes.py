@@ -1,9 +1,10 @@
 """Jobs on what became of each patient: follow-up, milestones and survival."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.operators.rows import day_literal, one_row_each, stack
+from cohortline.operators.survival import kaplan_meier, log_rank
 from cohortline.registry import DEFAULT_PERIOD, Period, Registry
 from cohortline.registry.curation import VISIT_KEYS
 from cohortline.registry.timeline import PEG_FLAGS
@@ -15,6 +16,7 @@ CARE_MILESTONES = {
     "vmni_indicated": "indicacion_vmni",
     "vmni_fitted": "portador_vmni",
 }
+SURVIVAL_TRAITS = ("sexo", "patron_debilidad_inicial", "estudio_gen_c9", "riluzol")
 
 
 def patient_summary(
@@ -67,7 +69,7 @@ def lost_to_follow_up(
     period: Period = DEFAULT_PERIOD,
     after_days: int = 180,
 ) -> DataFrame:
-    """List the patients not known to be dead who have gone unseen too long, with their last total."""
+    """List the patients not known to be dead who are long unseen, with their last total."""
     registry = Registry(spark, snapshot_dir, period)
     last_scores = registry.daily_totals.groupBy("pid").agg(
         F.max_by("alsfrs_total", "fecha_visita").alias("last_total"),
@@ -82,32 +84,6 @@ def lost_to_follow_up(
     )
 
 
-def kaplan_meier(subjects: DataFrame, group: str, time: str, event: str) -> DataFrame:
-    """The survival estimate, with Greenwood's standard error, at every event time of each group.
-
-    Subjects are counted per distinct time first, so the windows see only those counts.
-    """
-    times = Window.partitionBy(group).orderBy(time)
-    from_the_end = Window.partitionBy(group).orderBy(F.desc(time))
-    deaths, at_risk = F.col("n_deaths"), F.col("n_at_risk")
-    survival = F.product(1 - deaths / at_risk).over(times)
-    variance_terms = F.sum(F.try_divide(deaths / at_risk, at_risk - deaths)).over(times)
-    return (
-        subjects.groupBy(group, time)
-        .agg(F.count("*").alias("n_leaving"), F.count_if(event).alias("n_deaths"))
-        .withColumn("n_at_risk", F.sum("n_leaving").over(from_the_end))
-        .where(deaths > 0)
-        .select(
-            group,
-            time,
-            at_risk,
-            deaths,
-            survival.alias("survival"),
-            F.when(deaths < at_risk, survival * F.sqrt(variance_terms)).alias("std_error"),
-        )
-    )
-
-
 def survival_curves(
     spark: SparkSession, snapshot_dir: str, *, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
@@ -116,3 +92,17 @@ def survival_curves(
     followed = Registry(spark, snapshot_dir, period).followed_patients
     subjects = followed.withColumn("onset", F.explode(groups))
     return kaplan_meier(subjects, "onset", "follow_up_days", "died")
+
+
+def log_rank_tests(
+    spark: SparkSession, snapshot_dir: str, *, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """Test whether survival differs between each level of a baseline trait and the trait's others.
+
+    Patients for whom a trait is unknown are left out of its tests. ``chi_square`` has one degree
+    of freedom, so values above 3.84 are significant at 5%; it is null for a trait's only level.
+    """
+    followed = Registry(spark, snapshot_dir, period).followed_patients
+    traits = {name: {"level": F.col(name).cast("string")} for name in SURVIVAL_TRAITS}
+    subjects = followed.select("follow_up_days", "died", one_row_each("trait", traits))
+    return log_rank(subjects.dropna(subset="level"), "trait", "level", "follow_up_days", "died")

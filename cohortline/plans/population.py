@@ -38,7 +38,8 @@ def monthly_caseload(
     spans = (
         Registry(spark, snapshot_dir, period)
         .followed_patients.groupBy(
-            _month_number("fecha_diagnostico").alias("first"), _month_number("end_date").alias("last")
+            _month_number("fecha_diagnostico").alias("first"),
+            _month_number("end_date").alias("last"),
         )
         .agg(
             F.count("*").alias("patients"),
@@ -179,7 +180,7 @@ def approx_patients_seen(
 def approx_score_percentiles(
     spark: SparkSession, snapshot_dir: str, *, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
-    """Chart percentiles of ALSFRS-R total, weight and body mass index by quarter since diagnosis."""
+    """Chart percentiles of total score, weight and body mass index by quarter since diagnosis."""
     registry = Registry(spark, snapshot_dir, period)
     keys = list(VISIT_KEYS)
     values = stack(
@@ -191,7 +192,8 @@ def approx_score_percentiles(
     diagnoses = registry.diagnosed_patients.select("pid", "fecha_diagnostico")
     since_diagnosis = F.col("fecha_diagnostico"), day_literal(period.snapshot)
     quarter_no = F.floor(F.datediff("fecha_visita", "fecha_diagnostico") / QUARTER_DAYS).cast("int")
-    estimates = F.percentile_approx("value", [pct / 100 for pct in PERCENTILES], PERCENTILE_ACCURACY)
+    shares = [pct / 100 for pct in PERCENTILES]
+    estimates = F.percentile_approx("value", shares, PERCENTILE_ACCURACY)
     by_pct = F.map_from_arrays(F.lit(list(PERCENTILES)), "estimates")
     return (
         join_on(values.where(F.isnotnull("value")), diagnoses, ["pid"], "inner")

@@ -1,4 +1,6 @@
-SELECT coalesce(y, 'all') AS diagnosis_year, coalesce(s, 'all') AS sexo, coalesce(o, 'all') AS onset,
+SELECT coalesce(y, 'all') AS diagnosis_year,
+    coalesce(s, 'all') AS sexo,
+    coalesce(o, 'all') AS onset,
     count(*) AS n_patients, count(*) FILTER (died) AS n_died,
     avg(age_years) AS mean_age, median(age_years) AS median_age, avg(riluzol::INT) AS riluzol_share
 FROM (

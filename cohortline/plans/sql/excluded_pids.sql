@@ -1 +1,3 @@
-SELECT DISTINCT pid FROM exclusions WHERE form_table = 'datos_clinicos' AND pid NOT IN ('-', 'NS/NC')
+SELECT DISTINCT pid
+FROM exclusions
+WHERE form_table = 'datos_clinicos' AND pid NOT IN ('-', 'NS/NC')

@@ -6,8 +6,10 @@ WITH rated AS (
 ),
 chance AS (
     SELECT stage_rule, sum(recorded.n * computed.n) AS pairs
-    FROM (SELECT stage_rule, recorded_stage AS stage, count(*) AS n FROM rated GROUP BY ALL) recorded
-    JOIN (SELECT stage_rule, computed_stage AS stage, count(*) AS n FROM rated GROUP BY ALL) computed
+    FROM (SELECT stage_rule, recorded_stage AS stage, count(*) AS n FROM rated GROUP BY ALL)
+        AS recorded
+    JOIN (SELECT stage_rule, computed_stage AS stage, count(*) AS n FROM rated GROUP BY ALL)
+        AS computed
         USING (stage_rule, stage)
     GROUP BY ALL
 ),

@@ -1,6 +1,7 @@
 -- DuckDB has no transliteration, so the folding covers accents and the usual European letters.
 WITH closed AS (
-    SELECT row_no, regexp_replace(without_markers(municipio_residencia), 'L''[\s\pZ]+', 'L''') AS name
+    SELECT row_no,
+        regexp_replace(without_markers(municipio_residencia), 'L''[\s\pZ]+', 'L''') AS name
     FROM pacientes
 ),
 aliased AS (

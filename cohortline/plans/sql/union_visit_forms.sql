@@ -1,4 +1,5 @@
-SELECT form_table, row_no, pid, fecha_visita, caminar, kings_r, pcf, portador_vmni, peso, portador_peg
+SELECT form_table, row_no, pid, fecha_visita,
+    caminar, kings_r, pcf, portador_vmni, peso, portador_peg
 FROM (
     SELECT 'esc_val_ela' AS form_table, * FROM curate_functional
     UNION ALL BY NAME

@@ -7,8 +7,22 @@ a rule can be inspected on its own.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.functions.parsing import read_date, read_double, read_integer
-from cohortline.operators.columns import Selector, between, named, select_columns, transform_columns
+from cohortline.functions.parsing import (
+    read_checkbox,
+    read_date,
+    read_double,
+    read_integer,
+    read_yes_no,
+    without_markers,
+)
+from cohortline.operators.columns import (
+    Selector,
+    between,
+    column,
+    named,
+    select_columns,
+    transform_columns,
+)
 from cohortline.operators.numbering import number_in_order
 from cohortline.operators.rows import one_row_each, small_table, stack
 from cohortline.registry import Registry, vocabulary
@@ -25,6 +39,12 @@ def read_columns(forms: DataFrame, selector: Selector, reader: Reader) -> DataFr
     return select_columns(transform_columns(forms, selector, reader), named("row_no") | selector)
 
 
+def null_sentinels(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Turn the "no answer" markers in every text column of the clinical forms into null."""
+    forms = read_table(spark, snapshot_dir, CLINICAL.table)
+    return read_columns(forms, ~named("row_no"), without_markers)
+
+
 def type_dates(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Read all date columns of the nutrition forms from lenient day-month-year text."""
     return read_columns(read_table(spark, snapshot_dir, NUTRITION.table), DATES, read_date)
@@ -42,6 +62,17 @@ def type_doubles(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return read_columns(read_table(spark, snapshot_dir, NUTRITION.table), measures, read_double)
 
 
+def type_booleans(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Read the yes/no answers and checkboxes on the nutrition forms as true, false or unknown."""
+    forms = read_table(spark, snapshot_dir, NUTRITION.table)
+    flags = (
+        read(column(name)).alias(name)
+        for name, read in NUTRITION.raw_readers(forms.columns).items()
+        if read in (read_yes_no, read_checkbox)
+    )
+    return forms.select("row_no", *flags)
+
+
 def std_education_employment(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Harmonise education into eight ranked levels and employment into an open category."""
     education = vocabulary.EDUCATION(F.col("estudios"))

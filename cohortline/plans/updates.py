@@ -5,14 +5,15 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortline.concurrency import together
 from cohortline.functions.scores import SCORES
 from cohortline.operators import changes as change_log
-from cohortline.operators.joins import only_keys
+from cohortline.operators.joins import join_on, only_keys
 from cohortline.operators.rows import stack
 from cohortline.registry import Registry, curation
 from cohortline.registry.forms import FUNCTIONAL, UPDATES
 from cohortline.registry.scoring import score_visits, table_wide_regions
-from cohortline.registry.timeline import PAIR_KEYS, PEG_FLAGS
+from cohortline.registry.timeline import PAIR_KEYS, PEG_FLAGS, peg_answers
 from cohortline.sources.schemas import AUDIT_COLUMNS
 from cohortline.sources.storage import materialise
 from cohortline.sources.tables import Store, VersionedTable
@@ -77,17 +78,23 @@ def refresh_scores(table: VersionedTable, registry: Registry, changes: DataFrame
     Only the touched patients are scored again. The table-wide King's regions are stored with the
     table, and only if the changes alter them is everybody rescored.
     """
-    functional = curation.functional(
-        change_log.apply_changes(registry.raw(FUNCTIONAL.table), changes)
-    )
-    regions = table_wide_regions(functional, registry.nutrition, registry.respiratory)
-    if regions != table.properties()["regions"]:
-        scored = score_visits(functional, registry.nutrition, regions)
-        table.write(scored, properties={"regions": regions})
-        return
+    forms = change_log.apply_changes(registry.raw(FUNCTIONAL.table), changes)
+    functional, nutrition = curation.functional(forms), registry.nutrition
     touched = materialise(_touched_patients(table.read(), changes))
-    their_forms = (only_keys(forms, touched) for forms in (functional, registry.nutrition))
-    table.replace(score_visits(*their_forms, regions), ["pid"], cleared=touched)
+    their_assessments, their_answers = together(
+        registry.spark,
+        lambda: materialise(join_on(functional, touched, ["pid"], "semi")),
+        lambda: materialise(join_on(peg_answers(nutrition), touched, ["pid"], "semi")),
+    )
+    # A region that is affected in the touched patients is affected table-wide.
+    regions = table_wide_regions(their_assessments, their_answers)
+    if not all(regions.values()):
+        regions = table_wide_regions(functional, nutrition, registry.respiratory)
+
+    if regions == table.properties()["regions"]:
+        table.replace(score_visits(their_assessments, their_answers, regions), ["pid"], touched)
+    else:
+        table.write(score_visits(functional, nutrition, regions), properties={"regions": regions})
 
 
 def incremental_rescore(

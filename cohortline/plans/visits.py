@@ -48,7 +48,7 @@ def scored_visits(
 
 
 def kings_stage(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Give King's stage of each scored visit by the table-wide rule and by the visit's own items."""
+    """Give King's stage of each scored visit by the table-wide rule and by its own items."""
     scored = Registry(spark, snapshot_dir).scored_visits
     return scored.select(*PAIR_KEYS, *VISIT_KEYS, "kings_c", "kings_visit")
 
@@ -70,7 +70,7 @@ def mitos_stage(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def daily_scores(
     spark: SparkSession, snapshot_dir: str, *, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
-    """Reduce scored visits to the last one per patient and plausible day, for progression studies."""
+    """Keep the last scored visit per patient and plausible day, for studies of progression."""
     return Registry(spark, snapshot_dir, period).daily_scores
 
 
@@ -81,7 +81,8 @@ def first_assessments(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """
     assessments = Registry(spark, snapshot_dir).functional
     baseline = earliest_rows(assessments, ["pid"], "fecha_visita")
-    return baseline.select("row_no", *VISIT_KEYS, *scores.ITEMS, scores.mitos_stage().alias("mitos"))
+    stage = scores.mitos_stage().alias("mitos")
+    return baseline.select("row_no", *VISIT_KEYS, *scores.ITEMS, stage)
 
 
 def bmi_backfill(spark: SparkSession, snapshot_dir: str) -> DataFrame:

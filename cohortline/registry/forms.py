@@ -52,6 +52,11 @@ class Form:
                 chosen.setdefault(name, reader)
         return chosen
 
+    def raw_readers(self, raw_names: Sequence[str]) -> dict[str, Reader]:
+        """Like ``readers_of``, for the columns of the raw table."""
+        readers = self.readers_of([self.renames.get(name, name) for name in raw_names])
+        return {self.raw_name(name): reader for name, reader in readers.items()}
+
 
 DATES = starts_with("fecha")
 

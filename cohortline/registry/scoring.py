@@ -1,8 +1,8 @@
 """Scores and stages for whole tables of assessments.
 
-King's stage comes in two readings. ``kings_visit`` judges every region by the visit's own items,
+King's stage comes in two readings. ``kings_visit`` rates every region by the visit's own items,
 as a clinician would. ``kings_c`` is the registry's established column, in which the bulbar and
-upper-limb regions are judged once over all visits of all patients. It is kept for continuity with
+upper-limb regions are rated once over all visits of all patients. It is kept for continuity with
 earlier exports: in a registry of any size it is never below 2, so analyses use ``kings_visit``.
 """
 
@@ -40,7 +40,7 @@ def with_scores(assessments: DataFrame) -> DataFrame:
 
 
 def table_wide_regions(functional: DataFrame, *other_visits: DataFrame) -> dict[str, bool | None]:
-    """Judge the bulbar and upper regions once, over every visit day of every patient.
+    """Decide the bulbar and upper regions once, over every visit day of every patient.
 
     A region is affected if it is in any assessment. Otherwise it is unknown if some assessment
     leaves it open or some visit day has no assessment. One assessment affected in both regions

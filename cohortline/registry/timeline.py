@@ -49,6 +49,11 @@ def visit_days(*visit_tables: DataFrame) -> DataFrame:
     return stack(visits.select(*VISIT_KEYS) for visits in visit_tables)
 
 
+def peg_answers(nutrition: DataFrame) -> DataFrame:
+    """The columns of curated nutrition forms that a timeline needs."""
+    return nutrition.select("row_no", *VISIT_KEYS, *PEG_FLAGS)
+
+
 def _openings(assessments: DataFrame, answers: DataFrame, others: Sequence[DataFrame]) -> DataFrame:
     """The states at the start of each block of nutrition forms, and of each day without any."""
     firsts = assessments.select(*VISIT_KEYS, F.col("functional_row_no").alias(_FIRST_ASSESSMENT))

@@ -35,7 +35,7 @@ class Registry:
         self._tables = dict(tables or {})
 
     def open(self, *names: str) -> list[DataFrame]:
-        """These raw tables. Checking a table's columns takes a small job, so that is done at once."""
+        """These raw tables. Each takes a small job to check its columns; the jobs run together."""
         unopened = [name for name in names if name not in self._tables]
         read = partial(read_table, self.spark, self.snapshot_dir)
         self._tables |= for_each(self.spark, unopened, read)

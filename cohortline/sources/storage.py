@@ -77,6 +77,7 @@ class OwnFolder(Location):
     def remove(self) -> None:
         """Remove the folder and its content."""
         self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
 
     def remove_at_exit(self) -> None:
         """Remove the folder and its content when the application ends."""
@@ -99,22 +100,35 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def scratch_folder(spark: SparkSession) -> Location:
+def scratch_folder(spark: SparkSession) -> OwnFolder:
     """A new folder on shared storage that lasts as long as the application."""
     folder = Location(spark, shared_folder(spark)).new_folder(f"cohortline-{uuid.uuid4().hex}")
     folder.remove_at_exit()
     return folder
 
 
+def _through(folder: Location, rows: DataFrame) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table, for a result that is read many times.
 
     This cuts the lineage, survives the loss of any executor, and lets later steps prune columns
     and plan joins by the table's real size.
     """
-    path = (scratch_folder(rows.sparkSession) / "rows").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _through(scratch_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def materialised(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialise``, but the table goes after the block, as a long-running job needs."""
+    folder = scratch_folder(rows.sparkSession)
+    try:
+        yield _through(folder, rows)
+    finally:
+        folder.remove()
 
 
 @contextmanager

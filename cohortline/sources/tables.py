@@ -77,7 +77,9 @@ class VersionedTable:
         }
         return self._content(self._publish(rows, manifest, [], **writer_options))
 
-    def replace(self, rows: DataFrame, key: Sequence[str], cleared: DataFrame | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, key: Sequence[str], cleared: DataFrame | None = None
+    ) -> None:
         """Put ``rows`` in place of all stored rows with the same key. Repeating this is harmless.
 
         Only the new rows are written, as an amendment that readers lay over the older files.

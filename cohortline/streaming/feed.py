@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cohortline.concurrency import for_each
@@ -95,7 +96,8 @@ class StreamJob:
         files, batches = self.store.table(f"replayed/{table}"), self.feed.replay_batches
         if not files.exists():
             rows = self.snapshot.raw(table)
-            files.write(rows, maxRecordsPerFile=math.ceil(rows.count() / batches))
+            per_task = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+            files.write(rows, maxRecordsPerFile=math.ceil((per_task or 0) / batches))
         files_per_batch = math.ceil(len(files.read().inputFiles()) / batches)
         return f"{files.folder.path}/{files.version()}", files_per_batch
 

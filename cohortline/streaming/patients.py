@@ -5,14 +5,19 @@ from pyspark.sql import functions as F
 
 from cohortline.functions.scores import ITEMS, SCORES
 from cohortline.operators.carry import day_order, last_known
-from cohortline.operators.joins import only_keys
+from cohortline.operators.joins import join_on
 from cohortline.operators.rows import in_year, stack_labelled
 from cohortline.registry import cohorts
 from cohortline.registry.curation import VISIT_KEYS
 from cohortline.registry.forms import FUNCTIONAL, NUTRITION, VISIT_FORMS
 from cohortline.registry.scoring import with_scores
-from cohortline.registry.timeline import PAIR_KEYS, PEG_FLAGS, assessments_with_peg_state
-from cohortline.sources.storage import cached
+from cohortline.registry.timeline import (
+    PAIR_KEYS,
+    PEG_FLAGS,
+    assessments_with_peg_state,
+    peg_answers,
+)
+from cohortline.sources.storage import cached, materialised
 from cohortline.streaming.feed import REPLAY, Feed, StreamJob
 
 _VISIT_TABLES = tuple(form.table for form in VISIT_FORMS)
@@ -38,7 +43,7 @@ def stream_first_visit_cohort(
     feed: Feed = REPLAY,
     year: int = cohorts.REPORT_YEAR,
 ) -> DataFrame:
-    """Keep the year's first-visit report current, withdrawing patients if an earlier visit turns up."""
+    """Keep the year's first-visit report current; a late, earlier visit can withdraw a patient."""
     job = StreamJob(spark, snapshot_dir, output_dir, feed)
     name = f"live_first_visit_cohort_{year}"
     report, patients = job.store.table(name), job.snapshot.patients
@@ -75,34 +80,44 @@ def stream_peg_state(
     return job.upsert("live_peg_state", state, ["pid"])
 
 
+def _forms_to_rescore(known: DataFrame, new: DataFrame) -> DataFrame:
+    """The assessments whose scores the new forms can change, and their patients' nutrition forms.
+
+    State is only carried forward, so days before a patient's earliest new form are not affected.
+    """
+    day = day_order("fecha_visita")
+    patients = new.groupBy("pid").agg(F.min(day).alias("changed_since"))
+    is_needed = (F.col("form_table") == NUTRITION.table) | (day >= F.col("changed_since"))
+    return join_on(known, patients, ["pid"], "inner").where(is_needed).drop("changed_since")
+
+
 def stream_scored_visits(
     spark: SparkSession, snapshot_dir: str, output_dir: str | None = None, *, feed: Feed = REPLAY
 ) -> DataFrame:
     """Score assessments as they arrive, and revise them when a late form changes the tube state.
 
     The forms seen so far are kept in a table and not in per-patient stream state, which one task
-    would have to hold. Each batch rescores, from that table, the patients it has forms for.
+    would have to hold. Each batch replaces those scored rows of its patients that it can affect.
     """
     job = StreamJob(spark, snapshot_dir, output_dir, feed)
     seen, scores = job.store.table("scoring_inputs"), job.store.table("live_scored_visits")
-    answers = {FUNCTIONAL.table: ITEMS, NUTRITION.table: PEG_FLAGS}
 
     def rescore(forms: DataFrame, batch_no: int) -> None:
         if seen.properties().get("last_batch") != batch_no:
             numbered = forms.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
             seen.append(numbered, {"last_batch": batch_no})
         known = seen.read()
-        theirs = only_keys(known, known.where(F.col("batch_no") == batch_no).select("pid"))
-        with cached(theirs):
-            functional, nutrition = (
-                theirs.where(F.col("form_table") == table).select("row_no", *VISIT_KEYS, *names)
-                for table, names in answers.items()
-            )
-            scored = with_scores(assessments_with_peg_state(functional, nutrition))
+        new = known.where(F.col("batch_no") == batch_no)
+        with materialised(_forms_to_rescore(known, new)) as due:
+            is_nutrition = F.col("form_table") == NUTRITION.table
+            assessments = due.where(~is_nutrition).select("row_no", *VISIT_KEYS, *ITEMS)
+            pairs = assessments_with_peg_state(assessments, due.where(is_nutrition))
             shown = (*PAIR_KEYS, *VISIT_KEYS, *PEG_FLAGS, *SCORES, "kings_visit", "mitos")
-            scores.replace(scored.select(*shown), ["pid"])
-
-    arriving = job.arriving(*answers)
-    curated = {FUNCTIONAL.table: arriving.functional, NUTRITION.table: arriving.nutrition}
-    needed = {t: curated[t].select("row_no", *VISIT_KEYS, *names) for t, names in answers.items()}
-    return job.each_batch("live_scored_visits", stack_labelled("form_table", needed), rescore)
+            scores.replace(with_scores(pairs).select(*shown), ["functional_row_no"])
+
+    arriving = job.arriving(FUNCTIONAL.table, NUTRITION.table)
+    inputs = {
+        FUNCTIONAL.table: arriving.functional.select("row_no", *VISIT_KEYS, *ITEMS),
+        NUTRITION.table: peg_answers(arriving.nutrition),
+    }
+    return job.each_batch("live_scored_visits", stack_labelled("form_table", inputs), rescore)

@@ -64,10 +64,10 @@ SIZES = {"pacientes": 45, "datos_clinicos": 45, "datos_antro": 260, "fun_res": 1
 def _choices(form) -> dict[str, list]:
     """The values that each raw column of a form is drawn from."""
     names = SCHEMAS[form.table].names[1:]
-    readers = form.readers_of([form.renames.get(name, name) for name in names])
+    readers = form.raw_readers(names)
     choices = {}
     for name in names:
-        reader = readers.get(form.renames.get(name, name))
+        reader = readers.get(name)
         labels = [*reader.levels, *reader.recodes, "otra"] if isinstance(reader, Category) else None
         choices[name] = BY_COLUMN.get(name) or BY_READER.get(reader) or labels or TEXTS
     if form in VISIT_FORMS:
@@ -86,7 +86,9 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     def new_form(form):
         cells = {name: cell(form, name) for name in choices[form]}
         blank = form is FUNCTIONAL and draw.random() < 0.08
-        return cells | ({item: draw.choice([*UNANSWERED, "?"]) for item in RAW_ITEMS} if blank else {})
+        if blank:
+            cells |= {item: draw.choice([*UNANSWERED, "?"]) for item in RAW_ITEMS}
+        return cells
 
     def patch():
         form = draw.choice(PATCHED_FORMS)

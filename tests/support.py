@@ -96,6 +96,6 @@ def stopped_at(path_part: str):
             raise InterruptedError("stopped on purpose")
         publish(location, text)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(Location, "create_text", publish_or_stop)
         yield

@@ -16,7 +16,11 @@ from cohortline.sources.tables import Store
 from tests.support import assert_rows, assessment, by_sql, stopped_at, write_rows
 
 TABLES = [
-    *(f"curate_{form}" for form in ("patients", "clinical", "nutrition", "respiratory", "functional")),
+    "curate_patients",
+    "curate_clinical",
+    "curate_nutrition",
+    "curate_respiratory",
+    "curate_functional",
     "visit_spine",
     "scored_visits",
 ]
@@ -86,7 +90,8 @@ def test_rewriting_some_years_leaves_the_others(spark, snapshot, output):
     before = [diagnosis("A", "1-1-2020"), diagnosis("B", "1-1-2021"), diagnosis("C", "1-1-21")]
     reports.cohorts_all_years(spark, snapshot(datos_clinicos=before), output)
     after = [diagnosis("A", "1-1-2020"), diagnosis("D", "2-1-2020"), diagnosis("E", "1-1-2019")]
-    counts = reports.cohorts_all_years(spark, snapshot(datos_clinicos=after), output, years=[21, 2020])
+    folder = snapshot(datos_clinicos=after)
+    counts = reports.cohorts_all_years(spark, folder, output, years=[21, 2020])
     assert_rows(counts.select("report_year", "n_rows"), [(2020, 2), (2021, 1)])
     assert Path(output, "cohorts/v000001/cohort=diagnosed/report_year=2021").is_dir()
     assert not Path(output, "cohorts/v000002/cohort=diagnosed/report_year=2021").exists()

@@ -10,6 +10,7 @@ from cohortline.plans import curation
 from cohortline.plans.corrections import (
     apply_patches,
     purge_excluded_patients,
+    suggest_date_patches,
     validate_corrections,
 )
 from cohortline.registry import Registry, vocabulary
@@ -58,7 +59,8 @@ def test_the_last_patch_wins_and_may_set_null(spark, corrected):
 
 def test_patching_keeps_every_row_and_leaves_a_trail(spark, corrected, output):
     trail = apply_patches(spark, corrected, output).where("row_no = 1").drop("form_table")
-    assert_rows(trail, [(1, "fecha_visita", 2, "99-99-9999", "29-02-2015"), (1, "peso", 3, "70", None)])
+    expected = [(1, "fecha_visita", 2, "99-99-9999", "29-02-2015"), (1, "peso", 3, "70", None)]
+    assert_rows(trail, expected)
     patched = Store(spark, output).read("patched/datos_antro").select("pid", "fecha_visita", "peso")
     assert_rows(patched, [("A", "29-02-2015", None), ("B", "29-02-2015", None), ("C", None, "72")])
 
@@ -92,7 +94,7 @@ def test_each_correction_gets_its_status(spark, corrected, output):
         (apply_patches, "failed_patches", 4),
     ],
 )
-def test_strict_jobs_write_the_report_and_nothing_else(spark, corrected, output, job, report, n_failed):
+def test_strict_jobs_write_only_the_report(spark, corrected, output, job, report, n_failed):
     with pytest.raises(CorrectionError, match=f"{n_failed} correction"):
         job(spark, corrected, output, strict=True)
     assert [path.name for path in Path(output).iterdir()] == [report]
@@ -106,6 +108,24 @@ def test_a_superseded_patch_does_not_stop_a_strict_job(spark, snapshot):
     assert curation.curate_nutrition(spark, folder, strict=True).first().peso == 61
 
 
+def test_drafted_date_patches_can_be_applied(spark, snapshot):
+    meant = {
+        "07/03/2021": date(2021, 3, 7),
+        "2020-3-7": date(2020, 3, 7),
+        "20-03-3021": date(2021, 3, 20),
+        "22-11-202": date(2020, 11, 22),
+        "99-99-9999": None,
+        DAY: date(2022, 2, 1),
+    }
+    forms = [nutrition_form("A", t, id=t, created_datetime="2021-04-01 09:00:00") for t in meant]
+    drafts = suggest_date_patches(spark, snapshot(datos_antro=forms)).collect()
+    patches = [patch(draft.id, draft.field, draft.new_value) for draft in drafts]
+    patched = snapshot(datos_antro=forms, patches=patches)
+    visits = Registry(spark, patched).nutrition.orderBy("row_no").collect()
+    assert [visit.fecha_visita for visit in visits] == list(meant.values())
+    assert suggest_date_patches(spark, patched).isEmpty()
+
+
 def test_exclusions_drop_only_listed_patients(spark, corrected):
     assert_rows(Registry(spark, corrected).clinical.select("pid"), [("B",), (None,)])
 
@@ -155,7 +175,8 @@ def test_unknown_columns_pass_through(spark, snapshot):
 def test_category_levels_are_stored_with_the_table(spark, small_snapshot, output):
     curation.curate_patients(spark, small_snapshot, output)
     schema = spark.read.parquet(f"{output}/curate_patients/v000001").schema
-    assert schema["estudios"].metadata == {"levels": [*vocabulary.EDUCATION.levels], "ordered": True}
+    levels = list(vocabulary.EDUCATION.levels)
+    assert schema["estudios"].metadata == {"levels": levels, "ordered": True}
     assert schema["sexo"].metadata == {"levels": ["Male", "Female"], "ordered": False}
 
 

@@ -39,7 +39,8 @@ def results(request, spark):
         result = JOBS[name](spark, folder)
         return result.dtypes, result.collect()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(5)
     yield {
         (case["name"], case["data"]): pool.submit(

@@ -1,7 +1,6 @@
 """Models against dense textbook computations, known truths and held-out accuracy."""
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
@@ -63,7 +62,7 @@ def test_cox_estimates_solve_the_score_equations(spark, medium_snapshot):
 
 @pytest.mark.parametrize("second", ["1D", "2 * a", "double(time < 5)", "double(NOT event)"])
 def test_cox_gives_nulls_without_a_unique_finite_maximum(spark, second):
-    subjects = spark.range(30).selectExpr("id AS time", "id % 7 < 6 AS event", "double(id % 3) AS a")
+    subjects = spark.range(30).selectExpr("id time", "id % 7 < 6 event", "double(id % 3) a")
     fit = fit_cox(subjects.selectExpr("*", f"{second} AS b"), ["a", "b"])
     assert_rows(fit, [(name, None, None, None, 30, 26) for name in "ab"])
 
@@ -84,7 +83,8 @@ def test_mixed_model_equals_dense_expectation_maximisation(spark, small_snapshot
         moments = spread + np.einsum("pi,pj->pij", lines, lines)
         mean = lines.mean(axis=0)
         covariance = moments.mean(axis=0) - np.outer(mean, mean)
-        variance = (squares - 2 * (lines * cross).sum() + (moments * gram).sum()) / gram[:, 0, 0].sum()
+        residuals = squares - 2 * (lines * cross).sum() + (moments * gram).sum()
+        variance = residuals / gram[:, 0, 0].sum()
 
     fit = frame(mixed_effects_progression(spark, small_snapshot)).set_index("pid").loc[[*patients]]
     assert list(fit.n_days) == list(gram[:, 0, 0])
@@ -94,7 +94,8 @@ def test_mixed_model_equals_dense_expectation_maximisation(spark, small_snapshot
 
 def test_turnbull_estimate_is_at_the_maximum(spark, data):
     diagnoses = by_sql(data, "current_clinical_forms").df()[["pid", "fecha_diagnostico"]]
-    forms = by_sql(data, "curate_nutrition").filter("indicacion_peg IS NOT NULL").df().merge(diagnoses)
+    answered = by_sql(data, "curate_nutrition").filter("indicacion_peg IS NOT NULL")
+    forms = answered.df().merge(diagnoses)
     forms = forms.query("'2010-01-01' <= fecha_diagnostico <= fecha_visita <= '2023-02-24'")
     intervals = []
     for _, own in forms.groupby("pid"):

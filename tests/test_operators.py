@@ -55,7 +55,7 @@ def test_null_keys_match_each_other(spark):
 
 
 def test_stacking_pads_missing_columns(spark):
-    tables = {"x": small_table(spark, [(1, 2)], "a int, b int"), "y": spark.sql("SELECT 'c' c, 3 a")}
+    tables = {"x": spark.sql("SELECT 1 a, 2 b"), "y": spark.sql("SELECT 'c' c, 3 a")}
     assert_rows(stack_labelled("source", tables), [("x", 1, 2, None), ("y", 3, None, "c")])
 
 
@@ -157,7 +157,8 @@ def test_near_matches_miss_no_pair_of_any_length(spark):
     lengths = [0, 1, 2, 3, 9, *range(limit - 2, limit + 4), 97]
     seeds = ["".join(draw.choices(alphabet, k=length)) for length in lengths]
     left, right = ({mistype(text) for text in seeds for _ in range(14)} for _ in range(2))
-    distances = [(a, b, edit_distance(a, b)) for a in left for b in right if abs(len(a) - len(b)) < 3]
+    pairs = [(a, b) for a in left for b in right if abs(len(a) - len(b)) < 3]
+    distances = [(a, b, edit_distance(a, b)) for a, b in pairs]
     found = spelling.near_matches(
         small_table(spark, [(text,) for text in left], "a string"),
         "a",

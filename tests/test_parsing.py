@@ -12,7 +12,8 @@ UNANSWERED = dict.fromkeys([None, "", "-", "NS/NC"])
 
 @pytest.fixture(autouse=True, params=["true", "false"])
 def either_ansi_mode(request, settings):
-    settings({"spark.sql.ansi.enabled": request.param, "spark.sql.session.timeZone": "Europe/Madrid"})
+    settings({"spark.sql.ansi.enabled": request.param})
+    settings({"spark.sql.session.timeZone": "Europe/Madrid"})
 
 
 def test_markers_match_exactly(spark):

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date, timedelta
+from itertools import pairwise
 
 import pytest
 
@@ -42,7 +43,8 @@ def hot_snapshot(tmp_path_factory):
         assessments, weighings = [], []
         for n in range(part * 6000, (part + 1) * 6000):
             day = f"{date(2012, 1, 1) + timedelta(n % 3000):%d-%m-%Y}"
-            pid, form_id, assessed = (str(n // 9), str(n), day) if n % 3 else ("hot", None, "1-1-2022")
+            ordinary = str(n // 9), str(n), day
+            pid, form_id, assessed = ordinary if n % 3 else ("hot", None, "1-1-2022")
             assessments.append(assessment(pid, assessed, row_no=n))
             weighings.append(nutrition_form(pid, day, row_no=n, id=form_id, peso=str(n)))
         write_rows(folder / f"esc_val_ela.parquet/{part}.parquet", "esc_val_ela", assessments)
@@ -89,10 +91,8 @@ def test_joins_on_a_hot_key_are_split(spark, hot_snapshot, settings, capsys, job
 def test_only_aggregates_are_shuffled_by_patient_alone(spark, small_snapshot, capsys, job):
     lines = explained(job(spark, small_snapshot), capsys).splitlines()
     steps = [line for line in lines if not re.search(r"- (Project|Filter) ", line)]
-    inputs = [
-        steps[n + 1] for n, step in enumerate(steps) if re.search(r"partitioning\(pid#\d+, \d", step)
-    ]
-    inputs += [steps[n + 1] for n, step in enumerate(steps) if re.search(r"ing\(pid#\d+, device", step)]
+    by_patient = re.compile(r"Exchange hashpartitioning\(pid#\d+, (device#\d+, )?\d+\)")
+    inputs = [below for step, below in pairwise(steps) if by_patient.search(step)]
     assert inputs
     assert all("Aggregate" in step for step in inputs)
 

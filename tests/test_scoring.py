@@ -126,7 +126,7 @@ def test_the_timeline_does_not_depend_on_the_block_size(spark, odd_snapshot, blo
         (["3 4 4 4 - 4 4 4 4 4 4 4 4", "- 4 4 4 2 4 4 4 4 4 4 4 4"], True, "2"),
     ],
 )
-def test_the_table_wide_stage_depends_on_other_patients(spark, snapshot, others, unassessed_day, stage):
+def test_the_table_wide_stage_depends_on_others(spark, snapshot, others, unassessed_day, stage):
     folder = snapshot(
         esc_val_ela=[assessment("A", DAY, NO_SYMPTOMS), *(assessment("B", DAY, i) for i in others)],
         fun_res=[respiratory_form("Z" if unassessed_day else "A", DAY)],
@@ -139,7 +139,8 @@ def test_the_table_wide_stage_depends_on_other_patients(spark, snapshot, others,
 def test_a_sum_beyond_32_bits_is_null(spark, snapshot):
     items = "2147483647 1 -5 2147483647 1 - 1 4 4 4 4 4 4"
     folder = snapshot(
-        esc_val_ela=[assessment("A", DAY, items)], datos_antro=[nutrition_form("A", DAY, "No", "No")]
+        esc_val_ela=[assessment("A", DAY, items)],
+        datos_antro=[nutrition_form("A", DAY, "No", "No")],
     )
     row = visits.scored_visits(spark, folder).first()
     assert (row.alsfrs_bulbar, row.alsfrs_fmotor, row.alsfrs_total) == (2147483643, None, None)

@@ -48,9 +48,10 @@ def test_distinct_patients_are_within_five_percent(spark, data, output):
 def test_percentiles_are_within_one_point_of_rank(spark, data):
     diagnosed = dict(by_sql(data, "patient_summary").select("pid, fecha_diagnostico").fetchall())
     groups = defaultdict(list)
-    sources = {"alsfrs_total": "daily_scores", "peso": "curate_nutrition", "imc": "curate_nutrition"}
+    nutrition = by_sql(data, "curate_nutrition")
+    sources = {"alsfrs_total": by_sql(data, "daily_scores"), "peso": nutrition, "imc": nutrition}
     for measure, source in sources.items():
-        for pid, day, value in by_sql(data, source).select(f"pid, fecha_visita, {measure}").fetchall():
+        for pid, day, value in source.select(f"pid, fecha_visita, {measure}").fetchall():
             start = diagnosed.get(pid)
             if value is not None and start and day and start <= day <= PERIOD.snapshot:
                 groups[measure, (day - start).days // 90].append(value)

@@ -49,7 +49,7 @@ def test_a_stopped_merge_stays_readable_and_can_be_run_again(spark, odd_snapshot
 
 def test_a_refresh_rewrites_only_the_touched_patients(spark, snapshot, output):
     folder = snapshot(
-        esc_val_ela=[assessment(pid, DAY, IMPAIRED) for pid in ("moved", "removed", "-", "untouched")],
+        esc_val_ela=[assessment(p, DAY, IMPAIRED) for p in ("moved", "removed", "-", "untouched")],
         esc_val_ela_updates=[change(1, assessment("new", DAY)), change(2), change(3, {"pid": "-"})],
     )
     expected = by_sql(folder, "incremental_rescore").fetchall()

@@ -63,7 +63,8 @@ def test_place_names_are_repaired_then_folded(spark):
         **UNANSWERED,
         "": "",
     }
-    assert evaluate(spark, lambda t: fold_to_ascii(vocabulary.repair_municipality(t)), cases) == cases
+    cleaned = evaluate(spark, lambda t: fold_to_ascii(vocabulary.repair_municipality(t)), cases)
+    assert cleaned == cases
 
 
 def test_folding_equals_the_transliterator_on_whole_texts(spark):
