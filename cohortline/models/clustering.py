@@ -30,7 +30,7 @@ def cluster(
     """
     vectors = VectorAssembler(inputCols=list(axes), outputCol="features").transform(points)
     measures = (order_by, *axes)
-    wanted = points.select(*axes).distinct().limit(k).count()
+    wanted = min(points.select(*axes).distinct().count(), k)
     assigned, found = vectors.withColumn("prediction", F.lit(0)), []
     for attempt in range(_ATTEMPTS):
         if len(found) == wanted:

@@ -66,6 +66,10 @@ def near_matches(left: DataFrame, left_text: str, right: DataFrame, right_text:
 
     The two sides must have distinct rows and no column name in common.
     """
+    # Each text yields hundreds of keys, which the planner's size estimates know nothing of. So the
+    # texts are spread over all cores first, and the join is kept from broadcasting either side.
+    cores = left.sparkSession.sparkContext.defaultParallelism
+    left, right = left.repartition(cores, left_text), right.repartition(cores, right_text)
     # The right text's length decides the kind of key, so left texts near the limit need both.
     left_short = left.where(F.length(left_text) <= SHORT_LENGTH + MAX_EDITS)
     left_long = left.where(F.length(left_text) > SHORT_LENGTH - MAX_EDITS)
@@ -78,7 +82,7 @@ def near_matches(left: DataFrame, left_text: str, right: DataFrame, right_text:
         _piece_keys(right_long, right_text, slack=0)
     )
     return (
-        left_keys.join(right_keys, "_key")
+        left_keys.join(right_keys.hint("merge"), "_key")
         .drop("_key")
         .withColumn("edits", F.levenshtein(left_text, right_text, MAX_EDITS))
         .where(F.col("edits") >= 0)

@@ -16,7 +16,15 @@ from cohortline.operators.rows import day_literal, one_row_each, stack_labelled
 from cohortline.plans.loading import for_every_field, text_cells
 from cohortline.registry import DEFAULT_PERIOD, Period, Registry
 from cohortline.registry.curation import VISIT_KEYS
-from cohortline.registry.forms import CLINICAL, FORMS, FUNCTIONAL, NUTRITION, RESPIRATORY, Form
+from cohortline.registry.forms import (
+    CLINICAL,
+    FORMS,
+    FUNCTIONAL,
+    NUTRITION,
+    RESPIRATORY,
+    Form,
+    Reader,
+)
 from cohortline.registry.summary import current_record
 from cohortline.registry.timeline import PEG_FLAGS
 from cohortline.sources.schemas import AUDIT_COLUMNS
@@ -71,7 +79,7 @@ def missing_value_profile(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return for_every_field(counts, tables)
 
 
-def _target_type(reader) -> str | None:
+def _target_type(reader: Reader) -> str | None:
     """What a reader makes of text, or ``None`` if it never refuses an answer."""
     is_closed_category = isinstance(reader, Category) and reader.levels
     return "category" if is_closed_category else TARGET_TYPES.get(reader)

@@ -84,24 +84,31 @@ def baseline_characteristics(
 ) -> DataFrame:
     """Describe diagnosed patients by year, sex and region of onset, with every subtotal.
 
-    The median is exact. Its state is one counter per distinct age, and ages are whole days up to
-    110 years, so the state is bounded even for the grand total.
+    The median is exact. Patients are first counted per distinct age, and ages are whole days up
+    to 110 years, so even the grand total works on a bounded number of rows.
     """
     dimensions = {
         "diagnosis_year": F.year("fecha_diagnostico").cast("string"),
         "sexo": F.coalesce("sexo", F.lit("unknown")),
         "onset": F.coalesce("patron_debilidad_inicial", F.lit("unknown")),
     }
+    patients, age = F.col("patients"), F.col("age_years")
+
+    def mean(value: Column) -> Column:
+        return F.sum(value * patients) / F.sum(F.when(value.isNotNull(), patients))
+
     return (
         Registry(spark, snapshot_dir, period)
         .diagnosed_patients.withColumns(dimensions)
+        .groupBy(*dimensions, age, "riluzol")
+        .agg(F.count("*").alias("patients"), F.count_if("died").alias("deaths"))
         .cube(*dimensions)
         .agg(
-            F.count("*").alias("n_patients"),
-            F.count_if("died").alias("n_died"),
-            F.avg("age_years").alias("mean_age"),
-            F.median("age_years").alias("median_age"),
-            F.avg(F.col("riluzol").cast("int")).alias("riluzol_share"),
+            F.sum(patients).alias("n_patients"),
+            F.sum("deaths").alias("n_died"),
+            mean(age).alias("mean_age"),
+            F.percentile(age, 0.5, patients).alias("median_age"),
+            mean(F.col("riluzol").cast("int")).alias("riluzol_share"),
         )
         .fillna("all", subset=list(dimensions))
     )

@@ -1,15 +1,15 @@
 """Audits that set computed scores and stages against what raters wrote on the forms."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortline.functions.parsing import read_integer
-from cohortline.functions.scores import ITEMS, KINGS_STAGES, NORMAL, cutting_item
+from cohortline.functions.scores import ITEMS, KINGS_STAGES, NORMAL, cutting_item, kings_stage
 from cohortline.operators.rows import one_row_each
 from cohortline.registry import Registry, curation
 from cohortline.registry.forms import FUNCTIONAL
 from cohortline.registry.scoring import with_scores
-from cohortline.registry.timeline import PAIR_KEYS, assessments_with_peg_state
+from cohortline.registry.timeline import assessments_by_peg_state
 from cohortline.sources.storage import materialise
 from cohortline.sources.tables import Store
 
@@ -34,8 +34,8 @@ def stored_score_audit(
         name: {"stored": F.col(f"stored_{name}"), "computed": F.col(computed)}
         for name, computed in TALLIES.items()
     }
-    keys = (*PAIR_KEYS, *curation.VISIT_KEYS)
-    scored = with_scores(assessments_with_peg_state(assessments, registry.nutrition))
+    keys = ("functional_row_no", *curation.VISIT_KEYS, "n_pairs")
+    scored = with_scores(assessments_by_peg_state(assessments, registry.nutrition))
     compared = [*(f"stored_{name}" for name in TALLIES), *TALLIES.values()]
     comparisons = materialise(scored.select(*keys, *compared)).select(
         *keys, one_row_each("measure", pairs)
@@ -52,27 +52,29 @@ def stored_score_audit(
         .otherwise("neither")
     )
     return comparisons.groupBy("measure", outcome.alias("outcome")).agg(
-        F.count("*").alias("n_rows"),
-        F.avg(F.abs(gap)).alias("mean_gap"),
+        F.sum("n_pairs").alias("n_rows"),
+        (F.sum(F.abs(gap).cast("double") * F.col("n_pairs")) / F.sum("n_pairs")).alias("mean_gap"),
         F.max(F.abs(gap)).alias("max_gap"),
     )
 
 
 def kings_agreement(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Cross the rater's King's stage with each computed one, with agreement and Cohen's kappa."""
+    registry = Registry(spark, snapshot_dir)
+    table_wide = kings_stage(**registry.table_wide_regions)
     cross_table = (
-        Registry(spark, snapshot_dir)
-        .scored_visits.where(F.col("kings_r").isin(*KINGS_STAGES))
-        .unpivot("kings_r", ["kings_c", "kings_visit"], "stage_rule", "computed_stage")
+        registry.counted_scores.where(F.col("kings_r").isin(*KINGS_STAGES))
+        .withColumn("kings_c", table_wide)
+        .unpivot(["kings_r", "n_pairs"], ["kings_c", "kings_visit"], "stage_rule", "computed_stage")
         .where(F.isnotnull("computed_stage"))
         .groupBy("stage_rule", F.col("kings_r").alias("recorded_stage"), "computed_stage")
-        .agg(F.count("*").alias("n_rows"))
+        .agg(F.sum("n_pairs").alias("n_rows"))
     )
     # From here on a rule has at most 36 rows.
     rule = Window.partitionBy("stage_rule")
     recorded, computed = F.col("recorded_stage"), F.col("computed_stage")
 
-    def share(condition):
+    def share(condition: Column) -> Column:
         counted = F.when(condition, F.col("n_rows")).otherwise(0)
         return F.sum(counted).over(rule) / F.sum("n_rows").over(rule)
 
@@ -98,10 +100,10 @@ def score_completeness(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     off_scale = (F.least(*ITEMS) < 0) | (F.greatest(*ITEMS) > NORMAL)
     return (
         Registry(spark, snapshot_dir)
-        .scored_visits.groupBy(F.year("fecha_visita").alias("visit_year"), status.alias("status"))
+        .counted_scores.groupBy(F.year("fecha_visita").alias("visit_year"), status.alias("status"))
         .agg(
-            F.count("*").alias("n_rows"),
+            F.sum("n_pairs").alias("n_rows"),
             F.count_distinct("pid").alias("n_patients"),
-            F.count_if(off_scale).alias("n_out_of_range"),
+            F.sum(F.when(off_scale, F.col("n_pairs")).otherwise(0)).alias("n_out_of_range"),
         )
     )

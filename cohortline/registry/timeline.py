@@ -100,13 +100,13 @@ def _ledger(
         [*VISIT_KEYS, BLOCK],
         "nutrition_row_no",
     )
-    return filled.where(F.isnotnull("nutrition_row_no") | F.isnull(BLOCK)).drop(BLOCK)
+    return filled.where(F.isnotnull("nutrition_row_no") | F.isnull(BLOCK))
 
 
 def _settle_flags(pairs: DataFrame) -> DataFrame:
     is_later = F.col("functional_row_no") > F.col(_FIRST_ASSESSMENT)
     flags = {f: F.when(is_later, F.col(later)).otherwise(F.col(f)) for f, later in _LATER.items()}
-    return pairs.withColumns(flags).drop(_FIRST_ASSESSMENT, *_LATER.values())
+    return pairs.withColumns(flags).drop(BLOCK, _FIRST_ASSESSMENT, *_LATER.values())
 
 
 def assessments_with_peg_state(
@@ -119,6 +119,17 @@ def assessments_with_peg_state(
     return move_columns(move_columns(pairs, PAIR_KEYS), PEG_FLAGS, after="fecha_visita")
 
 
+def assessments_by_peg_state(functional: DataFrame, nutrition: DataFrame) -> DataFrame:
+    """Like ``assessments_with_peg_state``, but pairs with equal flags are counted in ``n_pairs``.
+
+    This is all that an aggregate needs, and stays linear on a day with many forms of both kinds.
+    """
+    assessments = functional.withColumnRenamed("row_no", "functional_row_no")
+    ledger = _ledger(assessments, nutrition, [], BLOCK_ROWS).drop("nutrition_row_no")
+    states = ledger.groupBy(*ledger.columns).agg(F.count("*").alias("n_pairs"))
+    return _settle_flags(join_on(assessments, states, VISIT_KEYS, "inner"))
+
+
 def full_timeline(
     functional: DataFrame,
     nutrition: DataFrame,

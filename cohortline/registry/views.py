@@ -105,6 +105,13 @@ class Registry:
         """Assessments with carried tube state, scores and both readings of King's stage."""
         return scoring.score_visits(self.functional, self.nutrition, self.table_wide_regions)
 
+    @cached_property
+    def counted_scores(self) -> DataFrame:
+        """The scored visits without ``kings_c``; a row stands for ``n_pairs`` equal ones."""
+        self.open(FUNCTIONAL.table, NUTRITION.table, "patches")
+        pairs = timeline.assessments_by_peg_state(self.functional, self.nutrition)
+        return scoring.with_scores(pairs)
+
     @cached_property
     def daily_scores(self) -> DataFrame:
         """The last assessment of each patient on each plausible day."""
