@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.models.fitting import as_matrix
-from cohortline.operators.joins import join_on
 from cohortline.operators.rows import small_table
 from cohortline.registry import DEFAULT_PERIOD, Period, Registry
+from cohortline.registry.curation import VISIT_KEYS
 from cohortline.registry.summary import current_record
 
 MONTH_DAYS = 30
@@ -65,7 +65,9 @@ def interval_censored_peg_onset(
     first_yes = F.col("first_yes")
     earlier_noes = F.filter("no_months", lambda no: first_yes.isNull() | (no < first_yes))
     intervals = (
-        join_on(registry.nutrition, diagnoses, ["pid"], "inner")
+        registry.nutrition.groupBy(*VISIT_KEYS)
+        .agg(F.bool_or(advised).alias("indicacion_peg"))
+        .join(diagnoses, "pid")
         .where(period.covers("fecha_diagnostico") & period.covers("fecha_visita"))
         .where(advised.isNotNull() & (days >= 0))
         .groupBy("pid")

@@ -53,25 +53,23 @@ def apply_patches(
     """
     registry, store = Registry(spark, snapshot_dir), Store(spark, output_dir)
     patches = registry.raw("patches")
-
-    def publish(form: Form) -> None:
-        raw = registry.raw(form.table)
-        keyless = curation.rejected_visit_forms(raw, form).drop("reason")
-        forms = [curation.patched_forms(raw, form, patches), rename_columns(keyless, form.renames)]
-        store.write(f"patched/{form.table}", stack(forms))
-
-    def trail(form: Form) -> DataFrame:
+    outputs, trails = {}, {}
+    for form in PATCHED_FORMS:
         raw = registry.raw(form.table)
-        forms, fields = curation.keyed_forms(raw, form), curation.patchable_fields(raw, form)
-        return patch_trail(forms, curation.patches_of(patches, form), fields, "row_no")
-
-    publish_corrected(
-        lambda: for_each(spark, PATCHED_FORMS, publish),
+        keyless = rename_columns(curation.rejected_visit_forms(raw, form), form.renames)
+        patched = curation.patched_forms(raw, form, patches)
+        outputs[f"patched/{form.table}"] = stack([patched, keyless.drop("reason")])
+        keyed, fields = curation.keyed_forms(raw, form), curation.patchable_fields(raw, form)
+        trails[form.table] = patch_trail(keyed, curation.patches_of(patches, form), fields)
+    outputs["patch_trail"] = stack_labelled("form_table", trails)
+
+    stored = publish_corrected(
+        lambda: for_each(spark, outputs, lambda name: store.write(name, outputs[name])),
         check_patches(registry),
         store.table("failed_patches"),
         strict=strict,
     )
-    return stack_labelled("form_table", {form.table: trail(form) for form in PATCHED_FORMS})
+    return stored["patch_trail"]
 
 
 def _date_readings(text: Column, as_typed: Column, entered: Column) -> dict[str, Column]:

@@ -48,6 +48,7 @@ SAME_DAY_FIELDS = {
 }
 
 TOKENISED_NOTES = ("distribucion_al_inicio", "estudio_genetico_otro")
+# Midway between the share of tokens that must be listed and the share that must not be.
 FREQUENT_SHARE = 0.0045
 # With this many counters a sketch's counts are off by under 0.05% of all tokens.
 SKETCH_COUNTERS = 10_000
@@ -114,10 +115,10 @@ def unreadable_values(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     )
 
 
-def _content_digest(raw: DataFrame) -> Column:
-    """SHA-256 of a form's patient and answers, which stands in for them in the shuffle."""
-    content = raw.drop("row_no", "id", *AUDIT_COLUMNS).columns
-    return F.unhex(F.sha2(F.to_json(F.array(*map(quoted, content))), 256))
+def _digests(raw: DataFrame) -> DataFrame:
+    """Each form's SHA-256 of patient and answers, which stands in for them in the shuffles."""
+    content = F.to_json(F.array(*map(quoted, raw.drop("row_no", "id", *AUDIT_COLUMNS).columns)))
+    return raw.select("row_no", "id", F.unhex(F.sha2(content, 256)).alias("digest"))
 
 
 def repeated_forms(
@@ -125,29 +126,24 @@ def repeated_forms(
 ) -> DataFrame:
     """Find forms that were submitted or imported twice and publish the tables without them.
 
-    Copies agree in patient and all answers; the first is kept. Returns one row per surplus copy.
+    Copies agree in patient and all answers; the first is kept. It is found by an aggregate, so a
+    set of copies may be of any size. Returns one row per surplus copy.
     """
     tables, store = Registry(spark, snapshot_dir).raw_forms, Store(spark, output_dir)
-    digests = materialise(
-        stack_labelled(
-            "form_table",
-            {
-                name: raw.select("row_no", "id", _content_digest(raw).alias("digest"))
-                for name, raw in tables.items()
-            },
-        )
-    )
+    forms = materialise(stack_labelled("form_table", {n: _digests(t) for n, t in tables.items()}))
     originals = (
-        digests.groupBy("form_table", "digest")
-        .agg(F.min("row_no").alias("kept_row_no"), F.count("*").alias("n_copies"))
+        forms.groupBy("form_table", "digest")
+        .agg(
+            F.min("row_no").alias("kept_row_no"),
+            F.min_by("id", "row_no").alias("kept_id"),
+            F.count("*").alias("n_copies"),
+        )
         .where(F.col("n_copies") > 1)
     )
-    kept_ids = digests.selectExpr("form_table", "row_no AS kept_row_no", "id AS kept_id")
-    originals = originals.join(kept_ids, ["form_table", "kept_row_no"])
     same_id = F.isnotnull("id") & F.equal_null("id", "kept_id")
     surplus = store.write(
         "repeated_forms",
-        join_on(digests, originals, ["form_table", "digest"], "inner")
+        join_on(forms, originals, ["form_table", "digest"], "inner")
         .where(F.col("row_no") != F.col("kept_row_no"))
         .select("form_table", "row_no", "kept_row_no", same_id.alias("same_id")),
     )

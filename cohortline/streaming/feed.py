@@ -55,13 +55,17 @@ class StreamJob:
 
     def append(self, outputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Append each stream, exactly once, to the Parquet table of its name, and read it back."""
-
-        def run(name: str) -> DataFrame:
-            rows, path = outputs[name], (self.store.folder / name).path
-            self._run(name, rows.writeStream.format("parquet").option("path", path))
-            return self.spark.read.schema(rows.schema).parquet(path)
-
-        return for_each(self.spark, outputs, run)
+        paths = {name: (self.store.folder / name).path for name in outputs}
+        self._run(
+            {
+                name: rows.writeStream.format("parquet").option("path", paths[name])
+                for name, rows in outputs.items()
+            }
+        )
+        return {
+            name: self.spark.read.schema(rows.schema).parquet(paths[name])
+            for name, rows in outputs.items()
+        }
 
     def each_batch(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]
@@ -71,7 +75,7 @@ class StreamJob:
         A batch is handed over again if the job stopped before it was recorded as done, so handling
         it twice must equal handling it once.
         """
-        self._run(name, rows.writeStream.outputMode("update").foreachBatch(handle))
+        self._run({name: rows.writeStream.outputMode("update").foreachBatch(handle)})
         table = self.store.table(name)
         if not table.exists():
             # Nothing has arrived yet; an empty batch from before the first makes the table.
@@ -101,12 +105,18 @@ class StreamJob:
         files_per_batch = math.ceil(len(files.read().inputFiles()) / batches)
         return f"{files.folder.path}/{files.version()}", files_per_batch
 
-    def _run(self, name: str, writer: DataStreamWriter) -> None:
+    def _run(self, writers: Mapping[str, DataStreamWriter]) -> None:
+        """Run the queries side by side until all have ended. If one fails, all are stopped."""
         seconds = self.feed.poll_seconds
         pace = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
-        progress = f"{self.store.folder.path}/progress/{name}"
-        query = writer.option("checkpointLocation", progress).trigger(**pace).start()
+        queries = []
         try:
-            query.awaitTermination()
+            for name, writer in writers.items():
+                progress = f"{self.store.folder.path}/progress/{name}"
+                queries.append(writer.trigger(**pace).start(checkpointLocation=progress))
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
-            query.stop()
+            for query in queries:
+                query.stop()

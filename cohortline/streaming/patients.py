@@ -29,6 +29,7 @@ def stream_visit_spine(
     """Append each patient-day once, when its first form of any kind arrives.
 
     The state holds one small key per patient-day, so use the RocksDB state store on a cluster.
+    Repeats of a day are dropped as they pass; the batch size bounds how many one task meets.
     """
     job = StreamJob(spark, snapshot_dir, output_dir, feed)
     new_days = job.arriving(*_VISIT_TABLES).visit_spine
