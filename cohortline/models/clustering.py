@@ -72,5 +72,5 @@ def cluster_progression(
     slopes = fit_slopes(Registry(spark, snapshot_dir, period).daily_totals)
     points = materialise(slopes.where(F.col("span_days") >= MIN_SPAN_DAYS))
     members, centres = cluster(points, REGION_SLOPES, profiles, order_by="slope_total")
-    Store(spark, output_dir).write("progression_profiles", centres.coalesce(1))
+    Store(spark, output_dir).write("progression_profiles", centres.orderBy("cluster_no"))
     return members.select("pid", "slope_total", "cluster_no", "distance")

@@ -62,7 +62,7 @@ def _report(store: Store, name: str, model_path: str, metrics: dict[str, float |
     """Publish held-out quality. The table's ``model`` property names the model that it is about."""
     logger.info("%s: %s", name, metrics)
     rows = small_table(store.folder.spark, metrics.items(), "metric string, value double")
-    store.write(name, rows.coalesce(1), properties={"model": model_path})
+    store.write(name, rows, properties={"model": model_path})
 
 
 def _risk_features() -> dict[str, Column]:

@@ -2,7 +2,7 @@
 
 A window partitioned by patient would sort all forms of a catch-all record in a single task. Here
 such windows only ever see summaries, one per day or block, while the rows themselves are handled
-in blocks of bounded size or through joins that adaptive execution can split.
+in blocks or through joins that adaptive execution can split.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,8 @@ from cohortline.operators.joins import join_on
 from cohortline.operators.rows import stack
 
 BLOCK = "_block"
-BLOCK_ROWS = 4_000_000
+# Blocks and summaries are in balance when this is near the number of distinct days.
+FIRST_BLOCK = 4_096
 
 _AFTER_ALL_DAYS = 2**31 - 1
 
@@ -24,9 +25,15 @@ def day_order(date_column: str) -> Column:
     return F.coalesce(F.unix_date(date_column), F.lit(_AFTER_ALL_DAYS))
 
 
-def block_of(row_number: str, block_rows: int) -> Column:
-    """The block of a row. Row numbers are unique, so no block has over ``block_rows`` rows."""
-    return F.expr(f"{row_number} div {block_rows}").alias(BLOCK)
+def block_of(row_number: str, first_block: int) -> Column:
+    """The block of a row, rising with its unique row number.
+
+    Small blocks would leave a hot key too many summaries, and large ones a hot day too many rows.
+    Block ``k`` ends at ``first_block * (k + 1)**2``, so both grow only as the root of the table's
+    size, which need not be known.
+    """
+    number = F.col(row_number)
+    return F.floor(F.signum(number) * F.sqrt(F.abs(number / first_block))).alias(BLOCK)
 
 
 def last_known(name: str, order: Column | str) -> Column:
@@ -60,14 +67,14 @@ def forward_fill(
     key: str,
     date_column: str,
     row_number: str,
-    block_rows: int = BLOCK_ROWS,
+    first_block: int = FIRST_BLOCK,
 ) -> DataFrame:
     """Replace each null by the key's last earlier non-null value, each column on its own.
 
     Rows are ordered by date, nulls last, then by their unique row number. Leading nulls stay.
     """
     block_keys = [key, date_column, BLOCK]
-    blocked = rows.select("*", block_of(row_number, block_rows))
+    blocked = rows.select("*", block_of(row_number, first_block))
     timeline = Window.partitionBy(key).orderBy(day_order(date_column), BLOCK)
     openings = (
         blocked.groupBy(*block_keys)

@@ -45,7 +45,7 @@ def patch_cells(rows: DataFrame, patches: DataFrame, fields: Sequence[str]) -> D
 
 
 def patch_trail(rows: DataFrame, patches: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per cell that ``patch_cells`` overwrites, by ``row_no``, with its old and new value."""
+    """One row per cell that ``patch_cells`` overwrites: its ``row_no``, old and new value."""
     position = F.array_position(F.lit(list(fields)), F.col("field")).cast("int")
     old_value = F.element_at(F.array(*map(quoted, fields)), position)
     return join_on(rows, winning_patches(patches, fields), ["id"], "inner").select(

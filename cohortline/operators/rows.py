@@ -18,7 +18,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     """A DataFrame of a few local rows, passed through Arrow so that it needs no Python workers."""
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    table = pa.Table.from_pylist(records, to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields)
 
 
 def day_literal(day: date) -> Column:

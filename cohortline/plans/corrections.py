@@ -19,7 +19,7 @@ from cohortline.registry.corrections import (
     publish_corrected,
     report_failures,
 )
-from cohortline.registry.forms import FORMS, PATCHED_FORMS, Form
+from cohortline.registry.forms import FORMS, PATCHED_FORMS
 from cohortline.sources.storage import materialise
 from cohortline.sources.tables import Store
 

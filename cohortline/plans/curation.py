@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from cohortline.concurrency import for_each
 from cohortline.operators.joins import only_keys
-from cohortline.operators.rows import sort_rows, stack_labelled
+from cohortline.operators.rows import stack_labelled
 from cohortline.registry import Registry
 from cohortline.registry.corrections import check_exclusions, check_patches, publish_corrected
-from cohortline.registry.curation import VISIT_KEYS, excluded_pids, rejected_visit_forms
+from cohortline.registry.curation import (
+    VISIT_KEYS,
+    VISIT_ORDER,
+    excluded_pids,
+    rejected_visit_forms,
+)
 from cohortline.registry.forms import CLINICAL, NUTRITION, RESPIRATORY, VISIT_FORMS
 from cohortline.sources.tables import Store
 
@@ -49,9 +54,9 @@ def curate_nutrition(
     Patches that cannot apply are reported, and stop the job if ``strict`` is set.
     """
     registry, store = Registry(spark, snapshot_dir), Store(spark, output_dir)
-    visits = sort_rows(registry.nutrition, *VISIT_KEYS, "row_no")
+    visits = registry.nutrition
     return publish_corrected(
-        lambda: store.write("curate_nutrition", visits),
+        lambda: store.write("curate_nutrition", visits, sort_by=VISIT_ORDER),
         check_patches(registry, [NUTRITION]),
         store.table("failed_nutrition_patches"),
         strict=strict,
@@ -66,9 +71,9 @@ def curate_respiratory(
     Patches that cannot apply are reported, and stop the job if ``strict`` is set.
     """
     registry, store = Registry(spark, snapshot_dir), Store(spark, output_dir)
-    visits = sort_rows(registry.respiratory, *VISIT_KEYS, "row_no")
+    visits = registry.respiratory
     return publish_corrected(
-        lambda: store.write("curate_respiratory", visits),
+        lambda: store.write("curate_respiratory", visits, sort_by=VISIT_ORDER),
         check_patches(registry, [RESPIRATORY]),
         store.table("failed_respiratory_patches"),
         strict=strict,

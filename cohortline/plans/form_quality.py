@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.concurrency import for_each
@@ -29,7 +29,7 @@ from cohortline.registry.summary import current_record
 from cohortline.registry.timeline import PEG_FLAGS
 from cohortline.sources.schemas import AUDIT_COLUMNS
 from cohortline.sources.snapshot import read_table
-from cohortline.sources.storage import materialise
+from cohortline.sources.storage import materialise, materialised
 from cohortline.sources.tables import Store
 
 TARGET_TYPES = {
@@ -121,16 +121,8 @@ def _digests(raw: DataFrame) -> DataFrame:
     return raw.select("row_no", "id", F.unhex(F.sha2(content, 256)).alias("digest"))
 
 
-def repeated_forms(
-    spark: SparkSession, snapshot_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Find forms that were submitted or imported twice and publish the tables without them.
-
-    Copies agree in patient and all answers; the first is kept. It is found by an aggregate, so a
-    set of copies may be of any size. Returns one row per surplus copy.
-    """
-    tables, store = Registry(spark, snapshot_dir).raw_forms, Store(spark, output_dir)
-    forms = materialise(stack_labelled("form_table", {n: _digests(t) for n, t in tables.items()}))
+def _surplus_copies(forms: DataFrame) -> DataFrame:
+    """All but the first form of each digest. An aggregate finds it, however many copies it has."""
     originals = (
         forms.groupBy("form_table", "digest")
         .agg(
@@ -141,13 +133,25 @@ def repeated_forms(
         .where(F.col("n_copies") > 1)
     )
     same_id = F.isnotnull("id") & F.equal_null("id", "kept_id")
-    surplus = store.write(
-        "repeated_forms",
+    return (
         join_on(forms, originals, ["form_table", "digest"], "inner")
         .where(F.col("row_no") != F.col("kept_row_no"))
-        .select("form_table", "row_no", "kept_row_no", same_id.alias("same_id")),
+        .select("form_table", "row_no", "kept_row_no", same_id.alias("same_id"))
     )
 
+
+def repeated_forms(
+    spark: SparkSession, snapshot_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Find forms that were submitted or imported twice and publish the tables without them.
+
+    Copies agree in patient and all answers; the first is kept. Returns one row per surplus copy.
+    """
+    tables, store = Registry(spark, snapshot_dir).raw_forms, Store(spark, output_dir)
+    digests = stack_labelled("form_table", {name: _digests(raw) for name, raw in tables.items()})
+    with materialised(digests) as forms:
+        surplus = store.write("repeated_forms", _surplus_copies(forms))
+
     def publish(name: str) -> None:
         copies = surplus.where(F.col("form_table") == name)
         store.write(f"deduplicated/{name}", tables[name].join(copies, "row_no", "anti"))

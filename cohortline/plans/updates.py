@@ -11,7 +11,7 @@ from cohortline.operators import changes as change_log
 from cohortline.operators.joins import join_on, only_keys
 from cohortline.operators.rows import stack
 from cohortline.registry import Registry, curation
-from cohortline.registry.forms import FUNCTIONAL, UPDATES
+from cohortline.registry.forms import FUNCTIONAL, UPDATES, VISIT_FORMS
 from cohortline.registry.scoring import score_visits, table_wide_regions
 from cohortline.registry.timeline import PAIR_KEYS, PEG_FLAGS, peg_answers
 from cohortline.sources.schemas import AUDIT_COLUMNS
@@ -73,14 +73,21 @@ def _touched_patients(stored_scores: DataFrame, changes: DataFrame) -> DataFrame
 
 
 def refresh_scores(table: VersionedTable, registry: Registry, changes: DataFrame) -> None:
-    """Bring stored scored visits up to date with all changes since the registry's snapshot.
+    """Bring stored scored visits up to date with the log of changes since the registry's snapshot.
 
-    Only the touched patients are scored again. The table-wide King's regions are stored with the
-    table, and only if the changes alter them is everybody rescored.
+    The table records the last change that it reflects, and only the patients whom later changes
+    touch are scored again. It also records the table-wide King's regions; only if the changes alter
+    those is everybody rescored.
     """
+    stored = table.properties()
+    (last_change,) = changes.agg(F.max("change_no")).first()
+    if last_change == stored["last_change"]:
+        return
+    is_new = F.coalesce(F.col("change_no") > stored["last_change"], F.lit(True))
+    touched = materialise(_touched_patients(table.read(), changes.where(is_new)))
+
     forms = change_log.apply_changes(registry.raw(FUNCTIONAL.table), changes)
     functional, nutrition = curation.functional(forms), registry.nutrition
-    touched = materialise(_touched_patients(table.read(), changes))
     their_assessments, their_answers = together(
         registry.spark,
         lambda: materialise(join_on(functional, touched, ["pid"], "semi")),
@@ -91,10 +98,12 @@ def refresh_scores(table: VersionedTable, registry: Registry, changes: DataFrame
     if not all(regions.values()):
         regions = table_wide_regions(functional, nutrition, registry.respiratory)
 
-    if regions == table.properties()["regions"]:
-        table.replace(score_visits(their_assessments, their_answers, regions), ["pid"], touched)
+    refreshed = stored | {"last_change": last_change, "regions": regions}
+    if regions == stored["regions"]:
+        rescored = score_visits(their_assessments, their_answers, regions)
+        table.replace(rescored, ["pid"], cleared=touched, properties=refreshed)
     else:
-        table.write(score_visits(functional, nutrition, regions), properties={"regions": regions})
+        table.write(score_visits(functional, nutrition, regions), properties=refreshed)
 
 
 def incremental_rescore(
@@ -102,13 +111,15 @@ def incremental_rescore(
 ) -> DataFrame:
     """Refresh the stored scored visits after forms change, redoing only the patients concerned.
 
-    The snapshot is scored first if the output folder has no scores yet. A refresh is published in
-    one step and can be repeated.
+    The snapshot is scored first if the output folder has no scores of it yet. A refresh is
+    published in one step and can be repeated.
     """
     registry = Registry(spark, snapshot_dir)
     table = Store(spark, output_dir).table("current_scores")
-    if not table.exists():
-        table.write(registry.scored_visits, properties={"regions": registry.table_wide_regions})
+    inputs = registry.fingerprint(*(form.table for form in VISIT_FORMS), "patches")
+    if table.properties().get("inputs") != inputs:
+        origin = {"inputs": inputs, "last_change": None, "regions": registry.table_wide_regions}
+        table.write(registry.scored_visits, properties=origin)
     refresh_scores(table, registry, registry.raw(UPDATES))
     shown = (*PAIR_KEYS, *curation.VISIT_KEYS, *PEG_FLAGS, *SCORES, "kings_c", "mitos")
     return table.read().select(*shown)

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from cohortline.functions import scores
 from cohortline.operators.carry import attach_nearest, forward_fill
-from cohortline.operators.rows import earliest_rows, sort_rows
+from cohortline.operators.rows import earliest_rows
 from cohortline.registry import DEFAULT_PERIOD, Period, Registry
 from cohortline.registry.curation import VISIT_KEYS
-from cohortline.registry.timeline import PAIR_KEYS, full_timeline
+from cohortline.registry.timeline import PAIR_KEYS, PAIR_ORDER, full_timeline
 from cohortline.sources.tables import Store
 
 # Adult heights in centimetres. Forms also hold zeros and heights in metres.
@@ -30,11 +30,6 @@ def peg_state_timeline(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return full_timeline(registry.functional, registry.nutrition, registry.respiratory)
 
 
-def published_scores(scored: DataFrame) -> DataFrame:
-    """Scored visits in the columns and row order of the published table."""
-    return sort_rows(scored.drop("kings_visit"), *VISIT_KEYS, *PAIR_KEYS)
-
-
 def scored_visits(
     spark: SparkSession, snapshot_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -43,8 +38,8 @@ def scored_visits(
     An assessment appears once per nutrition form of its day. Until a patient's tube state is known
     there is no telling which cutting item applies, so fine motor score and total are null.
     """
-    scored = Registry(spark, snapshot_dir).scored_visits
-    return Store(spark, output_dir).write("scored_visits", published_scores(scored))
+    scored = Registry(spark, snapshot_dir).scored_visits.drop("kings_visit")
+    return Store(spark, output_dir).write("scored_visits", scored, sort_by=PAIR_ORDER)
 
 
 def kings_stage(spark: SparkSession, snapshot_dir: str) -> DataFrame:

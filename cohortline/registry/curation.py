@@ -38,6 +38,7 @@ from cohortline.registry.forms import (
 from cohortline.sources.schemas import AUDIT_COLUMNS
 
 VISIT_KEYS = ("pid", "fecha_visita")
+VISIT_ORDER = (*VISIT_KEYS, "row_no")
 
 # A day that never was, found on nutrition forms, and the day that was meant.
 NUTRITION_DATE_REPAIRS = {"29-02-2015": "28-02-2015"}

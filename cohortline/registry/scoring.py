@@ -7,8 +7,9 @@ earlier exports: in a registry of any size it is never below 2, so analyses use
 """
 
 from collections.abc import Mapping
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.scores import (
@@ -33,10 +34,16 @@ from cohortline.registry.timeline import (
 TABLE_WIDE_REGIONS = ("bulbar", "upper")
 
 
+@cache
+def _score_layers() -> tuple[dict[str, Column], ...]:
+    stages = {"alsfrs_total": alsfrs_total(), "kings_visit": kings_stage(), "mitos": mitos_stage()}
+    return alsfrs_subscores(), stages
+
+
 def with_scores(assessments: DataFrame) -> DataFrame:
     """Add the four ALSFRS-R subscores, their total, the per-visit King's stage and MiToS."""
-    stages = {"alsfrs_total": alsfrs_total(), "kings_visit": kings_stage(), "mitos": mitos_stage()}
-    return assessments.withColumns(alsfrs_subscores()).withColumns(stages)
+    subscores, stages = _score_layers()
+    return assessments.withColumns(subscores).withColumns(stages)
 
 
 def table_wide_regions(functional: DataFrame, *other_visits: DataFrame) -> dict[str, bool | None]:

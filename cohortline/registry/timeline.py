@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cohortline.functions.scores import ITEMS
 from cohortline.operators.carry import (
     BLOCK,
-    BLOCK_ROWS,
+    FIRST_BLOCK,
     block_of,
     carried,
     day_order,
@@ -29,6 +29,7 @@ from cohortline.sources.storage import materialise
 
 PEG_FLAGS = ("indicacion_peg", "portador_peg")
 PAIR_KEYS = ("functional_row_no", "nutrition_row_no")
+PAIR_ORDER = (*VISIT_KEYS, *PAIR_KEYS)
 
 # A day's second and later assessments follow a complete pass over its nutrition forms, so an
 # unanswered form gives them the day's closing state where it gave the first the opening state.
@@ -85,12 +86,12 @@ def _openings(assessments: DataFrame, answers: DataFrame, others: Sequence[DataF
 
 
 def _ledger(
-    assessments: DataFrame, nutrition: DataFrame, others: Sequence[DataFrame], block_rows: int
+    assessments: DataFrame, nutrition: DataFrame, others: Sequence[DataFrame], first_block: int
 ) -> DataFrame:
     """The carried states at every nutrition form, and on every other visit day."""
     answers = nutrition.select(
         *VISIT_KEYS,
-        block_of("row_no", block_rows),
+        block_of("row_no", first_block),
         F.col("row_no").alias("nutrition_row_no"),
         *PEG_FLAGS,
     )
@@ -110,11 +111,11 @@ def _settle_flags(pairs: DataFrame) -> DataFrame:
 
 
 def assessments_with_peg_state(
-    functional: DataFrame, nutrition: DataFrame, *, block_rows: int = BLOCK_ROWS
+    functional: DataFrame, nutrition: DataFrame, *, first_block: int = FIRST_BLOCK
 ) -> DataFrame:
     """Every assessment, once per same-day nutrition form or once alone, with the carried flags."""
     assessments = functional.withColumnRenamed("row_no", "functional_row_no")
-    ledger = _ledger(assessments, nutrition, [], block_rows)
+    ledger = _ledger(assessments, nutrition, [], first_block)
     pairs = _settle_flags(join_on(assessments, ledger, VISIT_KEYS, "inner"))
     return move_columns(move_columns(pairs, PAIR_KEYS), PEG_FLAGS, after="fecha_visita")
 
@@ -125,7 +126,7 @@ def assessments_by_peg_state(functional: DataFrame, nutrition: DataFrame) -> Dat
     This is all that an aggregate needs, and stays linear on a day with many forms of both kinds.
     """
     assessments = functional.withColumnRenamed("row_no", "functional_row_no")
-    ledger = _ledger(assessments, nutrition, [], BLOCK_ROWS).drop("nutrition_row_no")
+    ledger = _ledger(assessments, nutrition, [], FIRST_BLOCK).drop("nutrition_row_no")
     states = ledger.groupBy(*ledger.columns).agg(F.count("*").alias("n_pairs"))
     return _settle_flags(join_on(assessments, states, VISIT_KEYS, "inner"))
 
@@ -135,11 +136,11 @@ def full_timeline(
     nutrition: DataFrame,
     respiratory: DataFrame,
     *,
-    block_rows: int = BLOCK_ROWS,
+    first_block: int = FIRST_BLOCK,
 ) -> DataFrame:
     """Every visit day with its pairs of forms, if any, and the carried flags."""
     assessments = functional.select(*VISIT_KEYS, F.col("row_no").alias("functional_row_no"))
-    ledger = materialise(_ledger(assessments, nutrition, [respiratory], block_rows))
+    ledger = materialise(_ledger(assessments, nutrition, [respiratory], first_block))
     # An outer join would do, but only in an inner join can a hot day's assessments be split.
     assessed = join_on(assessments, ledger, VISIT_KEYS, "inner")
     pairs = stack([assessed, ledger.where(F.isnull(_FIRST_ASSESSMENT))])

@@ -1,5 +1,6 @@
 """One snapshot of the registry and the tables derived from it."""
 
+import hashlib
 from collections.abc import Mapping
 from functools import cached_property, partial
 
@@ -12,7 +13,7 @@ from cohortline.registry.forms import CLINICAL, FUNCTIONAL, NUTRITION, PATIENTS,
 from cohortline.registry.period import DEFAULT_PERIOD, Period
 from cohortline.registry.summary import summarise_patients
 from cohortline.sources.schemas import FORM_SCHEMAS, SNAPSHOT_TABLES
-from cohortline.sources.snapshot import read_table
+from cohortline.sources.snapshot import locate_table, read_table
 
 
 class Registry:
@@ -45,6 +46,11 @@ class Registry:
         """One raw table."""
         return self.open(name)[0]
 
+    def fingerprint(self, *names: str) -> str:
+        """A digest that changes when the files of one of these raw tables do."""
+        files = [locate_table(self.spark, self.snapshot_dir, name).fingerprint() for name in names]
+        return hashlib.sha256(repr(files).encode()).hexdigest()
+
     @cached_property
     def raw_forms(self) -> dict[str, DataFrame]:
         """The five raw form tables, by name."""

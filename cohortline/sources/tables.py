@@ -9,15 +9,16 @@ writer at a time. On a cluster with a transactional table format, this is the mo
 import json
 import re
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortline.operators.joins import join_on
-from cohortline.operators.rows import stack
+from cohortline.operators.rows import sort_rows, stack
 from cohortline.sources import delimited
-from cohortline.sources.storage import Location, OwnFolder, scratch_folder
+from cohortline.sources.storage import Location, OwnFolder, materialised, scratch_folder
 
 MAX_AMENDMENTS = 12
 # Amendments are folded into the whole table once they reach this share of its bytes.
@@ -59,6 +60,7 @@ class VersionedTable:
         *,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
         properties: Mapping | None = None,
         **writer_options,
     ) -> DataFrame:
@@ -67,6 +69,7 @@ class VersionedTable:
         Args:
             file_format: ``parquet``, or ``csv`` for delimited text with a header.
             partition_by: columns whose values get a folder each.
+            sort_by: columns that order the rows across all files, nulls last.
             properties: JSON values to publish with the content.
         """
         manifest = {
@@ -75,10 +78,18 @@ class VersionedTable:
             "partition_by": list(partition_by),
             "properties": dict(properties or {}),
         }
-        return self._content(self._publish(rows, manifest, [], **writer_options))
+        with ExitStack() as scratch:
+            if sort_by:
+                # A sort reads its input twice, first to sample its ranges, so the input is stored.
+                rows = sort_rows(scratch.enter_context(materialised(rows)), *sort_by)
+            return self._content(self._publish(rows, manifest, [], **writer_options))
 
     def replace(
-        self, rows: DataFrame, key: Sequence[str], cleared: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        cleared: DataFrame | None = None,
+        properties: Mapping | None = None,
     ) -> None:
         """Put ``rows`` in place of all stored rows with the same key. Repeating this is harmless.
 
@@ -88,9 +99,10 @@ class VersionedTable:
         Args:
             key: the same columns in every call. They may be null and need not be unique.
             cleared: further keys whose stored rows go even if ``rows`` has none for them.
+            properties: the properties that change in the same step.
         """
         marks = [] if cleared is None else [cleared.select(*key, F.lit(True).alias(_CLEARED))]
-        self._amend(rows, marks, list(key), {})
+        self._amend(rows, marks, list(key), dict(properties or {}))
 
     def append(self, rows: DataFrame, properties: Mapping | None = None) -> None:
         """Add rows. ``properties`` change in the same step, so they can record what was added."""

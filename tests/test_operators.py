@@ -79,8 +79,8 @@ def test_latest_and_earliest_rows(spark):
     assert_rows(earliest_rows(table, ["key"], "n"), [rows[0], rows[1], rows[4]])
 
 
-@pytest.mark.parametrize("block_rows", [1, 40, 1_000_000])
-def test_forward_fill_does_not_depend_on_the_block_size(spark, block_rows):
+@pytest.mark.parametrize("first_block", [1, 40, 1_000_000])
+def test_forward_fill_does_not_depend_on_the_block_size(spark, first_block):
     rows, expected, state = random_visits(1), [], {}
     for key, day, row_no, *values in in_time_order(rows):
         known = zip(state.get(key, (None, None)), values, strict=True)
@@ -88,7 +88,7 @@ def test_forward_fill_does_not_depend_on_the_block_size(spark, block_rows):
         expected.append((key, day, row_no, *state[key]))
 
     def fill(table):
-        return forward_fill(table, ["a", "b"], **TIMELINE, block_rows=block_rows)
+        return forward_fill(table, ["a", "b"], **TIMELINE, first_block=first_block)
 
     assert_rows(fill(small_table(spark, rows, VISITS).repartition(3)), expected)
     assert_rows(fill(small_table(spark, expected, VISITS)), expected)

@@ -108,12 +108,12 @@ def test_a_days_second_assessment_sees_the_answers_paired_with_the_first(spark,
     )
 
 
-@pytest.mark.parametrize("block_rows", [1, 50])
-def test_the_timeline_does_not_depend_on_the_block_size(spark, odd_snapshot, block_rows):
+@pytest.mark.parametrize("first_block", [1, 50])
+def test_the_timeline_does_not_depend_on_the_block_size(spark, odd_snapshot, first_block):
     registry = Registry(spark, odd_snapshot)
     forms = registry.functional, registry.nutrition, registry.respiratory
     expected = by_sql(odd_snapshot, "peg_state_timeline").fetchall()
-    assert_rows(full_timeline(*forms, block_rows=block_rows), expected)
+    assert_rows(full_timeline(*forms, first_block=first_block), expected)
 
 
 @pytest.mark.parametrize(

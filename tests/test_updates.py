@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from cohortline.plans.updates import incremental_rescore, merge_changes, merge_f
 from cohortline.registry import Registry
 from cohortline.sources.schemas import AUDIT_COLUMNS
 from cohortline.sources.tables import Store
-from tests.support import assert_rows, assessment, by_sql, stopped_at
+from tests.support import assert_rows, assessment, by_sql, nutrition_form, stopped_at, write_rows
 
 DAY = "01-02-2022"
 NO_SYMPTOMS = "4 4 4 4 4 4 4 4 4 4 4 4 4"
@@ -62,6 +63,23 @@ def test_a_refresh_rewrites_only_the_touched_patients(spark, snapshot, output):
     assert {row[2] for row in expected} == {"new", "untouched"}
 
 
+def test_a_later_refresh_takes_up_new_changes_and_a_new_snapshot(spark, snapshot, output):
+    changes = [change(1, assessment("B", DAY, IMPAIRED)), change(2)]
+    forms = [assessment(pid, DAY, IMPAIRED) for pid in "AXY"]
+    folder = snapshot(esc_val_ela=forms, esc_val_ela_updates=changes)
+    incremental_rescore(spark, folder, output)
+
+    def refresh_after(table, rows):
+        write_rows(Path(folder, f"{table}.parquet"), table, rows)
+        expected = by_sql(folder, "incremental_rescore").fetchall()
+        assert_rows(incremental_rescore(spark, folder, output), expected)
+
+    refresh_after("esc_val_ela_updates", [*changes, change(1, assessment("C", DAY, IMPAIRED))])
+    rewritten = spark.read.parquet(f"{output}/current_scores/v000003")
+    assert {row.pid for row in rewritten.collect()} == {"B", "C"}
+    refresh_after("datos_antro", [nutrition_form("Y", DAY, "Sí", "Sí")])
+
+
 def test_a_refresh_restages_everybody_if_the_table_wide_regions_change(spark, snapshot):
     folder = snapshot(
         esc_val_ela=[assessment("A", DAY, IMPAIRED), assessment("B", DAY, NO_SYMPTOMS)],
