@@ -11,6 +11,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortline.operators.rows import stack
+
 MAX_EDITS = 2
 SHORT_LENGTH = 40
 
@@ -23,14 +25,28 @@ def _without(text: str, index: str) -> Column:
 
 
 def _deletion_keys(rows: DataFrame, text: str) -> DataFrame:
+    """Keys made by deleting up to two characters, with the ``_places`` of the deletions."""
     return (
         rows.withColumn("_first", F.explode(F.sequence(F.lit(0), F.length(text))))
         .withColumn("_rest", _without(text, "_first"))
         .withColumn("_second", F.explode(F.sequence("_first", F.length("_rest"))))
-        .select(*rows.columns, F.xxhash64(_without("_rest", "_second")).alias("_key"))
+        .select(
+            *rows.columns,
+            F.xxhash64(_without("_rest", "_second")).alias("_key"),
+            F.struct(F.length(text), "_first", "_second").alias("_places"),
+        )
     )
 
 
+def _preferred(keys: DataFrame, names: list[str], preference: Column) -> DataFrame:
+    """Of the texts that differ only in the deleted characters, the first by ``preference``.
+
+    Whatever is some edits from one of them by way of these places is no further from the others.
+    """
+    best = F.min_by(F.struct(*names), preference).alias("best")
+    return keys.groupBy("_key", "_places").agg(best).select("best.*", "_key")
+
+
 def _piece_keys(rows: DataFrame, text: str, slack: int) -> DataFrame:
     """Keys made of what lies before, between and after each two pieces.
 
@@ -61,10 +77,21 @@ def _piece_keys(rows: DataFrame, text: str, slack: int) -> DataFrame:
     )
 
 
-def near_matches(left: DataFrame, left_text: str, right: DataFrame, right_text: str) -> DataFrame:
+def near_matches(
+    left: DataFrame,
+    left_text: str,
+    right: DataFrame,
+    right_text: str,
+    preference: Column | None = None,
+) -> DataFrame:
     """The pairs of rows whose texts are at most two code point edits apart, with their ``edits``.
 
     The two sides must have distinct rows and no column name in common.
+
+    Args:
+        preference: an order of the right rows, for a caller who wants only each left text's first
+            match within one edit and its first within two. Those are sure to be returned; leaving
+            out others bounds the partners of a key however many texts are near each other.
     """
     # Each text yields hundreds of keys, which the planner's size estimates know nothing of. So the
     # texts are spread over all cores first, and the join is kept from broadcasting either side.
@@ -75,15 +102,16 @@ def near_matches(left: DataFrame, left_text: str, right: DataFrame, right_text:
     left_long = left.where(F.length(left_text) > SHORT_LENGTH - MAX_EDITS)
     right_short = right.where(F.length(right_text) <= SHORT_LENGTH)
     right_long = right.where(F.length(right_text) > SHORT_LENGTH)
-    left_keys = _deletion_keys(left_short, left_text).union(
-        _piece_keys(left_long, left_text, slack=MAX_EDITS)
-    )
-    right_keys = _deletion_keys(right_short, right_text).union(
-        _piece_keys(right_long, right_text, slack=0)
+    right_deletions = _deletion_keys(right_short, right_text)
+    if preference is not None:
+        right_deletions = _preferred(right_deletions, right.columns, preference)
+    left_keys = stack(
+        [_deletion_keys(left_short, left_text), _piece_keys(left_long, left_text, slack=MAX_EDITS)]
     )
+    right_keys = stack([right_deletions, _piece_keys(right_long, right_text, slack=0)])
     return (
         left_keys.join(right_keys.hint("merge"), "_key")
-        .drop("_key")
+        .drop("_key", "_places")
         .withColumn("edits", F.levenshtein(left_text, right_text, MAX_EDITS))
         .where(F.col("edits") >= 0)
         .distinct()

@@ -92,11 +92,12 @@ def municipality_alias_candidates(spark: SparkSession, snapshot_dir: str) -> Dat
         .agg(F.count("*").alias("n_rows"))
     ).where(F.col("spelling") != "")
     common = names.where(F.col("n_rows") >= ALIAS_RATIO).toDF("suggestion", "suggestion_rows")
-    preference = F.struct("edits", -F.col("suggestion_rows"), "suggestion")
+    preference = F.struct(-F.col("suggestion_rows"), "suggestion")
+    match = F.struct("suggestion", "edits", "suggestion_rows")
     return (
-        near_matches(names, "spelling", common, "suggestion")
+        near_matches(names, "spelling", common, "suggestion", preference)
         .where(F.col("suggestion_rows") >= ALIAS_RATIO * F.col("n_rows"))
         .groupBy("spelling", "n_rows")
-        .agg(F.min_by(F.struct("suggestion", "edits", "suggestion_rows"), preference).alias("best"))
+        .agg(F.min_by(match, F.struct("edits", preference)).alias("best"))
         .select("spelling", "n_rows", "best.*")
     )

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortline.operators import spelling
 from cohortline.operators.carry import attach_nearest, forward_fill
@@ -166,3 +167,25 @@ def test_near_matches_miss_no_pair_of_any_length(spark):
         "b",
     )
     assert_rows(found, [pair for pair in distances if pair[2] <= 2])
+
+
+def test_a_preference_prunes_pairs_but_keeps_the_best_at_each_distance(spark):
+    draw = random.Random(6)
+    texts = sorted({"".join(draw.choices("abcdefgé", k=draw.randint(1, 4))) for _ in range(700)})
+    ranked = list(zip(texts, draw.sample(range(len(texts)), len(texts)), strict=True))
+    everything = [(a, b, rank, edit_distance(a, b)) for a in texts for b, rank in ranked]
+    found = spelling.near_matches(
+        small_table(spark, [(text,) for text in texts], "a string"),
+        "a",
+        small_table(spark, ranked, "b string, rank int"),
+        "b",
+        preference=F.col("rank"),
+    ).collect()
+
+    def best(pairs, most_edits):
+        worst_first = sorted(pairs, key=lambda pair: -pair[2])
+        return {a: b for a, b, _, edits in worst_first if edits <= most_edits}
+
+    assert best(found, 1) == best(everything, 1)
+    assert best(found, 2) == best(everything, 2)
+    assert len(found) < sum(pair[3] <= 2 for pair in everything) / 3
