@@ -1,23 +1,5 @@
-SELECT form_table, row_no, id, text,
-    CASE field
-        WHEN 'fecha_visita_datos_antro' THEN 'fecha_visita'
-        WHEN 'fecha_suplementacion_nutricional' THEN 'fecha_inicio_supl_oral'
-        WHEN 'fecha_inicio_suplementacion_nutricional_entera' THEN 'fecha_inicio_supl_enteral'
-        WHEN 'imc_actual' THEN 'imc'
-        WHEN 'retirada' THEN 'retirada_peg'
-        WHEN 'suplementacion_nutricional_oral' THEN 'supl_oral'
-        WHEN 'suplementacion_nutricional_entera' THEN 'supl_enteral'
-        WHEN 'restrenimiento' THEN 'estreñimiento'
-        WHEN 'fecha_visita_fun_res' THEN 'fecha_visita'
-        WHEN 'sintomas_sintomas_de_hipoventilacion_nocturna'
-            THEN 'sintomas_hipoventilacion_nocturna'
-        WHEN 'tipo_patologia_respiratoria_patologia_instersticial'
-            THEN 'tipo_patologia_respiratoria_intersticial'
-        WHEN 'vmni_indicacion' THEN 'indicacion_vmni'
-        WHEN 'sas_apneas_no_claramanete_obstructivas' THEN 'sas_apneas_no_claramente_obstructivas'
-        ELSE field
-    END AS field
-FROM raw_cells
+SELECT form_table, row_no, id, text, field
+FROM (SELECT * RENAME (field AS column_name) FROM raw_cells)
+JOIN patchable_fields USING (form_table, column_name)
 JOIN raw_visits USING (form_table, row_no)
-WHERE form_table IN ('datos_antro', 'fun_res')
-    AND raw_cells.field <> 'id' AND pid IS NOT NULL AND fecha IS NOT NULL
+WHERE pid IS NOT NULL AND fecha IS NOT NULL

@@ -5,7 +5,7 @@ WITH counted AS (
             WHERE c.form_table = p.form_table AND c.id = p.id
         ) AS n_matched,
         EXISTS (
-            FROM patchable_cells c WHERE c.form_table = p.form_table AND c.field = p.field
+            FROM patchable_fields f WHERE f.form_table = p.form_table AND f.field = p.field
         ) AS known_field
     FROM patches p
 ),

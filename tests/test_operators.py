@@ -37,7 +37,7 @@ def random_visits(seed, size=300):
             draw.choice([None, None, None, 0, 1, 2]),
             draw.choice([None, None, "", "x"]),
         )
-        for row_no in draw.sample(range(-size, size), size)
+        for row_no in [*draw.sample(range(-size, size), size), -(2**63), 2**63 - 1]
     ]
 
 
