@@ -31,8 +31,9 @@ PEG_FLAGS = ("indicacion_peg", "portador_peg")
 PAIR_KEYS = ("functional_row_no", "nutrition_row_no")
 PAIR_ORDER = (*VISIT_KEYS, *PAIR_KEYS)
 
-# A day's second and later assessments follow a complete pass over its nutrition forms, so an
-# unanswered form gives them the day's closing state where it gave the first the opening state.
+# The ledger holds each flag twice: for a day's first assessment, and for its later ones. Say a
+# patient without a tube has two nutrition forms on a day, one unanswered and then one "yes". The
+# first assessment is paired as (no, yes). The second comes after that "yes" and gets (yes, yes).
 _LATER = {flag: f"_later_{flag}" for flag in PEG_FLAGS}
 _FIRST_ASSESSMENT = "_first_assessment"
 
@@ -78,6 +79,7 @@ def _openings(assessments: DataFrame, answers: DataFrame, others: Sequence[DataF
         _FIRST_ASSESSMENT: carried(_FIRST_ASSESSMENT, day, end=Window.unboundedFollowing),
         "_last_block": carried(BLOCK, day, end=Window.unboundedFollowing),
     }
+    # Forms of other kinds have no block. Their row stays only on a day without nutrition forms.
     return (
         blocks.withColumns(states | whole_day)
         .where(F.isnotnull(BLOCK) | F.isnull("_last_block"))
@@ -86,7 +88,10 @@ def _openings(assessments: DataFrame, answers: DataFrame, others: Sequence[DataF
 
 
 def _ledger(
-    assessments: DataFrame, nutrition: DataFrame, others: Sequence[DataFrame], first_block: int
+    assessments: DataFrame,
+    nutrition: DataFrame,
+    others: Sequence[DataFrame] = (),
+    first_block: int = FIRST_BLOCK,
 ) -> DataFrame:
     """The carried states at every nutrition form, and on every other visit day."""
     answers = nutrition.select(
@@ -105,17 +110,16 @@ def _ledger(
 
 
 def _settle_flags(pairs: DataFrame) -> DataFrame:
+    """Keep the version of each flag that applies to the pair's assessment."""
     is_later = F.col("functional_row_no") > F.col(_FIRST_ASSESSMENT)
     flags = {f: F.when(is_later, F.col(later)).otherwise(F.col(f)) for f, later in _LATER.items()}
     return pairs.withColumns(flags).drop(BLOCK, _FIRST_ASSESSMENT, *_LATER.values())
 
 
-def assessments_with_peg_state(
-    functional: DataFrame, nutrition: DataFrame, *, first_block: int = FIRST_BLOCK
-) -> DataFrame:
+def assessments_with_peg_state(functional: DataFrame, nutrition: DataFrame) -> DataFrame:
     """Every assessment, once per same-day nutrition form or once alone, with the carried flags."""
     assessments = functional.withColumnRenamed("row_no", "functional_row_no")
-    ledger = _ledger(assessments, nutrition, [], first_block)
+    ledger = _ledger(assessments, nutrition)
     pairs = _settle_flags(join_on(assessments, ledger, VISIT_KEYS, "inner"))
     return move_columns(move_columns(pairs, PAIR_KEYS), PEG_FLAGS, after="fecha_visita")
 
@@ -126,7 +130,7 @@ def assessments_by_peg_state(functional: DataFrame, nutrition: DataFrame) -> Dat
     This is all that an aggregate needs, and stays linear on a day with many forms of both kinds.
     """
     assessments = functional.withColumnRenamed("row_no", "functional_row_no")
-    ledger = _ledger(assessments, nutrition, [], FIRST_BLOCK).drop("nutrition_row_no")
+    ledger = _ledger(assessments, nutrition).drop("nutrition_row_no")
     states = ledger.groupBy(*ledger.columns).agg(F.count("*").alias("n_pairs"))
     return _settle_flags(join_on(assessments, states, VISIT_KEYS, "inner"))
 

@@ -122,9 +122,13 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialised(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialise``, but the table goes after the block, as a long-running job needs."""
-    folder = scratch_folder(rows.sparkSession)
+def materialised(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like ``materialise``, but the table goes after the block, as a long-running job needs.
+
+    Args:
+        reader: the session to go on in, if not that of ``rows``.
+    """
+    folder = scratch_folder(reader or rows.sparkSession)
     try:
         yield _through(folder, rows)
     finally:

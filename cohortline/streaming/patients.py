@@ -17,7 +17,7 @@ from cohortline.registry.timeline import (
     assessments_with_peg_state,
     peg_answers,
 )
-from cohortline.sources.storage import cached, materialised
+from cohortline.sources.storage import materialised
 from cohortline.streaming.feed import REPLAY, Feed, StreamJob
 
 _VISIT_TABLES = tuple(form.table for form in VISIT_FORMS)
@@ -49,8 +49,9 @@ def stream_first_visit_cohort(
     name = f"live_first_visit_cohort_{year}"
     report, patients = job.store.table(name), job.snapshot.patients
 
-    def revise(first_visits: DataFrame, _: int) -> None:
-        with cached(first_visits):
+    def revise(changed: DataFrame, _: int) -> None:
+        # The session of a stateful stream has no adaptive execution, so the join leaves it.
+        with materialised(changed, reader=spark) as first_visits:
             entries = cohorts.identify(in_year(first_visits, "fecha_visita", year), patients)
             report.replace(entries, ["pid"], cleared=first_visits)
 
