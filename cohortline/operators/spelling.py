@@ -41,7 +41,7 @@ def _deletion_keys(rows: DataFrame, text: str) -> DataFrame:
 def _preferred(keys: DataFrame, names: list[str], preference: Column) -> DataFrame:
     """Of the texts that differ only in the deleted characters, the first by ``preference``.
 
-    Whatever is some edits from one of them by way of these places is no further from the others.
+    Edits that turn a text into one of them at these places turn it into any other just as well.
     """
     best = F.min_by(F.struct(*names), preference).alias("best")
     return keys.groupBy("_key", "_places").agg(best).select("best.*", "_key")

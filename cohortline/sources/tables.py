@@ -104,9 +104,12 @@ class VersionedTable:
         marks = [] if cleared is None else [cleared.select(*key, F.lit(True).alias(_CLEARED))]
         self._amend(rows, marks, list(key), dict(properties or {}))
 
-    def append(self, rows: DataFrame, properties: Mapping | None = None) -> None:
-        """Add rows. ``properties`` change in the same step, so they can record what was added."""
-        self._amend(rows, [], [], dict(properties or {}))
+    def append(self, rows: DataFrame, properties: Mapping | None = None) -> DataFrame:
+        """Add rows and return just those, as read back.
+
+        ``properties`` change in the same step, so they can record what was added.
+        """
+        return self._amend(rows, [], [], dict(properties or {}))
 
     def discard_superseded(self) -> list[str]:
         """Remove the outdated folders that this object wrote.
@@ -149,17 +152,17 @@ class VersionedTable:
         (target / _MANIFEST).create_text(json.dumps(published))
         return published
 
-    def _amend(self, rows: DataFrame, marks: list, key: list[str], properties: dict) -> None:
+    def _amend(self, rows: DataFrame, marks: list, key: list[str], properties: dict) -> DataFrame:
         manifest = self._manifest()
         if manifest is None:
-            self.write(rows, properties=properties)
-            return
+            return self.write(rows, properties=properties)
         if manifest.setdefault("key", key) != key:
             raise ValueError(f"{self.folder.path} is amended by {manifest['key']}, not by {key}")
         manifest["properties"] |= properties
         manifest = self._publish(stack([rows, *marks]), manifest, manifest["layers"])
         if len(manifest["layers"]) - 1 > MAX_AMENDMENTS:
             self._fold(manifest)
+        return self._load(manifest, manifest["layers"][-1], with_marks=False)
 
     def _fold(self, manifest: dict) -> None:
         # What the previous fold outdated goes now; what this one outdates stays for open readers.

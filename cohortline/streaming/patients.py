@@ -105,12 +105,9 @@ def stream_scored_visits(
     seen, scores = job.store.table("scoring_inputs"), job.store.table("live_scored_visits")
 
     def rescore(forms: DataFrame, batch_no: int) -> None:
-        if seen.properties().get("last_batch") != batch_no:
-            numbered = forms.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-            seen.append(numbered, {"last_batch": batch_no})
-        known = seen.read()
-        new = known.where(F.col("batch_no") == batch_no)
-        with materialised(_forms_to_rescore(known, new)) as due:
+        is_repeat = seen.properties().get("last_batch") == batch_no
+        new = forms if is_repeat else seen.append(forms, {"last_batch": batch_no})
+        with materialised(_forms_to_rescore(seen.read(), new)) as due:
             is_nutrition = F.col("form_table") == NUTRITION.table
             assessments = due.where(~is_nutrition).select("row_no", *VISIT_KEYS, *ITEMS)
             pairs = assessments_with_peg_state(assessments, due.where(is_nutrition))
