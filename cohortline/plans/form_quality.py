@@ -123,8 +123,10 @@ def _digests(raw: DataFrame) -> DataFrame:
 
 def _surplus_copies(forms: DataFrame) -> DataFrame:
     """All but the first form of each digest. An aggregate finds it, however many copies it has."""
+    # The digest comes first because sorting compares only the first key cheaply.
+    content = ["digest", "form_table"]
     originals = (
-        forms.groupBy("form_table", "digest")
+        forms.groupBy(*content)
         .agg(
             F.min("row_no").alias("kept_row_no"),
             F.min_by("id", "row_no").alias("kept_id"),
@@ -134,7 +136,7 @@ def _surplus_copies(forms: DataFrame) -> DataFrame:
     )
     same_id = F.isnotnull("id") & F.equal_null("id", "kept_id")
     return (
-        join_on(forms, originals, ["form_table", "digest"], "inner")
+        join_on(forms, originals, content, "inner")
         .where(F.col("row_no") != F.col("kept_row_no"))
         .select("form_table", "row_no", "kept_row_no", same_id.alias("same_id"))
     )

@@ -9,7 +9,7 @@ import pytest
 from cohortline.operators.rows import in_year
 from cohortline.plans import form_quality, population, progression, visits
 from cohortline.plans.curation import curate_functional
-from cohortline.registry import Registry
+from cohortline.registry import Registry, cohorts
 from cohortline.sources.schemas import SCHEMAS
 from tests.support import assessment, nutrition_form, write_rows
 
@@ -102,6 +102,14 @@ def test_the_spine_reads_only_keys_of_nutrition_forms(spark, small_snapshot, cap
     assert "struct<id:string,pid:string,fecha_visita_datos_antro:string>" in plan
 
 
+def test_both_halves_of_the_identifier_join_share_one_scan_of_visits(spark, small_snapshot, capsys):
+    registry = Registry(spark, small_snapshot)
+    cohort = cohorts.first_visits(registry.visit_days, registry.patients)
+    cohort.collect()
+    final_plan = explained(cohort, capsys).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^]]*fecha_visita_esc_val_ela", final_plan)) == 1
+
+
 def test_a_year_filter_reaches_the_scan_of_a_stored_table(spark, small_snapshot, capsys):
     stored = curate_functional(spark, small_snapshot)
     plan = explained(in_year(stored, "fecha_visita", 2022), capsys, "formatted")
