@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortline.operators.joins import join_on
 from cohortline.operators.rows import stack
-from cohortline.sources.storage import materialise
+from cohortline.sources.storage import scratch_folder, store_in
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -45,7 +45,10 @@ def lowest_in_component(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     downwards = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
-    links = materialise(downwards.where(F.col("node") != F.col("other")).distinct())
+    folder = scratch_folder(edges.sparkSession)
+    links = store_in(folder, downwards.where(F.col("node") != F.col("other")).distinct())
     while not _are_stars(links):
-        links = materialise(_small_star(_large_star(links)))
+        outdated, folder = folder, scratch_folder(edges.sparkSession)
+        links = store_in(folder, _small_star(_large_star(links)))
+        outdated.remove()
     return links.withColumnRenamed("other", "root")

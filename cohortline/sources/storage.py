@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,11 +50,15 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        """Create this small text file so that it appears whole or not at all."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create this small file so that it appears whole or not at all."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
@@ -87,17 +91,15 @@ class OwnFolder(Location):
 def shared_folder(spark: SparkSession) -> str:
     """The working folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
-    Only a local session without that setting falls back on a temporary folder.
+    Only a single-process session without that setting falls back on the temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="cohortline-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return tempfile.gettempdir()
 
 
 def scratch_folder(spark: SparkSession) -> OwnFolder:
@@ -107,7 +109,8 @@ def scratch_folder(spark: SparkSession) -> OwnFolder:
     return folder
 
 
-def _through(folder: Location, rows: DataFrame) -> DataFrame:
+def store_in(folder: Location, rows: DataFrame) -> DataFrame:
+    """Write rows to an empty folder and read them back."""
     rows.write.mode("append").parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
@@ -118,7 +121,7 @@ def materialise(rows: DataFrame) -> DataFrame:
     This cuts the lineage, survives the loss of any executor, and lets later steps prune columns
     and plan joins by the table's real size.
     """
-    return _through(scratch_folder(rows.sparkSession), rows)
+    return store_in(scratch_folder(rows.sparkSession), rows)
 
 
 @contextmanager
@@ -130,11 +133,19 @@ def materialised(rows: DataFrame, reader: SparkSession | None = None) -> Iterato
     """
     folder = scratch_folder(reader or rows.sparkSession)
     try:
-        yield _through(folder, rows)
+        yield store_in(folder, rows)
     finally:
         folder.remove()
 
 
+class Scratch(ExitStack):
+    """A block whose intermediate tables all go when it ends."""
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialise``, for the length of the block."""
+        return self.enter_context(materialised(rows))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors during a block. Their lineage stays, so a loss is recomputed."""
