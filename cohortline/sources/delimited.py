@@ -37,8 +37,14 @@ def write_delimited(rows: DataFrame, path: str) -> None:
 
 
 def read_delimited(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """Read files with a header. Declared columns get their type, and all others are text."""
-    reader = spark.read.options(**READ_OPTIONS)
+    """Read files with a header. Declared columns get their type, and all others are text.
+
+    Records may end in the Unix or the Windows way, as the first header shows. A file that ends its
+    records in the other way fails the check of its header.
+    """
+    first_line = spark.read.text(path, lineSep="\n").first()
+    record_end = "\r\n" if first_line and first_line.value.endswith("\r") else "\n"
+    reader = spark.read.options(**READ_OPTIONS).option("lineSep", record_end)
     types = {field.name.lower(): field.dataType for field in declared}
     header = reader.csv(path).columns
     fields = [StructField(name, types.get(name.lower(), StringType())) for name in header]

@@ -38,18 +38,26 @@ def locate_table(spark: SparkSession, snapshot_dir: str, table: str) -> Location
     raise FileNotFoundError(f"{snapshot_dir} has no table {table}")
 
 
+def is_database(snapshot_dir: str) -> bool:
+    """Whether a snapshot is named by a JDBC URL and not by a folder."""
+    return str(snapshot_dir).startswith("jdbc:")
+
+
+def read_as_stored(spark: SparkSession, snapshot_dir: str, table: str) -> DataFrame:
+    """Read one table of a snapshot folder with the names and types that its files have."""
+    location = locate_table(spark, snapshot_dir, table)
+    if location.path.endswith(".parquet"):
+        return spark.read.parquet(location.path)
+    if location.path.endswith(".csv"):
+        return read_delimited(spark, location.path, SCHEMAS[table])
+    return VersionedTable(location).read()
+
+
 def read_table(spark: SparkSession, snapshot_dir: str, table: str) -> DataFrame:
     """Read one raw table from a snapshot folder or a JDBC URL, and check its columns."""
-    if str(snapshot_dir).startswith("jdbc:"):
+    if is_database(snapshot_dir):
         return read_database_table(spark, snapshot_dir, table)
-    location = locate_table(spark, snapshot_dir, table)
-    if location.path.endswith(".parquet"):
-        rows = spark.read.parquet(location.path)
-    elif location.path.endswith(".csv"):
-        rows = read_delimited(spark, location.path, SCHEMAS[table])
-    else:
-        rows = VersionedTable(location).read()
-    return conform(rows, table)
+    return conform(read_as_stored(spark, snapshot_dir, table), table)
 
 
 def read_database_table(
