@@ -22,6 +22,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(table, fields)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimiser knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def day_literal(day: date) -> Column:
     """A date constant, passed as text so that no calendar or time zone conversion touches it."""
     return F.lit(day.isoformat()).cast("date")

@@ -31,6 +31,13 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def files(self) -> list[str]:
+        """The paths of all files at any depth, hidden and unfinished ones too."""
+        found, listing = [], self._files.listFiles(self._path, True)
+        while listing.hasNext():
+            found.append(listing.next().getPath().toString())
+        return found
+
     def size(self) -> int:
         """The bytes of all files at or below this location."""
         return self._files.getContentSummary(self._path).getLength()
@@ -109,6 +116,11 @@ def scratch_folder(spark: SparkSession) -> OwnFolder:
     return folder
 
 
+def in_few_files(rows: DataFrame, max_files: int | None) -> DataFrame:
+    """Keep a table that is known to be small from being written as one file per shuffle part."""
+    return rows.coalesce(max_files) if max_files else rows
+
+
 def store_in(folder: Location, rows: DataFrame) -> DataFrame:
     """Write rows to an empty folder and read them back."""
     rows.write.mode("append").parquet(folder.path)
@@ -139,11 +151,15 @@ def materialised(rows: DataFrame, reader: SparkSession | None = None) -> Iterato
 
 
 class Scratch(ExitStack):
-    """A block whose intermediate tables all go when it ends."""
+    """A block whose intermediate tables all go when it ends, each in ``max_files`` at most."""
+
+    def __init__(self, max_files: int | None = None):
+        super().__init__()
+        self.max_files = max_files
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Like ``materialise``, for the length of the block."""
-        return self.enter_context(materialised(rows))
+        return self.enter_context(materialised(in_few_files(rows, self.max_files)))
 
 
 @contextmanager

@@ -7,33 +7,57 @@ writer at a time. On a cluster with a transactional table format, this is the mo
 """
 
 import json
+import logging
+import math
 import re
-from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
+from collections.abc import Collection, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortline.operators.joins import join_on
-from cohortline.operators.rows import sort_rows, stack
+from cohortline.operators.joins import join_on, only_keys
+from cohortline.operators.rows import no_rows, sort_rows, stack
 from cohortline.sources import delimited
-from cohortline.sources.storage import Location, OwnFolder, materialised, scratch_folder
+from cohortline.sources.storage import Location, OwnFolder, Scratch, scratch_folder
+
+logger = logging.getLogger(__name__)
 
 MAX_AMENDMENTS = 12
 # Amendments are folded into the whole table once they reach this share of its bytes.
 REWRITE_SHARE = 0.25
+PART_BYTES = 256 << 20
+FEWEST_PARTS = 8
 
 _MANIFEST = "_version.json"
 _VERSION_NAME = re.compile(r"v\d{6,}")
 _LAYER, _TOP_LAYER, _CLEARED = "_layer", "_top_layer", "_cleared"
 
 
+class Parts(NamedTuple):
+    """A division of a table into folders ``name=value``, by a whole-numbered SQL expression."""
+
+    name: str
+    expression: str
+
+    @classmethod
+    def hashed(cls, by: str, table_bytes: int) -> "Parts":
+        """Even parts by the hash of some SQL expressions, as many as suit a table of this size."""
+        count = max(math.ceil(table_bytes / PART_BYTES), FEWEST_PARTS)
+        return cls("hash_part", f"pmod(xxhash64({by}), {count})")
+
+
 class VersionedTable:
-    """A stored table that is written whole, amended key by key, or appended to."""
+    """A stored table that is written whole, amended key by key, or appended to.
 
-    def __init__(self, folder: Location):
-        self.folder = folder
+    Args:
+        parts: how to divide the table when it is written whole. Rows with the same key must fall
+            in the same part. A stored table keeps the division that it has.
+    """
+
+    def __init__(self, folder: Location, parts: Parts | None = None):
+        self.folder, self._parts = folder, parts
         self._written: dict[str, OwnFolder] = {}
 
     def exists(self) -> bool:
@@ -50,16 +74,31 @@ class VersionedTable:
         manifest = self._manifest()
         return manifest["properties"] if manifest else {}
 
+    def current_folders(self) -> list[str]:
+        """The folders whose files make up the current content."""
+        manifest = self._required_manifest()
+        return [path for name in manifest["layers"] for path in self._paths(manifest, name, None)]
+
     def read(self) -> DataFrame:
         """The current content. Later writes do not change the returned DataFrame."""
         return self._content(self._required_manifest())
 
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of ``keys``. Only their own parts are opened.
+
+        ``keys`` must have the columns on which the parts depend.
+        """
+        manifest, parts = self._required_manifest(), None
+        if manifest.get("parts"):
+            values = keys.selectExpr(Parts(*manifest["parts"]).expression).distinct()
+            parts = {value for (value,) in values.collect()}
+        return only_keys(self._content(manifest, parts), keys)
+
     def write(
         self,
         rows: DataFrame,
         *,
         file_format: str = "parquet",
-        partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
         properties: Mapping | None = None,
         **writer_options,
@@ -68,21 +107,26 @@ class VersionedTable:
 
         Args:
             file_format: ``parquet``, or ``csv`` for delimited text with a header.
-            partition_by: columns whose values get a folder each.
             sort_by: columns that order the rows across all files, nulls last.
             properties: JSON values to publish with the content.
         """
         manifest = {
             "schema": rows.schema.jsonValue(),
             "format": file_format,
-            "partition_by": list(partition_by),
+            "parts": self._parts,
             "properties": dict(properties or {}),
         }
-        with ExitStack() as scratch:
-            if sort_by:
-                # A sort reads its input twice, first to sample its ranges, so the input is stored.
-                rows = sort_rows(scratch.enter_context(materialised(rows)), *sort_by)
-            return self._content(self._publish(rows, manifest, [], **writer_options))
+        return self._content(self._publish(rows, manifest, [], sort_by, **writer_options))
+
+    def replace_parts(
+        self, rows: DataFrame, values: Collection[int], sort_by: Sequence[str] = ()
+    ) -> None:
+        """Make ``rows`` the whole content of the parts with these values; the others stay."""
+        manifest = self._required_manifest()
+        for layer, held in manifest["held"].items():
+            manifest["held"][layer] = [value for value in held if value not in values]
+        still_needed = [layer for layer in manifest["layers"] if manifest["held"][layer]]
+        self._publish(rows, manifest, still_needed, sort_by)
 
     def replace(
         self,
@@ -93,8 +137,8 @@ class VersionedTable:
     ) -> None:
         """Put ``rows`` in place of all stored rows with the same key. Repeating this is harmless.
 
-        Only the new rows are written, as an amendment that readers lay over the older files.
-        Amendments are folded together when they pile up.
+        Only the new rows are written, as an amendment that readers lay over the older files of the
+        same parts. Amendments are folded together when they pile up.
 
         Args:
             key: the same columns in every call. They may be null and need not be unique.
@@ -136,20 +180,41 @@ class VersionedTable:
     def _required_manifest(self) -> dict:
         manifest = self._manifest()
         if manifest is None:
-            raise FileNotFoundError(f"no table has been written to {self.folder.path}")
+            raise FileNotFoundError(f"{self.folder.path} is missing or was never finished")
         return manifest
 
-    def _publish(self, rows: DataFrame, manifest: dict, below: list[str], **options) -> dict:
+    def _publish(
+        self,
+        rows: DataFrame,
+        manifest: dict,
+        below: list[str],
+        sort_by: Sequence[str] = (),
+        **options,
+    ) -> dict:
         """Write a layer on top of the layers ``below``, then make it current."""
         versions = self._versions()
         name = f"v{int(versions[-1][1:]) + 1 if versions else 1:06d}"
-        target = self._written[name] = self.folder.new_folder(name)
+        divider = dict([manifest["parts"]] if manifest.get("parts") else [])
         if manifest["format"] == "csv":
             options = delimited.WRITE_OPTIONS | options
-        writer = rows.write.format(manifest["format"]).options(**options).mode("append")
-        writer.partitionBy(*manifest["partition_by"]).save(target.path)
+        with Scratch() as scratch:
+            if divider:
+                rows = rows.withColumns({part: F.expr(value) for part, value in divider.items()})
+            if sort_by:
+                # A sort reads its input twice, first to sample its ranges, so the input is stored.
+                rows = sort_rows(scratch.store(rows), *divider, *sort_by)
+            elif divider:
+                # Unlike a repartition, this spreads the part of a hot key over many tasks.
+                rows = rows.hint("rebalance", *divider)
+            target = self._written[name] = self.folder.new_folder(name)
+            writer = rows.write.format(manifest["format"]).options(**options).mode("append")
+            writer.partitionBy(*divider).save(target.path)
         published = {**manifest, "layers": [*below, name]}
+        if divider:
+            values = [int(folder.partition("=")[2]) for folder in target.names() if "=" in folder]
+            published["held"] = {layer: manifest["held"][layer] for layer in below} | {name: values}
         (target / _MANIFEST).create_text(json.dumps(published))
+        logger.info("published %s", target.path)
         return published
 
     def _amend(self, rows: DataFrame, marks: list, key: list[str], properties: dict) -> DataFrame:
@@ -158,11 +223,14 @@ class VersionedTable:
             return self.write(rows, properties=properties)
         if manifest.setdefault("key", key) != key:
             raise ValueError(f"{self.folder.path} is amended by {manifest['key']}, not by {key}")
+        amendment = stack([rows, *marks])
+        known = {field["name"] for field in manifest["schema"]["fields"]}
+        manifest["schema"]["fields"] += [f.jsonValue() for f in rows.schema if f.name not in known]
         manifest["properties"] |= properties
-        manifest = self._publish(stack([rows, *marks]), manifest, manifest["layers"])
+        manifest = self._publish(amendment, manifest, manifest["layers"])
         if len(manifest["layers"]) - 1 > MAX_AMENDMENTS:
             self._fold(manifest)
-        return self._load(manifest, manifest["layers"][-1], with_marks=False)
+        return self._load(manifest, manifest["layers"][-1:])
 
     def _fold(self, manifest: dict) -> None:
         # What the previous fold outdated goes now; what this one outdates stays for open readers.
@@ -174,30 +242,46 @@ class VersionedTable:
         else:
             self._publish(self._content(manifest), manifest, [])
 
-    def _load(self, manifest: dict, name: str, *, with_marks: bool) -> DataFrame:
+    def _paths(self, manifest: dict, layer: str, parts: set[int] | None) -> list[str]:
+        path = f"{self.folder.path}/{layer}"
+        if not manifest.get("parts"):
+            return [path]
+        wanted = (value for value in manifest["held"][layer] if parts is None or value in parts)
+        return [f"{path}/{Parts(*manifest['parts']).name}={value}" for value in wanted]
+
+    def _load(
+        self, manifest: dict, layers: list[str], parts: set | None = None, *, marks: bool = False
+    ) -> DataFrame:
         schema = StructType.fromJson(manifest["schema"])
-        if with_marks:
+        if marks:
             schema.add(_CLEARED, "boolean")
         options = delimited.READ_OPTIONS if manifest["format"] == "csv" else {}
-        reader = self.folder.spark.read.format(manifest["format"]).options(**options)
-        rows = reader.schema(schema).load(f"{self.folder.path}/{name}")
-        return rows.select(*schema.names) if manifest["partition_by"] else rows
+        reader = self.folder.spark.read.format(manifest["format"]).options(**options).schema(schema)
+        paths = [path for layer in layers for path in self._paths(manifest, layer, parts)]
+        return reader.load(paths) if paths else no_rows(self.folder.spark, schema)
 
-    def _overlay(self, manifest: dict, layers: list[str]) -> DataFrame:
+    def _overlay(self, manifest: dict, layers: list[str], parts: set | None = None) -> DataFrame:
         """Each key's rows from the top layer that has the key, marks of cleared keys included."""
-        bottom, *upper = (self._load(manifest, name, with_marks=True) for name in layers)
         if not manifest["key"]:
-            return stack([bottom, *upper])
+            return self._load(manifest, layers, parts, marks=True)
+        bottom, *upper = (self._load(manifest, [name], parts, marks=True) for name in layers)
         amendments = stack(rows.withColumn(_LAYER, F.lit(n)) for n, rows in enumerate(upper))
         top = amendments.groupBy(*manifest["key"]).agg(F.max(_LAYER).alias(_TOP_LAYER))
         layered = join_on(stack([bottom, amendments]), top, manifest["key"])
         return layered.where(F.equal_null(_LAYER, _TOP_LAYER)).drop(_LAYER, _TOP_LAYER)
 
-    def _content(self, manifest: dict) -> DataFrame:
+    def _content(self, manifest: dict, parts: set[int] | None = None) -> DataFrame:
+        """The rows of some parts, or of all. Only parts that have amendments cost a join."""
         layers = manifest["layers"]
-        if len(layers) == 1:
-            return self._load(manifest, layers[0], with_marks=False)
-        return self._overlay(manifest, layers).where(F.isnull(_CLEARED)).drop(_CLEARED)
+        if len(layers) == 1 or not manifest.get("key"):
+            return self._load(manifest, layers, parts)
+        amended, untouched = None, []
+        if manifest.get("parts"):
+            held = [{v for v in manifest["held"][n] if parts is None or v in parts} for n in layers]
+            amended = set().union(*held[1:])
+            untouched = [self._load(manifest, layers[:1], held[0] - amended)]
+        current = self._overlay(manifest, layers, amended).where(F.isnull(_CLEARED))
+        return stack([current.drop(_CLEARED), *untouched])
 
 
 class Store:
@@ -209,9 +293,9 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.folder = Location(spark, folder) if folder else scratch_folder(spark)
 
-    def table(self, name: str) -> VersionedTable:
+    def table(self, name: str, parts: Parts | None = None) -> VersionedTable:
         """The table of this name, written or not."""
-        return VersionedTable(self.folder / name)
+        return VersionedTable(self.folder / name, parts)
 
     def read(self, name: str) -> DataFrame:
         """The current content of a table."""

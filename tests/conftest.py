@@ -1,11 +1,18 @@
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from cohortline.sources.tables import VersionedTable
 from tests.odd_forms import odd_tables
 from tests.support import write_snapshot
 
+QUICK_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+    "-Djdk.lang.Process.launchMechanism=vfork"
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -13,6 +20,8 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.driver.memory", "6g")
+        # Tiny jobs spend their time on compiling code and on starting processes for file modes.
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -53,6 +62,20 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def opened_parts(monkeypatch):
+    """For every lookup in a stored table, the names of the parts whose files it reads."""
+    lookup, opened = VersionedTable.lookup, []
+
+    def recording(table, keys):
+        rows = lookup(table, keys)
+        opened.append({Path(f).parent.name for f in rows.inputFiles() if table.folder.path in f})
+        return rows
+
+    monkeypatch.setattr(VersionedTable, "lookup", recording)
+    return opened
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings until the end of the test."""
