@@ -12,11 +12,14 @@ from cohortline.catalog import Job, jobs
 from cohortline.operators.columns import MissingColumnsError
 from cohortline.registry import Period
 from cohortline.registry.corrections import CorrectionError
+from cohortline.registry.views import SnapshotMismatchError
 from cohortline.sources.tables import Store
 from cohortline.streaming.feed import Feed
 
 logger = logging.getLogger("cohortline")
 
+_INPUT_ERRORS = (CorrectionError, FileNotFoundError, MissingColumnsError, SnapshotMismatchError)
+
 # Settings that several jobs take as one object, and how each of their fields is read.
 _SETTINGS = {
     Period: {"opening": date.fromisoformat, "snapshot": date.fromisoformat},
@@ -62,7 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in sorted(jobs().items()):
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        command.add_argument("snapshot_dir", help="folder with the raw tables")
+        command.add_argument("snapshot_dir", help="folder with the raw or the curated tables")
         command.add_argument("output_dir", help="folder for the job's tables and results/JOB")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
         command.set_defaults(job=job)
@@ -82,7 +85,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"cohortline {job.__name__}").getOrCreate()
     try:
         result = job(spark, arguments.snapshot_dir, **options)
-    except (CorrectionError, FileNotFoundError, MissingColumnsError) as error:
+    except _INPUT_ERRORS as error:
         logger.error("%s", error)
         return 1
     stored = Store(spark, arguments.output_dir).write(f"results/{job.__name__}", result)

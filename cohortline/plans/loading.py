@@ -1,6 +1,6 @@
 """Loading a delivered snapshot into dated raw tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from cohortline.concurrency import for_each
 from cohortline.operators.columns import quoted
 from cohortline.operators.rows import small_table, stack_labelled
 from cohortline.registry import DEFAULT_PERIOD, Period, Registry
+from cohortline.sources.schemas import FORM_SCHEMAS, SNAPSHOT_TABLES
 from cohortline.sources.tables import Store
 
 
@@ -28,6 +29,13 @@ def for_every_field(counts: DataFrame, tables: Mapping[str, DataFrame]) -> DataF
     return fields.join(counts, ["form_table", "field"], "left").fillna(0)
 
 
+def store_raw_tables(source: Registry, names: Sequence[str], store: Store) -> dict[str, DataFrame]:
+    """Publish raw tables under the snapshot's date, once all have been found with their columns."""
+    source.open(*names)
+    day = source.period.snapshot
+    return for_each(source.spark, names, lambda t: store.write(f"{day}/{t}", source.raw(t)))
+
+
 def load_registry_snapshot(
     spark: SparkSession,
     snapshot_dir: str,
@@ -38,11 +46,13 @@ def load_registry_snapshot(
     """Load the five form tables of a delivered snapshot, losing nothing, and report what arrived.
 
     ``snapshot_dir`` is a folder of delimited text or Parquet files, or a JDBC URL. The raw tables
-    are published under the snapshot's date, replacing an earlier load of that date. With the two
-    correction lists put beside them, that folder can be the snapshot of every other job.
+    are published under the snapshot's date, replacing an earlier load of that date. Correction
+    lists in the delivery are loaded too, so that folder can be the snapshot of every other job.
     """
-    tables, store = Registry(spark, snapshot_dir).raw_forms, Store(spark, output_dir)
-    loaded = for_each(spark, tables, lambda t: store.write(f"{period.snapshot}/{t}", tables[t]))
+    source = Registry(spark, snapshot_dir, period)
+    names = [name for name in SNAPSHOT_TABLES if name in source.table_names.union(FORM_SCHEMAS)]
+    stored = store_raw_tables(source, names, Store(spark, output_dir))
+    loaded = {name: stored[name] for name in FORM_SCHEMAS}
     counts = (
         text_cells(loaded)
         .groupBy("form_table", "field")

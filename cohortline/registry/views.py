@@ -1,26 +1,58 @@
 """One snapshot of the registry and the tables derived from it."""
 
 import hashlib
-from collections.abc import Mapping
-from functools import cached_property, partial
+from collections.abc import Callable, Mapping
+from functools import cached_property, partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.concurrency import for_each
+from cohortline.functions.scores import kings_stage
+from cohortline.operators.columns import move_columns
 from cohortline.registry import curation, scoring, timeline
 from cohortline.registry.forms import CLINICAL, FUNCTIONAL, NUTRITION, PATIENTS, RESPIRATORY
 from cohortline.registry.period import DEFAULT_PERIOD, Period
 from cohortline.registry.summary import summarise_patients
 from cohortline.sources.schemas import FORM_SCHEMAS, SNAPSHOT_TABLES
-from cohortline.sources.snapshot import locate_table, read_table
+from cohortline.sources.snapshot import is_database, locate_table, read_table
+from cohortline.sources.storage import Location
+from cohortline.sources.tables import Store
+
+CURATED_TABLES = (
+    "curate_patients",
+    "curate_clinical",
+    "curate_nutrition",
+    "curate_respiratory",
+    "curate_functional",
+    "visit_spine",
+    "scored_visits",
+)
+
+
+class SnapshotMismatchError(ValueError):
+    """Stored tables that must stem from one snapshot stem from different ones."""
+
+
+def _stored_as(name: str) -> Callable[[Callable], cached_property]:
+    """Make a view read the table of this name if the registry's folder is a curated one."""
+
+    def decorate(derive: Callable) -> cached_property:
+        @wraps(derive)
+        def view(registry: "Registry") -> DataFrame:
+            return registry.curated(name) if registry.is_curated else derive(registry)
+
+        return cached_property(view)
+
+    return decorate
 
 
 class Registry:
-    """Lazy views of a snapshot. A raw table is opened only when a view needs it.
+    """Lazy views of a snapshot. A table is opened only when a view needs it.
 
     Args:
-        snapshot_dir: the folder with the raw tables.
+        snapshot_dir: a folder with the raw tables, or one with the curated tables that
+            ``run_registry_batch`` stores. From those, no text is parsed or patched again.
         period: the days on which events are plausible.
         tables: raw tables to use in place of the folder's, such as streams or database reads.
     """
@@ -34,6 +66,33 @@ class Registry:
     ):
         self.spark, self.snapshot_dir, self.period = spark, snapshot_dir, period
         self._tables = dict(tables or {})
+        self._origins: set[str] = set()
+
+    @cached_property
+    def table_names(self) -> set[str]:
+        """What the folder holds. A database holds the form tables."""
+        if is_database(self.snapshot_dir):
+            return set(FORM_SCHEMAS)
+        return {name.partition(".")[0] for name in Location(self.spark, self.snapshot_dir).names()}
+
+    @cached_property
+    def is_curated(self) -> bool:
+        """Whether the folder holds curated tables instead of raw forms."""
+        names = self.table_names
+        return names.isdisjoint(FORM_SCHEMAS) and not names.isdisjoint(CURATED_TABLES)
+
+    def curated(self, name: str) -> DataFrame:
+        """One stored curated table.
+
+        Raises:
+            FileNotFoundError: if it is missing or was never finished.
+            SnapshotMismatchError: if a stopped run has replaced only some of the tables read.
+        """
+        table = Store(self.spark, self.snapshot_dir).table(name)
+        self._origins |= {table.properties().get("inputs")} - {None}
+        if len(self._origins) > 1:
+            raise SnapshotMismatchError(f"the run that wrote {self.snapshot_dir} is unfinished")
+        return table.read()
 
     def open(self, *names: str) -> list[DataFrame]:
         """These raw tables. Each takes a small job to check its columns; the jobs run together."""
@@ -42,6 +101,14 @@ class Registry:
         self._tables |= for_each(self.spark, unopened, read)
         return [self._tables[name] for name in names]
 
+    def with_tables(self, tables: Mapping[str, DataFrame]) -> "Registry":
+        """This snapshot with some of its raw tables replaced."""
+        return Registry(self.spark, self.snapshot_dir, self.period, self._tables | dict(tables))
+
+    def _open_ahead(self, *names: str) -> None:
+        if not self.is_curated:
+            self.open(*names)
+
     def raw(self, name: str) -> DataFrame:
         """One raw table."""
         return self.open(name)[0]
@@ -51,32 +118,37 @@ class Registry:
         files = [locate_table(self.spark, self.snapshot_dir, name).fingerprint() for name in names]
         return hashlib.sha256(repr(files).encode()).hexdigest()
 
+    def size(self, *names: str) -> int:
+        """The bytes of those of these raw tables that the folder holds."""
+        held = self.table_names.intersection(names)
+        return sum(locate_table(self.spark, self.snapshot_dir, name).size() for name in held)
+
     @cached_property
     def raw_forms(self) -> dict[str, DataFrame]:
         """The five raw form tables, by name."""
         return dict(zip(FORM_SCHEMAS, self.open(*FORM_SCHEMAS), strict=True))
 
-    @cached_property
+    @_stored_as("curate_patients")
     def patients(self) -> DataFrame:
         """Curated registration forms."""
         return curation.patients(self.raw(PATIENTS.table))
 
-    @cached_property
+    @_stored_as("curate_clinical")
     def clinical(self) -> DataFrame:
         """Curated clinical forms, without the excluded patients."""
         return curation.clinical(*self.open(CLINICAL.table, "exclusions"))
 
-    @cached_property
+    @_stored_as("curate_nutrition")
     def nutrition(self) -> DataFrame:
         """Curated nutrition forms."""
         return curation.nutrition(*self.open(NUTRITION.table, "patches"))
 
-    @cached_property
+    @_stored_as("curate_respiratory")
     def respiratory(self) -> DataFrame:
         """Curated respiratory forms."""
         return curation.respiratory(*self.open(RESPIRATORY.table, "patches"))
 
-    @cached_property
+    @_stored_as("curate_functional")
     def functional(self) -> DataFrame:
         """Curated assessments."""
         return curation.functional(self.raw(FUNCTIONAL.table))
@@ -84,7 +156,7 @@ class Registry:
     @cached_property
     def visit_forms(self) -> dict[str, DataFrame]:
         """The three curated visit tables, by the name of their raw table."""
-        self.open(FUNCTIONAL.table, RESPIRATORY.table, NUTRITION.table, "patches")
+        self._open_ahead(FUNCTIONAL.table, RESPIRATORY.table, NUTRITION.table, "patches")
         return {
             FUNCTIONAL.table: self.functional,
             RESPIRATORY.table: self.respiratory,
@@ -96,7 +168,7 @@ class Registry:
         """Patient and date of every curated visit form, repeats included."""
         return timeline.visit_days(*self.visit_forms.values())
 
-    @cached_property
+    @_stored_as("visit_spine")
     def visit_spine(self) -> DataFrame:
         """Every patient-day with a form of any kind."""
         return self.visit_days.distinct()
@@ -109,19 +181,22 @@ class Registry:
     @cached_property
     def scored_visits(self) -> DataFrame:
         """Assessments with carried tube state, scores and both readings of King's stage."""
+        if self.is_curated:
+            staged = self.curated("scored_visits").withColumn("kings_visit", kings_stage())
+            return move_columns(staged, ["kings_visit"], after="kings_c")
         return scoring.score_visits(self.functional, self.nutrition, self.table_wide_regions)
 
     @cached_property
     def counted_scores(self) -> DataFrame:
         """The scored visits without ``kings_c``; a row stands for ``n_pairs`` equal ones."""
-        self.open(FUNCTIONAL.table, NUTRITION.table, "patches")
+        self._open_ahead(FUNCTIONAL.table, NUTRITION.table, "patches")
         pairs = timeline.assessments_by_peg_state(self.functional, self.nutrition)
         return scoring.with_scores(pairs)
 
     @cached_property
     def daily_scores(self) -> DataFrame:
         """The last assessment of each patient on each plausible day."""
-        self.open(FUNCTIONAL.table, NUTRITION.table, "patches")
+        self._open_ahead(FUNCTIONAL.table, NUTRITION.table, "patches")
         return scoring.score_days(self.functional, self.nutrition, self.period)
 
     @cached_property
@@ -132,7 +207,7 @@ class Registry:
     @cached_property
     def patient_summary(self) -> DataFrame:
         """One row per registered patient."""
-        self.open(*SNAPSHOT_TABLES)
+        self._open_ahead(*SNAPSHOT_TABLES)
         return summarise_patients(self.patients, self.clinical, self.visit_spine, self.period)
 
     @cached_property

@@ -93,8 +93,12 @@ def test_rewriting_some_years_leaves_the_others(spark, snapshot, output):
     folder = snapshot(datos_clinicos=after)
     counts = reports.cohorts_all_years(spark, folder, output, years=[21, 2020])
     assert_rows(counts.select("report_year", "n_rows"), [(2020, 2), (2021, 1)])
-    assert Path(output, "cohorts/v000001/cohort=diagnosed/report_year=2021").is_dir()
-    assert not Path(output, "cohorts/v000002/cohort=diagnosed/report_year=2021").exists()
+    table = Store(spark, output).table("diagnosed_by_year")
+    folders = [Path(folder).relative_to(table.folder.path) for folder in table.current_folders()]
+    assert folders == [Path("v000001/report_year=2021"), Path("v000002/report_year=2020")]
+    (file,) = Path(table.folder.path, "v000002").rglob("*.csv")
+    lines = ["pid,nhc,cip,fecha_diagnostico", "A,,,2020-01-01", "D,,,2020-01-02"]
+    assert file.read_text().splitlines() == lines
 
 
 def test_spinal_muscular_atrophy_must_be_confirmed(spark, snapshot):
@@ -104,12 +108,21 @@ def test_spinal_muscular_atrophy_must_be_confirmed(spark, snapshot):
         {"estudio_genetico_otro": "a@b@ATXN2 normal@smn1 POSITIVO"},
         {"fenotipo_al_diagnostico": "AME tipo III"},
         {"fenotipo_al_exitus_otro": "Atrofia muscular  espinal"},
+        {"fenotipo_al_exitus_otro": "AME tipo II, no deambulante"},
+        {"fenotipo_al_exitus_otro": "AME tipo II no deambulante portador de PEG"},
+        {"estudio_genetico_otro": "deleción homocigota SMN1, SMN2 normal"},
+        {"estudio_genetico_otro": "deleción homocigota SMN1 con SMN2 normal"},
     ]
     unconfirmed = [
         {"estudio_genetico_otro": "SMN1 sin deleción@Kennedy positivo"},
         {"estudio_genetico_otro": "portadora de deleción SMN1"},
         {"fenotipo_al_diagnostico": "Atrofia Muscular Progresiva (AMP)"},
         {"fenotipo_al_exitus_otro": "sospecha de AME"},
+        {"fenotipo_al_exitus_otro": "posible AME"},
+        {"fenotipo_al_exitus_otro": "AME?"},
+        {"fenotipo_al_exitus_otro": "hermano con AME"},
+        {"fenotipo_al_exitus_otro": "no se confirma AME; AME descartada"},
+        {"estudio_genetico_otro": "deleción de SMN1: negativa"},
         {"historia_familiar_cual": "AME en un primo"},
     ]
     clinical = [{"pid": f"p{n}", **cells} for n, cells in enumerate(confirmed + unconfirmed)]
