@@ -1,7 +1,5 @@
 """Jobs that check and apply the hand-made patches and exclusions."""
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,23 +7,23 @@ from cohortline.concurrency import for_each
 from cohortline.functions.parsing import read_date, read_timestamp_day
 from cohortline.functions.text import first_label
 from cohortline.operators.columns import rename_columns
-from cohortline.operators.joins import join_on, without_keys
+from cohortline.operators.joins import join_on, only_keys, without_keys
 from cohortline.operators.patches import patch_trail
 from cohortline.operators.rows import small_table, stack, stack_labelled
 from cohortline.registry import DEFAULT_PERIOD, Period, Registry, curation
 from cohortline.registry.corrections import (
+    CorrectionError,
     check_corrections,
     check_patches,
     publish_corrected,
     report_failures,
 )
 from cohortline.registry.forms import FORMS, PATCHED_FORMS
-from cohortline.sources.storage import materialise
+from cohortline.sources.storage import Location, materialise
 from cohortline.sources.tables import Store
 
-logger = logging.getLogger(__name__)
-
 _YEAR_FIRST = r"\A *(\d{4})-(\d\d?)-(\d\d?)"
+_YEAR_LAST = r"\A( *\d\d?- *\d\d?-) *(\d+)"
 
 
 def validate_corrections(
@@ -72,18 +70,27 @@ def apply_patches(
     return stored["patch_trail"]
 
 
-def _date_readings(text: Column, as_typed: Column, entered: Column) -> dict[str, Column]:
+def _date_readings(text: Column, entered: Column, period: Period) -> dict[str, Column]:
     """Other ways to read a faulty visit date, by name, the most trustworthy first."""
+    hyphenated = F.translate(text, "/", "-")
+    day_and_month, typed = (F.regexp_extract(hyphenated, _YEAR_LAST, part) for part in (1, 2))
+    years = F.lit([str(year) for year in range(period.opening.year, period.snapshot.year + 1)])
+
+    def could_be_meant(year: Column) -> Column:
+        return (F.right(year, F.lit(2)) == typed) | (F.levenshtein(year, typed, 1) == 1)
 
-    def in_year_of_entry(years_back: int) -> Column:
-        year = F.year(entered) - years_back
-        return read_date(F.concat_ws("-", F.day(as_typed), F.month(as_typed), year))
+    def days_in(candidates: Column) -> Column:
+        return F.transform(candidates, lambda year: read_date(F.concat(day_and_month, year)))
 
-    latest = in_year_of_entry(0)
+    likely = F.filter(years, could_be_meant)
+    open_days = days_in(F.when(F.size(likely) > 0, likely).otherwise(years))
+    last_before_entry = F.array_max(F.filter(open_days, lambda day: day <= entered))
+    has_wrong_year = ~F.array_contains(years, typed)
     return {
-        "slashes": read_date(F.translate(text, "/", "-")),
+        "slashes": read_date(hyphenated),
         "year_first": read_date(F.regexp_replace(text, _YEAR_FIRST, "$3-$2-$1 ")),
-        "year_of_entry": F.when(latest <= entered, latest).otherwise(in_year_of_entry(1)),
+        "year_digits": F.when(has_wrong_year & (F.size(likely) == 1), F.get(days_in(likely), 0)),
+        "year_of_entry": F.when(has_wrong_year, last_before_entry),
     }
 
 
@@ -92,15 +99,17 @@ def suggest_date_patches(
 ) -> DataFrame:
     """Draft patches, for staff to review, for visit dates that are unreadable or implausible.
 
-    A date with slashes or with the year first is read as it was meant. One with an impossible year
-    gets the year that puts the visit last before the form's entry. Forms whose date already has a
-    patch are skipped, and so are those for which no rule gives a plausible day.
+    A date with slashes or with the year first is read as it was meant. An impossible year is
+    repaired from its digits if it is the short form of a plausible one, or one slip away from it.
+    Where the digits leave several years open, that one is taken which puts the visit last before
+    the form's entry. Forms whose date already has a patch are skipped, and so are those for which
+    no rule gives a plausible day.
     """
     registry = Registry(spark, snapshot_dir, period)
     forms = {f.table: curation.keyed_forms(registry.raw(f.table), f) for f in PATCHED_FORMS}
     text = F.col("fecha_visita")
     entered = read_timestamp_day(F.col("created_datetime")).alias("entered")
-    readings = _date_readings(text, F.col("as_typed"), F.col("entered"))
+    readings = _date_readings(text, F.col("entered"), period)
     rule = first_label((period.covers(name), name) for name in readings)
     day = F.coalesce(*map(period.plausible, readings))
     patched = registry.raw("patches").where(F.col("field") == "fecha_visita")
@@ -133,39 +142,50 @@ def _purge_counts(before: DataFrame, after: DataFrame, pids: DataFrame) -> DataF
             F.count_if(was & listed).alias("n_deleted"),
             F.count_distinct(F.when(was & listed, F.col("pid"))).alias("n_patients_deleted"),
             F.count_if(~was).alias("n_after"),
-            F.count_if(~was & listed).alias("n_remaining"),
         )
     )
 
 
+def _folders_holding(pids: DataFrame, tables: list[Location]) -> list[str]:
+    """The version folders, outdated and unfinished ones too, that hold one of ``pids``."""
+    files = [file for table in tables for file in table.files() if file.endswith(".parquet")]
+    # A file that a killed task left without its footer cannot be read by anyone.
+    reader = pids.sparkSession.read.schema("pid string").option("ignoreCorruptFiles", True)
+    folder = F.regexp_replace("_metadata.file_path", r"(/_temporary/.*|/[^/]*)\z", "")
+    on_disk = reader.parquet(*files).select("pid", folder.alias("folder"))
+    return sorted(row.folder for row in only_keys(on_disk, pids).drop("pid").distinct().collect())
+
+
 def purge_excluded_patients(
     spark: SparkSession, snapshot_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Delete the excluded patients from stored copies of all five form tables.
 
-    A copy is made from the snapshot if the output folder has none yet; the snapshot itself is never
-    changed. Each table is rewritten whole, so its current files no longer hold the rows. Outdated
-    files of this run are removed, and those of earlier runs are logged for whoever owns retention.
+    Where the output folder has no copy of this snapshot's table yet, the rows are deleted while it
+    is copied, so a stopped run leaves none of them behind. The snapshot is never changed. In the
+    end every file of every version is searched. Folders of earlier runs are not removed, so if one
+    still holds a listed patient, the job fails and names it for whoever owns retention.
     """
     registry, store = Registry(spark, snapshot_dir), Store(spark, output_dir)
     pids = curation.excluded_pids(registry.raw("exclusions"))
     tables = {form.table: store.table(form.table) for form in FORMS}
+    origins = {name: {"inputs": registry.fingerprint(name)} for name in tables}
+
+    def current_copy(name: str) -> DataFrame:
+        is_stored = tables[name].properties() == origins[name]
+        return tables[name].read() if is_stored else registry.raw(name)
 
-    def stored_copy(name: str) -> DataFrame:
-        table = tables[name]
-        return table.read() if table.exists() else table.write(registry.raw(name))
+    def purge(name: str) -> DataFrame:
+        return tables[name].write(without_keys(before[name], pids), properties=origins[name])
 
     def keys(copies: dict[str, DataFrame]) -> DataFrame:
         return stack_labelled("form_table", {n: rows.select("pid") for n, rows in copies.items()})
 
-    before = for_each(spark, tables, stored_copy)
-    after = for_each(spark, tables, lambda n: tables[n].write(without_keys(before[n], pids)))
+    before = for_each(spark, tables, current_copy)
+    after = for_each(spark, tables, purge)
     names = small_table(spark, [(name,) for name in tables], "form_table string")
     counts = names.join(_purge_counts(keys(before), keys(after), pids), "form_table", "left")
     report = store.write("purge_report", counts.fillna(0))
-    if not report.where(F.col("n_remaining") > 0).isEmpty():
-        raise RuntimeError(f"excluded patients remain in {store.folder.path}")
-    for table in tables.values():
-        for folder in table.discard_superseded():
-            logger.warning("%s is outdated and may still hold excluded patients", folder)
-    return report.drop("n_remaining")
+    if folders := _folders_holding(pids, [table.folder for table in tables.values()]):
+        raise CorrectionError(f"excluded patients remain in {', '.join(folders)}")
+    return report

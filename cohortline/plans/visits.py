@@ -83,21 +83,31 @@ def first_assessments(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def bmi_backfill(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Complete the body mass index of nutrition visits with the patient's last known height.
 
-    Height is seldom measured twice, so many forms have a weight but no index. ``imc_source`` is
-    ``form`` if the form gave or implied the index, ``carried_height`` if it is filled in here.
+    Height is seldom measured twice, so many forms have a weight but no index. A positive index
+    noted by hand is kept. Otherwise it is computed from the form's own height if that is plausible,
+    and else from the last one that was; ``imc_source`` is then ``carried_height``, not ``form``.
     """
     height = F.when(F.col("estatura").between(*PLAUSIBLE_HEIGHT_CM), F.col("estatura"))
+    # Curation fills in the index from any height, even one in metres. That is undone here.
+    is_implied = F.equal_null("imc", scores.body_mass_index(F.col("peso"), F.col("estatura")))
     visits = (
         Registry(spark, snapshot_dir)
         .nutrition.where(F.isnotnull("pid"))
-        .select("row_no", *VISIT_KEYS, "peso", height.alias("estatura"), "imc")
+        .select(
+            "row_no",
+            *VISIT_KEYS,
+            "peso",
+            height.alias("estatura"),
+            F.when(~is_implied & (F.col("imc") > 0), F.col("imc")).alias("imc"),
+            F.when(height.isNull(), "carried_height").otherwise("form").alias("imc_source"),
+        )
     )
     filled = forward_fill(
         visits, ["estatura"], key="pid", date_column="fecha_visita", row_number="row_no"
     )
     weight = F.when(F.col("peso") > 0, F.col("peso"))
     computed = scores.body_mass_index(weight, F.col("estatura"))
-    source = F.when(F.isnotnull("imc"), "form").when(computed.isNotNull(), "carried_height")
+    source = F.when(F.isnotnull("imc"), "form").when(computed.isNotNull(), F.col("imc_source"))
     return filled.withColumns({"imc": F.coalesce("imc", computed), "imc_source": source})
 
 

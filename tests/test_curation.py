@@ -17,7 +17,14 @@ from cohortline.registry import Registry, vocabulary
 from cohortline.registry.corrections import CorrectionError
 from cohortline.sources.schemas import FORM_SCHEMAS
 from cohortline.sources.tables import Store
-from tests.support import assert_rows, assessment, nutrition_form, respiratory_form, stopped_at
+from tests.support import (
+    assert_rows,
+    assessment,
+    nutrition_form,
+    respiratory_form,
+    stopped_at,
+    write_rows,
+)
 
 DAY = "01-02-2022"
 
@@ -206,9 +213,28 @@ def test_a_purge_leaves_no_file_with_the_patients(spark, odd_snapshot, output):
         assert_rows(on_disk, raw.where("pid IS NULL OR pid NOT IN ('p2', '')"))
 
 
+def pids_on_disk(output):
+    tables = [pq.read_table(file) for file in Path(output).rglob("*.parquet")]
+    return {row["pid"] for table in tables for row in table.to_pylist() if "pid" in row}
+
+
 def test_a_stopped_purge_can_be_finished_and_repeated(spark, corrected, output):
-    with stopped_at("datos_clinicos/v000002"):
+    with stopped_at("datos_clinicos/v"):
         purge_excluded_patients(spark, corrected, output)
     finished = purge_excluded_patients(spark, corrected, output).where("n_deleted > 0")
     assert_rows(finished, [("datos_clinicos", 4, 2, 1, 2)])
+    assert pids_on_disk(output) == {"B", "C", "-"}
     assert purge_excluded_patients(spark, corrected, output).where("n_deleted > 0").isEmpty()
+
+
+def test_a_purge_fails_while_an_earlier_run_holds_a_listed_patient(spark, corrected, output):
+    purge_excluded_patients(spark, corrected, output)
+    write_rows(Path(corrected, "exclusions.parquet"), "exclusions", [exclusion("C")])
+    with pytest.raises(CorrectionError, match=r"remain in \S+/datos_antro/v000001$"):
+        purge_excluded_patients(spark, corrected, output)
+
+
+def test_a_purge_takes_up_a_changed_snapshot(spark, snapshot, output):
+    for size in (1, 2):
+        report = purge_excluded_patients(spark, snapshot(pacientes=[{"pid": "A"}] * size), output)
+        assert_rows(report.where("n_before > 0"), [("pacientes", size, 0, 0, size)])
