@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortline.operators.columns import quoted
-from cohortline.operators.joins import only_keys
 from cohortline.operators.rows import day_literal, latest_rows, stack
 
 CHANGE_COLUMNS = ("change_no", "snapshot_date", "deleted")
@@ -73,9 +72,8 @@ def version_periods(changes: DataFrame) -> DataFrame:
 
 
 def revised_versions(history: DataFrame, changes: DataFrame) -> DataFrame:
-    """The complete new history of just the forms that these changes touch."""
-    known = only_keys(history, changes.select("row_no")).drop("valid_to")
-    return version_periods(stack([known, changes]))
+    """The complete new history of some forms, given their history so far and their changes."""
+    return version_periods(stack([history.drop("valid_to"), changes]))
 
 
 def forms_as_of(history: DataFrame, day: date) -> DataFrame:

@@ -2,26 +2,31 @@
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.concurrency import together
 from cohortline.functions.scores import SCORES
 from cohortline.operators import changes as change_log
-from cohortline.operators.joins import join_on, only_keys
+from cohortline.operators.joins import only_keys, without_keys
 from cohortline.operators.rows import stack
 from cohortline.registry import Registry, curation
 from cohortline.registry.forms import FUNCTIONAL, UPDATES, VISIT_FORMS
+from cohortline.registry.layout import by_form, by_patient
 from cohortline.registry.scoring import score_visits, table_wide_regions
 from cohortline.registry.timeline import PAIR_KEYS, PEG_FLAGS, peg_answers
 from cohortline.sources.schemas import AUDIT_COLUMNS
-from cohortline.sources.storage import materialise
+from cohortline.sources.storage import Scratch
 from cohortline.sources.tables import Store, VersionedTable
 
+# Scored rows are replaced by assessment, which spreads a catch-all patient's over many tasks.
+_SCORE_KEY = ("pid", "functional_row_no")
+
 
 def merge_changes(table: VersionedTable, changes: DataFrame) -> None:
-    """Merge one batch of changes into a stored table, writing only the forms that it alters."""
-    table.replace(change_log.unmerged_changes(table.read(), changes), ["row_no"])
+    """Merge a batch of changes, reading only their forms' parts and writing what they alter."""
+    stored = table.lookup(changes.select("row_no"))
+    table.replace(change_log.unmerged_changes(stored, changes), ["row_no"])
 
 
 def _in_order_of_delivery(changes: DataFrame, batches: int) -> list[DataFrame]:
@@ -38,13 +43,15 @@ def merge_form_updates(
 ) -> DataFrame:
     """Upsert the new, edited and removed assessments of later snapshots into the stored raw table.
 
-    The table starts as a copy of the snapshot. Each batch is published on its own, so a stopped
-    merge leaves a readable table; neither the order of batches nor repeating one matters.
+    The table starts as a copy of the snapshot, and starts anew if that has changed. Each batch is
+    published on its own, so a stopped merge leaves a readable table; neither the order of batches
+    nor repeating one matters.
     """
     registry = Registry(spark, snapshot_dir)
-    table = Store(spark, output_dir).table("merged_assessments")
-    if not table.exists():
-        table.write(change_log.as_changes(registry.raw(FUNCTIONAL.table)))
+    table = Store(spark, output_dir).table("merged_assessments", by_form(registry))
+    origin = {"inputs": registry.fingerprint(FUNCTIONAL.table)}
+    if table.properties() != origin:
+        table.write(change_log.as_changes(registry.raw(FUNCTIONAL.table)), properties=origin)
     for batch in _in_order_of_delivery(registry.raw(UPDATES), batches):
         merge_changes(table, batch)
     return change_log.live_forms(table.read())
@@ -64,46 +71,86 @@ def snapshot_diff(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     )
 
 
-def _touched_patients(stored_scores: DataFrame, changes: DataFrame) -> DataFrame:
-    """The patients under whom a changed form is scored now, or will be."""
-    changed = changes.select(F.col("row_no").alias("functional_row_no"))
-    arriving = curation.functional(change_log.live_forms(changes))
-    owners = [only_keys(stored_scores, changed), arriving]
-    return stack(forms.select("pid") for forms in owners).distinct()
+def _changed_assessments(changes: DataFrame) -> DataFrame:
+    return curation.functional(change_log.live_forms(change_log.winning_changes(changes)))
 
 
-def refresh_scores(table: VersionedTable, registry: Registry, changes: DataFrame) -> None:
-    """Bring stored scored visits up to date with the log of changes since the registry's snapshot.
+class _StoredScores:
+    """Scored visits beside the snapshot's curated inputs, divided so that a refresh reads little.
 
-    The table records the last change that it reflects, and only the patients whom later changes
-    touch are scored again. It also records the table-wide King's regions; only if the changes alter
-    those is everybody rescored.
+    The inputs are written once. Only the scores change, so a refresh is published in one step.
     """
-    stored = table.properties()
-    (last_change,) = changes.agg(F.max("change_no")).first()
-    if last_change == stored["last_change"]:
-        return
-    is_new = F.coalesce(F.col("change_no") > stored["last_change"], F.lit(True))
-    touched = materialise(_touched_patients(table.read(), changes.where(is_new)))
-
-    forms = change_log.apply_changes(registry.raw(FUNCTIONAL.table), changes)
-    functional, nutrition = curation.functional(forms), registry.nutrition
-    their_assessments, their_answers = together(
-        registry.spark,
-        lambda: materialise(join_on(functional, touched, ["pid"], "semi")),
-        lambda: materialise(join_on(peg_answers(nutrition), touched, ["pid"], "semi")),
-    )
-    # A region that is affected in the touched patients is affected table-wide.
-    regions = table_wide_regions(their_assessments, their_answers)
-    if not all(regions.values()):
-        regions = table_wide_regions(functional, nutrition, registry.respiratory)
 
-    refreshed = stored | {"last_change": last_change, "regions": regions}
-    if regions == stored["regions"]:
-        rescored = score_visits(their_assessments, their_answers, regions)
-        table.replace(rescored, ["pid"], cleared=touched, properties=refreshed)
-    else:
-        table.write(score_visits(functional, nutrition, regions), properties=refreshed)
+    def __init__(self, registry: Registry, store: Store):
+        self._registry, patients = registry, by_patient(registry)
+        self.scores = store.table("current_scores", patients)
+        self._assessments = store.table("rescoring/assessments", patients)
+        self._answers = store.table("rescoring/peg_answers", patients)
+        self._owners = store.table("rescoring/owners", by_form(registry))
+
+    def start(self) -> None:
+        """Curate and score the snapshot, unless that has been done."""
+        registry = self._registry
+        inputs = registry.fingerprint(*(form.table for form in VISIT_FORMS), "patches")
+        tables = (self.scores, self._assessments, self._answers, self._owners)
+        if all(table.properties().get("inputs") == inputs for table in tables):
+            return
+        origin = {"inputs": inputs}
+        assessments, answers = together(
+            registry.spark,
+            lambda: self._assessments.write(registry.functional, properties=origin),
+            lambda: self._answers.write(peg_answers(registry.nutrition), properties=origin),
+        )
+        self._owners.write(assessments.select("row_no", "pid"), properties=origin)
+        regions = table_wide_regions(assessments, answers, registry.respiratory)
+        state = origin | {"last_change": None, "regions": regions}
+        self.scores.write(score_visits(assessments, answers, regions), properties=state)
+
+    def _touched_patients(self, changes: DataFrame, is_new: Column) -> DataFrame:
+        """The patients under whom a newly changed form is scored now, or will be."""
+        forms = changes.where(is_new).select("row_no")
+        their_changes = only_keys(changes, forms)
+        applied = their_changes.where(~is_new)
+        as_in_snapshot = without_keys(self._owners.lookup(forms), applied.select("row_no"))
+        versions = [as_in_snapshot, *map(_changed_assessments, (applied, their_changes))]
+        return stack(version.select("pid") for version in versions).distinct()
+
+    def refresh(self, changes: DataFrame) -> None:
+        """Bring the scores up to date with the whole log of changes since the snapshot.
+
+        The table records the last change that it reflects, and only the patients whom later changes
+        touch are scored again. It also records the table-wide King's regions; only if the changes
+        alter those is everybody rescored.
+        """
+        stored = self.scores.properties()
+        (last_change,) = changes.agg(F.max("change_no")).first()
+        if last_change == stored["last_change"]:
+            return
+        is_new = F.coalesce(F.col("change_no") > stored["last_change"], F.lit(True))
+        replaced, edited = changes.select("row_no"), _changed_assessments(changes)
+        everybody = (
+            stack([without_keys(self._assessments.read(), replaced), edited]),
+            self._answers.read(),
+        )
+        with Scratch() as scratch:
+            touched = scratch.store(self._touched_patients(changes, is_new))
+            unedited = without_keys(self._assessments.lookup(touched), replaced)
+            theirs = together(
+                self._registry.spark,
+                lambda: scratch.store(stack([unedited, only_keys(edited, touched)])),
+                lambda: scratch.store(self._answers.lookup(touched)),
+            )
+            # A region that is affected in the touched patients is affected table-wide.
+            regions = table_wide_regions(*theirs)
+            if not all(regions.values()):
+                regions = table_wide_regions(*everybody, self._registry.respiratory)
+
+            state = stored | {"last_change": last_change, "regions": regions}
+            if regions == stored["regions"]:
+                outdated = self.scores.lookup(touched)
+                self.scores.replace(score_visits(*theirs, regions), _SCORE_KEY, outdated, state)
+            else:
+                self.scores.write(score_visits(*everybody, regions), properties=state)
 
 
 def incremental_rescore(
@@ -111,15 +158,13 @@ def incremental_rescore(
 ) -> DataFrame:
     """Refresh the stored scored visits after forms change, redoing only the patients concerned.
 
-    The snapshot is scored first if the output folder has no scores of it yet. A refresh is
-    published in one step and can be repeated.
+    The snapshot is curated and scored first if the output folder has no scores of it yet. After
+    that a refresh reads the change log and the stored parts of the touched patients, and no raw
+    form. It is published in one step and can be repeated.
     """
     registry = Registry(spark, snapshot_dir)
-    table = Store(spark, output_dir).table("current_scores")
-    inputs = registry.fingerprint(*(form.table for form in VISIT_FORMS), "patches")
-    if table.properties().get("inputs") != inputs:
-        origin = {"inputs": inputs, "last_change": None, "regions": registry.table_wide_regions}
-        table.write(registry.scored_visits, properties=origin)
-    refresh_scores(table, registry, registry.raw(UPDATES))
+    stored = _StoredScores(registry, Store(spark, output_dir))
+    stored.start()
+    stored.refresh(registry.raw(UPDATES))
     shown = (*PAIR_KEYS, *curation.VISIT_KEYS, *PEG_FLAGS, *SCORES, "kings_c", "mitos")
-    return table.read().select(*shown)
+    return stored.scores.read().select(*shown)

@@ -11,11 +11,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from cohortline.concurrency import for_each
+from cohortline.operators.rows import no_rows, stack
 from cohortline.registry import Registry
+from cohortline.registry.views import SnapshotMismatchError
 from cohortline.sources.schemas import SCHEMAS
-from cohortline.sources.tables import Store
+from cohortline.sources.snapshot import conform, read_as_stored
+from cohortline.sources.storage import materialised
+from cohortline.sources.tables import Store, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -50,8 +55,7 @@ class StreamJob:
 
     def arriving(self, *tables: str) -> Registry:
         """The registry with these raw tables as streams; the others are the snapshot's."""
-        streams = for_each(self.spark, tables, self._stream)
-        return Registry(self.spark, self.snapshot.snapshot_dir, tables=streams)
+        return self.snapshot.with_tables(for_each(self.spark, tables, self._stream))
 
     def append(self, outputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Append each stream, exactly once, to the Parquet table of its name, and read it back."""
@@ -79,9 +83,43 @@ class StreamJob:
         table = self.store.table(name)
         if not table.exists():
             # Nothing has arrived yet; an empty batch from before the first makes the table.
-            handle(self.spark.createDataFrame([], rows.schema), -1)
+            handle(no_rows(self.spark, rows.schema), -1)
         return table.read()
 
+    def each_arrival(
+        self, name: str, tables: Sequence[str], handle: Callable[[Registry, int], None]
+    ) -> DataFrame:
+        """Like ``each_batch``, but ``handle`` gets a registry in which ``tables`` hold the batch.
+
+        The stream itself then has no join and no state, where a hot key would fill one task. All
+        work is done in ordinary jobs, in which adaptive execution splits such keys.
+        """
+
+        def unpack(batch: DataFrame, batch_no: int) -> None:
+            with materialised(batch, reader=self.spark) as forms:
+                raw = {t: forms.where(F.isnotnull(t)).select(f"{t}.*") for t in tables}
+                handle(self.snapshot.with_tables(raw), batch_no)
+
+        streams = for_each(self.spark, tables, self._stream)
+        packed = stack(rows.select(F.struct("*").alias(t)) for t, rows in streams.items())
+        return self.each_batch(name, packed, unpack)
+
+    def start_from(
+        self, table: VersionedTable, source: str, write: Callable[[DataFrame, dict], object]
+    ) -> None:
+        """On the first run, let ``write`` fill a table from a raw one, with the given properties.
+
+        Raises:
+            SnapshotMismatchError: if an earlier run did so from another snapshot.
+        """
+        origin = {"inputs": self.snapshot.fingerprint(source)}
+        if not table.exists():
+            write(self.snapshot.raw(source), origin)
+        elif table.properties() != origin:
+            raise SnapshotMismatchError(
+                f"{table.folder.path} was started from another {source}; use a new output folder"
+            )
+
     def upsert(self, name: str, aggregate: DataFrame, key: Sequence[str]) -> DataFrame:
         """Keep a streaming aggregate in a table, writing the rows that each batch changes."""
         table = self.store.table(name)
@@ -90,18 +128,31 @@ class StreamJob:
     def _stream(self, table: str) -> DataFrame:
         if self.feed.inbox_dir:
             path, files_per_batch = f"{self.feed.inbox_dir}/{table}", self.feed.files_per_batch
+            schema = self._inbox_schema(table)
         else:
             path, files_per_batch = self._replay(table)
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+            schema = self.snapshot.raw(table).schema
+        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+        return conform(reader.parquet(path), table)
+
+    def _inbox_schema(self, table: str) -> StructType:
+        """The declared columns, and any further ones that the snapshot's table has."""
+        declared = SCHEMAS[table]
+        if table not in self.snapshot.table_names:
+            return declared
+        stored = read_as_stored(self.spark, self.snapshot.snapshot_dir, table).schema
+        return StructType([*declared, *(f for f in stored if f.name.lower() not in declared.names)])
 
     def _replay(self, table: str) -> tuple[str, int]:
         """Cut a snapshot table into files, only once so that a restart meets the same files."""
         files, batches = self.store.table(f"replayed/{table}"), self.feed.replay_batches
-        if not files.exists():
-            rows = self.snapshot.raw(table)
+
+        def cut(rows: DataFrame, origin: dict) -> None:
             per_task = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-            files.write(rows, maxRecordsPerFile=math.ceil((per_task or 0) / batches))
+            per_file = math.ceil((per_task or 0) / batches)
+            files.write(rows, properties=origin, maxRecordsPerFile=per_file)
+
+        self.start_from(files, table, cut)
         files_per_batch = math.ceil(len(files.read().inputFiles()) / batches)
         return f"{files.folder.path}/{files.version()}", files_per_batch
 

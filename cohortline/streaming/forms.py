@@ -9,6 +9,7 @@ from cohortline.operators.rows import stack_labelled
 from cohortline.registry import DEFAULT_PERIOD, Period
 from cohortline.registry.curation import VISIT_KEYS, rejected_visit_forms
 from cohortline.registry.forms import FUNCTIONAL, NUTRITION, UPDATES, VISIT_FORMS
+from cohortline.registry.layout import by_form
 from cohortline.registry.timeline import PEG_FLAGS
 from cohortline.streaming.feed import REPLAY, Feed, StreamJob
 
@@ -80,14 +81,17 @@ def stream_form_history(
     past snapshot from it. Returns the periods of the versions that are not removals.
     """
     job = StreamJob(spark, snapshot_dir, output_dir, feed)
-    history = job.store.table("assessment_history")
-    if not history.exists():
-        originals = as_changes(job.snapshot.raw(FUNCTIONAL.table), period.snapshot)
-        history.write(originals.withColumn("valid_to", F.lit(None).cast("date")))
+    history = job.store.table("assessment_history", by_form(job.snapshot))
+
+    def start(forms: DataFrame, origin: dict) -> None:
+        originals = as_changes(forms, period.snapshot)
+        history.write(originals.withColumn("valid_to", F.lit(None).cast("date")), properties=origin)
 
     def merge(changes: DataFrame, _: int) -> None:
-        history.replace(revised_versions(history.read(), changes), ["row_no"])
+        known = history.lookup(changes.select("row_no"))
+        history.replace(revised_versions(known, changes), ["row_no"])
 
+    job.start_from(history, FUNCTIONAL.table, start)
     versions = job.each_batch("assessment_history", job.arriving(UPDATES).raw(UPDATES), merge)
     shown = ("valid_to", "change_no", "pid", FUNCTIONAL.raw_name("fecha_visita"), "total")
     valid_from = F.col("snapshot_date").alias("valid_from")

@@ -1,15 +1,20 @@
-"""Streaming jobs that keep patient timelines current, whatever the order in which forms arrive."""
+"""Streaming jobs that keep patient timelines current, whatever the order in which forms arrive.
+
+What they remember lies in tables that are divided by patient, and not in stream state, where all
+rows of a key meet in one task. Each batch is reduced first, and then opens only its own parts.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.functions.scores import ITEMS, SCORES
-from cohortline.operators.carry import day_order, last_known
-from cohortline.operators.joins import join_on
-from cohortline.operators.rows import in_year, stack_labelled
-from cohortline.registry import cohorts
+from cohortline.operators.carry import day_order
+from cohortline.operators.joins import join_on, without_keys
+from cohortline.operators.rows import in_year, stack, stack_labelled
+from cohortline.registry import Registry, cohorts
 from cohortline.registry.curation import VISIT_KEYS
-from cohortline.registry.forms import FUNCTIONAL, NUTRITION, VISIT_FORMS
+from cohortline.registry.forms import FUNCTIONAL, NUTRITION, PATIENTS, VISIT_FORMS
+from cohortline.registry.layout import by_patient
 from cohortline.registry.scoring import with_scores
 from cohortline.registry.timeline import (
     PAIR_KEYS,
@@ -17,7 +22,8 @@ from cohortline.registry.timeline import (
     assessments_with_peg_state,
     peg_answers,
 )
-from cohortline.sources.storage import materialised
+from cohortline.sources.storage import Scratch, materialised
+from cohortline.sources.tables import VersionedTable
 from cohortline.streaming.feed import REPLAY, Feed, StreamJob
 
 _VISIT_TABLES = tuple(form.table for form in VISIT_FORMS)
@@ -26,14 +32,15 @@ _VISIT_TABLES = tuple(form.table for form in VISIT_FORMS)
 def stream_visit_spine(
     spark: SparkSession, snapshot_dir: str, output_dir: str | None = None, *, feed: Feed = REPLAY
 ) -> DataFrame:
-    """Append each patient-day once, when its first form of any kind arrives.
-
-    The state holds one small key per patient-day, so use the RocksDB state store on a cluster.
-    Repeats of a day are dropped as they pass; the batch size bounds how many one task meets.
-    """
+    """Append each patient-day once, when its first form of any kind arrives."""
     job = StreamJob(spark, snapshot_dir, output_dir, feed)
-    new_days = job.arriving(*_VISIT_TABLES).visit_spine
-    return job.append({"live_visit_spine": new_days})["live_visit_spine"]
+    spine = job.store.table("live_visit_spine", by_patient(job.snapshot, "fecha_visita"))
+
+    def extend(arrived: Registry, _: int) -> None:
+        with materialised(arrived.visit_spine) as days:
+            spine.append(without_keys(days, spine.lookup(days)) if spine.exists() else days)
+
+    return job.each_arrival("live_visit_spine", _VISIT_TABLES, extend)
 
 
 def stream_first_visit_cohort(
@@ -46,17 +53,37 @@ def stream_first_visit_cohort(
 ) -> DataFrame:
     """Keep the year's first-visit report current; a late, earlier visit can withdraw a patient."""
     job = StreamJob(spark, snapshot_dir, output_dir, feed)
-    name = f"live_first_visit_cohort_{year}"
-    report, patients = job.store.table(name), job.snapshot.patients
-
-    def revise(changed: DataFrame, _: int) -> None:
-        # The session of a stateful stream has no adaptive execution, so the join leaves it.
-        with materialised(changed, reader=spark) as first_visits:
-            entries = cohorts.identify(in_year(first_visits, "fecha_visita", year), patients)
-            report.replace(entries, ["pid"], cleared=first_visits)
+    name, parts = f"live_first_visit_cohort_{year}", by_patient(job.snapshot)
+    report, earliest, identifiers = (
+        job.store.table(table, parts) for table in (name, f"earliest_visits_{year}", "identifiers")
+    )
 
-    earliest = cohorts.earliest_visits(job.arriving(*_VISIT_TABLES).visit_days)
-    return job.each_batch(name, earliest, revise)
+    def revise(arrived: Registry, _: int) -> None:
+        with Scratch() as scratch:
+            moved = scratch.store(cohorts.earliest_visits(arrived.visit_days))
+            if earliest.exists():
+                known = earliest.lookup(moved.select("pid"))
+                merged = cohorts.earliest_visits(stack([moved, known]))
+                moved = scratch.store(without_keys(merged, known))
+            entering = in_year(moved, "fecha_visita", year)
+            entries = cohorts.identify(entering, identifiers.lookup(entering.select("pid")))
+            # In this order, a batch that is handed over again finds the same patients moved.
+            report.replace(entries, ["pid"], cleared=moved)
+            earliest.replace(moved, ["pid"])
+
+    origin = {"inputs": job.snapshot.fingerprint(PATIENTS.table)}
+    if identifiers.properties() != origin:
+        patients = job.snapshot.patients.select("pid", "nhc", "cip")
+        if earliest.exists():
+            report.write(cohorts.identify(in_year(earliest.read(), "fecha_visita", year), patients))
+        identifiers.write(patients, properties=origin)
+    return job.each_arrival(name, _VISIT_TABLES, revise)
+
+
+def _merged_states(states: DataFrame) -> DataFrame:
+    """One state per patient. Answers are ranked by their forms, so the highest is the latest."""
+    latest = (F.max(name).alias(name) for name in (*PEG_FLAGS, "last_visit"))
+    return states.groupBy("pid").agg(*latest, F.sum("n_forms").alias("n_forms"))
 
 
 def stream_peg_state(
@@ -68,29 +95,39 @@ def stream_peg_state(
     one row of fixed size.
     """
     job = StreamJob(spark, snapshot_dir, output_dir, feed)
-    position = F.struct(day_order("fecha_visita").alias("day"), "row_no")
-    answers = []
+    table = job.store.table("live_peg_state", by_patient(job.snapshot))
+    day = day_order("fecha_visita").alias("day")
+    state_of_form = {
+        flag: F.when(F.isnotnull(flag), F.struct(day, "row_no", F.col(flag).alias("answer")))
+        for flag in PEG_FLAGS
+    } | {"last_visit": F.col("fecha_visita"), "n_forms": F.lit(1)}
+
+    def update(arrived: Registry, batch_no: int) -> None:
+        if table.properties().get("last_batch") == batch_no:
+            return
+        with materialised(_merged_states(arrived.nutrition.withColumns(state_of_form))) as states:
+            known = [table.lookup(states.select("pid"))] if table.exists() else []
+            merged = _merged_states(stack([states, *known]))
+            table.replace(merged, ["pid"], properties={"last_batch": batch_no})
+
+    shown = []
     for flag in PEG_FLAGS:
-        source = F.max(F.when(F.isnotnull(flag), position))["row_no"]
-        answers.append(last_known(flag, position).alias(flag))
-        answers.append(source.alias(flag.replace("_peg", "_row_no")))
-    state = (
-        job.arriving(NUTRITION.table)
-        .nutrition.groupBy("pid")
-        .agg(*answers, F.count("*").alias("n_forms"), F.max("fecha_visita").alias("last_visit"))
-    )
-    return job.upsert("live_peg_state", state, ["pid"])
+        shown += [f"{flag}.answer AS {flag}", f"{flag}.row_no AS {flag.replace('_peg', '_row_no')}"]
+    current = job.each_arrival("live_peg_state", [NUTRITION.table], update)
+    return current.selectExpr("pid", *shown, "n_forms", "last_visit")
 
 
-def _forms_to_rescore(known: DataFrame, new: DataFrame) -> DataFrame:
+def _forms_to_rescore(seen: VersionedTable, new: DataFrame) -> DataFrame:
     """The assessments whose scores the new forms can change, and their patients' nutrition forms.
 
-    State is only carried forward, so days before a patient's earliest new form are not affected.
+    A nutrition form reaches forward from its day. An assessment affects no day but its own.
     """
-    day = day_order("fecha_visita")
-    patients = new.groupBy("pid").agg(F.min(day).alias("changed_since"))
-    is_needed = (F.col("form_table") == NUTRITION.table) | (day >= F.col("changed_since"))
-    return join_on(known, patients, ["pid"], "inner").where(is_needed).drop("changed_since")
+    day, is_nutrition = day_order("fecha_visita"), F.col("form_table") == NUTRITION.table
+    reach = new.where(is_nutrition).groupBy("pid").agg(F.min(day).alias("changed_since"))
+    days = new.select(*VISIT_KEYS).distinct().withColumn("is_new_day", F.lit(True))
+    theirs = join_on(join_on(seen.lookup(new.select("pid")), reach, ["pid"]), days, VISIT_KEYS)
+    is_needed = is_nutrition | F.col("is_new_day") | (day >= F.col("changed_since"))
+    return theirs.where(is_needed).select(*new.columns)
 
 
 def stream_scored_visits(
@@ -98,25 +135,25 @@ def stream_scored_visits(
 ) -> DataFrame:
     """Score assessments as they arrive, and revise them when a late form changes the tube state.
 
-    The forms seen so far are kept in a table and not in per-patient stream state, which one task
-    would have to hold. Each batch replaces those scored rows of its patients that it can affect.
+    Each batch replaces only those scored rows of its patients that it can affect.
     """
     job = StreamJob(spark, snapshot_dir, output_dir, feed)
-    seen, scores = job.store.table("scoring_inputs"), job.store.table("live_scored_visits")
-
-    def rescore(forms: DataFrame, batch_no: int) -> None:
-        is_repeat = seen.properties().get("last_batch") == batch_no
-        new = forms if is_repeat else seen.append(forms, {"last_batch": batch_no})
-        with materialised(_forms_to_rescore(seen.read(), new)) as due:
+    parts = by_patient(job.snapshot)
+    seen, scores = (job.store.table(t, parts) for t in ("scoring_inputs", "live_scored_visits"))
+
+    def rescore(arrived: Registry, batch_no: int) -> None:
+        inputs = {
+            FUNCTIONAL.table: arrived.functional.select("row_no", *VISIT_KEYS, *ITEMS),
+            NUTRITION.table: peg_answers(arrived.nutrition),
+        }
+        new = stack_labelled("form_table", inputs)
+        if seen.properties().get("last_batch") != batch_no:
+            new = seen.append(new, {"last_batch": batch_no})
+        with materialised(_forms_to_rescore(seen, new)) as due:
             is_nutrition = F.col("form_table") == NUTRITION.table
             assessments = due.where(~is_nutrition).select("row_no", *VISIT_KEYS, *ITEMS)
             pairs = assessments_with_peg_state(assessments, due.where(is_nutrition))
             shown = (*PAIR_KEYS, *VISIT_KEYS, *PEG_FLAGS, *SCORES, "kings_visit", "mitos")
-            scores.replace(with_scores(pairs).select(*shown), ["functional_row_no"])
-
-    arriving = job.arriving(FUNCTIONAL.table, NUTRITION.table)
-    inputs = {
-        FUNCTIONAL.table: arriving.functional.select("row_no", *VISIT_KEYS, *ITEMS),
-        NUTRITION.table: peg_answers(arriving.nutrition),
-    }
-    return job.each_batch("live_scored_visits", stack_labelled("form_table", inputs), rescore)
+            scores.replace(with_scores(pairs).select(*shown), ["pid", "functional_row_no"])
+
+    return job.each_arrival("live_scored_visits", [FUNCTIONAL.table, NUTRITION.table], rescore)

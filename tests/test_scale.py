@@ -3,6 +3,7 @@
 import re
 from datetime import date, timedelta
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
@@ -10,7 +11,10 @@ from cohortline.operators.rows import in_year
 from cohortline.plans import form_quality, population, progression, visits
 from cohortline.plans.curation import curate_functional
 from cohortline.registry import Registry, cohorts
+from cohortline.sources import storage
 from cohortline.sources.schemas import SCHEMAS
+from cohortline.streaming import patients
+from cohortline.streaming.feed import Feed
 from tests.support import assessment, nutrition_form, write_rows
 
 # A cluster in miniature: nothing fits a broadcast, and a few kilobytes make a skewed partition.
@@ -75,6 +79,31 @@ def test_joins_on_a_hot_key_are_split(spark, hot_snapshot, settings, capsys, job
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [patients.stream_visit_spine, patients.stream_peg_state, patients.stream_first_visit_cohort],
+    ids=lambda job: job.__name__,
+)
+def test_streams_split_a_hot_form_id_and_reduce_a_hot_day_before_it_is_shuffled(
+    spark, hot_snapshot, settings, capsys, monkeypatch, output, job
+):
+    settings(NO_BROADCASTS)
+    store_in, plans = storage.store_in, []
+
+    def recording(folder, rows):
+        rows.collect()
+        plans.append(explained(rows, capsys).split("== Initial Plan ==")[0])
+        return store_in(folder, rows)
+
+    monkeypatch.setattr(storage, "store_in", recording)
+    job(spark, hot_snapshot, output, feed=Feed(replay_batches=1))
+    as_streamed, reduced = plans[:2]
+    assert "Exchange" not in as_streamed
+    assert not list(Path(output, "progress").glob("*/state"))
+    assert "skew=true" in reduced
+    assert re.search(r"Exchange hashpartitioning\(pid#.*\n.*Aggregate", reduced)
+
+
 @pytest.mark.parametrize(
     "job",
     [

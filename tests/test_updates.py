@@ -11,8 +11,10 @@ from cohortline.operators.changes import as_changes, live_forms
 from cohortline.plans.form_quality import repeated_forms
 from cohortline.plans.updates import incremental_rescore, merge_changes, merge_form_updates
 from cohortline.registry import Registry
+from cohortline.registry.layout import FORMS_PER_RUN
 from cohortline.sources.schemas import AUDIT_COLUMNS
-from cohortline.sources.tables import Store
+from cohortline.sources.tables import Parts, Store
+from cohortline.streaming.forms import stream_form_history
 from tests.support import assert_rows, assessment, by_sql, nutrition_form, stopped_at, write_rows
 
 DAY = "01-02-2022"
@@ -30,7 +32,7 @@ def test_the_order_of_batches_does_not_matter(spark, odd_snapshot, output, seed)
     forms, changes = Registry(spark, odd_snapshot).open("esc_val_ela", "esc_val_ela_updates")
     numbers = [row.change_no for row in changes.collect()]
     random.Random(seed).shuffle(numbers)
-    table = Store(spark, output).table("forms")
+    table = Store(spark, output).table("forms", Parts.hashed("row_no", 0))
     table.write(as_changes(forms))
     for start in range(4):
         merge_changes(table, changes.where(F.col("change_no").isin(numbers[start::4])))
@@ -48,6 +50,23 @@ def test_a_stopped_merge_stays_readable_and_can_be_run_again(spark, odd_snapshot
     assert_rows(merge_form_updates(spark, odd_snapshot, output, batches=1), expected)
 
 
+def test_a_changed_snapshot_starts_the_merged_table_anew(spark, snapshot, output):
+    for size in (1, 2):
+        folder = snapshot(esc_val_ela=[assessment("A", DAY)] * size)
+        assert merge_form_updates(spark, folder, output).count() == size
+
+
+@pytest.mark.parametrize("job", [merge_form_updates, incremental_rescore, stream_form_history])
+def test_one_change_opens_one_part_of_each_table(spark, snapshot, output, opened_parts, job):
+    forms = [assessment(f"p{n}", DAY, IMPAIRED, row_no=n * FORMS_PER_RUN) for n in range(40)]
+    folder = snapshot(esc_val_ela=forms, esc_val_ela_updates=[change(0, assessment("p0", DAY))])
+    result = job(spark, folder, output)
+    assert opened_parts
+    assert max(map(len, opened_parts)) == 1
+    assert len({Path(file).parent.name for file in result.inputFiles()}) > 5
+    assert_rows(result, by_sql(folder, job.__name__).fetchall())
+
+
 def test_a_refresh_rewrites_only_the_touched_patients(spark, snapshot, output):
     folder = snapshot(
         esc_val_ela=[assessment(p, DAY, IMPAIRED) for p in ("moved", "removed", "-", "untouched")],
