@@ -7,6 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortline.models.fitting import ConvergenceError
 from cohortline.operators.rows import small_table
 from cohortline.plans.progression import fit_slopes
 from cohortline.registry import DEFAULT_PERIOD, Period, Registry
@@ -16,7 +17,10 @@ from cohortline.sources.tables import Store
 REGION_SLOPES = ("slope_bulbar", "slope_fmotor", "slope_gmotor", "slope_resp")
 MIN_SPAN_DAYS = 180
 
+# Starting anew this often without filling every cluster is an error.
 _ATTEMPTS = 10
+# Lloyd's iterations always converge, so they get no limit.
+_UNLIMITED = 2**31 - 1
 
 
 def cluster(
@@ -36,12 +40,14 @@ def cluster(
         if len(found) == wanted:
             break
         # A cluster can end up empty. Starting from distinct points makes that unlikely to repeat.
-        means = KMeans(k=k, seed=attempt, maxIter=300, tol=1e-3, solver="row")
+        means = KMeans(k=k, seed=attempt, maxIter=_UNLIMITED, tol=1e-3, solver="row")
         if attempt:
             means.setInitMode("random").setWeightCol("count")
         model = means.fit(vectors.groupBy("features").count() if attempt else vectors)
         assigned = model.transform(vectors)
         found = assigned.groupBy("prediction").agg(F.count("*"), *map(F.avg, measures)).collect()
+    if len(found) < wanted:
+        raise ConvergenceError(f"k-means keeps finding only {len(found)} of {wanted} clusters")
 
     ordered = sorted(found, key=lambda centre: centre[2:])
     centres = small_table(

@@ -61,7 +61,7 @@ def fit_cox(subjects: DataFrame, covariates: Sequence[str]) -> DataFrame:
     """Fit a Cox model to rows of whole-numbered ``time``, boolean ``event`` and numeric covariates.
 
     Estimates are null if the likelihood has no unique finite maximum, as when a covariate is
-    constant or alone orders the deaths.
+    constant or alone orders the deaths. A fit that stalls raises ``ConvergenceError``.
     """
     subjects = materialise(subjects.select("time", "event", *covariates))
     n_patients, n_deaths = subjects.agg(F.count("*"), F.count_if("event")).first()
@@ -70,13 +70,13 @@ def fit_cox(subjects: DataFrame, covariates: Sequence[str]) -> DataFrame:
     def is_flat(here: Curvature) -> bool:
         return np.linalg.eigvalsh(here.information).min() <= _FLAT * n_deaths
 
-    best, done = maximise(
+    best = maximise(
         likelihood,
         likelihood(np.zeros(len(covariates))),
         lambda here, step: is_flat(here) or np.abs(step).max() < _STEP_TOLERANCE,
     )
     estimates = [(None, None, None)] * len(covariates)
-    if done and not is_flat(best):
+    if not is_flat(best):
         errors = np.sqrt(np.diag(np.linalg.inv(best.information)))
         estimates = np.column_stack([best.point, np.exp(best.point), errors]).tolist()
     return small_table(

@@ -10,7 +10,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MAX_STEP = 2.0
-_MAX_HALVINGS = 12
+_SHORTEST_STEP = 1e-6
+# A fit has stalled once it has gone this many iterations without gaining anything.
+_PATIENCE = 20
+
+
+class ConvergenceError(ArithmeticError):
+    """A fit has stopped making progress short of its maximum."""
+
+
+class Progress:
+    """Follows the log-likelihood of a fit, which may take any number of iterations that gain."""
+
+    def __init__(self):
+        self._best, self._idle = -np.inf, 0
+
+    def record(self, value: float) -> None:
+        """Note an iteration's result, and raise ``ConvergenceError`` if the fit has stalled."""
+        self._idle = 0 if value > self._best else self._idle + 1
+        self._best = max(self._best, value)
+        if self._idle > _PATIENCE:
+            raise ConvergenceError(f"the fit has stalled at a log-likelihood of {self._best}")
 
 
 def with_parameters(rows: DataFrame, *settings: Mapping[str, float]) -> DataFrame:
@@ -51,25 +71,29 @@ def maximise(
     evaluate: Callable[[np.ndarray], Curvature],
     start: Curvature,
     is_done: Callable[[Curvature, np.ndarray], bool],
-    max_steps: int = 50,
-) -> tuple[Curvature, bool]:
+    resolution: float = 0.0,
+) -> Curvature:
     """Climb by Newton steps, halving those that overshoot, until ``is_done(here, next_step)``.
 
-    Returns:
-        The best point that was reached, and whether ``is_done`` holds there.
+    Args:
+        resolution: the gain that errors in numerical derivatives can feign. If no step gains
+            where less than this is promised, the maximum has been reached.
+
+    Raises:
+        ConvergenceError: if the climb stalls before that.
     """
-    here = start
-    for _ in range(max_steps):
-        step = newton_step(here.gradient, here.information)
-        if is_done(here, step):
-            return here, True
-        trials = (evaluate(here.point + step / 2**halvings) for halvings in range(_MAX_HALVINGS))
-        noise = 1e-12 * abs(here.value)
-        better = next((trial for trial in trials if trial.value >= here.value - noise), None)
-        if better is None:
-            break
-        here = better
-    return here, False
+    here, progress = start, Progress()
+    while not is_done(here, step := newton_step(here.gradient, here.information)):
+        noise, promise = 1e-12 * abs(here.value), here.gradient @ step
+        while not (trial := evaluate(here.point + step)).value >= here.value - noise:
+            step = step / 2
+            if not np.abs(step).max() >= _SHORTEST_STEP:
+                if abs(promise) < resolution:
+                    return here
+                raise ConvergenceError(f"the fit has stalled: no step from {here.point} gains")
+        here = trial
+        progress.record(here.value)
+    return here
 
 
 def by_differences(

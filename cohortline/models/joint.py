@@ -9,7 +9,6 @@ out on a Gauss-Hermite grid that is centred and scaled by what their visits say
 so a small grid is enough and each iteration is one pass over one row per patient.
 """
 
-import logging
 from dataclasses import dataclass
 from itertools import product
 
@@ -19,8 +18,9 @@ from pyspark.sql import functions as F
 
 from cohortline.concurrency import together
 from cohortline.functions.scores import MAX_TOTAL
-from cohortline.models.features import age_above_typical, baseline_flags
-from cohortline.models.fitting import as_matrix, newton_step, with_parameters
+from cohortline.models.evaluation import died_within_a_year, risk_quality
+from cohortline.models.features import age_above_typical, baseline_flags, clamp
+from cohortline.models.fitting import Progress, as_matrix, newton_step, with_parameters
 from cohortline.models.mixed_effects import (
     MIN_VARIANCE,
     MONTHS_PER_YEAR,
@@ -37,11 +37,10 @@ from cohortline.registry.timeline import history
 from cohortline.sources.storage import cached, materialise
 from cohortline.sources.tables import Store
 
-logger = logging.getLogger(__name__)
-
 FORECAST_MONTHS = (6, 12, 24)
 GRID_POINTS = 5
-MAX_ITERATIONS = 60
+# One in so many patients is left out of the fit, to test the forecasts on.
+HELD_OUT_ONE_IN = 5
 
 # The terms of the log hazard at a patient's time zero, for the line b0 + b1 * t. Scores count in
 # units of 12 points, and the current value is the only term that moves with time.
@@ -153,7 +152,7 @@ def _squared_errors(a: str, b: str) -> str:
 
 
 def _improve(patients: DataFrame, model: JointModel) -> tuple[JointModel, float]:
-    """One iteration. Also returns the log-likelihood per patient of the model that went in."""
+    """One iteration. Also returns the given model's penalised log-likelihood per patient."""
     explained = "r0 * (p00 * r0 + 2 * p01 * r1) + p11 * r1 * r1"
     terms = {
         "visit_deviance": "ln(det) + n * ln(error_variance)"
@@ -176,14 +175,15 @@ def _improve(patients: DataFrame, model: JointModel) -> tuple[JointModel, float]
     information = np.empty((size, size))
     information[rows, columns] = information[columns, rows] = triangle
     step = newton_step(score - _RIDGE * model.hazard, information + _RIDGE * np.eye(size))
-    return JointModel(population, model.hazard + step), (log_evidence - deviance / 2) / n_patients
+    penalised = log_evidence - (deviance + _RIDGE * model.hazard @ model.hazard) / 2
+    return JointModel(population, model.hazard + step), penalised / n_patients
 
 
 def fit_joint_model(patients: DataFrame, start: Population) -> JointModel:
     """Fit to one row per patient, starting from the mixed model's population.
 
     The rows have ``pid``, the ``visit_sums``, ``age`` and ``bulbar``, and ``years`` and ``died``
-    for the end of follow-up.
+    for the end of follow-up. A fit that stalls raises ``ConvergenceError``.
     """
     totals = patients.agg(F.count("*"), F.count_if("died"), F.sum("years"))
     n_patients, deaths, years = totals.first()
@@ -191,14 +191,13 @@ def fit_joint_model(patients: DataFrame, start: Population) -> JointModel:
     if not n_patients:
         return JointModel(start, hazard)
     hazard[0] = np.log((deaths + 0.5) / (years + 1))
-    model, previous = JointModel(start, hazard), -np.inf
-    for _ in range(MAX_ITERATIONS):
+    model, previous, progress = JointModel(start, hazard), -np.inf, Progress()
+    while True:
         model, likelihood = _improve(patients, model)
         if abs(likelihood - previous) < _GAIN_TOLERANCE:
             return model
+        progress.record(likelihood)
         previous = likelihood
-    logger.warning("the joint model did not converge in %d iterations", MAX_ITERATIONS)
-    return model
 
 
 def decline_rates(patients: DataFrame, model: JointModel, uncorrected: Population) -> DataFrame:
@@ -224,7 +223,8 @@ def forecasts(visits: DataFrame, model: JointModel) -> DataFrame:
     for months in FORECAST_MONTHS:
         by_then = _cumulative_hazard(f"t + {months / MONTHS_PER_YEAR}D")
         terms[f"survival_{months}_months"] = f"exp(least(survived - {by_then}, 0D))"
-    return _averaged(lines, ["pid", "fecha_visita", "alsfrs_total"], terms).drop("evidence")
+    means = _averaged(lines, ["pid", "fecha_visita", "alsfrs_total"], terms).drop("evidence")
+    return means.withColumn("fitted_total", clamp(F.col("fitted_total"), MAX_TOTAL))
 
 
 def _parameter_table(spark: SparkSession, model: JointModel, uncorrected: Population) -> DataFrame:
@@ -252,8 +252,9 @@ def joint_progression_survival(
     """Model decline and death together, for survival forecasts that update with each visit.
 
     Returns one row per scored day of a registered patient: the smoothed total, the monthly slope
-    and the chances of living 6, 12 and 24 more months. The model's parameters and each patient's
-    decline rate, corrected for dropout by death, are published. Totals off the scale and visits
+    and the chances of living 6, 12 and 24 more months. A fifth of the patients are ``held_out`` of
+    the fit. The quality of their 12-month forecasts is published, with the model's parameters and
+    each patient's decline rate, corrected for dropout by death. Totals off the scale and visits
     dated after death are left out.
     """
     registry, store = Registry(spark, snapshot_dir, period), Store(spark, output_dir)
@@ -274,13 +275,20 @@ def joint_progression_survival(
         )
     )
 
-    uncorrected = fit_population(patients)
+    held_out = F.crc32(F.col("pid").cast("binary")) % HELD_OUT_ONE_IN == 0
+    training = patients.where(~held_out)
+    uncorrected = fit_population(training)
     # Held by patient, the rows can be spread over the grid and gathered again without a shuffle.
-    with cached(patients.repartition(len(patients.inputFiles()), "pid")) as by_patient:
+    with cached(training.repartition(len(patients.inputFiles()), "pid")) as by_patient:
         model = fit_joint_model(by_patient, uncorrected)
-    together(
+    days, *_ = together(
         spark,
+        lambda: materialise(forecasts(visits, model).withColumn("held_out", held_out)),
         lambda: store.write("joint_model_parameters", _parameter_table(spark, model, uncorrected)),
         lambda: store.write("decline_rates", decline_rates(patients, model, uncorrected)),
     )
-    return forecasts(visits, model)
+    tested = days.where("held_out").join(visits.where(held_out), ["pid", "fecha_visita"])
+    quality = risk_quality(tested, died_within_a_year(), 1 - F.col("survival_12_months"))
+    metrics = small_table(spark, quality.items(), "metric string, value double")
+    store.write("joint_model_quality", metrics)
+    return days

@@ -7,7 +7,6 @@ the random effects in units of the error variance, everything follows in closed
 similar scale.
 """
 
-import logging
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,19 +14,26 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.models.fitting import as_matrix, by_differences, maximise, with_parameters
+from cohortline.models.fitting import (
+    Curvature,
+    as_matrix,
+    by_differences,
+    maximise,
+    with_parameters,
+)
 from cohortline.registry import DEFAULT_PERIOD, Period, Registry
 from cohortline.registry.period import DAYS_PER_YEAR
 from cohortline.registry.timeline import history
 from cohortline.sources.storage import materialise
 
-logger = logging.getLogger(__name__)
-
 MONTHS_PER_YEAR = 12
 MIN_VARIANCE = 1e-8
 
 # The gain in log-likelihood per visit that is no longer worth a step.
 _GAIN_TOLERANCE = 1e-11
+_GAIN_RESOLUTION = 1e-5
+# Totals are whole numbers, so errors with less variance than this are none.
+_NO_ERRORS = 1e-3
 
 
 @dataclass(frozen=True)
@@ -96,7 +102,8 @@ def with_posterior(sums: DataFrame) -> DataFrame:
 
 
 def _from_log_cholesky(point: np.ndarray) -> np.ndarray:
-    factor = np.array([[np.exp(point[0]), 0.0], [point[1], np.exp(point[2])]])
+    """Every entry grows exponentially with its parameter, so few steps cross any distance."""
+    factor = np.array([[np.exp(point[0]), 0.0], [np.sinh(point[1]), np.exp(point[2])]])
     return factor @ factor.T
 
 
@@ -134,22 +141,28 @@ def _profile(sums: DataFrame, points: list[np.ndarray]) -> list[tuple[float, Pop
 
 
 def fit_population(sums: DataFrame) -> Population:
-    """Fit by maximum likelihood to one row of ``visit_sums`` per patient."""
+    """Fit by maximum likelihood to one row of ``visit_sums`` per patient.
+
+    If the visits lie exactly on the patients' lines, the likelihood grows without bound as the
+    errors shrink, and the fit ends once they are negligible. A stall raises ``ConvergenceError``.
+    """
     if sums.isEmpty():
         return Population(np.zeros(2), np.eye(2), 1.0)
 
+    populations = {}
+
     def likelihoods(points: list[np.ndarray]) -> np.ndarray:
-        return np.array([likelihood for likelihood, _ in _profile(sums, points)])
+        profiles = _profile(sums, points)
+        populations[tuple(points[0])] = profiles[0][1]
+        return np.array([likelihood for likelihood, _ in profiles])
+
+    def is_done(here: Curvature, step: np.ndarray) -> bool:
+        is_exact = populations[tuple(here.point)].error_variance < _NO_ERRORS
+        return is_exact or here.gradient @ step < _GAIN_TOLERANCE
 
     evaluate = partial(by_differences, likelihoods)
-    best, done = maximise(
-        evaluate,
-        evaluate(np.array([0.5, 0.0, 0.5])),
-        lambda here, step: here.gradient @ step < _GAIN_TOLERANCE,
-    )
-    if not done:
-        logger.warning("the mixed model did not converge; the best fit found is used")
-    return _profile(sums, [best.point])[0][1]
+    best = maximise(evaluate, evaluate(np.array([0.5, 0.0, 0.5])), is_done, _GAIN_RESOLUTION)
+    return populations[tuple(best.point)]
 
 
 def mixed_effects_progression(

@@ -5,14 +5,16 @@ import uuid
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortline.functions.scores import MAX_TOTAL, SUBSCORES
+from cohortline.models.evaluation import died_within_a_year, risk_quality
 from cohortline.models.features import age_above_typical, baseline_flags, clamp
 from cohortline.operators.rows import day_literal, small_table
 from cohortline.registry import DEFAULT_PERIOD, Period, Registry
@@ -24,7 +26,6 @@ from cohortline.sources.tables import Store
 
 logger = logging.getLogger(__name__)
 
-RISK_HORIZON_DAYS = 365
 # Symptoms start some months before the diagnosis, and the points lost were lost since then.
 MONTHS_BEFORE_DIAGNOSIS = 6
 # A patient's own slope is pulled towards a typical one, which weighs as much as two visits that
@@ -33,13 +34,14 @@ TYPICAL_SLOPE = -0.9
 TYPICAL_SLOPE_WEIGHT = 12.0
 
 _RIDGE = 1e-4
-_TOLERANCE = 1e-3
+# The penalised logistic loss is strictly convex, so its solver may run until it has converged.
+_UNLIMITED = 2**31 - 1
 
 
 def _train(
-    training: DataFrame, features: Sequence[str], family: str, default: float, folder: str
+    training: DataFrame, features: Sequence[str], regression: Estimator, default: float, folder: str
 ) -> tuple[PipelineModel, str]:
-    """Fit ``label`` by ``weight``, save the model in a new subfolder, and load it from there.
+    """Fit ``label``, save the model in a new subfolder, and load it from there.
 
     With nothing to learn from, the model predicts ``default``.
     """
@@ -47,12 +49,7 @@ def _train(
         logger.warning("no training cases for %s; predicting %s", folder, default)
         stages = [SQLTransformer(statement=f"SELECT *, {default}D AS prediction FROM __THIS__")]
     else:
-        stages = [
-            VectorAssembler(inputCols=list(features), outputCol="features"),
-            GeneralizedLinearRegression(
-                family=family, weightCol="weight", regParam=_RIDGE, tol=_TOLERANCE
-            ),
-        ]
+        stages = [VectorAssembler(inputCols=list(features), outputCol="features"), regression]
     path = f"{folder}/{uuid.uuid4().hex}"
     Pipeline(stages=stages).fit(training).save(path)
     return PipelineModel.load(path), path
@@ -95,31 +92,25 @@ def predict_one_year_death(
     """
     registry, store = Registry(spark, snapshot_dir, period), Store(spark, output_dir)
     features = _risk_features()
-    days_left = F.datediff("end_date", "fecha_visita")
-    outcome = F.when(days_left > RISK_HORIZON_DAYS, False).when(F.col("died"), True)
     cases = materialise(
         registry.daily_totals.join(registry.diagnosed_patients, "pid")
-        .where(days_left >= 0)
+        .where("fecha_visita <= end_date")
         .select(
             *VISIT_KEYS,
-            outcome.alias("died_in_year"),
+            died_within_a_year().alias("died_in_year"),
             (F.col("fecha_diagnostico") >= day_literal(split)).alias("held_out"),
             *(value.alias(name) for name, value in features.items()),
         )
-    ).withColumns({"label": F.col("died_in_year").cast("double"), "weight": F.lit(1.0)})
+    ).withColumn("label", F.col("died_in_year").cast("double"))
 
     training = cases.where(~F.col("held_out") & F.isnotnull("label"))
     folder = f"{store.folder.path}/death_risk_models"
-    model, path = _train(training, list(features), "binomial", 0.5, folder)
+    logistic = LogisticRegression(family="binomial", regParam=_RIDGE, maxIter=_UNLIMITED)
+    model, path = _train(training, list(features), logistic, 0.5, folder)
     scored = model.transform(cases.where("held_out"))
-
-    labelled = scored.where(F.isnotnull("label"))
-    n_cases, n_deaths, brier = labelled.selectExpr(
-        "count(*)", "count_if(died_in_year)", "avg(pow(prediction - label, 2))"
-    ).first()
-    roc = BinaryClassificationEvaluator(rawPredictionCol="prediction")
-    auc = roc.evaluate(labelled) if 0 < n_deaths < n_cases else None
-    metrics = {"n_cases": n_cases, "n_deaths": n_deaths, "brier_score": brier, "auc": auc}
+    if "probability" in scored.columns:
+        scored = scored.withColumn("prediction", vector_to_array(F.col("probability"))[1])
+    metrics = risk_quality(scored, F.col("died_in_year"), F.col("prediction"))
     _report(store, "death_risk_quality", path, metrics)
     return scored.select(*VISIT_KEYS, "died_in_year", F.col("prediction").alias("risk"))
 
@@ -195,7 +186,8 @@ def forecast_next_score(
     )
 
     folder = f"{store.folder.path}/next_score_models"
-    model, path = _train(cases.where(~held_out), list(features), "gaussian", 0.0, folder)
+    linear = GeneralizedLinearRegression(family="gaussian", weightCol="weight", regParam=_RIDGE)
+    model, path = _train(cases.where(~held_out), list(features), linear, 0.0, folder)
     forecast = clamp(F.col("level") + F.col("prediction"), MAX_TOTAL)
     scored = model.transform(cases.where(held_out)).select(
         *VISIT_KEYS, "previous_total", "alsfrs_total", forecast.alias("predicted_total")

@@ -1,15 +1,18 @@
 """Models against dense textbook computations, known truths and held-out accuracy."""
 
+from itertools import cycle
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from cohortline.models import joint
+from cohortline.models import clustering, joint
 from cohortline.models.clustering import REGION_SLOPES, cluster, cluster_progression
 from cohortline.models.cox import cox_hazard_ratios, fit_cox
+from cohortline.models.fitting import ConvergenceError, Curvature, maximise
 from cohortline.models.imputation import IMPUTED_ITEMS, impute_missing_items
 from cohortline.models.interval_censoring import interval_censored_peg_onset
-from cohortline.models.mixed_effects import fit_population, mixed_effects_progression
+from cohortline.models.mixed_effects import Population, fit_population, mixed_effects_progression
 from cohortline.models.prediction import forecast_next_score, predict_one_year_death
 from cohortline.operators.rows import small_table
 from cohortline.registry.forms import FUNCTIONAL
@@ -39,6 +42,33 @@ def area_under_roc(outcomes, scores):
     return (ranks.sum() - n_cases * (n_cases + 1) / 2) / n_cases / (~outcomes).sum()
 
 
+def test_a_climb_may_take_any_number_of_steps():
+    def hill(x):
+        return Curvature(x, -((x[0] - 500) ** 2) / 2, 500 - x, np.eye(1))
+
+    assert maximise(hill, hill(np.zeros(1)), lambda _, step: abs(step[0]) < 1e-9).point == [500]
+
+
+@pytest.mark.parametrize("elsewhere", [-2.0, -1.0, np.nan], ids=["downhill", "level", "undefined"])
+def test_a_stalled_climb_raises(elsewhere):
+    def misleading(x):
+        return Curvature(x, elsewhere if x[0] else -1.0, np.ones(1), np.eye(1))
+
+    with pytest.raises(ConvergenceError, match="stalled"):
+        maximise(misleading, misleading(np.zeros(1)), lambda _, step: abs(step[0]) < 1e-9)
+
+
+def test_an_oscillating_joint_fit_and_empty_clusters_raise(spark, monkeypatch):
+    likelihoods = cycle([-1.0, -2.0])
+    monkeypatch.setattr(joint, "_improve", lambda _, model: (model, next(likelihoods)))
+    with pytest.raises(ConvergenceError, match="stalled"):
+        start = Population(np.zeros(2), np.eye(2), 1.0)
+        joint.fit_joint_model(spark.sql("SELECT true died, 1D years"), start)
+    monkeypatch.setattr(clustering, "_ATTEMPTS", 0)
+    with pytest.raises(ConvergenceError, match="clusters"):
+        cluster(spark.sql("SELECT 1D x, 1D rank"), ["x"], 4, order_by="rank")
+
+
 def test_cox_estimates_solve_the_score_equations(spark, medium_snapshot):
     subjects = by_sql(medium_snapshot, "patient_summary").filter("follow_up_days + age_years >= 0")
     columns = """
@@ -92,6 +122,21 @@ def test_mixed_model_equals_dense_expectation_maximisation(spark, small_snapshot
     assert np.abs(fit[["mean_intercept", "mean_slope"]].to_numpy() - mean).max() < 1e-3
 
 
+@pytest.mark.parametrize("levels", [["4"], ["4", "3"], ["43", "42"], ["444", "444"], ["432", "3"]])
+def test_lines_are_fitted_to_very_few_or_exact_visits(spark, snapshot, levels):
+    folder = snapshot(
+        datos_antro=[nutrition_form(pid, "1-1-2019", "No", "No") for pid in "01"],
+        esc_val_ela=[
+            assessment(str(pid), f"{1 + 10 * visit}-1-2020", f"{level} " * 13)
+            for pid, own in enumerate(levels)
+            for visit, level in enumerate(own)
+        ],
+    )
+    fit = frame(mixed_effects_progression(spark, folder))
+    assert len(fit) == len(levels)
+    assert fit.intercept.between(35, 49).all()
+
+
 def test_turnbull_estimate_is_at_the_maximum(spark, data):
     diagnoses = by_sql(data, "current_clinical_forms").df()[["pid", "fecha_diagnostico"]]
     answered = by_sql(data, "curate_nutrition").filter("indicacion_peg IS NOT NULL")
@@ -131,7 +176,7 @@ def test_death_risk_ranks_later_patients_well(spark, medium_snapshot, output):
     auc = area_under_roc(labelled.outcome.astype(bool), labelled.risk)
     assert auc > 0.9
     quality = Store(spark, output).table("death_risk_quality")
-    assert dict(quality.read().collect())["auc"] == pytest.approx(auc, abs=0.005)
+    assert dict(quality.read().collect())["auc"] == pytest.approx(auc)
     assert PipelineModel.load(quality.properties()["model"]).stages
 
 
@@ -258,5 +303,11 @@ def test_joint_forecasts_are_ordered_and_foresee_deaths(spark, medium_snapshot,
     assert ((chances >= 0) & (chances <= 1 + 1e-12)).all(axis=None)
     assert (np.diff(chances) <= 0).all()
     cases = forecasts.merge(outcomes_within_a_year(medium_snapshot).dropna(subset="outcome"))
-    assert area_under_roc(cases.outcome.astype(bool), 1 - cases.survival_12_months) > 0.85
+    unseen = cases[cases.held_out]
+    auc = area_under_roc(unseen.outcome.astype(bool), 1 - unseen.survival_12_months)
+    assert auc > 0.85
+    quality = dict(Store(spark, output).read("joint_model_quality").collect())
+    assert quality["auc"] == pytest.approx(auc)
+    assert 0.15 < forecasts.groupby("pid").held_out.all().mean() < 0.25
+    assert forecasts.fitted_total.between(0, 48).all()
     assert Store(spark, output).read("decline_rates").count() == forecasts.pid.nunique()
