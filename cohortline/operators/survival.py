@@ -3,9 +3,14 @@
 Subjects are counted per distinct time first, so the windows see only those counts.
 """
 
+import math
+
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortline.operators.rows import small_table
+
 
 def kaplan_meier(subjects: DataFrame, group: str, time: str, event: str) -> DataFrame:
     """The survival estimate, with Greenwood's standard error, at every event time of each group."""
@@ -69,3 +74,47 @@ def log_rank(subjects: DataFrame, test: str, group: str, time: str, event: str)
         .withColumn("chi_square", F.when(informative, surplus**2 / F.col("variance")))
         .drop("variance")
     )
+
+
+def chi_square_tail(statistic: float, degrees: int) -> float:
+    """The chance that a chi-square variable exceeds ``statistic``, by its finite series."""
+    half = statistic / 2
+    if half <= 0:
+        return 1.0
+    powers = np.arange(degrees % 2 / 2, degrees / 2)
+    series = sum(math.exp(n * math.log(half) - half - math.lgamma(n + 1)) for n in powers)
+    return series + degrees % 2 * math.erfc(math.sqrt(half))
+
+
+def _joint_test(leaving: np.ndarray, deaths: np.ndarray) -> tuple[float | None, int, float | None]:
+    """Statistic, degrees of freedom and p-value, from counts by ascending time and by group."""
+    at_risk = leaving[::-1].cumsum(axis=0)[::-1]
+    everybody, died = at_risk.sum(axis=1), deaths.sum(axis=1)
+    shares = at_risk / everybody[:, None]
+    spread = died * (everybody - died) / np.maximum(everybody - 1, 1)
+    covariance = np.diag(spread @ shares) - (shares.T * spread) @ shares
+    variances, axes = np.linalg.eigh(covariance)
+    varying = variances > 1e-12 * died.sum()
+    if not varying.any():
+        return None, 0, None
+    surplus = (deaths.sum(axis=0) - died @ shares) @ axes[:, varying]
+    statistic, degrees = float((surplus**2 / variances[varying]).sum()), int(varying.sum())
+    return statistic, degrees, chi_square_tail(statistic, degrees)
+
+
+def joint_log_rank(subjects: DataFrame, test: str, group: str, time: str, event: str) -> DataFrame:
+    """For each ``test``, whether survival is the same in all of its few groups.
+
+    Only the counts per group and day are collected. Returns ``joint_chi_square``, its
+    ``degrees_of_freedom`` and the ``p_value``; without two groups to compare, those are null and 0.
+    """
+    counts = subjects.groupBy(test, group, time).agg(
+        F.count("*").alias("leaving"), F.count_if(event).alias("deaths")
+    )
+    results = []
+    for name, own in counts.toArrow().to_pandas().groupby(test):
+        table = own.pivot(index=time, columns=group, values=["leaving", "deaths"]).fillna(0)
+        leaving, deaths = table["leaving"].to_numpy(float), table["deaths"].to_numpy(float)
+        results.append((name, *_joint_test(leaving, deaths)))
+    schema = f"{test} string, joint_chi_square double, degrees_of_freedom int, p_value double"
+    return small_table(subjects.sparkSession, results, schema)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.operators.rows import day_literal, one_row_each, stack
-from cohortline.operators.survival import kaplan_meier, log_rank
+from cohortline.operators.survival import joint_log_rank, kaplan_meier, log_rank
 from cohortline.registry import DEFAULT_PERIOD, Period, Registry
 from cohortline.registry.curation import VISIT_KEYS
 from cohortline.registry.timeline import PEG_FLAGS
+from cohortline.sources.storage import materialise
 
 # The milestones of care and the answers that mark them.
 CARE_MILESTONES = {
@@ -84,25 +85,31 @@ def lost_to_follow_up(
     )
 
 
+def survival_by_onset(summaries: DataFrame) -> DataFrame:
+    """Kaplan-Meier curves of the patients whose follow-up is known, overall and by onset."""
+    groups = F.array(F.lit("all"), F.coalesce("patron_debilidad_inicial", F.lit("unknown")))
+    subjects = summaries.where(F.isnotnull("follow_up_days")).withColumn("onset", F.explode(groups))
+    return kaplan_meier(subjects, "onset", "follow_up_days", "died")
+
+
 def survival_curves(
     spark: SparkSession, snapshot_dir: str, *, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Estimate survival after diagnosis by Kaplan-Meier, overall and by region of onset."""
-    groups = F.array(F.lit("all"), F.coalesce("patron_debilidad_inicial", F.lit("unknown")))
-    followed = Registry(spark, snapshot_dir, period).followed_patients
-    subjects = followed.withColumn("onset", F.explode(groups))
-    return kaplan_meier(subjects, "onset", "follow_up_days", "died")
+    return survival_by_onset(Registry(spark, snapshot_dir, period).patient_summary)
 
 
 def log_rank_tests(
     spark: SparkSession, snapshot_dir: str, *, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
-    """Test whether survival differs between each level of a baseline trait and the trait's others.
+    """Test whether survival differs between the levels of each baseline trait.
 
-    Patients for whom a trait is unknown are left out of its tests. ``chi_square`` has one degree
-    of freedom, so values above 3.84 are significant at 5%; it is null for a trait's only level.
+    There is one row per level, whose ``chi_square`` sets it against the trait's other levels. The
+    test of the whole trait, with its degrees of freedom and p-value, is repeated on all its rows.
+    Patients for whom a trait is unknown are left out of it, and a lone level has no statistics.
     """
     followed = Registry(spark, snapshot_dir, period).followed_patients
     traits = {name: {"level": F.col(name).cast("string")} for name in SURVIVAL_TRAITS}
     subjects = followed.select("follow_up_days", "died", one_row_each("trait", traits))
-    return log_rank(subjects.dropna(subset="level"), "trait", "level", "follow_up_days", "died")
+    roles = materialise(subjects.dropna(subset="level")), "trait", "level", "follow_up_days", "died"
+    return log_rank(*roles).join(joint_log_rank(*roles), "trait")
