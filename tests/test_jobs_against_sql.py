@@ -26,6 +26,7 @@ ROWS_WITHOUT_DATA = {
     "missing_value_profile": 118,
     "monthly_caseload": 158,
     "purge_excluded_patients": 5,
+    "reports_from_curated": 57,
     "run_registry_batch": 10,
     "stage_forecast": 432,
 }
@@ -76,3 +77,13 @@ def test_estimates_on_odd_rows_are_finite(results, name, data):
     numbers = [value for row in rows for value in row if isinstance(value, float)]
     assert rows
     assert all(abs(number) < float("inf") for number in numbers)
+
+
+@pytest.mark.parametrize("data", ["small_snapshot", "odd_snapshot"])
+@pytest.mark.parametrize("name", ["log_rank_tests"])
+def test_log_rank_levels_equal_their_sql(request, results, name, data):
+    expected = by_sql(request.getfixturevalue(data), "log_rank_levels")
+    columns, rows = results[name, data].result()
+    width = len(expected.columns)
+    assert [column for column, _ in columns[:width]] == expected.columns
+    assert_rows([row[:width] for row in rows], expected.fetchall())
