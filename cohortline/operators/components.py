@@ -5,25 +5,29 @@ from pyspark.sql import functions as F
 
 from cohortline.operators.joins import join_on
 from cohortline.operators.rows import stack
-from cohortline.sources.storage import scratch_folder, store_in
+from cohortline.sources.storage import in_few_files, scratch_folder, store_in
 
+# Up to this many edges, a row per node is broadcast. No step adds edges, so one count is enough.
+BROADCAST_EDGES = 500_000
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.least("node", F.min("other")).alias("lowest"))
 
+def _lowest_neighbours(edges: DataFrame, is_small: bool) -> DataFrame:
+    lowest = edges.groupBy("node").agg(F.least("node", F.min("other")).alias("lowest"))
+    return F.broadcast(lowest) if is_small else lowest
 
-def _large_star(edges: DataFrame) -> DataFrame:
+
+def _large_star(edges: DataFrame, is_small: bool) -> DataFrame:
     """Hand each node's higher neighbours to the lowest of the node and its neighbours."""
     upwards = edges.selectExpr("other AS node", "node AS higher")
-    handed = join_on(upwards, _lowest_neighbours(edges), ["node"])
+    handed = join_on(upwards, _lowest_neighbours(edges, is_small), ["node"])
     return handed.select(F.col("higher").alias("node"), F.coalesce("lowest", "node").alias("other"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, is_small: bool) -> DataFrame:
     """Hand each node and its lower neighbours to the lowest of them."""
     handed = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
     return (
-        join_on(edges, _lowest_neighbours(edges), ["node"], "inner")
+        join_on(edges, _lowest_neighbours(edges, is_small), ["node"], "inner")
         .select(handed.alias("node"), F.col("lowest").alias("other"))
         .distinct()
     )
@@ -36,19 +40,25 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where((F.col("out") > 0) & (F.col("all") > 1)).isEmpty()
 
 
-def lowest_in_component(edges: DataFrame) -> DataFrame:
+def lowest_in_component(edges: DataFrame, max_files: int | None = None) -> DataFrame:
     """Map every node of a two-column edge list, but the lowest of each component, to that lowest.
 
     Large-star and small-star steps alternate (Kiveris et al., "Connected Components in MapReduce
     and Beyond", 2014). Chains shrink geometrically, the edges never multiply, and no node's
     neighbours are gathered in one place. Returns the columns ``node`` and ``root``.
+
+    Args:
+        max_files: how many files are enough for the edges, if the caller knows.
     """
     ends = edges.columns
     downwards = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
+    proper = downwards.where(F.col("node") != F.col("other")).distinct()
     folder = scratch_folder(edges.sparkSession)
-    links = store_in(folder, downwards.where(F.col("node") != F.col("other")).distinct())
+    links = store_in(folder, in_few_files(proper, max_files))
+    is_small = links.count() <= BROADCAST_EDGES
     while not _are_stars(links):
         outdated, folder = folder, scratch_folder(edges.sparkSession)
-        links = store_in(folder, _small_star(_large_star(links)))
+        stars = _small_star(_large_star(links, is_small), is_small)
+        links = store_in(folder, in_few_files(stars, max_files))
         outdated.remove()
     return links.withColumnRenamed("other", "root")
