@@ -1,80 +1,131 @@
 """An exact join of texts that are at most two edits apart, without comparing all pairs.
 
-Two such texts share a key, so only texts that share one are compared. Short texts are keyed by
-what is left after deleting up to two characters, which only near-identical texts have in common.
-That takes quadratically many keys, so long texts are keyed by whole pieces instead: cut into eight
-pieces, a text keeps at least six intact through two edits, each shifted by at most two places.
+A right text of ``n`` characters has ``2n + 1`` *slots* where an edit can fall: the odd ones are its
+characters, and the even ones the gaps around them. Cut two *holes* out of the slots where the edits
+are, and both texts have the same remainder. The search starts with holes as wide as the longest
+text and narrows them step by step, keeping only those whose remainder occurs on both sides. That
+takes aggregates alone. Texts are paired only at the end, when each hole is one slot, so that texts
+which merely share a long stretch never meet, whatever their length.
 """
 
-from itertools import combinations
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortline.operators.joins import only_keys
 from cohortline.operators.rows import stack
+from cohortline.sources.storage import Scratch, materialise
 
 MAX_EDITS = 2
-SHORT_LENGTH = 40
 
-_PIECES = 8
+# Into how many holes a step divides each hole.
+_NARROWING = 4
+# By how much a deletion, a replacement and an insertion lengthen a text.
+_GROWTHS = (-1, 0, 1)
 
 
-def _without(text: str, index: str) -> Column:
-    """The text less the character at a zero-based index; whole if the index is past its end."""
-    return F.overlay(text, F.lit(""), F.col(index) + 1, 1)
+def _script(growth_1: int, growth_2: int, *, is_left: bool, is_single: bool = False) -> Column:
+    """A guess at the two edits. A single edit leaves the first hole empty, before the text."""
+    guess = {"growth_1": growth_1, "growth_2": growth_2, "is_left": is_left, "is_single": is_single}
+    return F.struct(*(F.lit(value).alias(name) for name, value in guess.items()))
 
 
-def _deletion_keys(rows: DataFrame, text: str) -> DataFrame:
-    """Keys made by deleting up to two characters, with the ``_places`` of the deletions."""
+def _widest_holes(texts: DataFrame) -> DataFrame:
+    doubles = (_script(*growths, is_left=True) for growths in product(_GROWTHS, repeat=2))
+    singles = (_script(0, growth, is_left=True, is_single=True) for growth in _GROWTHS)
+    scripts = F.inline(F.array(*doubles, *singles, _script(0, 0, is_left=False)))
     return (
-        rows.withColumn("_first", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .withColumn("_rest", _without(text, "_first"))
-        .withColumn("_second", F.explode(F.sequence("_first", F.length("_rest"))))
-        .select(
-            *rows.columns,
-            F.xxhash64(_without("_rest", "_second")).alias("_key"),
-            F.struct(F.length(text), "_first", "_second").alias("_places"),
-        )
+        texts.select("text_no", "on_left", "on_right", scripts)
+        .where("if(is_left, on_left, on_right)")
+        .withColumns({"hole_1": F.lit(0), "hole_2": F.lit(0)})
+        .drop("on_left", "on_right")
     )
 
 
-def _preferred(keys: DataFrame, names: list[str], preference: Column) -> DataFrame:
-    """Of the texts that differ only in the deleted characters, the first by ``preference``.
+def _narrowed(holes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """All holes of ``width`` slots inside the given ones, with a ``key`` for their remainder."""
+    size = F.col("size")
+    last = F.floor(2 * size / width)
 
-    Edits that turn a text into one of them at these places turn it into any other just as well.
-    """
-    best = F.min_by(F.struct(*names), preference).alias("best")
-    return keys.groupBy("_key", "_places").agg(best).select("best.*", "_key")
+    def inside(hole: str, lowest: Column, highest: Column) -> Column:
+        first = F.col(hole) * _NARROWING
+        return F.explode(
+            F.sequence(F.greatest(first, lowest), F.least(first + _NARROWING - 1, highest))
+        )
 
+    def edge(hole: Column) -> Column:
+        return F.least(F.floor(hole * width / 2), size)
 
-def _piece_keys(rows: DataFrame, text: str, slack: int) -> DataFrame:
-    """Keys made of what lies before, between and after each two pieces.
+    def stretch(start: Column, end: Column, shift: Column | int) -> Column:
+        return F.substring("text", start + shift + 1, end - start)
 
-    Pieces are laid out for a partner that is up to ``slack`` shorter or longer, and the stretch
-    between the two is tried up to ``slack`` places to either side.
-    """
-    spoiled = F.array(*(F.array(F.lit(i), F.lit(j)) for i, j in combinations(range(_PIECES), 2)))
-    tolerance = F.explode(F.sequence(F.lit(-slack), F.lit(slack)))
-    length = F.length(text) - F.col("_growth")
-    i, j = F.get("_spoiled", 0), F.get("_spoiled", 1)
-
-    def stretch(first_piece: Column, end_piece: Column, shift: Column) -> Column:
-        start, end = (F.floor(length * piece / _PIECES) for piece in (first_piece, end_piece))
-        return F.substring(text, start + shift + 1, end - start)
-
-    key = F.xxhash64(
-        length,
-        "_spoiled",
-        stretch(F.lit(0), i, F.lit(0)),
-        stretch(i + 1, j, F.col("_shift")),
-        stretch(j + 1, F.lit(_PIECES), F.col("_growth")),
+    hole_1, hole_2, growth_1, growth_2 = map(F.col, ("hole_1", "hole_2", "growth_1", "growth_2"))
+    remainder = (
+        stretch(F.lit(0), edge(hole_1), 0),
+        stretch(edge(hole_1 + 1), edge(hole_2), growth_1),
+        stretch(edge(hole_2 + 1), size, growth_1 + growth_2),
     )
     return (
-        rows.withColumn("_spoiled", F.explode(spoiled))
-        .withColumn("_growth", tolerance)
-        .withColumn("_shift", tolerance)
-        .select(*rows.columns, key.alias("_key"))
+        holes.join(texts, "text_no")
+        .withColumn("size", F.length("text") - growth_1 - growth_2)
+        .where(size >= 0)
+        .withColumn("hole_1", inside("hole_1", F.lit(0), last * (~F.col("is_single")).cast("int")))
+        .withColumn("hole_2", inside("hole_2", hole_1, last))
+        .withColumn("key", F.xxhash64(size, hole_1, hole_2, *remainder))
+        .drop("text", "size")
+    )
+
+
+def _with_partners(holes: DataFrame) -> DataFrame:
+    """The holes whose remainder occurs on both sides, and not just in one and the same text."""
+    varies = {name: F.min(name) != F.max(name) for name in ("is_left", "text_no")}
+    keys = holes.groupBy("key").agg((varies["is_left"] & varies["text_no"]).alias("is_shared"))
+    return only_keys(holes, keys.where("is_shared").select("key"))
+
+
+def _edit_keys(texts: DataFrame) -> DataFrame:
+    """Keys of texts by side, such that texts with a common key are at most two edits apart."""
+    (longest,) = texts.where("on_right").agg(F.max(F.length("text"))).first()
+    widths = [1]
+    while widths[0] * _NARROWING <= 2 * (longest or 0):
+        widths.insert(0, widths[0] * _NARROWING)
+    holes, spellings = _widest_holes(texts), texts.select("text_no", "text")
+    # A gap can only take a character in, and a character can only be replaced or deleted.
+    is_edit = [f"if(hole_{n} % 2 = 0, growth_{n} >= 0, growth_{n} <= 0)" for n in (1, 2)]
+    with Scratch() as scratch:
+        for width in widths:
+            narrowed = _narrowed(holes, spellings, width)
+            if width == 1:
+                narrowed = narrowed.where(" AND ".join(is_edit))
+            holes = _with_partners(scratch.store(narrowed))
+        keys = materialise(holes.select("text_no", "is_left", "key").distinct())
+    return keys.join(spellings, "text_no")
+
+
+def candidate_pairs(
+    left: DataFrame, left_text: str, right: DataFrame, right_text: str, preference: Column | None
+) -> DataFrame:
+    """The joined rows behind ``near_matches``, in which a pair may repeat."""
+    sides = stack(
+        rows.select(F.col(text).alias("text"), F.lit(is_left).alias("is_left"))
+        for rows, text, is_left in ((left, left_text, True), (right, right_text, False))
     )
+    on_sides = F.max("is_left").alias("on_left"), (~F.min("is_left")).alias("on_right")
+    texts = sides.dropna().groupBy("text").agg(*on_sides)
+    keys = _edit_keys(materialise(texts.withColumn("text_no", F.monotonically_increasing_id())))
+
+    def keyed(rows: DataFrame, text: str, side: str) -> DataFrame:
+        return rows.join(keys.where(side).select("text", "key").toDF(text, "_key"), text)
+
+    left_keys = keyed(left, left_text, "is_left")
+    right_keys = keyed(right, right_text, "NOT is_left")
+    if preference is not None:
+        # Right texts with one key differ only in its holes, so the same edits lead to any of them.
+        best = F.min_by(F.struct(*right.columns), preference).alias("best")
+        right_keys = right_keys.groupBy("_key").agg(best).select("_key", "best.*")
+    equal = left.join(right, F.col(left_text) == F.col(right_text))
+    return stack([equal, left_keys.join(right_keys, "_key").drop("_key")])
 
 
 def near_matches(
@@ -91,28 +142,11 @@ def near_matches(
     Args:
         preference: an order of the right rows, for a caller who wants only each left text's first
             match within one edit and its first within two. Those are sure to be returned; leaving
-            out others bounds the partners of a key however many texts are near each other.
+            out others gives each key one partner, however many texts are near each other.
     """
-    # Each text yields hundreds of keys, which the planner's size estimates know nothing of. So the
-    # texts are spread over all cores first, and the join is kept from broadcasting either side.
-    cores = left.sparkSession.sparkContext.defaultParallelism
-    left, right = left.repartition(cores, left_text), right.repartition(cores, right_text)
-    # The right text's length decides the kind of key, so left texts near the limit need both.
-    left_short = left.where(F.length(left_text) <= SHORT_LENGTH + MAX_EDITS)
-    left_long = left.where(F.length(left_text) > SHORT_LENGTH - MAX_EDITS)
-    right_short = right.where(F.length(right_text) <= SHORT_LENGTH)
-    right_long = right.where(F.length(right_text) > SHORT_LENGTH)
-    right_deletions = _deletion_keys(right_short, right_text)
-    if preference is not None:
-        right_deletions = _preferred(right_deletions, right.columns, preference)
-    left_keys = stack(
-        [_deletion_keys(left_short, left_text), _piece_keys(left_long, left_text, slack=MAX_EDITS)]
-    )
-    right_keys = stack([right_deletions, _piece_keys(right_long, right_text, slack=0)])
     return (
-        left_keys.join(right_keys.hint("merge"), "_key")
-        .drop("_key", "_places")
+        candidate_pairs(left, left_text, right, right_text, preference)
+        .distinct()
         .withColumn("edits", F.levenshtein(left_text, right_text, MAX_EDITS))
         .where(F.col("edits") >= 0)
-        .distinct()
     )

@@ -3,11 +3,12 @@
 import random
 from datetime import date, timedelta
 from itertools import pairwise
+from string import ascii_uppercase
 
 import pytest
 from pyspark.sql import functions as F
 
-from cohortline.operators import spelling
+from cohortline.operators import components, spelling
 from cohortline.operators.carry import attach_nearest, forward_fill
 from cohortline.operators.components import lowest_in_component
 from cohortline.operators.joins import join_on, only_keys, without_keys
@@ -120,7 +121,8 @@ def test_numbering_runs_on_across_ranges(spark, settings):
 
 
 @pytest.mark.parametrize("shape", ["chain", "sorted chain", "hub", "random"])
-def test_components_equal_union_find(spark, shape):
+def test_components_equal_union_find(spark, monkeypatch, shape):
+    monkeypatch.setattr(components, "BROADCAST_EDGES", 150)
     draw = random.Random(4)
     nodes = draw.sample(range(1000), 200)
     edges = {
@@ -154,8 +156,7 @@ def test_near_matches_miss_no_pair_of_any_length(spark):
             text = text[:at] + draw.choice([*alphabet, *[""] * 6]) + text[at + draw.randint(0, 1) :]
         return text
 
-    limit = spelling.SHORT_LENGTH
-    lengths = [0, 1, 2, 3, 9, *range(limit - 2, limit + 4), 97]
+    lengths = [0, 1, 2, 3, 8, 9, 31, 32, *range(38, 44), 97]
     seeds = ["".join(draw.choices(alphabet, k=length)) for length in lengths]
     left, right = ({mistype(text) for text in seeds for _ in range(14)} for _ in range(2))
     pairs = [(a, b) for a in left for b in right if abs(len(a) - len(b)) < 3]
@@ -189,3 +190,17 @@ def test_a_preference_prunes_pairs_but_keeps_the_best_at_each_distance(spark):
     assert best(found, 1) == best(everything, 1)
     assert best(found, 2) == best(everything, 2)
     assert len(found) < sum(pair[3] <= 2 for pair in everything) / 3
+
+
+def test_long_names_with_a_shared_opening_are_joined_in_linear_work(spark):
+    draw, opening = random.Random(7), "SANT JOAN DE LES ABADESSES DE DALT, "
+    names = [opening + "".join(draw.choices(ascii_uppercase, k=12)) for _ in range(4000)]
+    common = [(name, rank) for rank, name in enumerate(names[:2000])]
+    rare = [(names[-1 - n] if n % 10 else f"{name[:40]}?{name[41:]}",) for name, n in common]
+    joined = {}
+    for size in (2000, 1000, 500):
+        left = small_table(spark, rare[:size], "a string")
+        right = small_table(spark, common[:size], "b string, rank int")
+        joined[size] = spelling.candidate_pairs(left, "a", right, "b", F.col("rank")).collect()
+    assert len(joined[2000]) < 2.1 * len(joined[1000]) < 4.4 * len(joined[500])
+    assert_rows(set(joined[500]), left.join(right, F.levenshtein("a", "b", 2) >= 0))
