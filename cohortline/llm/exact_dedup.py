@@ -7,6 +7,7 @@ from cohortline.llm.corpus import keyed_texts, surviving_rows
 from cohortline.sources.storage import materialise
 
 SAMPLES_PER_RANGE = 32
+MOST_SAMPLES = 2_000_000
 
 # Every run of ASCII white space but a lone blank, which needs no replacing.
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
@@ -30,7 +31,7 @@ def _with_position(texts: DataFrame) -> DataFrame:
 
 def _splitters(texts: DataFrame, ranges: int) -> list[str]:
     """At most ``ranges - 1`` keys that cut a sample of the rows into even parts."""
-    share = min(1.0, SAMPLES_PER_RANGE * ranges / max(texts.count(), 1))
+    share = min(1.0, min(SAMPLES_PER_RANGE * ranges, MOST_SAMPLES) / max(texts.count(), 1))
     sample = _with_position(texts.sample(share, seed=0)).select("position")
     keys = sorted(row.position for row in sample.collect())
     return sorted({keys[n * len(keys) // ranges] for n in range(1, ranges) if keys})

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.llm import arrays, nbsvm
-from cohortline.llm.corpus import broadcast_if_small, keyed_texts, text_of
+from cohortline.llm.corpus import broadcast_if_small, keyed_texts, text_of, uniform
 from cohortline.llm.learning import sigmoid
 from cohortline.llm.workers import BATCH_BYTES, batched, share, supply_package
 from cohortline.operators.columns import column
@@ -19,6 +19,7 @@ from cohortline.sources.storage import materialised
 CALIBRATION_ONE_IN = 8
 
 _LOTS = 1 << 16
+_LOTS_PER_HALVING = 1 << 10
 _ROW_BYTES = 256
 
 
@@ -66,14 +67,16 @@ def _document_counts(examples: DataFrame, buckets: int) -> np.ndarray:
 def _sample(examples: DataFrame, max_bytes: int) -> pa.Table:
     """Distinct whole examples of at most ``max_bytes`` together, in an order fixed by their texts.
 
-    Texts are dealt into lots by their hash, and lots are taken as long as they fit.
+    Texts are dealt by their hash into lots that get ever smaller, so that some suit a corpus of any
+    size. From the smallest up, every lot is taken that still fits.
     """
-    examples = examples.withColumn("lot", F.pmod(F.xxhash64("text_hash"), _LOTS))
+    rarity = F.floor(-F.log2(1 - uniform("text_hash")) * _LOTS_PER_HALVING)
+    examples = examples.withColumn("lot", rarity)
     size = (F.octet_length("text") + _ROW_BYTES).alias("size")
     sizes = examples.select("lot", "label", "text_hash", size).distinct()
     lots, room = sizes.groupBy("lot").sum("size").collect(), max_bytes
     taken = bytearray(_LOTS)
-    for lot, lot_bytes in sorted(lots):
+    for lot, lot_bytes in sorted(lots, reverse=True):
         if lot_bytes <= room:
             taken[lot], room = 1, room - lot_bytes
     is_taken = F.substring(F.lit(bytes(taken)), F.col("lot") + 1, 1) == F.lit(b"\x01")
