@@ -138,9 +138,13 @@ def keep_identified(
 ) -> DataFrame:
     """Keep, as they were given, the rows whose language is determined with at least ``min_score``.
 
+    An identifier that has learned no language can only reject the texts without a letter.
+
     Args:
         languages: the languages to keep; by default all that were learned.
     """
+    if not identifier.languages and languages is None:
+        return docs.where(text_of(text_col).rlike(_LETTER))
     wanted = set(identifier.languages if languages is None else languages) - {UNDETERMINED}
     prediction = _prediction(docs.sparkSession, identifier, text_col)
     is_wanted = prediction["lang_pred"].isin(sorted(wanted))

@@ -1,6 +1,7 @@
 """Running this package's array code on the executors."""
 
 import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable
@@ -30,7 +31,8 @@ def supply_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for file in _PACKAGE.rglob("*.py"):
             archive.write(file, file.relative_to(_PACKAGE.parent))
-    target = scratch_folder(spark) / f"{_PACKAGE.name}-source.zip"
+    # Spark refuses a second file of the same name, as two threads could otherwise offer.
+    target = scratch_folder(spark) / f"{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
     target.create_bytes(content.getvalue())
     context.addPyFile(target.path)
     _supplied_contexts.add(context)

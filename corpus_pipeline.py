@@ -20,29 +20,41 @@ from cohortline.sources.storage import scratch_folder, store_in
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages of the labelled ones.
 
-    Texts that are null or have no letter go, as do all if no row has a ``lang`` to learn from. A
-    row's own ``lang``, null or not, does not decide about it.
+    Texts that are null or have no letter go, and only those if no row has a ``lang`` to learn from.
+    A row's own ``lang``, null or not, does not decide about it.
     """
     return keep_identified(docs, train_language_identifier(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space keep one row, that with the smallest id."""
+    """Of texts that differ only in white space keep one row, that with the smallest id.
+
+    Null counts as empty, null ids rank last, and a repeated row stays once.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near copies keep one row, that with the smallest id."""
+    """Of each class of near copies keep one row, that with the smallest id.
+
+    Texts without words are one class, null ids rank last, and a repeated row stays once.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that quote no item of the folder's ``benchmark`` table."""
+    """Keep the documents that quote no item of the folder's ``benchmark`` table.
+
+    Each row is judged by its own text, whatever its id. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row and return its pieces, each with its ids and its place in a sequence."""
+    """Tokenise every row and return its pieces, each with its ids and its place in a sequence.
+
+    A null or empty text gives its end id alone. Repeated rows and null ids are packed as they are.
+    """
     return pack_pieces(cut_into_pieces(docs, load_encoder(PACKING_TOKENIZER)))
 
 
