@@ -27,12 +27,13 @@ from cohortline.llm.corpus import (
 )
 from cohortline.llm.workers import batched
 from cohortline.operators.components import lowest_in_component
-from cohortline.sources.storage import Scratch, materialise
+from cohortline.sources.storage import Scratch, in_few_files, materialise
 
 # In a tile a node counts as at least this many shingles, which bounds the nodes of a tile too.
 _LEAST_LOAD = 1024
 # Keeps rounding from turning an upper bound on the similarity into a missed link.
 _SLACK = 1e-9
+_MATRIX_COLUMNS = 8192
 
 
 @dataclass(frozen=True)
@@ -84,9 +85,14 @@ def _pivot_links(pairs: DataFrame, node_texts: DataFrame, rule: Similarity) -> D
     return with_texts.where(measured >= rule.threshold).select("node", "pivot")
 
 
-def _with_cluster(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    labelled = rows.join(broadcast_if_small(roots), "node", "left")
-    return labelled.withColumn("cluster", F.coalesce("root", "node")).drop("root")
+def _with_cluster(rows: DataFrame, *root_maps: DataFrame) -> DataFrame:
+    """Follow each row's node through maps from ``node`` to ``root``, as far as they lead."""
+    rows = rows.withColumn("cluster", F.col("node"))
+    for roots in root_maps:
+        step = broadcast_if_small(roots.toDF("cluster", "root"))
+        rows = rows.join(step, "cluster", "left")
+        rows = rows.withColumn("cluster", F.coalesce("root", "cluster")).drop("root")
+    return rows
 
 
 def _shared_sizes(nodes: DataFrame, rule: Similarity, scratch: Scratch) -> DataFrame:
@@ -142,22 +148,38 @@ def _tiles(members: DataFrame, rule: Similarity, scratch: Scratch) -> DataFrame:
     )
 
 
-def _spanning_links(bags: Bags, clusters: np.ndarray, threshold: float) -> np.ndarray:
-    """Pairs of clusters that connect all those between which some two bags are similar."""
+def _overlaps(bags: Bags, clusters: np.ndarray, probes: np.ndarray) -> np.ndarray:
+    """How much the bag of each probe overlaps each bag of another cluster, as a matrix product."""
     elements, offsets = bags.occurrences()
-    distinct, codes = np.unique(elements, return_inverse=True)
-    sizes, links = np.diff(offsets), []
-    names, members = np.unique(clusters, return_counts=True)
-    for probe in np.flatnonzero(clusters != names[members.argmax()]):
-        own = clusters[probe]
-        in_probe = np.zeros(len(distinct), bool)
-        in_probe[codes[offsets[probe] : offsets[probe + 1]]] = True
-        overlap = arrays.row_sums(in_probe[codes], offsets)
-        similar = overlap / (sizes + sizes[probe] - overlap) >= threshold
-        reached = np.unique(clusters[similar & (clusters != own)])
-        links += [(own, other) for other in reached]
-        clusters = np.where(np.isin(clusters, reached), own, clusters)
-    return np.array(links, np.int64).reshape(-1, 2)
+    order = np.argsort(elements)
+    elements, holders = elements[order], arrays.rows_of(offsets)[order]
+    firsts = np.flatnonzero(np.append(True, elements[1:] != elements[:-1]))
+    counts, held_by = np.diff(firsts, append=len(order)), clusters[holders]
+    spread = np.minimum.reduceat(held_by, firsts) != np.maximum.reduceat(held_by, firsts)
+    holders, bounds = holders[np.repeat(spread, counts)], arrays.offsets_of(counts[spread])
+    overlaps = np.zeros((len(probes), len(clusters)))
+    for at in range(0, len(bounds) - 1, _MATRIX_COLUMNS):
+        columns = bounds[at : at + _MATRIX_COLUMNS + 1]
+        holds = np.zeros((len(clusters), len(columns) - 1), np.float32)
+        holds[holders[columns[0] : columns[-1]], arrays.rows_of(columns)] = 1
+        overlaps += holds[probes] @ holds.T
+    return overlaps
+
+
+def _spanning_links(bags: Bags, clusters: np.ndarray, threshold: float) -> np.ndarray:
+    """Links from clusters to the lowest cluster that a chain of similar bags leads to."""
+    names, numbers, members = np.unique(clusters, return_inverse=True, return_counts=True)
+    probes, sizes = np.flatnonzero(numbers != members.argmax()), bags.sizes()
+    overlaps = _overlaps(bags, numbers, probes)
+    probe, partner = np.nonzero(overlaps / (sizes[probes, None] + sizes - overlaps) >= threshold)
+    ends = numbers[np.stack([probes[probe], partner])]
+    lowest = np.arange(len(names))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
+        while (lowest != lowest[lowest]).any():
+            lowest = lowest[lowest]
+        ends = lowest[ends]
+    return np.stack([names, names[lowest]], axis=1)[names != names[lowest]]
 
 
 def _remaining_links(
@@ -181,43 +203,43 @@ def _remaining_links(
     return tiles.groupBy("bucket", "low", "high").applyInArrow(link, "node long, root long")
 
 
-def _linked_roots(nodes: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
-    """The lowest node of its class, for every node that is linked to a lower one."""
-    with Scratch() as scratch:
-        members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-        extremes = members.groupBy("bucket").agg(
-            F.min("node").alias("pivot"), F.max("node").alias("last")
-        )
-        pivots = scratch.store(extremes.where(F.col("pivot") != F.col("last")).drop("last"))
-        members = members.join(broadcast_if_small(pivots), "bucket")
-        followers = scratch.store(members.where(F.col("node") != F.col("pivot")))
-        pairs = scratch.store(followers.select("node", "pivot").distinct())
+def _root_maps(
+    nodes: DataFrame, texts: DataFrame, rule: Similarity, scratch: Scratch
+) -> list[DataFrame]:
+    """Two maps, which together lead from any node to the lowest node of its class."""
+    members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
+    ends = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
+    pivots = scratch.store(ends.where(F.col("pivot") != F.col("last")).drop("last"))
+    members = members.join(broadcast_if_small(pivots), "bucket")
+    followers = scratch.store(members.where(F.col("node") != F.col("pivot")))
 
-        involved = pairs.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
-        wanted = scratch.store(nodes.select("node", *DOCUMENT_KEY).join(involved, "node"))
-        fetched = join_documents(texts, wanted, "inner").select("node", "text")
-        node_texts = scratch.store(fetched.dropDuplicates(["node"]))
+    involved = followers.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
+    wanted = scratch.store(nodes.select("node", *DOCUMENT_KEY).join(involved, "node"))
+    fetched = join_documents(texts, wanted, "inner").select("node", "text")
+    node_texts = scratch.store(fetched.dropDuplicates(["node"]))
 
-        roots = lowest_in_component(_pivot_links(pairs, node_texts, rule))
-        clustered = _with_cluster(followers, roots)
-        further = scratch.store(_remaining_links(clustered, node_texts, rule, scratch))
-        return roots if further.isEmpty() else lowest_in_component(roots.unionByName(further))
+    links = _pivot_links(followers.select("node", "pivot").distinct(), node_texts, rule)
+    roots = lowest_in_component(links, scratch.max_files)
+    further = _remaining_links(_with_cluster(followers, roots), node_texts, rule, scratch)
+    return [roots, lowest_in_component(further, scratch.max_files)]
 
 
 def _classes(texts: DataFrame, rule: Similarity) -> DataFrame:
     with Scratch() as scratch:
         # The row numbers are stored, so that a repeated task cannot deal them differently.
         sketches = scratch.store(_sketches(texts, rule))
-        copies = sketches.groupBy("digest").agg(F.min("row").alias("first"), F.count("*").alias("n"))
-        copies = scratch.store(copies.where(F.col("n") > 1).drop("n"))
+        # No later table is larger than the corpus, which has been read in this many pieces.
+        scratch.max_files = len(sketches.inputFiles())
+        bags = sketches.groupBy("digest").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+        copies = scratch.store(bags.where(F.col("n") > 1).drop("n"))
         rows = sketches.join(broadcast_if_small(copies), "digest", "left")
         rows = rows.withColumn("node", F.coalesce("first", "row"))
-        roots = _linked_roots(rows.where(F.col("node") == F.col("row")), texts, rule)
-        rows = materialise(_with_cluster(rows, roots).select("row", *DOCUMENT_KEY, "cluster"))
+        maps = _root_maps(rows.where(F.col("node") == F.col("row")), texts, rule, scratch)
+        rows = materialise(_with_cluster(rows, *maps).select("row", *DOCUMENT_KEY, "cluster"))
 
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), *DOCUMENT_KEY, "row")
     groups = rows.groupBy("cluster").agg(F.min(rank).alias("first"), F.count("*").alias("n"))
-    groups = materialise(groups.where(F.col("n") > 1))
+    groups = materialise(in_few_files(groups.where(F.col("n") > 1), scratch.max_files))
     return rows.join(broadcast_if_small(groups), "cluster", "left").select(
         "doc_id",
         F.coalesce("first.doc_id", "doc_id").alias("class_id"),
