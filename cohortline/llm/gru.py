@@ -1,72 +1,96 @@
 """A gated recurrent network (Cho et al., 2014) with a class-factored softmax (Goodman, 2001).
 
-It predicts numbered units: first a unit's class, which is a block of consecutive numbers, and then
-the unit within the class. Many texts advance side by side in *lanes*, one window of steps at a
-time. Arrays are indexed by step, then feature, then lane.
+It predicts numbered units: first a unit's class, and then the unit among the members of the class.
+Many texts advance side by side in *lanes*, one window of steps at a time. Arrays are indexed by
+step, then feature, then lane, and are overwritten wherever possible, which keeps them in the cache.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from cohortline.llm.learning import Adam, Weights, random_weights, sigmoid, softmax_in_place
+from cohortline.llm.arrays import offsets_of
+from cohortline.llm.learning import Adam, Weights, random_weights
 
 # Ends every text, and as an input starts the next one from a blank state.
 END = 0
 
 _SCORING_CELLS = 8192
-_LONGEST_SCORING_WINDOW = 256
+_SCORING_LANES = 1024
+_LONGEST_SCORING_WINDOW = 1024
 _FEWEST_LANES, _MOST_LANES = 4, 512
 _WANTED_UPDATES = 128
+# Single precision holds the exponential of any logit of smaller magnitude.
+_SAFE_LOGIT = 80
 
 
 class _Trace(NamedTuple):
-    """What a forward pass leaves for the backward pass. ``states`` begins with the given state."""
+    """What a forward pass leaves for the backward pass.
 
-    embedded: np.ndarray
+    Attributes:
+        reads: the cell's input, which is the embedding, a 1 and the state before.
+        values: the update gate, the reset gate, what that lets through, and the proposed state.
+        states: the state after each step.
+    """
+
+    reads: np.ndarray
+    values: np.ndarray
     states: np.ndarray
-    steps: list[tuple[np.ndarray, ...]]
 
 
-class _Prediction(NamedTuple):
-    """Both softmaxes for some positions, which are sorted by the class of their target."""
+class _Softmax(NamedTuple):
+    """The odds of some ``rows`` of a layer at a ``part`` of the positions, and the true choices."""
 
-    order: np.ndarray
-    states: np.ndarray
-    by_class: list[tuple[int, slice]]
-    class_chances: np.ndarray
-    member_chances: np.ndarray
-    true_class: tuple[np.ndarray, np.ndarray]
-    true_member: tuple[np.ndarray, np.ndarray]
+    layer: str
+    rows: slice
+    part: slice
+    odds: np.ndarray
+    truth: np.ndarray
 
 
 @dataclass(frozen=True)
 class Gru:
-    """The network. The last column of ``input``, ``classes`` and ``members`` holds the biases."""
+    """The network. Biases are the weights of a constant 1.
+
+    Attributes:
+        weights: ``gates`` gives both gates, ``input`` and ``recurrent`` the proposed state, and
+            ``classes`` and ``members`` the two softmaxes.
+        ranks: each unit's row in ``members``, where the most frequent comes first.
+        class_starts: the offsets of the classes among those rows.
+    """
 
     weights: Weights
+    ranks: np.ndarray
+    class_starts: np.ndarray
 
     @classmethod
-    def untrained(cls, frequencies: np.ndarray, hidden: int) -> "Gru":
-        """A network that predicts by the units' ``frequencies``, given with one row per class."""
-        random = np.random.default_rng(0)
+    def untrained(cls, frequencies: np.ndarray, hidden: int, classes: int) -> "Gru":
+        """A network that predicts by the units' frequencies.
+
+        The classes hold equal shares of the square roots of the frequencies. That gives frequent
+        units small classes and makes the expected size of the second softmax least.
+        """
+        order = np.argsort(-frequencies, kind="stable")
+        masses = frequencies[order]
+        roots = np.append(0, np.sqrt(masses).cumsum())
+        starts = np.unique(roots.searchsorted(np.linspace(0, roots[-1], classes + 1)))
+        class_masses = np.add.reduceat(masses, starts[:-1])
 
-        def biases_only(masses: np.ndarray) -> np.ndarray:
-            layer = np.zeros((*masses.shape, hidden + 1), np.float32)
-            layer[..., -1] = np.log(masses / masses.sum(axis=-1, keepdims=True))
-            return layer
-
-        return cls(
-            {
-                "embedding": random_weights(random, 0.3, frequencies.size, hidden),
-                "input": random_weights(random, hidden**-0.5, 3 * hidden, hidden + 1),
-                "recurrent": random_weights(random, hidden**-0.5, 3 * hidden, hidden),
-                "classes": biases_only(frequencies.sum(axis=1)),
-                "members": biases_only(frequencies),
-            }
-        )
+        def biases_only(chances: np.ndarray) -> np.ndarray:
+            return np.pad(np.log(chances)[:, None], ((0, 0), (hidden, 0))).astype(np.float32)
+
+        random = np.random.default_rng(0)
+        weights = {
+            "embedding": random_weights(random, 0.3, len(masses), hidden),
+            "gates": random_weights(random, hidden**-0.5, 2 * hidden, 2 * hidden + 1),
+            "input": random_weights(random, hidden**-0.5, hidden, hidden + 1),
+            "recurrent": random_weights(random, hidden**-0.5, hidden, hidden),
+            "classes": biases_only(class_masses / masses.sum()),
+            "members": biases_only(masses / np.repeat(class_masses, np.diff(starts))),
+        }
+        return cls(weights, np.argsort(order).astype(np.uint16), starts)
 
     def flattened(self) -> np.ndarray:
         """All weights in one vector."""
@@ -74,9 +98,9 @@ class Gru:
 
     def with_weights(self, flat: np.ndarray) -> "Gru":
         """A network of this shape with its own copy of the weights in a vector."""
-        ends = np.cumsum([values.size for values in self.weights.values()])
-        parts = zip(self.weights.items(), np.split(flat.copy(), ends[:-1]), strict=True)
-        return Gru({name: part.reshape(old.shape) for (name, old), part in parts})
+        cuts = offsets_of([values.size for values in self.weights.values()])[1:-1]
+        parts = zip(self.weights.items(), np.split(flat.copy(), cuts), strict=True)
+        return replace(self, weights={name: part.reshape(old.shape) for (name, old), part in parts})
 
     def blank_state(self, lanes: int) -> np.ndarray:
         """The state before a text."""
@@ -84,116 +108,148 @@ class Gru:
         return np.zeros((recurrent.shape[1], lanes), recurrent.dtype)
 
     def _forward(self, inputs: np.ndarray, state: np.ndarray) -> _Trace:
-        size = len(state)
-        embedded = np.ones((*inputs.shape, size + 1), state.dtype)
-        embedded[:, :, :size] = self.weights["embedding"].take(inputs, axis=0)
-        drives = self.weights["input"] @ embedded.swapaxes(1, 2)
-        states, steps = [state], []
-        for drive, goes_on in zip(drives, (inputs != END).astype(state.dtype), strict=True):
-            before = states[-1] * goes_on
-            recalled = self.weights["recurrent"] @ before
-            gates = sigmoid(drive[: 2 * size] + recalled[: 2 * size])
-            proposal = np.tanh(drive[2 * size :] + gates[size:] * recalled[2 * size :])
-            retained = gates[:size] * (before - proposal)
-            states.append(proposal + retained)
-            steps.append((goes_on, before, recalled[2 * size :], gates, proposal, retained))
-        return _Trace(embedded, np.stack(states), steps)
-
-    def _predict(self, states: np.ndarray, targets: np.ndarray, real: np.ndarray) -> _Prediction:
-        """The chances at the positions that are ``real``, which excludes padding."""
-        members = self.weights["members"]
-        classes, class_size, width = members.shape
-        order = np.flatnonzero(real)
-        order = order[np.argsort(targets.reshape(-1)[order], kind="stable")]
-        unit_class, member = np.divmod(targets.reshape(-1)[order], class_size)
-        extended = np.ones((*targets.shape, width), states.dtype)
+        (steps, lanes), size = inputs.shape, len(state)
+        heights = (2 * size + 1, 4 * size, size)
+        trace = _Trace(*(np.empty((steps, height, lanes), state.dtype) for height in heights))
+        trace.reads[:, :size] = self.weights["embedding"].take(inputs, axis=0).swapaxes(1, 2)
+        trace.reads[:, size] = 1
+        # The logistic function of x is (1 + tanh(x / 2)) / 2.
+        halved = self.weights["gates"] / 2
+        going_on = (inputs != END).astype(state.dtype)
+        for read, values, after, goes_on in zip(*trace, going_on, strict=True):
+            before = np.multiply(state, goes_on, out=read[size + 1 :])
+            update, reset, recalled, proposal = values.reshape(4, size, -1)
+            gates = np.matmul(halved, read, out=values[: 2 * size])
+            np.matmul(self.weights["recurrent"], before, out=recalled)
+            np.matmul(self.weights["input"], read[: size + 1], out=proposal)
+            np.tanh(gates, out=gates)
+            gates += 1
+            gates *= 0.5
+            recalled *= reset
+            proposal += recalled
+            state = np.subtract(before, np.tanh(proposal, out=proposal), out=after)
+            state *= update
+            state += proposal
+        return trace
+
+    def _predict(
+        self, states: np.ndarray, targets: np.ndarray, real: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, list[_Softmax]]:
+        """The ``real`` positions sorted by target, their states with a 1, and their softmaxes."""
+        ranks = self.ranks.take(targets[real])
+        by_rank = np.argsort(ranks, kind="stable")
+        order, ranks = np.flatnonzero(real)[by_rank], ranks[by_rank]
+        extended = np.ones((*targets.shape, states.shape[1] + 1), states.dtype)
         extended[:, :, :-1] = states.swapaxes(1, 2)
-        extended = extended.reshape(-1, width).take(order, axis=0)
-
-        bounds = pairwise(unit_class.searchsorted(np.arange(classes + 1)).tolist())
-        by_class = [(number, slice(a, b)) for number, (a, b) in enumerate(bounds) if a < b]
-        member_logits = np.empty((class_size, len(order)), states.dtype)
-        for number, part in by_class:
-            np.matmul(members[number], extended[part].T, out=member_logits[:, part])
-        class_chances = softmax_in_place(self.weights["classes"] @ extended.T, axis=0)
-        member_chances, each = softmax_in_place(member_logits, axis=0), np.arange(len(order))
-        truths = (unit_class, each), (member, each)
-        return _Prediction(order, extended, by_class, class_chances, member_chances, *truths)
+        extended = extended.reshape(targets.size, -1).take(order, axis=0)
 
-    def log_likelihoods(self, units: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The log10 probability of each whole text. The state is carried from window to window."""
-        longest_first = np.argsort(-np.diff(offsets), kind="stable")
-        starts, lengths = offsets[longest_first], np.diff(offsets)[longest_first]
+        # Where each true choice lies in the flattened odds of its softmax.
+        bounds, each = ranks.searchsorted(self.class_starts), np.arange(len(order))
+        sizes = np.diff(bounds)
+        true_class = np.repeat(np.arange(len(sizes)) * len(order), sizes) + each
+        corners = self.class_starts[:-1] * sizes + bounds[:-1]
+        true_member = ranks * np.repeat(sizes, sizes) + each - np.repeat(corners, sizes)
+        wanted = [("classes", slice(None), slice(None), true_class)]
+        for rows, (first, end) in zip(pairwise(self.class_starts), pairwise(bounds), strict=True):
+            if first < end:
+                wanted.append(("members", slice(*rows), slice(first, end), true_member[first:end]))
+
+        # No state exceeds 1 in magnitude, so the weights bound the logits.
+        reach = max(np.abs(self.weights[name]).sum(axis=1).max() for name in ("classes", "members"))
+        softmaxes = []
+        for layer, rows, part, truth in wanted:
+            logits = self.weights[layer][rows] @ extended[part].T
+            if reach > _SAFE_LOGIT:
+                logits -= logits.max(axis=0)
+            softmaxes.append(_Softmax(layer, rows, part, np.exp(logits, out=logits), truth))
+        return order, extended, softmaxes
+
+    def _totals(self, units: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The log10 probabilities of texts that are given longest first."""
         totals, state, done = np.zeros(len(starts)), self.blank_state(len(starts)), 0
         while lanes := np.count_nonzero(lengths > done):
-            window = np.clip(_SCORING_CELLS // lanes, 1, _LONGEST_SCORING_WINDOW)
-            steps = np.arange(done, min(done + window, lengths[0]))[:, None]
-            at = starts[:lanes] + steps
+            window = min(_SCORING_CELLS // lanes, _LONGEST_SCORING_WINDOW, lengths[0] - done)
+            steps = np.arange(done - 1, done + window)[:, None]
             # Before a text's first unit lies the end of another text, or of the last one.
-            trace = self._forward(units.take(at - 1, mode="wrap"), state[:, :lanes])
-            real = steps < lengths[:lanes]
-            guess = self._predict(trace.states[1:], units.take(at, mode="wrap"), real)
-            chances = guess.class_chances[guess.true_class].astype(np.float64)
-            chances *= guess.member_chances[guess.true_member]
-            totals[:lanes] += np.bincount(guess.order % lanes, np.log10(chances), lanes)
-            state, done = trace.states[-1], done + len(steps)
-        return totals[np.argsort(longest_first)]
-
-    def _output_gradients(self, guess: _Prediction) -> tuple[Weights, np.ndarray]:
+            seen = units.take(starts[:lanes] + steps, mode="wrap")
+            trace = self._forward(seen[:-1], state[:, :lanes])
+            order, _, softmaxes = self._predict(trace.states, seen[1:], steps[1:] < lengths[:lanes])
+            chances = np.ones(len(order))
+            for softmax in softmaxes:
+                chances[softmax.part] *= softmax.odds.take(softmax.truth) / softmax.odds.sum(axis=0)
+            totals[:lanes] += np.bincount(order % lanes, np.log10(chances), lanes)
+            state, done = trace.states[-1], done + window
+        return totals
+
+    def log_likelihoods(self, units: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The log10 probability of each whole text. The state is carried from window to window."""
+        lengths = np.diff(offsets)
+        totals, longest_first = np.zeros(len(lengths)), np.argsort(-lengths, kind="stable")
+        for texts in np.split(longest_first, range(_SCORING_LANES, len(lengths), _SCORING_LANES)):
+            totals[texts] = self._totals(units, offsets[texts], lengths[texts])
+        return totals
+
+    def _output_gradients(
+        self, states: np.ndarray, softmaxes: list[_Softmax]
+    ) -> tuple[Weights, np.ndarray]:
         """The gradients of both softmax layers, and of the states that they read."""
-        class_errors, member_errors = guess.class_chances, guess.member_chances
-        class_errors[guess.true_class] -= 1
-        member_errors[guess.true_member] -= 1
-        members = self.weights["members"]
-        by_state, by_members = class_errors.T @ self.weights["classes"], np.zeros_like(members)
-        for number, part in guess.by_class:
-            by_members[number] = member_errors[:, part] @ guess.states[part]
-            by_state[part] += member_errors[:, part].T @ members[number]
-        return {"classes": class_errors @ guess.states, "members": by_members}, by_state
+        gradients = {name: np.zeros_like(self.weights[name]) for name in ("classes", "members")}
+        by_states = np.zeros_like(states[:, :-1])
+        for layer, rows, part, errors, truth in softmaxes:
+            errors *= 1 / errors.sum(axis=0)
+            errors.reshape(-1)[truth] -= 1
+            np.dot(errors, states[part], out=gradients[layer][rows])
+            by_states[part] += errors.T @ self.weights[layer][rows, :-1]
+        return gradients, by_states
 
     def _recurrent_gradients(
         self, inputs: np.ndarray, trace: _Trace, by_states: np.ndarray
     ) -> Weights:
-        """Propagate the states' gradients back to the start of the window, and no further."""
-        recurrent = self.weights["recurrent"]
-        size = recurrent.shape[1]
-        by_drives = np.empty((len(inputs), 3 * size, inputs.shape[1]), recurrent.dtype)
-        by_recurrent, from_later = np.zeros_like(recurrent), 0
-        for step in reversed(range(len(inputs))):
-            goes_on, before, recalled, gates, proposal, retained = trace.steps[step]
-            by_state = by_states[step] + from_later
-            by_renewal = by_state * (1 - gates[:size])
-            by_proposal = by_renewal * (1 - proposal * proposal)
-            by_gates = by_drives[step]
-            np.multiply(by_renewal, retained, out=by_gates[:size])
-            by_recalled = np.multiply(by_proposal, gates[size:], out=by_gates[2 * size :])
-            np.multiply(by_recalled * recalled, 1 - gates[size:], out=by_gates[size : 2 * size])
-            by_recurrent += by_gates @ before.T
-            from_later = (by_state - by_renewal + recurrent.T @ by_gates) * goes_on
-            # The input reaches the proposal without passing the reset gate.
-            by_gates[2 * size :] = by_proposal
-
-        by_embedded = (self.weights["input"].T[:size] @ by_drives).swapaxes(0, 1)
-        units, flat = len(self.weights["embedding"]), inputs.reshape(-1).astype(np.intp)
-        by_unit = [np.bincount(flat, feature.reshape(-1), units) for feature in by_embedded]
-        return {
-            "embedding": np.stack(by_unit, axis=1).astype(recurrent.dtype),
-            "input": (by_drives @ trace.embedded).sum(axis=0),
-            "recurrent": by_recurrent,
-        }
+        """Propagate the states' gradients back to the start of the window, and no further.
+
+        The values of the trace turn into the gradients of the sums behind them.
+        """
+        weights, size, from_later = self.weights, by_states.shape[1], 0
+        gradients = {name: np.zeros_like(weights[name]) for name in ("gates", "input", "recurrent")}
+        by_embedded = np.empty((size, *inputs.shape), by_states.dtype)
+        going_on = (inputs != END).astype(by_states.dtype)
+        steps = list(zip(*trace, by_states, by_embedded.swapaxes(0, 1), going_on, strict=True))
+        for read, values, after, by_state, by_input, goes_on in reversed(steps):
+            update, reset, recalled, proposal = values.reshape(4, size, -1)
+            by_state += from_later
+            from_later = by_state * update
+            by_renewal = np.subtract(by_state, from_later, out=by_state)
+            np.multiply(np.subtract(after, proposal, out=update), by_renewal, out=update)
+            proposal *= proposal
+            proposal *= by_renewal
+            by_proposal = np.subtract(by_renewal, proposal, out=proposal)
+            by_recalled = np.multiply(by_proposal, reset, out=by_state)
+            np.multiply(np.subtract(by_proposal, by_recalled, out=reset), recalled, out=reset)
+            gradients["gates"] += values[: 2 * size] @ read.T
+            gradients["input"] += by_proposal @ read[: size + 1].T
+            gradients["recurrent"] += by_recalled @ read[size + 1 :].T
+            by_read = np.matmul(weights["gates"].T, values[: 2 * size], out=read)
+            np.add(by_read[:size], weights["input"].T[:size] @ by_proposal, out=by_input)
+            from_later += by_read[size + 1 :]
+            from_later += weights["recurrent"].T @ by_recalled
+            from_later *= goes_on
+
+        flat = inputs.reshape(-1).astype(np.intp)
+        by_unit = [np.bincount(flat, row.reshape(-1), len(self.ranks)) for row in by_embedded]
+        return gradients | {"embedding": np.stack(by_unit, axis=1, dtype=by_states.dtype)}
 
     def gradients(
         self, inputs: np.ndarray, targets: np.ndarray, real: np.ndarray, state: np.ndarray
     ) -> tuple[Weights, np.ndarray]:
         """The gradient of one window's mean cross-entropy, and the state after the window."""
         trace = self._forward(inputs, state)
-        guess = self._predict(trace.states[1:], targets, real)
-        gradients, by_sorted_state = self._output_gradients(guess)
-        by_states = np.zeros((inputs.size, len(state) + 1), state.dtype)
-        by_states[guess.order] = by_sorted_state
-        by_states = by_states.reshape(*inputs.shape, -1)[:, :, :-1].swapaxes(1, 2)
-        gradients |= self._recurrent_gradients(inputs, trace, np.ascontiguousarray(by_states))
-        return {name: sums / len(guess.order) for name, sums in gradients.items()}, trace.states[-1]
+        order, states, softmaxes = self._predict(trace.states, targets, real)
+        gradients, by_sorted_state = self._output_gradients(states, softmaxes)
+        by_states = np.zeros((inputs.size, len(state)), state.dtype)
+        by_states[order] = by_sorted_state
+        by_states = np.ascontiguousarray(by_states.reshape(*inputs.shape, -1).swapaxes(1, 2))
+        gradients |= self._recurrent_gradients(inputs, trace, by_states)
+        return {name: sums / len(order) for name, sums in gradients.items()}, trace.states[-1]
 
     def learn(self, units: np.ndarray, optimiser: Adam, window: int, rate: float) -> None:
         """Pass once over ended texts, by backpropagation truncated to ``window`` steps.
@@ -204,8 +260,8 @@ class Gru:
         lane_length = -(-len(units) // lanes)
         state = self.blank_state(lanes)
         for done in range(0, lane_length, window):
-            steps = np.arange(done, min(done + window, lane_length))[:, None]
+            steps = np.arange(done - 1, min(done + window, lane_length))[:, None]
             at = np.arange(lanes) * lane_length + steps
-            inputs, targets = units.take(at - 1, mode="wrap"), units.take(at, mode="wrap")
-            gradients, state = self.gradients(inputs, targets, at < len(units), state)
+            seen = units.take(at, mode="wrap")
+            gradients, state = self.gradients(seen[:-1], seen[1:], at[1:] < len(units), state)
             optimiser.step(gradients, rate)

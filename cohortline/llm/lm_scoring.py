@@ -36,20 +36,20 @@ class Training:
     """The size of the model and how it learns.
 
     Attributes:
-        classes: the number of output classes, each with ``class_size`` units.
+        units: how many things the network tells apart, in so many output ``classes``.
         window: the steps through which gradients flow back.
-        rounds: in each, every partition learns from its share of a part of the texts, and the
-            results are averaged. The rounds of one epoch read every training token once.
+        phases: in each, every partition learns from its share of a part of the texts, and the
+            results are averaged. The phases of one epoch read every training token once.
         common_words: the bound on the counts that are broadcast; the others are joined. Beyond
             half the units, it does not affect the result.
     """
 
     hidden: int = 16
+    units: int = 1024
     classes: int = 32
-    class_size: int = 32
     window: int = 16
     epochs: int = 1
-    rounds: int = 4
+    phases: int = 4
     rate: float = 0.02
     common_words: int = 1 << 18
 
@@ -75,11 +75,10 @@ def _lexicon(counts: DataFrame, training: Training) -> Lexicon:
     common = counts.where(is_end | (is_word & level.isin(levels))).withColumn("is_end", is_end)
     order = [("is_end", "descending"), ("count", "descending"), ("token", "ascending")]
     table = common.toArrow().sort_by(order) or pa.table({"token": [END_TOKEN], "count": [0]})
-    units = training.classes * training.class_size
-    return Lexicon(table["token"].combine_chunks(), table["count"].to_numpy(), units)
+    return Lexicon(table["token"].combine_chunks(), table["count"].to_numpy(), training.units)
 
 
-def _averaged_round(texts: DataFrame, network: Gru, window: int, rate: float) -> Gru:
+def _averaged_phase(texts: DataFrame, network: Gru, window: int, rate: float) -> Gru:
     """Let every partition train its own copy, and average them by the tokens that each has read."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,16 +96,17 @@ def _averaged_round(texts: DataFrame, network: Gru, window: int, rate: float) ->
     copies = texts.select("units").mapInArrow(learn, "position long, weight float, tokens long")
     mean = F.sum(F.col("weight").cast("double") * F.col("tokens")) / F.sum("tokens")
     means = copies.groupBy("position").agg(mean.cast("float").alias("weight")).toArrow()
-    return network.with_weights(means.sort_by("position")["weight"].to_numpy()) if means else network
+    averaged = means.sort_by("position")["weight"].to_numpy()
+    return network.with_weights(averaged) if len(averaged) else network
 
 
 def _trained(texts: DataFrame, masses: np.ndarray, training: Training) -> Gru:
-    network = Gru.untrained(masses.reshape(training.classes, -1), training.hidden)
-    rounds = training.epochs * training.rounds
-    for number in range(rounds):
-        part = texts.where(F.pmod(F.col("row") - number, training.rounds) == 0)
-        rate = training.rate * (1 - number / rounds)
-        network = _averaged_round(part, network, training.window, rate)
+    network = Gru.untrained(masses, training.hidden, training.classes)
+    phases = training.epochs * training.phases
+    for number in range(phases):
+        part = texts.where(F.pmod(F.col("row") - number, training.phases) == 0)
+        rate = training.rate * (1 - number / phases)
+        network = _averaged_phase(part, network, training.window, rate)
     return network
 
 
@@ -136,7 +136,7 @@ def score_with_language_model(
         ``base_score``, the log10 probability by smoothed token counts alone; and ``score``, the
         model's log10 probability of the whole text.
     """
-    spark, units = docs.sparkSession, training.classes * training.class_size
+    spark, units = docs.sparkSession, training.units
     if not 2 <= units <= 1 << 16:
         raise ValueError("the model must have from 2 to 65,536 units")
     supply_package(spark)
