@@ -6,8 +6,11 @@ cut, so the ids of a text are those of its pre-tokens in a row.
 
 import os
 import re
+import string
 from abc import ABC, abstractmethod
 from functools import cached_property
+from itertools import compress, cycle
+from operator import not_
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +22,7 @@ from tokenizers import Tokenizer
 from cohortline.llm.arrays import byte_set, bytes_of, from_bytes
 
 # How much each worker remembers of pre-tokens that it has merged before.
-MEMO_BYTES = 32 << 20
+MEMO_BYTES = 64 << 20
 # Larger stretches of text repeat more of their words.
 TOKENIZER_BATCH_BYTES = 6 << 20
 
@@ -30,6 +33,11 @@ _IN_WIDE_SPACE = byte_set(b"\x80\x81\x96\x9a\xc2")
 # Texts on which a tokenizer that merges or normalises across the cuts gives itself away.
 _PROBES = ["It's of the  same\n kind,\n\n  or 1 000 ", " a \t b  ", " ", "é  ▁ x ́y", ""]
 
+# Most pre-tokens are a blank, Latin letters and perhaps some punctuation.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = string.punctuation.replace("'", "").replace("<", "")
+_PLAIN_WORD = re.compile(f"( [{_LETTERS}]+)([{re.escape(_MARKS)}]*)")
+
 
 class UnsupportedTokenizerError(ValueError):
     """The ids of a text are not those of its pre-tokens in a row."""
@@ -116,6 +124,36 @@ class JsonEncoder(Encoder):
     def encode_texts(self, texts: list[str]) -> list[list[int]]:
         return [one.ids for one in self._library.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _model_inputs(self, text: str) -> list[str]:
+        normalizer, splitter = self._library.normalizer, self._library.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    @cached_property
+    def _plain_spelling(self) -> dict[int, str] | None:
+        """What the library makes of each character of a plain word, if it does nothing else."""
+        characters = f" {_LETTERS}{_MARKS}"
+        spelling = {ord(one): "".join(self._model_inputs(one)) for one in characters}
+        trials = [(f" {a}z{a}{a}", f"{b}{b}.") for a, b in zip(_LETTERS, cycle(_MARKS))]
+        is_plain = all(
+            self._model_inputs("".join(parts)) == [part.translate(spelling) for part in parts]
+            for parts in [*trials, (f" {_LETTERS}", _MARKS)]
+        )
+        added = self._library.get_added_tokens_decoder().values()
+        could_hold_added = any(set(token.content) <= set(characters) for token in added)
+        return spelling if is_plain and not could_hold_added else None
+
+    def encode_pre_tokens(self, pre_tokens: list[str]) -> list[list[int]]:
+        """Plain words go straight to the merges, since normalising costs four times as much."""
+        spelling, tokenize = self._plain_spelling, self._library.model.tokenize
+
+        def merged(part: str) -> list[int]:
+            return [token.id for token in tokenize(part.translate(spelling))] if part else []
+
+        plain = [spelling and _PLAIN_WORD.fullmatch(pre_token) for pre_token in pre_tokens]
+        others = iter(self.encode_texts(list(compress(pre_tokens, map(not_, plain)))))
+        return [merged(word[1]) + merged(word[2]) if word else next(others) for word in plain]
+
     def vocabulary(self) -> list[str]:
         word_end = getattr(self._library.model, "end_of_word_suffix", None)
         entries = self._library.decode_batch([[n] for n in range(self._library.get_vocab_size())])
