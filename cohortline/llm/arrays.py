@@ -106,7 +106,7 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def from_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
     """A string or binary column that cuts ``data`` at byte offsets."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32, copy=False)), pa.py_buffer(data)]
     return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
@@ -125,11 +125,17 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     """A 64-bit hash of each non-empty span of bytes, which is read eight bytes at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight_from = np.ndarray(len(data), "<u8", padded, strides=1)
-    blocks = (ends - starts + 7) >> 3
-    block_no = ranges(0, blocks)
-    at = np.repeat(starts, blocks) + 8 * block_no
-    content = eight_from[at] & _LOW_BYTES[np.minimum(np.repeat(ends, blocks) - at, 8)]
-    return row_sums(mix(content + (block_no + 1).view(np.uint64) * GOLDEN), offsets_of(blocks))
+
+    def hashed(at: np.ndarray, end: np.ndarray, salt: np.ndarray) -> np.ndarray:
+        content = eight_from[at] & _LOW_BYTES.take(end - at, mode="clip")
+        return mix(content + salt.view(np.uint64) * GOLDEN)
+
+    lengths = ends - starts
+    hashes, long = hashed(starts, ends, lengths), np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) >> 3
+    owner, number = np.repeat(long, further), ranges(1, further)
+    np.add.at(hashes, owner, hashed(starts[owner] + 8 * number, ends[owner], -number))
+    return hashes
 
 
 def word_hashes(texts: pa.Array, separators: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:

@@ -25,7 +25,7 @@ from cohortline.llm.corpus import (
     keyed_texts,
     surviving_rows,
 )
-from cohortline.llm.workers import batched
+from cohortline.llm.workers import batched, small_transfers
 from cohortline.operators.components import lowest_in_component
 from cohortline.sources.storage import Scratch, in_few_files, materialise
 
@@ -225,7 +225,7 @@ def _root_maps(
 
 
 def _classes(texts: DataFrame, rule: Similarity) -> DataFrame:
-    with Scratch() as scratch:
+    with small_transfers(texts.sparkSession), Scratch() as scratch:
         # The row numbers are stored, so that a repeated task cannot deal them differently.
         sketches = scratch.store(_sketches(texts, rule))
         # No later table is larger than the corpus, which has been read in this many pieces.

@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 
 from cohortline.llm.arrays import batch_slices, from_bytes, offsets_of, ranges
 from cohortline.llm.corpus import keyed_texts
-from cohortline.llm.tokenizing import TOKENIZER_BATCH_BYTES, Encoder
-from cohortline.llm.workers import share, supply_package
+from cohortline.llm.tokenizing import ID_BYTES, Encoder
+from cohortline.llm.workers import BATCH_BYTES, share, small_transfers, supply_package
 from cohortline.sources.storage import Scratch, materialise
 
-_ID_BYTES = 4
-
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
     counts = -(-sizes // capacity)
@@ -30,7 +28,7 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
             "piece": piece.astype(np.int32),
             "start": piece * capacity,
             "length": length,
-            "ids": from_bytes(ids.astype("<u4"), _ID_BYTES * offsets_of(length), pa.binary()),
+            "ids": from_bytes(ids, ID_BYTES * offsets_of(length), pa.binary()),
         }
     )
 
@@ -57,7 +55,7 @@ def cut_into_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in batch_slices(batch["text"], TOKENIZER_BATCH_BYTES):
+            for part in batch_slices(batch["text"], BATCH_BYTES):
                 ids, offsets = shared.value.encode(batch["text"][part])
                 ended = np.insert(ids, offsets[1:], end_id)
                 yield _pieces(batch["doc_id"][part], ended, np.diff(offsets) + 1, capacity)
@@ -168,13 +166,14 @@ def pack_pieces(
     length = F.col("length").cast("long")
     misfit = F.raise_error(F.lit(f"every length must be from 1 to {capacity}"))
     # The item numbers are stored, so that a repeated task cannot deal them differently.
-    numbered = materialise(
-        pieces.drop("sequence_id", "offset").select(
-            F.monotonically_increasing_id().alias("item"),
-            F.when(length.between(1, capacity), length).otherwise(misfit).alias("size"),
-            F.struct("*").alias("row"),
+    with small_transfers(pieces.sparkSession):
+        numbered = materialise(
+            pieces.drop("sequence_id", "offset").select(
+                F.monotonically_increasing_id().alias("item"),
+                F.when(length.between(1, capacity), length).otherwise(misfit).alias("size"),
+                F.struct("*").alias("row"),
+            )
         )
-    )
     groups = max(1, math.ceil(numbered.count() / group_size))
     items = numbered.select(F.pmod(F.xxhash64("item"), groups).alias("group"), "item", "size")
     most_open = max(1, group_size // fan_in)

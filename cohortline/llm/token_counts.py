@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortline.llm.arrays import row_sums
 from cohortline.llm.corpus import text_of
-from cohortline.llm.tokenizing import TOKENIZER_BATCH_BYTES, Encoder
+from cohortline.llm.tokenizing import ID_BYTES, Encoder
 from cohortline.llm.workers import batched, share
 from cohortline.operators.columns import column
 
@@ -38,7 +38,8 @@ class TokenCounter:
         distinct = pre_tokens.dictionary
         to_merge = ~pc.is_in(distinct, self.whole).to_numpy(zero_copy_only=False)
         sizes = np.ones(len(distinct), np.int64)
-        sizes[to_merge] = self.encoder.merge(distinct.filter(to_merge)).value_lengths()
+        merged = self.encoder.merge(distinct.filter(to_merge))
+        sizes[to_merge] = pc.binary_length(merged).to_numpy() // ID_BYTES
         return pa.array(row_sums(sizes[pre_tokens.indices.to_numpy()], offsets))
 
 
@@ -55,7 +56,7 @@ def count_tokens(
     """
     spark, text = docs.sparkSession, text_of(text_col)
     counter = share(spark, TokenCounter(encoder, pa.array(whole_tokens(encoder), pa.string())))
-    count = batched(spark, lambda texts: counter.value.count(texts), "long", TOKENIZER_BATCH_BYTES)
+    count = batched(spark, lambda texts: counter.value.count(texts), "long")
     return docs.select(
         column(id_col).alias("doc_id"),
         F.octet_length(text).cast("long").alias("n_bytes"),

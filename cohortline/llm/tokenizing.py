@@ -20,14 +20,13 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cohortline.llm.arrays import byte_set, bytes_of, from_bytes
+from cohortline.llm.memo import Memo
 
-# How much each worker remembers of pre-tokens that it has merged before.
-MEMO_BYTES = 64 << 20
-# Larger stretches of text repeat more of their words.
-TOKENIZER_BATCH_BYTES = 6 << 20
+# How many merged pre-tokens each worker remembers, in under 100 MB.
+MEMO_ENTRIES = 1 << 21
+ID_BYTES = 4
 
-_IDS = pa.list_(pa.uint32())
-_CALL_SIZE = 4096
+_CALL_SIZE = 512
 # The last byte but one of every non-ASCII white space and of SentencePiece's blank, U+2581.
 _IN_WIDE_SPACE = byte_set(b"\x80\x81\x96\x9a\xc2")
 # Texts on which a tokenizer that merges or normalises across the cuts gives itself away.
@@ -48,7 +47,6 @@ class Encoder(ABC):
 
     def __init__(self, content: bytes):
         self.content = content
-        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], _IDS)
 
     def __reduce__(self):
         return type(self), (self.content,)
@@ -78,28 +76,30 @@ class Encoder(ABC):
         cuts = np.flatnonzero(is_cut)
         return from_bytes(data, cuts, pa.string()).dictionary_encode(), cuts.searchsorted(offsets)
 
-    def merge(self, pre_tokens: pa.Array) -> pa.ListArray:
-        """The ids of distinct pre-tokens. Only those not met lately reach the library."""
-        if self._known.nbytes + self._known_ids.nbytes > MEMO_BYTES:
-            # The earlier a word was first met, the more common it tends to be.
-            half = len(self._known) // 2
-            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
-        found = pc.index_in(self._known, pre_tokens).fill_null(-1).to_numpy()
-        slots = np.full(len(pre_tokens), -1)
-        slots[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = pre_tokens.filter(slots < 0)
-        slots[slots < 0] = len(self._known) + np.arange(len(new))
-        calls = (new[at : at + _CALL_SIZE].to_pylist() for at in range(0, len(new), _CALL_SIZE))
-        new_ids = [pa.array(self.encode_pre_tokens(call), _IDS) for call in calls]
-        self._known = pa.concat_arrays([self._known, new])
-        self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
-        return self._known_ids.take(slots)
+    @cached_property
+    def _memo(self) -> Memo:
+        return Memo(MEMO_ENTRIES)
+
+    def _merge_anew(self, pre_tokens: pa.Array) -> pa.Array:
+        ids = pa.array(self.encode_pre_tokens(pre_tokens.to_pylist()), pa.list_(pa.uint32()))
+        data = ids.values.to_numpy().astype("<u4")
+        return from_bytes(data, ID_BYTES * ids.offsets.to_numpy(), pa.binary())
+
+    def merge(self, pre_tokens: pa.Array) -> pa.Array:
+        """The ids of distinct pre-tokens, as bytes. Only those not met lately reach the library."""
+        is_known, known_ids = self._memo.find(pre_tokens)
+        new = pre_tokens.filter(~is_known)
+        calls = (new[at : at + _CALL_SIZE] for at in range(0, len(new) + 1, _CALL_SIZE))
+        new_ids = pa.concat_arrays(map(self._merge_anew, calls))
+        self._memo.add(new, new_ids)
+        places = np.where(is_known, is_known.cumsum(), len(known_ids) + (~is_known).cumsum()) - 1
+        return pa.concat_arrays([known_ids, new_ids]).take(places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their offsets."""
         pre_tokens, offsets = self.pre_tokens(texts)
-        ids = self.merge(pre_tokens.dictionary).take(pre_tokens.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[offsets].astype(np.int64)
+        data, byte_offsets = bytes_of(self.merge(pre_tokens.dictionary).take(pre_tokens.indices))
+        return data.view("<u4"), byte_offsets[offsets] // ID_BYTES
 
     def splits_at_blanks(self) -> bool:
         """Whether no vocabulary string spans a cut, and awkward texts encode alike both ways."""
