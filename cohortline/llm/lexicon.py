@@ -1,11 +1,13 @@
 """The tokens of the language model, and the units by which its network knows them.
 
-Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end per text,
-which is written as the empty string. The most common words are units of their own. All others
-share units by their spelling, which still tells much about language and punctuation.
+Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end per text. A
+token is known by a 64-bit key: a hash of the word, whose lowest bits depend only on its *spelling*,
+that is its first two bytes and any closing punctuation. The most common words are units of their
+own. All others share units by their spelling, which still tells much about language and syntax.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -13,20 +15,24 @@ import pyarrow.compute as pc
 
 from cohortline.llm import arrays
 
-END_TOKEN = ""
+END_TOKEN = 0
+SPELLINGS = 1 << 12
 # Added to every count, so that unseen words have a probability.
 SMOOTHING = 0.1
 
+_SLOT_BITS = 22
 
-def tokens_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The tokens of all texts, and their offsets."""
+
+def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the tokens of all texts, and their offsets."""
     data, byte_offsets = arrays.bytes_of(pc.ascii_lower(texts))
-    in_word = ~arrays.SPACE.take(data)
-    starts, ends = arrays.runs(in_word, byte_offsets)
+    starts, ends = arrays.runs(~arrays.SPACE.take(data), byte_offsets)
+    first, second, last = (data.take(at) for at in (starts, starts + (ends - starts > 1), ends - 1))
+    spelling = (first.astype(np.uint32) << 8 | second) << 8 | last * arrays.PUNCTUATION.take(last)
+    keys = arrays.span_hashes(data, starts, ends).view(np.int64) & -SPELLINGS
+    keys |= spelling * np.uint32(arrays.GOLDEN >> 32) // ((1 << 32) // SPELLINGS)
     offsets = starts.searchsorted(byte_offsets)
-    lengths = np.insert(ends - starts, offsets[1:], len(END_TOKEN))
-    tokens = arrays.from_bytes(data[in_word], arrays.offsets_of(lengths), pa.string())
-    return tokens, offsets + np.arange(len(offsets))
+    return np.insert(keys, offsets[1:], END_TOKEN), offsets + np.arange(len(offsets))
 
 
 def units_in(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -35,48 +41,66 @@ def units_in(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view("<u2"), offsets // 2
 
 
+def _slots(tokens: np.ndarray) -> np.ndarray:
+    return (tokens.view(np.uint64) >> (64 - _SLOT_BITS)).view(np.int64)
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """The common tokens with their counts: first the end, then the words by falling count."""
+    """Common tokens with their counts: first the end, then the words by falling count."""
 
-    tokens: pa.Array
+    tokens: np.ndarray
     counts: np.ndarray
     units: int
 
+    @classmethod
+    def of(cls, tokens: np.ndarray, counts: np.ndarray, units: int) -> "Lexicon":
+        """Of tokens that share a slot of the lookup table, all but the first count as rare."""
+        kept = np.sort(np.unique(_slots(tokens), return_index=True)[1])
+        return cls(tokens[kept], counts[kept], units)
+
     @property
     def own_units(self) -> int:
         """How many of the first tokens are units of their own."""
         return min(self.units // 2, len(self.tokens))
 
-    def _ranks(self, tokens: pa.Array) -> np.ndarray:
-        return pc.index_in(tokens, self.tokens).fill_null(len(self.tokens)).to_numpy()
+    @cached_property
+    def _rank_in_slot(self) -> np.ndarray:
+        table = np.zeros(1 << _SLOT_BITS, np.int32)
+        table[_slots(self.tokens)] = np.arange(len(self.tokens))
+        return table
+
+    @cached_property
+    def _log_counts(self) -> np.ndarray:
+        return np.append(np.log10(self.counts + SMOOTHING), 0)
+
+    def _shared_units(self) -> np.ndarray:
+        return self.own_units + np.arange(SPELLINGS) % (self.units - self.own_units)
 
-    def _units(self, tokens: pa.Array, ranks: np.ndarray) -> np.ndarray:
-        data, offsets = arrays.bytes_of(tokens)
-        data = np.pad(data, (0, 2))
-        first, last = data[offsets[:-1]].astype(np.uint64), data[offsets[1:] - 1]
-        second = data[offsets[:-1] + 1] * (np.diff(offsets) > 1)
-        spelling = arrays.mix((((first << 8) | second) << 8) | (last * arrays.PUNCTUATION[last]))
-        shared = self.own_units + (spelling % (self.units - self.own_units)).view(np.int64)
-        return np.where(ranks < self.own_units, ranks, shared).astype("<u2")
+    def unit_masses(self, totals: np.ndarray, distinct: np.ndarray) -> np.ndarray:
+        """Each unit's smoothed count, given those of all tokens and of distinct ones by spelling.
 
-    def units_of(self, tokens: pa.Array) -> pa.Array:
-        """The unit of each token."""
-        return pa.array(self._units(tokens, self._ranks(tokens)), pa.int32())
+        A shared unit has room for one unseen word beside those that were counted.
+        """
+        own = self.counts[: self.own_units] + SMOOTHING
+        was_counted = self.counts[: self.own_units] > 0
+        taken = np.bincount(self.tokens[: self.own_units] % SPELLINGS, own * was_counted, SPELLINGS)
+        left = np.maximum(totals + SMOOTHING * distinct - taken, 0)
+        shared = np.bincount(self._shared_units(), left, self.units)[self.own_units :] + SMOOTHING
+        return np.concatenate([own, shared])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ``units``, the tallies of its common tokens, and its ``rare`` tokens."""
         tokens, offsets = tokens_of(texts)
-        coded = tokens.dictionary_encode()
-        codes, ranks = coded.indices.to_numpy(), self._ranks(coded.dictionary)
-        is_rare = ranks == len(self.tokens)
-        counts = np.append(self.counts, 0)[ranks]
-        log_counts = np.log10(counts + SMOOTHING) * ~is_rare
-        units, rare = self._units(coded.dictionary, ranks)[codes], np.flatnonzero(is_rare[codes])
+        ranks = self._rank_in_slot.take(_slots(tokens)).astype(np.intp)
+        rare = np.flatnonzero(self.tokens.take(ranks) != tokens)
+        ranks[rare], rare_offsets = len(self.tokens), rare.searchsorted(offsets)
+        shared = self._shared_units().take(tokens & (SPELLINGS - 1))
+        units = np.where(ranks < self.own_units, ranks, shared).astype("<u2")
         return arrays.records(
             units=arrays.from_bytes(units, 2 * offsets, pa.binary()),
             n_tokens=np.diff(offsets),
-            known=arrays.row_sums((counts > 0)[codes], offsets),
-            log_counts=arrays.row_sums(log_counts[codes], offsets),
-            rare=arrays.lists(tokens.take(rare), rare.searchsorted(offsets)),
+            known=np.diff(offsets - rare_offsets) * self.counts.any(),
+            log_counts=arrays.row_sums(self._log_counts.take(ranks), offsets),
+            rare=arrays.lists(tokens.take(rare), rare_offsets),
         )

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +18,14 @@ from cohortline.llm import arrays
 from cohortline.llm.corpus import text_of
 from cohortline.llm.gru import Gru
 from cohortline.llm.learning import Adam
-from cohortline.llm.lexicon import END_TOKEN, SMOOTHING, Lexicon, tokens_of, units_in
-from cohortline.llm.workers import batched, share, supply_package
+from cohortline.llm.lexicon import END_TOKEN, SMOOTHING, SPELLINGS, Lexicon, tokens_of, units_in
+from cohortline.llm.workers import BATCH_BYTES, batched, share, supply_package
 from cohortline.operators.columns import column
 from cohortline.sources.storage import materialise
 
-_TEXT_BYTES = 4 << 20
 # Long texts need many steps, whose cost is shared among all lanes of a batch.
 _UNIT_BYTES = 8 << 20
-_LONGEST_COMMON_WORD = 64
-_ENCODED = "struct<units binary, n_tokens long, known long, log_counts double, rare array<string>>"
+_ENCODED = "struct<units binary, n_tokens long, known long, log_counts double, rare array<long>>"
 
 
 @dataclass(frozen=True)
@@ -57,25 +54,33 @@ class Training:
 def _token_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in arrays.batch_slices(batch["text"], _TEXT_BYTES):
-                tallies = pc.value_counts(tokens_of(batch["text"][part])[0])
-                yield pa.record_batch(tallies.flatten(), names=["token", "count"])
+            stretches = arrays.batch_slices(batch["text"], BATCH_BYTES)
+            tokens = np.concatenate([tokens_of(batch["text"][part])[0] for part in stretches])
+            yield pa.record_batch(list(np.unique_counts(tokens)), names=["token", "count"])
 
-    partial = texts.select("text").mapInArrow(count, "token string, count long")
+    partial = texts.select("text").mapInArrow(count, "token long, count long")
     return partial.groupBy("token").agg(F.sum("count").alias("count"))
 
 
 def _lexicon(counts: DataFrame, training: Training) -> Lexicon:
     """Collect the words of as many of the highest count levels as fit in ``common_words``."""
     level, is_end = F.floor(8 * F.log2("count")), F.col("token") == END_TOKEN
-    is_word = F.octet_length("token").between(1, _LONGEST_COMMON_WORD)
-    sizes = sorted(counts.where(is_word).groupBy(level).count().collect(), reverse=True)
+    sizes = sorted(counts.where(~is_end).groupBy(level).count().collect(), reverse=True)
     fitting = np.cumsum([size for _, size in sizes]) <= training.common_words
     levels = [value for (value, _), fits in zip(sizes, fitting, strict=True) if fits]
-    common = counts.where(is_end | (is_word & level.isin(levels))).withColumn("is_end", is_end)
+    common = counts.where(is_end | level.isin(levels)).withColumn("is_end", is_end)
     order = [("is_end", "descending"), ("count", "descending"), ("token", "ascending")]
     table = common.toArrow().sort_by(order) or pa.table({"token": [END_TOKEN], "count": [0]})
-    return Lexicon(table["token"].combine_chunks(), table["count"].to_numpy(), training.units)
+    return Lexicon.of(table["token"].to_numpy(), table["count"].to_numpy(), training.units)
+
+
+def _by_spelling(counts: DataFrame) -> np.ndarray:
+    """For each spelling, the number of training tokens and that of distinct ones."""
+    sums = counts.groupBy(F.pmod("token", SPELLINGS)).agg(F.sum("count"), F.count("*"))
+    tallies = np.zeros((2, SPELLINGS), np.int64)
+    for spelling, *own in sums.collect():
+        tallies[:, spelling] = own
+    return tallies
 
 
 def _averaged_phase(texts: DataFrame, network: Gru, window: int, rate: float) -> Gru:
@@ -145,17 +150,10 @@ def score_with_language_model(
     )
     counts = materialise(_token_counts(texts.where("trains")))
     lexicon = share(spark, _lexicon(counts, training))
+    tokens, distinct = _by_spelling(counts)
+    masses = lexicon.value.unit_masses(tokens, distinct)
 
-    unit_of = batched(spark, lambda tokens: lexicon.value.units_of(tokens), "int")
-    by_unit = counts.select(unit_of("token").alias("unit"), "count").groupBy("unit")
-    tokens, distinct = np.zeros((2, units), np.int64)
-    for unit, total, kinds in by_unit.agg(F.sum("count"), F.count("*")).collect():
-        tokens[unit], distinct[unit] = total, kinds
-    # A unit of its own is one token, and a shared one has room for an unseen token besides.
-    members = np.where(np.arange(units) < lexicon.value.own_units, 1, distinct + 1)
-    masses = tokens + SMOOTHING * members
-
-    encode = batched(spark, lambda batch: lexicon.value.encode(batch), _ENCODED, _TEXT_BYTES)
+    encode = batched(spark, lambda batch: lexicon.value.encode(batch), _ENCODED)
     # The row numbers are stored, so that a repeated task cannot deal them differently.
     numbered = texts.withColumn("encoded", encode("text")).select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "trains", "encoded.*"
