@@ -124,7 +124,7 @@ def signatures(bags: Bags, slots: int) -> np.ndarray:
 
 
 def band_keys(bags: Bags, bands: int, band_slots: int) -> np.ndarray:
-    """One row of ``bands`` signed 64-bit keys per bag, each a hash of a stretch of its signature."""
+    """One row of ``bands`` signed 64-bit keys per bag, each the hash of a part of its signature."""
     slots = bands * band_slots
     numbered = signatures(bags, slots) + (np.arange(slots, dtype=np.uint64) << np.uint64(32))
     return mix(numbered).reshape(-1, bands, band_slots).sum(axis=2).view(np.int64)

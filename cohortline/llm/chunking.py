@@ -1,8 +1,8 @@
 """Content-defined chunks of texts, cut where a gear rolling hash has a local maximum.
 
 A cut depends only on the few bytes around it, so a passage is cut alike wherever it stands, and an
-insertion changes only the chunks next to it. White space is skipped, so wrapping a passage anew does
-not hide it. Starts of words outrank other characters, and no cut falls inside a character.
+insertion changes only the chunks next to it. White space is skipped, so new line breaks do not
+hide a passage. Starts of words outrank other characters, and no cut falls inside a character.
 """
 
 from typing import NamedTuple
@@ -38,7 +38,9 @@ def _running_maxima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _peaks(data: np.ndarray, opens_word: np.ndarray, offsets: np.ndarray, radius: int) -> np.ndarray:
+def _peaks(
+    data: np.ndarray, opens_word: np.ndarray, offsets: np.ndarray, radius: int
+) -> np.ndarray:
     """The bytes whose hash is the highest within ``radius`` bytes to both sides in their text."""
     # Gaps keep the cuts of a text independent of its neighbours in the batch.
     gap = max(WINDOW, radius)

@@ -56,7 +56,8 @@ SELECT doc_id,
        count(seen) AS n_known,
        (SELECT coalesce(sum(seen), 0)::BIGINT FROM counts) AS train_tokens,
        sum(log10((coalesce(seen, 0) + 0.1)
-                 / (SELECT coalesce(sum(seen), 0) + 0.1 * (count(*) + 1) FROM counts))) AS base_score
+                 / (SELECT coalesce(sum(seen), 0) + 0.1 * (count(*) + 1) FROM counts)))
+           AS base_score
 FROM tokens LEFT JOIN counts USING (token)
 GROUP BY doc_id, held_out
 """
