@@ -7,7 +7,7 @@ from functools import cached_property, partial, wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.concurrency import for_each
+from cohortline.concurrency import for_each, together
 from cohortline.functions.scores import kings_stage
 from cohortline.operators.columns import move_columns
 from cohortline.registry import curation, scoring, timeline
@@ -16,7 +16,7 @@ from cohortline.registry.period import DEFAULT_PERIOD, Period
 from cohortline.registry.summary import summarise_patients
 from cohortline.sources.schemas import FORM_SCHEMAS, SNAPSHOT_TABLES
 from cohortline.sources.snapshot import is_database, locate_table, read_table
-from cohortline.sources.storage import Location
+from cohortline.sources.storage import Location, materialise
 from cohortline.sources.tables import Store
 
 CURATED_TABLES = (
@@ -184,7 +184,10 @@ class Registry:
         if self.is_curated:
             staged = self.curated("scored_visits").withColumn("kings_visit", kings_stage())
             return move_columns(staged, ["kings_visit"], after="kings_c")
-        return scoring.score_visits(self.functional, self.nutrition, self.table_wide_regions)
+        answers = timeline.peg_answers(self.visit_forms[NUTRITION.table])
+        # Scoring reads the tube answers twice, so they are patched and parsed once beforehand.
+        inputs = together(self.spark, lambda: materialise(answers), lambda: self.table_wide_regions)
+        return scoring.score_visits(self.functional, *inputs)
 
     @cached_property
     def counted_scores(self) -> DataFrame:
