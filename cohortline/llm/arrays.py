@@ -83,6 +83,12 @@ def runs(marked: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.flatnonzero(marked & ~joined[:-1]), np.flatnonzero(marked & ~joined[1:]) + 1
 
 
+def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` positions lie in at least one of the spans, which may overlap."""
+    opened, closed = (np.bincount(bounds, minlength=size + 1) for bounds in (starts, ends))
+    return (opened - closed).cumsum()[:-1] > 0
+
+
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """A ragged collection as an Arrow column."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
@@ -122,9 +128,9 @@ def batch_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each non-empty span of bytes, which is read eight bytes at a time."""
+    """A 64-bit hash of each span of bytes, which is read eight bytes at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight_from = np.ndarray(len(data), "<u8", padded, strides=1)
+    eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=1)
 
     def hashed(at: np.ndarray, end: np.ndarray, salt: np.ndarray) -> np.ndarray:
         content = eight_from[at] & _LOW_BYTES.take(end - at, mode="clip")

@@ -61,31 +61,36 @@ def _peaks(
 class Chunks(NamedTuple):
     """The chunks of a batch of texts. Every text has at least one.
 
+    A chunk always starts a word. So in scripts without blanks, each chunk counts as one.
+
     Attributes:
-        data: the texts' bytes, which ``cuts`` divides into chunks.
         contents: the chunks without white space. A chunk that repeats itself is written once.
-        ink_cuts: where chunks start among the bytes that are not white space.
-        word_starts: where words start among those bytes.
         offsets: the offsets of each text's chunks.
+        ink: the bytes that are not white space, which ``ink_cuts`` divides into chunks and
+            ``word_cuts`` into words.
+        word_places: where words start among all bytes, which ``byte_offsets`` divides into texts.
     """
 
-    data: np.ndarray
-    cuts: np.ndarray
     contents: pa.Array
-    ink_cuts: np.ndarray
-    word_starts: np.ndarray
     offsets: np.ndarray
+    ink: np.ndarray
+    ink_cuts: np.ndarray
+    word_cuts: np.ndarray
+    word_places: np.ndarray
+    byte_offsets: np.ndarray
     radius: int
 
     @classmethod
     def of(cls, texts: pa.Array, radius: int) -> "Chunks":
         """Cut the texts at the peaks of their hashes, but not between equal neighbours."""
         data, byte_offsets = arrays.bytes_of(texts)
-        inked = np.flatnonzero(~arrays.SPACE.take(data))
-        ink, ink_offsets = data[inked], inked.searchsorted(byte_offsets)
-        opens_word = np.diff(inked, prepend=-1, append=-1) > 1
+        inked = np.flatnonzero(np.append(~arrays.SPACE.take(data), True))
+        ink, ink_offsets = data[inked[:-1]], inked.searchsorted(byte_offsets)
+        opens_word = np.diff(inked, prepend=-1) > 1
         opens_word[ink_offsets] = True
         peaks = _peaks(ink, opens_word[:-1], ink_offsets, radius)
+        opens_word[peaks] = True
+        word_cuts = np.flatnonzero(opens_word)
 
         before = peaks.searchsorted(ink_offsets)
         ink_cuts, offsets = np.insert(peaks, before, ink_offsets), before + np.arange(len(before))
@@ -94,39 +99,72 @@ class Chunks(NamedTuple):
         differs[1:-1] = pc.not_equal(contents[1:], contents[:-1]).to_numpy(zero_copy_only=False)
         differs[offsets] = True
         return cls(
-            data=data,
-            cuts=np.insert(inked[peaks], before, byte_offsets)[differs],
             contents=contents.filter(differs[:-1]),
-            ink_cuts=ink_cuts[differs],
-            word_starts=np.flatnonzero(opens_word[:-1]),
             offsets=np.flatnonzero(differs).searchsorted(offsets),
+            ink=ink,
+            ink_cuts=ink_cuts[differs],
+            word_cuts=word_cuts,
+            word_places=inked[word_cuts],
+            byte_offsets=byte_offsets,
             radius=radius,
         )
 
-    def in_passages(self, marked: np.ndarray, min_words: int) -> np.ndarray:
-        """The marked chunks whose run may stem from a shared passage of ``min_words`` or more.
+    def digests(self) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of each chunk, and one of its setting: both neighbours, and its own repeats."""
+        data, cuts = arrays.bytes_of(self.contents)
+        own = arrays.span_hashes(data, cuts[:-1], cuts[1:])
+        before, after = np.roll(own, 1), np.roll(own, -1)
+        before[self.offsets[:-1]] = after[self.offsets[1:] - 1] = 0
+        lengths = np.diff(self.ink_cuts).view(np.uint64)
+        return own, arrays.mix(arrays.mix(before + lengths) + after)
+
+    def first_words(self, chunks: np.ndarray) -> np.ndarray:
+        """The numbers of the words with which these chunks start."""
+        return self.word_cuts.searchsorted(self.ink_cuts[chunks])
+
+    def _reach(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The words between which any shared passage lies that holds these runs of shared chunks.
 
         A passage reaches into the chunks beside its run. It cannot cover one of them along with
-        the bytes that decide its cuts, or that chunk would be shared too. In scripts without
-        blanks, each chunk counts as a word.
+        the bytes that decide its cuts, or that chunk would be shared too.
         """
-        first, end = arrays.runs(marked, self.offsets)
         text = self.offsets.searchsorted(first, side="right") - 1
         text_first, text_end = self.offsets[text], self.offsets[text + 1]
         low = self.ink_cuts[np.maximum(first - 1, text_first)] - self.radius - WINDOW
         high = self.ink_cuts[np.minimum(end + 1, text_end)] + self.radius
         reach = np.clip([low, high], self.ink_cuts[text_first], self.ink_cuts[text_end])
-        words = np.diff(self.word_starts.searchsorted(reach), axis=0)[0]
-        long = np.maximum(words, end - first) >= min_words
-        chosen = np.zeros(len(marked), bool)
-        chosen[arrays.ranges(first[long], (end - first)[long])] = True
-        return chosen
-
-    def bytes_in(self, chosen: np.ndarray) -> np.ndarray:
-        """The size of each text's chosen chunks."""
-        return arrays.row_sums(np.diff(self.cuts) * chosen, self.offsets)
-
-    def texts_of(self, chosen: np.ndarray) -> pa.Array:
-        """The texts that the chosen chunks make up."""
-        data = self.data[np.repeat(chosen, np.diff(self.cuts))]
-        return arrays.from_bytes(data, arrays.offsets_of(self.bytes_in(chosen)), pa.string())
+        return self.word_cuts.searchsorted(reach)
+
+    def windows_over(self, chosen: np.ndarray, shared: np.ndarray, width: int) -> np.ndarray:
+        """Where ``width`` words start that touch a chosen shared chunk and may all be shared."""
+        first, end = arrays.runs(shared, self.offsets)
+        chunks = np.flatnonzero(chosen)
+        low, high = self._reach(first, end)[:, first.searchsorted(chunks, side="right") - 1]
+        earliest = np.maximum(self.first_words(chunks) - width + 1, low)
+        beyond = np.minimum(self.first_words(chunks + 1), high - width + 1)
+        fits = earliest < beyond
+        return np.flatnonzero(arrays.covered(earliest[fits], beyond[fits], len(self.word_cuts)))
+
+    def window_digests(self, starts: np.ndarray, width: int) -> np.ndarray:
+        """A hash of the ``width`` words from each start."""
+        needed = np.flatnonzero(arrays.covered(starts, starts + width, len(self.word_cuts)))
+        words = arrays.span_hashes(self.ink, self.word_cuts[needed], self.word_cuts[needed + 1])
+        digests, at = np.zeros(len(starts), np.uint64), needed.searchsorted(starts)
+        for shift in range(width):
+            digests = digests * arrays.GOLDEN + words[at + shift]
+        return digests
+
+    def spans(self, first: np.ndarray, end: np.ndarray, **fields: np.ndarray) -> pa.ListArray:
+        """By text, the bytes from ``start`` to ``end`` of some stretches of words, given in order.
+
+        A word takes the white space behind it along, and a text's first word that before it too.
+        """
+        text_words = self.first_words(self.offsets)
+        text = text_words.searchsorted(first, side="right") - 1
+        origin, limit = self.byte_offsets[text], self.byte_offsets[text + 1]
+        spans = arrays.records(
+            start=np.where(first == text_words[text], 0, self.word_places[first] - origin),
+            end=np.minimum(self.word_places[end], limit) - origin,
+            **fields,
+        )
+        return arrays.lists(spans, first.searchsorted(text_words))

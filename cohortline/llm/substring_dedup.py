@@ -1,52 +1,113 @@
-"""Removing passages that repeat across documents, by deduplicating content-defined chunks."""
+"""Removing passages that repeat across documents, by deduplicating content-defined chunks.
+
+A shared chunk is a *fork* if it does not have the same neighbours wherever it stands. All holders
+of a run of chunks without a fork have the whole run, so the digests alone settle it. A passage can
+begin or end only beside a fork, and there the words are compared to find its exact limits.
+"""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.llm import arrays
 from cohortline.llm.chunking import Chunks
-from cohortline.llm.corpus import DOCUMENT_KEY, keyed_texts
-from cohortline.llm.workers import batched
-from cohortline.sources.storage import materialise, materialised
+from cohortline.llm.corpus import DOCUMENT_KEY, broadcast_if_small, keyed_texts
+from cohortline.llm.workers import batched, small_transfers
+from cohortline.sources.storage import Scratch, materialise
+
+_PASSAGES = """struct<
+    settled array<struct<start long, end long, copied boolean>>,
+    windows array<struct<start long, end long, digest long, size long>>>"""
+_CLEANED = "struct<text string, repeated_bytes long, removed_bytes long>"
 
 
 def _chunk_digests(texts: DataFrame, radius: int) -> DataFrame:
-    def contents(batch: pa.Array) -> pa.Array:
+    def digests(batch: pa.Array) -> pa.Array:
         chunks = Chunks.of(batch, radius)
-        return arrays.lists(chunks.contents, chunks.offsets)
+        own, setting = chunks.digests()
+        records = arrays.records(digest=own.view(np.int64), setting=setting.astype(np.int32))
+        return arrays.lists(records, chunks.offsets)
 
-    cut = batched(texts.sparkSession, contents, "array<binary>")
+    cut = batched(texts.sparkSession, digests, "array<struct<digest long, setting int>>")
     chunks = texts.select(*DOCUMENT_KEY, F.posexplode(cut("text")).alias("number", "chunk"))
-    digest = [F.xxhash64("chunk").alias("digest"), F.octet_length("chunk").alias("size")]
-    return chunks.select(*DOCUMENT_KEY, "number", *digest)
+    return chunks.select(*DOCUMENT_KEY, "number", "chunk.*")
 
 
-def _shared_chunks(texts: DataFrame, radius: int) -> DataFrame:
-    """By document, the numbers of the shared chunks that it ``owns`` and of those it ``copies``."""
-    chunks = _chunk_digests(texts.where(F.isnotnull("doc_id")), radius)
-    holders = chunks.groupBy("digest", "size").agg(
-        F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")
-    )
-    # Stored, so that adaptive execution may split the join for a chunk that many documents hold.
-    with materialised(holders.where(F.col("owner") != F.col("last")).drop("last")) as shared:
-        is_owner, number = F.col("doc_id") == F.col("owner"), F.col("number")
-        by_document = chunks.join(shared, ["digest", "size"]).groupBy(*DOCUMENT_KEY)
-        return materialise(
-            by_document.agg(
-                F.collect_set(F.when(is_owner, number)).alias("owns"),
-                F.collect_set(F.when(~is_owner, number)).alias("copies"),
-            )
-        )
+def _shared(pieces: DataFrame, key: list[str], scratch: Scratch, *traits: Column) -> DataFrame:
+    """The pieces whose key is in several documents. They are ``copied`` in all but the first."""
+    ends = F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")
+    holders = pieces.groupBy(*key).agg(*ends, *traits)
+    # Stored, so that adaptive execution may split the join for a key that many documents hold.
+    shared = scratch.store(holders.where(F.col("owner") != F.col("last")).drop("last"))
+    found = pieces.join(broadcast_if_small(shared), key)
+    return found.withColumn("copied", F.col("doc_id") != F.col("owner"))
+
 
+def _by_document(rows: DataFrame, *fields: str) -> DataFrame:
+    """The distinct ``marks`` of each text, of which it has at most two for each of its words."""
+    return rows.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct(*fields)).alias("marks"))
 
-def _marked(chunks: Chunks, numbers: pa.ListArray) -> np.ndarray:
-    counts = pc.list_value_length(numbers).fill_null(0).to_numpy()
-    marked = np.zeros(chunks.offsets[-1], bool)
-    marked[np.repeat(chunks.offsets[:-1], counts) + numbers.flatten().to_numpy()] = True
-    return marked
+
+def _unpacked(marks: pa.ListArray, offsets: np.ndarray) -> list[np.ndarray]:
+    """For every mark of a batch the offset of its text, and then each of its fields."""
+    counts = pc.list_value_length(marks).fill_null(0).to_numpy()
+    fields = (field.to_numpy(zero_copy_only=False) for field in marks.flatten().flatten())
+    return [np.repeat(offsets[:-1], counts), *fields]
+
+
+def _passages(texts: DataFrame, min_words: int, radius: int, scratch: Scratch) -> DataFrame:
+    """By document, the long runs that digests have ``settled`` and the ``windows`` over forks."""
+
+    def trace(batch: pa.Array, marks: pa.Array) -> pa.Array:
+        chunks = Chunks.of(batch, radius)
+        origin, number, is_copied, is_fork = _unpacked(marks, chunks.offsets)
+        shared, copied, forks = np.zeros((3, chunks.offsets[-1]), bool)
+        at = origin + number
+        shared[at], copied[at], forks[at] = True, is_copied, is_fork
+
+        runs = np.stack(arrays.runs(shared & ~forks, chunks.offsets))
+        first, end = chunks.first_words(runs)
+        long = end - first >= min_words
+        starts = chunks.windows_over(forks, shared, min_words)
+        digest = chunks.window_digests(starts, min_words).view(np.int64)
+        size = chunks.word_cuts[starts + min_words] - chunks.word_cuts[starts]
+        return arrays.records(
+            settled=chunks.spans(first[long], end[long], copied=copied[runs[0, long]]),
+            windows=chunks.spans(starts, starts + min_words, digest=digest, size=size),
+        )
+
+    fork = (F.min("setting") != F.max("setting")).alias("fork")
+    shared_chunks = _shared(_chunk_digests(texts, radius), ["digest"], scratch, fork)
+    marks = scratch.store(_by_document(shared_chunks, "number", "copied", "fork"))
+    traced = batched(texts.sparkSession, trace, _PASSAGES)("text", "marks").alias("traced")
+    marked = texts.join(marks, DOCUMENT_KEY)
+    return scratch.store(marked.select(*DOCUMENT_KEY, traced).select(*DOCUMENT_KEY, "traced.*"))
+
+
+def _repeated_spans(texts: DataFrame, min_words: int, radius: int) -> DataFrame:
+    """By document, spans of bytes that together cover all its long shared passages."""
+    with small_transfers(texts.sparkSession), Scratch() as scratch:
+        passages = _passages(texts.where(F.isnotnull("doc_id")), min_words, radius, scratch)
+        settled = passages.select(*DOCUMENT_KEY, F.inline("settled"))
+        windows = passages.select(*DOCUMENT_KEY, F.inline("windows"))
+        confirmed = _shared(windows, ["digest", "size"], scratch).select(settled.columns)
+        return materialise(_by_document(settled.union(confirmed), "start", "end", "copied"))
+
+
+def _cleaned(texts: pa.Array, marks: pa.Array) -> pa.Array:
+    data, offsets = arrays.bytes_of(texts)
+    origin, start, end, copied = _unpacked(marks, offsets)
+    spans = np.stack([start, end]) + origin
+    repeated, removed = (arrays.covered(*some, len(data)) for some in (spans, spans[:, copied]))
+    removed_bytes = arrays.row_sums(removed, offsets)
+    remaining = offsets - arrays.offsets_of(removed_bytes)
+    return arrays.records(
+        text=arrays.from_bytes(data[~removed], remaining, pa.string()),
+        repeated_bytes=arrays.row_sums(repeated, offsets),
+        removed_bytes=removed_bytes,
+    )
 
 
 def remove_repeated_passages(
@@ -57,13 +118,12 @@ def remove_repeated_passages(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Leave each long passage only in the document with the smallest id that has it.
+    """Leave each passage of ``min_words`` or more only in the first document, by id, that has it.
 
-    Texts are cut into chunks by a gear rolling hash, and chunks with the same digest and size count
-    as equal, whatever their white space. A run of chunks that an earlier document has too is cut
-    out if it may belong to a shared passage of ``min_words``. Such passages are removed but for a
-    few words at their ends, somewhat shorter ones may be, and common phrases stay. So does
-    repetition within one document.
+    Texts are cut into chunks by a gear rolling hash, and chunks with the same digest count as
+    equal, whatever their white space. A passage is found if it holds one whole chunk, which is
+    all but certain from ``10 * radius`` bytes on, and is then cut out from its first word to its
+    last. Shorter passages stay, and so does repetition within one document.
 
     Every row gives one row. A null text comes back empty. Rows with the same id are one document,
     so repeated rows do not erase each other, and rows with a null id take no part.
@@ -75,20 +135,7 @@ def remove_repeated_passages(
         ``doc_id``, the remaining ``text``, ``repeated_bytes`` (in long passages that any other
         document has too) and ``removed_bytes``.
     """
-
-    def clean(batch: pa.Array, owns: pa.Array, copies: pa.Array) -> pa.Array:
-        chunks = Chunks.of(batch, radius)
-        copied = _marked(chunks, copies)
-        repeated = chunks.in_passages(copied | _marked(chunks, owns), min_words)
-        removed = chunks.in_passages(copied, min_words)
-        return arrays.records(
-            text=chunks.texts_of(~removed),
-            repeated_bytes=chunks.bytes_in(repeated),
-            removed_bytes=chunks.bytes_in(removed),
-        )
-
     texts = keyed_texts(docs, id_col, text_col)
-    kind = "struct<text string, repeated_bytes long, removed_bytes long>"
-    cleaned = batched(docs.sparkSession, clean, kind)("text", "owns", "copies")
-    marked = texts.join(_shared_chunks(texts, radius), DOCUMENT_KEY, "left")
+    cleaned = batched(docs.sparkSession, _cleaned, _CLEANED)("text", "marks")
+    marked = texts.join(_repeated_spans(texts, min_words, radius), DOCUMENT_KEY, "left")
     return marked.select("doc_id", cleaned.alias("cleaned")).select("doc_id", "cleaned.*")

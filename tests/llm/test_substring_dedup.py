@@ -1,6 +1,9 @@
 """Content-defined chunks and the removal of repeated passages."""
 
 import random
+import re
+from collections import defaultdict
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +11,7 @@ import pyarrow as pa
 from cohortline.llm import jobs
 from cohortline.llm.chunking import GEAR, Chunks, gear_hashes
 from cohortline.llm.substring_dedup import remove_repeated_passages
-from tests.llm.support import AWKWARD_TEXTS, documents, prose
+from tests.llm.support import AWKWARD_TEXTS, documents, edited, prose, words
 from tests.support import assert_rows
 
 
@@ -16,15 +19,30 @@ def chunks_of(*texts):
     return Chunks.of(pa.array(texts), 20).contents.to_pylist()
 
 
-def later_holders(texts, length):
-    """The documents that have so many consecutive words in common with an earlier one."""
-    first, later = {}, set()
-    for doc_id, text in sorted(texts.items()):
+def by_brute_force(texts, length=50):
+    """The expected rows, from every window of so many words in every text."""
+
+    def windows(text):
         words = text.split()
-        for at in range(len(words) - length + 1):
-            if first.setdefault(hash(tuple(words[at : at + length])), doc_id) != doc_id:
-                later.add(doc_id)
-    return later
+        return [hash(tuple(words[at : at + length])) for at in range(len(words) - length + 1)]
+
+    holders = defaultdict(set)
+    for doc_id, text in texts.items():
+        for window in windows(text):
+            holders[window].add(doc_id)
+    for doc_id, text in texts.items():
+        spaced = re.findall(r"\s*\S+\s*", text) or [text]
+        repeated, removed = np.zeros((2, len(spaced)), bool)
+        for at, window in enumerate(windows(text)):
+            if len(holders[window]) > 1:
+                repeated[at : at + length] = True
+                removed[at : at + length] |= min(holders[window]) < doc_id
+        sizes = (len("".join(compress(spaced, some)).encode()) for some in (repeated, removed))
+        yield doc_id, "".join(compress(spaced, ~removed)), *sizes
+
+
+def assert_as_by_brute_force(spark, texts):
+    assert_rows(remove_repeated_passages(documents(spark, texts.items())), by_brute_force(texts))
 
 
 def test_the_gear_hash_rolls():
@@ -38,7 +56,10 @@ def test_the_gear_hash_rolls():
 def test_chunks_are_valid_text_add_up_and_ignore_their_batch():
     texts = [*(text or "" for text in AWKWARD_TEXTS), prose(500, 1, "ru").replace(" ", "")]
     chunks = Chunks.of(pa.array(texts), 20)
-    assert chunks.texts_of(np.ones(len(chunks.contents), bool)).to_pylist() == texts
+    cuts = np.unique(chunks.first_words(np.arange(len(chunks.ink_cuts))))
+    for text, spans in zip(texts, chunks.spans(cuts[:-1], cuts[1:]).to_pylist(), strict=True):
+        parts = [text.encode()[span["start"] : span["end"]].decode() for span in spans]
+        assert "".join(parts) == (text if text.strip() else "")
     chunks.contents.cast(pa.string()).validate(full=True)
     assert chunks_of(*texts) == [chunk for text in texts for chunk in chunks_of(text)]
 
@@ -50,27 +71,52 @@ def test_an_insertion_changes_only_the_chunks_around_it():
     assert len(set(original) - set(chunks_of(f"{before} something new {after}"))) <= 3
 
 
-def test_the_job_cuts_every_long_repeat_and_no_short_one(spark, corpus_dir, corpus_texts):
-    rows = jobs.texts_without_repeats(spark, corpus_dir).collect()
-    assert len(rows) == len(corpus_texts)
-    cut = {row.doc_id for row in rows if row.removed_bytes}
-    assert later_holders(corpus_texts, 50) <= cut <= later_holders(corpus_texts, 8)
-    for row in rows:
-        assert len(row.text.encode()) + row.removed_bytes == len(corpus_texts[row.doc_id].encode())
-        assert row.removed_bytes or row.text == corpus_texts[row.doc_id]
-
-
-def test_planted_passages_stay_only_in_their_first_document(spark):
-    draw, texts, own_parts = random.Random(0), {}, {}
-    for n in range(600):
-        passage = prose(50, f"passage {n // 3}").replace(" ", draw.choice([" ", "\n", "  "]))
-        own_parts[n] = prose(draw.randint(0, 90), f"{n} a"), prose(draw.randint(0, 90), f"{n} b")
-        texts[n] = f" {passage} ".join(own_parts[n])
-    for row in remove_repeated_passages(documents(spark, texts.items())).collect():
-        assert row.repeated_bytes > 80
-        assert row.removed_bytes > 80 if row.doc_id % 3 else row.text == texts[row.doc_id]
-        assert row.text.startswith(own_parts[row.doc_id][0][:-12])
-        assert row.text.endswith(own_parts[row.doc_id][1][12:])
+def test_the_job_cuts_every_long_repeat_and_nothing_else(spark, corpus_dir, corpus_texts):
+    assert_rows(jobs.texts_without_repeats(spark, corpus_dir), by_brute_force(corpus_texts))
+
+
+def test_planted_passages_go_from_fifty_words_on_whatever_their_spacing(spark):
+    draw, texts = random.Random(0), {}
+    for n in range(900):
+        passage = prose(49 + n // 300, f"passage {n // 3}")
+        passage = passage.replace(" ", draw.choice([" ", "\n", "  "]))
+        own_parts = (words(draw.choice([0, 1, 5, 90]), f"{n} {side}") for side in "ab")
+        texts[n] = f" {passage} ".join(" ".join(f"{w}{n}" for w in part) for part in own_parts)
+    cut = {row[0] for row in by_brute_force(texts) if row[3]}
+    assert cut == {n for n in range(300, 900) if n % 3}
+    assert_as_by_brute_force(spark, texts)
+
+
+def test_overlapping_quotes_and_edited_copies_are_cut_to_the_word(spark):
+    draw, source = random.Random(1), words(1500, "source")
+
+    def quote():
+        start = draw.randrange(len(source))
+        return " ".join(source[start : start + draw.randint(10, 120)])
+
+    texts = {n: " ".join(quote() for _ in range(4)) for n in range(0, 80, 2)}
+    texts |= {n: edited(prose(400, 1), *draw.sample(range(400), 4), tag=n) for n in range(1, 40, 2)}
+    assert_as_by_brute_force(spark, texts)
+
+
+def test_short_parts_of_several_documents_make_no_passage(spark):
+    whole = words(100, 1)
+    texts = {n: " ".join(whole[20 * n : 20 * n + 45]) for n in range(4)} | {9: " ".join(whole)}
+    cleaned = remove_repeated_passages(documents(spark, texts.items()))
+    assert_rows(cleaned, [(n, text, 0, 0) for n, text in texts.items()])
+
+
+def test_text_that_repeats_itself_counts_with_its_real_length(spark):
+    assert_as_by_brute_force(spark, {1: "again " * 30, 2: "again " * 900, 3: "again " * 60})
+
+
+def test_a_long_passage_goes_from_a_script_without_blanks(spark):
+    passage, *own = (prose(400, n, "ru").replace(" ", "") for n in range(3))
+    rows = [(1, passage), (2, passage.join(own))]
+    first, second = sorted(remove_repeated_passages(documents(spark, rows)).collect())
+    assert first.text == passage
+    assert second.text.startswith(own[0]) and second.text.endswith(own[1])
+    assert second.removed_bytes > 0.95 * len(passage.encode())
 
 
 def test_odd_rows(spark):
