@@ -7,20 +7,20 @@ begin or end only beside a fork, and there the words are compared to find its ex
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.llm import arrays
 from cohortline.llm.chunking import Chunks
 from cohortline.llm.corpus import DOCUMENT_KEY, broadcast_if_small, keyed_texts
-from cohortline.llm.workers import batched, small_transfers
+from cohortline.llm.workers import batched, brief_shuffles, small_transfers
 from cohortline.sources.storage import Scratch, materialise
 
 _PASSAGES = """struct<
     settled array<struct<start long, end long, copied boolean>>,
     windows array<struct<start long, end long, digest long, size long>>>"""
-_CLEANED = "struct<text string, repeated_bytes long, removed_bytes long>"
+# No text has more bytes.
+_LONGEST = (1 << 31) - 1
 
 
 def _chunk_digests(texts: DataFrame, radius: int) -> DataFrame:
@@ -50,11 +50,13 @@ def _by_document(rows: DataFrame, *fields: str) -> DataFrame:
     return rows.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct(*fields)).alias("marks"))
 
 
-def _unpacked(marks: pa.ListArray, offsets: np.ndarray) -> list[np.ndarray]:
-    """For every mark of a batch the offset of its text, and then each of its fields."""
-    counts = pc.list_value_length(marks).fill_null(0).to_numpy()
-    fields = (field.to_numpy(zero_copy_only=False) for field in marks.flatten().flatten())
-    return [np.repeat(offsets[:-1], counts), *fields]
+def _flags(chunks: Chunks, marks: pa.ListArray) -> np.ndarray:
+    """Which chunks of a batch are shared, which are copied and which are forks."""
+    number, copied, fork = map(np.asarray, marks.flatten().flatten())
+    marked = np.repeat(chunks.offsets[:-1], marks.value_lengths().to_numpy()) + number
+    flags = np.zeros((3, chunks.offsets[-1]), bool)
+    flags[:, marked] = np.ones_like(fork), copied, fork
+    return flags
 
 
 def _passages(texts: DataFrame, min_words: int, radius: int, scratch: Scratch) -> DataFrame:
@@ -62,11 +64,7 @@ def _passages(texts: DataFrame, min_words: int, radius: int, scratch: Scratch) -
 
     def trace(batch: pa.Array, marks: pa.Array) -> pa.Array:
         chunks = Chunks.of(batch, radius)
-        origin, number, is_copied, is_fork = _unpacked(marks, chunks.offsets)
-        shared, copied, forks = np.zeros((3, chunks.offsets[-1]), bool)
-        at = origin + number
-        shared[at], copied[at], forks[at] = True, is_copied, is_fork
-
+        shared, copied, forks = _flags(chunks, marks)
         runs = np.stack(arrays.runs(shared & ~forks, chunks.offsets))
         first, end = chunks.first_words(runs)
         long = end - first >= min_words
@@ -86,28 +84,44 @@ def _passages(texts: DataFrame, min_words: int, radius: int, scratch: Scratch) -
     return scratch.store(marked.select(*DOCUMENT_KEY, traced).select(*DOCUMENT_KEY, "traced.*"))
 
 
-def _repeated_spans(texts: DataFrame, min_words: int, radius: int) -> DataFrame:
-    """By document, spans of bytes that together cover all its long shared passages."""
-    with small_transfers(texts.sparkSession), Scratch() as scratch:
+def _gaps(spans: Column) -> Column:
+    """The stretches of bytes, up to ``_LONGEST``, that lie in none of some overlapping spans."""
+    starts = F.array_prepend(F.sort_array(spans["end"]), 0).alias("start")
+    ends = F.concat(F.sort_array(spans["start"]), F.lit([_LONGEST])).alias("end")
+    return F.filter(F.arrays_zip(starts, ends), lambda gap: gap["start"] < gap["end"])
+
+
+def _bytes_outside(gaps: Column) -> Column:
+    longest = F.lit(_LONGEST).cast("long")
+    return F.aggregate(gaps, longest, lambda left, gap: left - (gap["end"] - gap["start"]))
+
+
+def _text_in(gaps: Column, text: Column) -> Column:
+    def joined(content: Column) -> Column:
+        def part(gap: Column) -> Column:
+            return F.substring(content, gap["start"] + 1, gap["end"] - gap["start"]).cast("string")
+
+        return F.array_join(F.transform(gaps, part), "")
+
+    # As the argument of a function, the text is copied once and not for every gap.
+    return F.transform(F.array(text.cast("binary")), joined)[0]
+
+
+def _cuts(texts: DataFrame, min_words: int, radius: int) -> DataFrame:
+    """For each document with a long shared passage, the ``gaps`` that stay and the totals."""
+    spark, marks = texts.sparkSession, F.col("marks")
+    with small_transfers(spark), brief_shuffles(spark), Scratch() as scratch:
         passages = _passages(texts.where(F.isnotnull("doc_id")), min_words, radius, scratch)
         settled = passages.select(*DOCUMENT_KEY, F.inline("settled"))
         windows = passages.select(*DOCUMENT_KEY, F.inline("windows"))
         confirmed = _shared(windows, ["digest", "size"], scratch).select(settled.columns)
-        return materialise(_by_document(settled.union(confirmed), "start", "end", "copied"))
-
-
-def _cleaned(texts: pa.Array, marks: pa.Array) -> pa.Array:
-    data, offsets = arrays.bytes_of(texts)
-    origin, start, end, copied = _unpacked(marks, offsets)
-    spans = np.stack([start, end]) + origin
-    repeated, removed = (arrays.covered(*some, len(data)) for some in (spans, spans[:, copied]))
-    removed_bytes = arrays.row_sums(removed, offsets)
-    remaining = offsets - arrays.offsets_of(removed_bytes)
-    return arrays.records(
-        text=arrays.from_bytes(data[~removed], remaining, pa.string()),
-        repeated_bytes=arrays.row_sums(repeated, offsets),
-        removed_bytes=removed_bytes,
-    )
+        return materialise(
+            _by_document(settled.union(confirmed), "start", "end", "copied")
+            .withColumn("gaps", _gaps(F.filter(marks, lambda span: span["copied"])))
+            .withColumn("repeated_bytes", _bytes_outside(_gaps(marks)))
+            .withColumn("removed_bytes", _bytes_outside(F.col("gaps")))
+            .drop("marks")
+        )
 
 
 def remove_repeated_passages(
@@ -136,6 +150,9 @@ def remove_repeated_passages(
         document has too) and ``removed_bytes``.
     """
     texts = keyed_texts(docs, id_col, text_col)
-    cleaned = batched(docs.sparkSession, _cleaned, _CLEANED)("text", "marks")
-    marked = texts.join(_repeated_spans(texts, min_words, radius), DOCUMENT_KEY, "left")
-    return marked.select("doc_id", cleaned.alias("cleaned")).select("doc_id", "cleaned.*")
+    cut = F.when(F.col("removed_bytes") > 0, _text_in(F.col("gaps"), F.col("text")))
+    return texts.join(_cuts(texts, min_words, radius), DOCUMENT_KEY, "left").select(
+        "doc_id",
+        F.coalesce(cut, "text").alias("text"),
+        *(F.zeroifnull(total).alias(total) for total in ("repeated_bytes", "removed_bytes")),
+    )

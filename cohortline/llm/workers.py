@@ -5,7 +5,7 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -46,19 +46,30 @@ def share(spark: SparkSession, model: object) -> Broadcast:
 
 
 @contextmanager
-def small_transfers(spark: SparkSession) -> Iterator[None]:
+def _setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def small_transfers(spark: SparkSession) -> AbstractContextManager[None]:
     """Send rows to the workers in small batches during a block.
 
     Both sides hold several copies of a batch outside the Java heap, which adds up to hundreds of
     megabytes per executor at Spark's default size.
     """
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, 4 * BATCH_BYTES)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    return _setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", 4 * BATCH_BYTES)
+
+
+def brief_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free each query's shuffle files when it ends, during a block of stored steps.
+
+    Otherwise they wait for a garbage collection, and the disks may have to hold all steps at once.
+    """
+    return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)
 
 
 def batched(

@@ -2,8 +2,10 @@
 
 import random
 import re
+import time
 from collections import defaultdict
 from itertools import compress
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,7 @@ import pyarrow as pa
 from cohortline.llm import jobs
 from cohortline.llm.chunking import GEAR, Chunks, gear_hashes
 from cohortline.llm.substring_dedup import remove_repeated_passages
+from cohortline.sources.storage import materialise
 from tests.llm.support import AWKWARD_TEXTS, documents, edited, prose, words
 from tests.support import assert_rows
 
@@ -129,5 +132,20 @@ def test_odd_rows(spark):
     assert_rows(cleaned.drop("repeated_bytes"), expected)
 
 
+def test_the_stored_steps_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        paths = map(Path, disk.getAllFiles().mkString("\n").splitlines())
+        return {path for path in paths if path.suffix == ".data"}
+
+    docs = materialise(documents(spark, [(n, prose(20_000, n // 2)) for n in range(6)]))
+    before = shuffle_files()
+    remove_repeated_passages(docs)
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before:
+        assert time.monotonic() < deadline
+
+
 def test_no_documents(no_documents):
     assert remove_repeated_passages(no_documents).collect() == []
