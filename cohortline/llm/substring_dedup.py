@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortline.llm import arrays
 from cohortline.llm.chunking import Chunks
-from cohortline.llm.corpus import DOCUMENT_KEY, broadcast_if_small, keyed_texts
+from cohortline.llm.corpus import DOCUMENT_KEY, keyed_texts
 from cohortline.llm.workers import batched, brief_shuffles, small_transfers
 from cohortline.sources.storage import Scratch, materialise
 
@@ -41,8 +41,7 @@ def _shared(pieces: DataFrame, key: list[str], scratch: Scratch, *traits: Column
     holders = pieces.groupBy(*key).agg(*ends, *traits)
     # Stored, so that adaptive execution may split the join for a key that many documents hold.
     shared = scratch.store(holders.where(F.col("owner") != F.col("last")).drop("last"))
-    found = pieces.join(broadcast_if_small(shared), key)
-    return found.withColumn("copied", F.col("doc_id") != F.col("owner"))
+    return pieces.join(shared, key).withColumn("copied", F.col("doc_id") != F.col("owner"))
 
 
 def _by_document(rows: DataFrame, *fields: str) -> DataFrame:
