@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortline.functions.scores import ITEMS
 from cohortline.operators.rows import day_literal, one_row_each, stack
 from cohortline.operators.survival import joint_log_rank, kaplan_meier, log_rank
 from cohortline.registry import DEFAULT_PERIOD, Period, Registry
@@ -34,7 +35,7 @@ def time_to_milestones(
 
     A milestone that was not reached is censored at the end of the patient's follow-up.
     """
-    registry = Registry(spark, snapshot_dir, period)
+    registry = Registry(spark, snapshot_dir, period).with_stored_answers(*CARE_MILESTONES.values())
     answers = stack(
         [
             registry.nutrition.select(*VISIT_KEYS, *PEG_FLAGS),
@@ -71,7 +72,7 @@ def lost_to_follow_up(
     after_days: int = 180,
 ) -> DataFrame:
     """List the patients not known to be dead who are long unseen, with their last total."""
-    registry = Registry(spark, snapshot_dir, period)
+    registry = Registry(spark, snapshot_dir, period).with_stored_answers(*ITEMS, *PEG_FLAGS)
     last_scores = registry.daily_totals.groupBy("pid").agg(
         F.max_by("alsfrs_total", "fecha_visita").alias("last_total"),
         F.max("fecha_visita").alias("last_scored"),

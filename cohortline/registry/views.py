@@ -105,6 +105,26 @@ class Registry:
         """This snapshot with some of its raw tables replaced."""
         return Registry(self.spark, self.snapshot_dir, self.period, self._tables | dict(tables))
 
+    def with_stored_answers(self, *names: str) -> "Registry":
+        """This snapshot for a job that reads these answers of the visit forms and the spine too.
+
+        Each visit table that has some of them is patched and parsed once, into a scratch table of
+        just its keys and those answers. Curated tables are used as they are.
+        """
+        if self.is_curated:
+            return self
+
+        def stored(forms: DataFrame) -> DataFrame:
+            answers = [name for name in names if name in forms.columns]
+            narrow = forms.select(*curation.VISIT_ORDER, *answers)
+            return materialise(narrow) if answers else narrow
+
+        tables = (partial(stored, forms) for forms in self.visit_forms.values())
+        functional, respiratory, nutrition = together(self.spark, *tables)
+        copy = self.with_tables({})
+        copy.functional, copy.respiratory, copy.nutrition = functional, respiratory, nutrition
+        return copy
+
     def _open_ahead(self, *names: str) -> None:
         if not self.is_curated:
             self.open(*names)

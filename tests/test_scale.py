@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from cohortline.operators.rows import in_year
-from cohortline.plans import form_quality, population, progression, visits
+from cohortline.plans import form_quality, outcomes, population, progression, visits
 from cohortline.plans.curation import curate_functional
 from cohortline.registry import Registry, cohorts
 from cohortline.sources import storage
@@ -139,6 +139,16 @@ def test_both_halves_of_the_identifier_join_share_one_scan_of_visits(spark, smal
     assert len(re.findall(r"FileScan parquet \[[^]]*fecha_visita_esc_val_ela", final_plan)) == 1
 
 
+@pytest.mark.parametrize(
+    ("job", "read_raw"),
+    [(outcomes.time_to_milestones, "esc_val_ela"), (outcomes.lost_to_follow_up, "fun_res")],
+)
+def test_outcome_jobs_parse_no_visit_table_twice(spark, small_snapshot, capsys, job, read_raw):
+    plan = explained(job(spark, small_snapshot), capsys, "formatted")
+    scans = re.findall(r"ReadSchema: .*fecha_visita_(esc_val_ela|fun_res|datos_antro)", plan)
+    assert scans == [read_raw]
+
+
 def test_a_year_filter_reaches_the_scan_of_a_stored_table(spark, small_snapshot, capsys):
     stored = curate_functional(spark, small_snapshot)
     plan = explained(in_year(stored, "fecha_visita", 2022), capsys, "formatted")
