@@ -121,19 +121,19 @@ def in_few_files(rows: DataFrame, max_files: int | None) -> DataFrame:
     return rows.coalesce(max_files) if max_files else rows
 
 
-def store_in(folder: Location, rows: DataFrame) -> DataFrame:
+def store_in(folder: Location, rows: DataFrame, **parquet_options) -> DataFrame:
     """Write rows to an empty folder and read them back."""
-    rows.write.mode("append").parquet(folder.path)
+    rows.write.mode("append").options(**parquet_options).parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, **parquet_options) -> DataFrame:
     """Compute rows once into a scratch table, for a result that is read many times.
 
     This cuts the lineage, survives the loss of any executor, and lets later steps prune columns
     and plan joins by the table's real size.
     """
-    return store_in(scratch_folder(rows.sparkSession), rows)
+    return store_in(scratch_folder(rows.sparkSession), rows, **parquet_options)
 
 
 @contextmanager
