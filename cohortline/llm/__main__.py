@@ -20,6 +20,9 @@ JOBS = (
     jobs.contamination_flags,
     jobs.token_counts,
     jobs.packed_pieces,
+    jobs.tiered_pieces,
+    jobs.token_alignments,
+    jobs.filter_interactions,
 )
 
 

@@ -61,3 +61,53 @@ SELECT doc_id,
 FROM tokens LEFT JOIN counts USING (token)
 GROUP BY doc_id, held_out
 """
+
+# This follows every document through every order, and knows nothing of coalitions or potentials.
+FILTER_INTERACTIONS = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS text,
+           regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+judged AS (
+    SELECT part,
+           concat(CASE WHEN len(words) < 200 THEN 'A' END,
+                  CASE WHEN 100 * len(list_distinct(words)) < 50 * len(words) THEN 'B' END,
+                  CASE WHEN 100 * len(regexp_extract_all(text, '[A-Z]')) > 2 * length(text)
+                       THEN 'C' END,
+                  CASE WHEN regexp_matches(text, '[#$%&*|]') THEN 'D' END,
+                  CASE WHEN doc_id > min(doc_id) OVER (PARTITION BY text) THEN 'E' END) AS failed,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+    FROM texts
+),
+orders AS (
+    WITH RECURSIVE grown (filter_order, letter) AS (
+        SELECT '', unnest(['A', 'B', 'C', 'D', 'E'])
+        UNION ALL
+        SELECT filter_order || letter, unnest(['A', 'B', 'C', 'D', 'E'])
+        FROM grown WHERE NOT contains(filter_order, letter)
+    )
+    SELECT list(DISTINCT filter_order) AS every FROM grown WHERE length(filter_order) = 5
+),
+ordered AS (SELECT *, unnest((SELECT every FROM orders)) AS filter_order FROM judged),
+stepped AS (
+    SELECT *, unnest([1, 2, 3, 4, 5]) AS step,
+           coalesce(list_filter([1, 2, 3, 4, 5], lambda n: contains(failed, filter_order[n]))[1], 6)
+               AS removed_at
+    FROM ordered
+),
+counted AS (
+    SELECT part, filter_order, step,
+           count(*) FILTER (removed_at > step) AS kept,
+           count(*) FILTER (removed_at = step) AS removed,
+           count(*) FILTER (removed_at < step AND contains(failed, filter_order[step])) AS redundant,
+           count(*) FILTER (failed = filter_order[step]) AS unique_fails,
+           count(*) FILTER (removed_at = step AND good) AS good_lost,
+           count(*) FILTER (removed_at = step AND toxic) AS toxic_lost
+    FROM stepped
+    GROUP BY part, filter_order, step
+)
+SELECT *, (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley
+FROM counted
+"""

@@ -6,21 +6,27 @@ The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as ``<na
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortline.llm.alignment import align_tokens, summarise_alignments
 from cohortline.llm.decontamination import flag_contaminated
 from cohortline.llm.exact_dedup import find_exact_duplicates
+from cohortline.llm.filter_audit import audit_filters, judge_documents
 from cohortline.llm.language_id import identify_languages, train_language_identifier
 from cohortline.llm.lm_scoring import score_with_language_model
 from cohortline.llm.near_dedup import find_near_duplicates
 from cohortline.llm.packing import cut_into_pieces, pack_pieces
 from cohortline.llm.quality import score_quality, train_quality_classifier
 from cohortline.llm.substring_dedup import remove_repeated_passages
+from cohortline.llm.tiered_packing import balance_steps, pack_in_tiers
 from cohortline.llm.token_counts import count_tokens
+from cohortline.llm.token_spans import load_aligner
 from cohortline.llm.tokenizing import load_encoder
 from cohortline.llm.url_filter import judge_urls
 from cohortline.operators.rows import small_table
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
+TIERED_END_ID = 1
 CONTEXT_TOKENS = 4096
 QUALITY_THRESHOLD = 0.3
 CLASSIFIER_FOLDS = 5
@@ -35,6 +41,15 @@ URL_RULES = (
     ("net", "/fr/", "block"),
 )
 
+# The audited filters by their letters.
+AUDITED_FILTERS = {
+    "A": "is_short",
+    "B": "is_repetitive",
+    "C": "is_shouting",
+    "D": "has_symbols",
+    "E": "is_copy",
+}
+
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     """One table of a corpus folder."""
@@ -113,3 +128,28 @@ def language_predictions(spark: SparkSession, corpus_dir: str) -> DataFrame:
     docs = read_table(spark, corpus_dir, "documents")
     identifier = train_language_identifier(docs.where(~held_out(CLASSIFIER_FOLDS)))
     return _with_fold(identify_languages(docs, identifier), CLASSIFIER_FOLDS)
+
+
+def tiered_pieces(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Where each piece lies in full windows of up to 2048 tokens, and in which training step."""
+    docs = read_table(spark, corpus_dir, "documents")
+    packed = pack_in_tiers(docs, load_encoder(BYTE_LEVEL_TOKENIZER), end_id=TIERED_END_ID)
+    pieces = packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    scheduled = pieces.join(balance_steps(packed), "sequence_id")
+    return scheduled.select(*pieces.columns, "step", "device")
+
+
+def token_alignments(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    aligner = load_aligner(BYTE_LEVEL_TOKENIZER, COUNTING_TOKENIZER)
+    return summarise_alignments(align_tokens(read_table(spark, corpus_dir, "documents"), aligner))
+
+
+def filter_interactions(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """What five filters remove from each source in every order, good and toxic documents too."""
+    docs, labels = (read_table(spark, corpus_dir, name) for name in ("documents", "labels"))
+    marks = (F.bool_or(F.col(name) == 1).alias(name) for name in ("quality", "toxic"))
+    verdicts = judge_documents(docs).join(labels.groupBy("doc_id").agg(*marks), "doc_id", "left")
+    filters = {letter: F.col(verdict) for letter, verdict in AUDITED_FILTERS.items()}
+    losses = {"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")}
+    return audit_filters(verdicts, filters, losses)

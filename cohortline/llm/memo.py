@@ -1,5 +1,7 @@
 """A map of bounded size from strings to bytes, which is read and filled a column at a time."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,8 +14,8 @@ _BYTES_PER_ENTRY = 16
 class _Shelf:
     """A binary column that grows inside fixed buffers. Its first value is empty."""
 
-    def __init__(self, entries: int):
-        self._data = np.empty(entries * _BYTES_PER_ENTRY, np.uint8)
+    def __init__(self, entries: int, mean_bytes: int):
+        self._data = np.empty(entries * mean_bytes, np.uint8)
         self._offsets = np.zeros(entries + 2, np.int32)
         self.size = 1
 
@@ -39,8 +41,8 @@ class Memo:
     A hash only says where to look. Keys are compared in full, so a wrong value is never returned.
     """
 
-    def __init__(self, entries: int):
-        self._keys, self._values = _Shelf(entries), _Shelf(entries)
+    def __init__(self, entries: int, value_bytes: int = _BYTES_PER_ENTRY):
+        self._keys, self._values = _Shelf(entries, _BYTES_PER_ENTRY), _Shelf(entries, value_bytes)
         self._entry_in_slot = np.zeros(2 * entries, np.int32)
 
     def _slots(self, keys: pa.Array) -> np.ndarray:
@@ -67,3 +69,15 @@ class Memo:
             self._entry_in_slot[self._slots(keys)] = self._keys.size + np.arange(len(keys))
             self._keys.append(keys)
             self._values.append(values)
+
+    def recall(
+        self, keys: pa.Array, compute: Callable[[pa.Array], pa.Array], call_size: int
+    ) -> pa.Array:
+        """The values of distinct keys. Unknown ones are computed, ``call_size`` at a time."""
+        is_known, known = self.find(keys)
+        new_keys = keys.filter(~is_known)
+        calls = (new_keys[at : at + call_size] for at in range(0, len(new_keys), call_size))
+        values = pa.concat_arrays([known, *map(compute, calls)])
+        self.add(new_keys, values[len(known) :])
+        places = np.where(is_known, is_known.cumsum(), len(known) + (~is_known).cumsum()) - 1
+        return values.take(places)

@@ -87,13 +87,7 @@ class Encoder(ABC):
 
     def merge(self, pre_tokens: pa.Array) -> pa.Array:
         """The ids of distinct pre-tokens, as bytes. Only those not met lately reach the library."""
-        is_known, known_ids = self._memo.find(pre_tokens)
-        new = pre_tokens.filter(~is_known)
-        calls = (new[at : at + _CALL_SIZE] for at in range(0, len(new) + 1, _CALL_SIZE))
-        new_ids = pa.concat_arrays(map(self._merge_anew, calls))
-        self._memo.add(new, new_ids)
-        places = np.where(is_known, is_known.cumsum(), len(known_ids) + (~is_known).cumsum()) - 1
-        return pa.concat_arrays([known_ids, new_ids]).take(places)
+        return self._memo.recall(pre_tokens, self._merge_anew, _CALL_SIZE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their offsets."""
