@@ -4,12 +4,19 @@ As in PostgreSQL's CSV, a null is an empty field and an empty string is ``""``.
 backslashes mean nothing, and outer spaces and line breaks inside values are kept.
 """
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-# A file whose values hold line breaks cannot be split between tasks, so files are kept small.
+from cohortline.operators.sizes import bytes_setting, input_bytes
+from cohortline.sources.records import UnsplittableError, read_records
+
+logger = logging.getLogger(__name__)
+
+# Splitting a file between tasks takes a second scan, so written files are kept small.
 ROWS_PER_FILE = 500_000
 
 _DIALECT = {
@@ -36,16 +43,43 @@ def write_delimited(rows: DataFrame, path: str) -> None:
     rows.write.options(**WRITE_OPTIONS).csv(path)
 
 
+def _has_large_file(lines: DataFrame, path: str) -> bool:
+    """Whether some file is larger than what the session gives one task to read."""
+    spark = lines.sparkSession
+    split_bytes = bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
+    if input_bytes(lines) <= split_bytes:
+        return False
+    return not spark.read.format("binaryFile").load(path).where(f"length > {split_bytes}").isEmpty()
+
+
+def _read_in_splits(spark: SparkSession, path: str, header: str, schema: StructType) -> DataFrame:
+    records = read_records(spark, path, header, len(schema))
+    if header.endswith("\r"):
+        records = records.select(F.regexp_replace("line", r"\r\z", "").alias("line"))
+    values = F.from_csv("line", schema.toDDL(), READ_OPTIONS)
+    # As the input of a generator, a record is parsed once however its columns are used.
+    return records.where(F.col("line") != "").select(F.inline(F.array(values)))
+
+
 def read_delimited(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """Read files with a header. Declared columns get their type, and all others are text.
 
     Records may end in the Unix or the Windows way, as the first header shows. A file that ends its
     records in the other way fails the check of its header.
+
+    A large file is read by many tasks. Only if its quotes do not pair up, as when an unquoted value
+    holds an inch mark, is it left to one.
     """
-    first_line = spark.read.text(path, lineSep="\n").first()
-    record_end = "\r\n" if first_line and first_line.value.endswith("\r") else "\n"
+    lines = spark.read.text(path, lineSep="\n")
+    (header,) = lines.first() or [""]
+    record_end = "\r\n" if header.endswith("\r") else "\n"
     reader = spark.read.options(**READ_OPTIONS).option("lineSep", record_end)
     types = {field.name.lower(): field.dataType for field in declared}
-    header = reader.csv(path).columns
-    fields = [StructField(name, types.get(name.lower(), StringType())) for name in header]
-    return reader.schema(StructType(fields)).csv(path)
+    names = reader.csv(path).columns
+    schema = StructType([StructField(n, types.get(n.lower(), StringType())) for n in names])
+    if _has_large_file(lines, path):
+        try:
+            return _read_in_splits(spark, path, header, schema)
+        except UnsplittableError as error:
+            logger.warning("each file of %s is read by one task: %s", path, error)
+    return reader.schema(schema).csv(path)
