@@ -5,7 +5,7 @@ from datetime import date
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -77,7 +77,26 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return rows.groupBy(*keys).agg(F.max_by(values, rank).alias("latest")).select(*keys, "latest.*")
 
 
-def earliest_rows(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """All rows that tie for their key's lowest ``order``; nulls win only if there is no other."""
-    lowest = rows.groupBy(*keys).agg(F.min(order).alias(order))
-    return join_on(rows, lowest, [*keys, order], "semi")
+def earliest_rows(
+    rows: DataFrame, keys: Sequence[str], order: str, n: int = 1, rank_name: str | None = None
+) -> DataFrame:
+    """The ``n`` rows per key that are lowest in ``order``, nulls last, and all that tie with them.
+
+    Ranking the rows themselves would bring all ties of a hot key into one task. So only keys and
+    order values are ranked, of which each task passes on ``n`` per key at most, as Spark does by
+    default for ``n`` up to 1,000. The rows then meet these values in a join that can be split.
+
+    Args:
+        rank_name: a column to add: one more than the number of the key's lower rows.
+    """
+    if n < 1:
+        raise ValueError("n must be at least 1")
+    in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last(order))
+    lowest = (
+        rows.select(*keys, order)
+        .withColumn("_position", F.row_number().over(in_order))
+        .where(F.col("_position") <= n)
+        .groupBy(*keys, order)
+        .agg(F.min("_position").alias(rank_name or "_rank"))
+    )
+    return join_on(rows, lowest, [*keys, order], "inner" if rank_name else "semi")

@@ -1,6 +1,7 @@
 """The general operators, each against a brute-force version on random rows."""
 
 import random
+import re
 from datetime import date, timedelta
 from itertools import pairwise
 from string import ascii_uppercase
@@ -81,6 +82,22 @@ def test_latest_and_earliest_rows(spark):
     assert_rows(earliest_rows(table, ["key"], "n"), [rows[0], rows[1], rows[4]])
 
 
+@pytest.mark.parametrize("n", [1, 2, 7, 2000])
+def test_the_earliest_rows_equal_counting_the_earlier_ones(spark, n):
+    rows = [*random_visits(2), ("few", None, -1, 0, ""), ("few", date(2020, 1, 1), -2, 0, "")]
+    days = [(key, day or date.max) for key, day, *_ in rows]
+    ranks = [1 + sum(key == other and when < day for other, when in days) for key, day in days]
+    expected = [(*row, rank) for row, rank in zip(rows, ranks, strict=True) if rank <= n]
+    table = small_table(spark, rows, VISITS)
+    assert_rows(earliest_rows(table, ["key"], "day", n, "rank"), expected)
+
+
+def test_each_task_limits_its_groups_before_the_earliest_rows_are_ranked(spark, capsys):
+    earliest_rows(small_table(spark, random_visits(2), VISITS), ["key"], "day", 3).explain()
+    limit_below_shuffle = r"Exchange hashpartitioning\(key.*\n.*WindowGroupLimit .*, 3, Partial"
+    assert re.search(limit_below_shuffle, capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("first_block", [1, 40, 1_000_000])
 def test_forward_fill_does_not_depend_on_the_block_size(spark, first_block):
     rows, expected, state = random_visits(1), [], {}
