@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from cohortline.catalog import Job, jobs
 from cohortline.operators.columns import MissingColumnsError
+from cohortline.plans.batch import DamagedOutputError
 from cohortline.registry import Period
 from cohortline.registry.corrections import CorrectionError
 from cohortline.registry.views import SnapshotMismatchError
@@ -18,7 +19,13 @@ from cohortline.streaming.feed import Feed
 
 logger = logging.getLogger("cohortline")
 
-_INPUT_ERRORS = (CorrectionError, FileNotFoundError, MissingColumnsError, SnapshotMismatchError)
+_DATA_ERRORS = (
+    CorrectionError,
+    DamagedOutputError,
+    FileNotFoundError,
+    MissingColumnsError,
+    SnapshotMismatchError,
+)
 
 # Settings that several jobs take as one object, and how each of their fields is read.
 _SETTINGS = {
@@ -74,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run the job that the arguments name; the exit status is 1 if the input is at fault."""
+    """Run the job that the arguments name; the exit status is 1 if the data is at fault."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
@@ -85,7 +92,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"cohortline {job.__name__}").getOrCreate()
     try:
         result = job(spark, arguments.snapshot_dir, **options)
-    except _INPUT_ERRORS as error:
+    except _DATA_ERRORS as error:
         logger.error("%s", error)
         return 1
     stored = Store(spark, arguments.output_dir).write(f"results/{job.__name__}", result)

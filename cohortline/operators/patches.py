@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.operators.columns import column, quoted
-from cohortline.operators.joins import join_on
+from cohortline.operators.places import PLACE, join_in_place
 from cohortline.operators.rows import latest_rows
 
 _NEW_VALUES = "_new_values"
@@ -35,12 +35,14 @@ def patch_cells(rows: DataFrame, patches: DataFrame, fields: Sequence[str]) -> D
     """Overwrite cells of ``fields``, also with null, in every row that has a patch's id.
 
     All patches of an id are gathered in one map, with at most one entry per field, so one join
-    applies them all and no row is added or lost. ``rows`` may be a stream.
+    applies them all and no row is added or lost. ``rows`` may be a stream. If they are stored in
+    buckets by id, only the patches are shuffled, however many there are.
     """
     entries = F.map_from_entries(F.collect_list(F.struct("field", "new_value")))
     by_id = winning_patches(patches, fields).groupBy("id").agg(entries.alias(_NEW_VALUES))
-    return join_on(rows, by_id, ["id"]).select(
-        *(_patched(name) if name in fields else quoted(name) for name in rows.columns)
+    names = [name for name in rows.columns if name != PLACE]
+    return join_in_place(rows, by_id, ["id"]).select(
+        *(_patched(name) if name in fields else quoted(name) for name in names)
     )
 
 
@@ -48,6 +50,6 @@ def patch_trail(rows: DataFrame, patches: DataFrame, fields: Sequence[str]) -> D
     """One row per cell that ``patch_cells`` overwrites: its ``row_no``, old and new value."""
     position = F.array_position(F.lit(list(fields)), F.col("field")).cast("int")
     old_value = F.element_at(F.array(*map(quoted, fields)), position)
-    return join_on(rows, winning_patches(patches, fields), ["id"], "inner").select(
+    return join_in_place(rows, winning_patches(patches, fields), ["id"], "inner").select(
         "row_no", "field", "patch_no", old_value.alias("old_value"), "new_value"
     )

@@ -7,7 +7,7 @@ from cohortline.concurrency import for_each
 from cohortline.functions.parsing import read_date, read_timestamp_day
 from cohortline.functions.text import first_label
 from cohortline.operators.columns import rename_columns
-from cohortline.operators.joins import join_on, only_keys, without_keys
+from cohortline.operators.joins import join_on, without_keys
 from cohortline.operators.patches import patch_trail
 from cohortline.operators.rows import small_table, stack, stack_labelled
 from cohortline.registry import DEFAULT_PERIOD, Period, Registry, curation
@@ -15,11 +15,12 @@ from cohortline.registry.corrections import (
     CorrectionError,
     check_corrections,
     check_patches,
+    folders_holding,
     publish_corrected,
     report_failures,
 )
 from cohortline.registry.forms import FORMS, PATCHED_FORMS
-from cohortline.sources.storage import Location, materialise
+from cohortline.sources.storage import materialise
 from cohortline.sources.tables import Store
 
 _YEAR_FIRST = r"\A *(\d{4})-(\d\d?)-(\d\d?)"
@@ -53,8 +54,9 @@ def apply_patches(
     patches = registry.raw("patches")
     outputs, trails = {}, {}
     for form in PATCHED_FORMS:
-        raw = registry.raw(form.table)
-        keyless = rename_columns(curation.rejected_visit_forms(raw, form), form.renames)
+        (raw,) = registry.open_in_place(form.table)
+        rejected = curation.rejected_visit_forms(registry.raw(form.table), form)
+        keyless = rename_columns(rejected, form.renames)
         patched = curation.patched_forms(raw, form, patches)
         outputs[f"patched/{form.table}"] = stack([patched, keyless.drop("reason")])
         keyed, fields = curation.keyed_forms(raw, form), curation.patchable_fields(raw, form)
@@ -146,16 +148,6 @@ def _purge_counts(before: DataFrame, after: DataFrame, pids: DataFrame) -> DataF
     )
 
 
-def _folders_holding(pids: DataFrame, tables: list[Location]) -> list[str]:
-    """The version folders, outdated and unfinished ones too, that hold one of ``pids``."""
-    files = [file for table in tables for file in table.files() if file.endswith(".parquet")]
-    # A file that a killed task left without its footer cannot be read by anyone.
-    reader = pids.sparkSession.read.schema("pid string").option("ignoreCorruptFiles", True)
-    folder = F.regexp_replace("_metadata.file_path", r"(/_temporary/.*|/[^/]*)\z", "")
-    on_disk = reader.parquet(*files).select("pid", folder.alias("folder"))
-    return sorted(row.folder for row in only_keys(on_disk, pids).drop("pid").distinct().collect())
-
-
 def purge_excluded_patients(
     spark: SparkSession, snapshot_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -186,6 +178,6 @@ def purge_excluded_patients(
     names = small_table(spark, [(name,) for name in tables], "form_table string")
     counts = names.join(_purge_counts(keys(before), keys(after), pids), "form_table", "left")
     report = store.write("purge_report", counts.fillna(0))
-    if folders := _folders_holding(pids, [table.folder for table in tables.values()]):
+    if folders := folders_holding(pids, [table.folder for table in tables.values()]):
         raise CorrectionError(f"excluded patients remain in {', '.join(folders)}")
     return report

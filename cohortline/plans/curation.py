@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortline.concurrency import for_each
 from cohortline.operators.joins import only_keys
 from cohortline.operators.rows import stack_labelled
-from cohortline.registry import Registry
+from cohortline.registry import Registry, curation
 from cohortline.registry.corrections import check_exclusions, check_patches, publish_corrected
 from cohortline.registry.curation import (
     VISIT_KEYS,
@@ -15,6 +15,7 @@ from cohortline.registry.curation import (
     rejected_visit_forms,
 )
 from cohortline.registry.forms import CLINICAL, NUTRITION, RESPIRATORY, VISIT_FORMS
+from cohortline.registry.layout import BUCKETS
 from cohortline.sources.tables import Store
 
 
@@ -80,6 +81,31 @@ def curate_respiratory(
     )
 
 
+def repatch_stored_forms(
+    spark: SparkSession, snapshot_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Curate the nutrition and respiratory forms again after the patch list has changed.
+
+    The first run on a snapshot stores both raw tables in buckets by form id. From then on only the
+    patches are shuffled, however long their list grows. Publishes both curated tables, unsorted,
+    under ``repatched/``, and returns their keys and main columns.
+    """
+    registry, store = Registry(spark, snapshot_dir), Store(spark, output_dir)
+    curate = {RESPIRATORY.table: curation.respiratory, NUTRITION.table: curation.nutrition}
+    patches = registry.raw("patches")
+
+    def repatch(name: str) -> DataFrame:
+        forms = store.table(f"forms_by_id/{name}", BUCKETS[name])
+        origin = {"inputs": registry.fingerprint(name)}
+        if forms.properties() != origin:
+            forms.write(registry.raw(name), properties=origin)
+        return store.write(f"repatched/{name}", curate[name](forms.read_in_place(), patches))
+
+    curated = stack_labelled("form_table", for_each(spark, curate, repatch))
+    shown = ("pcf", "portador_vmni", "peso", "portador_peg")
+    return curated.select("form_table", "row_no", *VISIT_KEYS, *shown)
+
+
 def curate_functional(
     spark: SparkSession, snapshot_dir: str, output_dir: str | None = None
 ) -> DataFrame:

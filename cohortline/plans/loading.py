@@ -9,6 +9,7 @@ from cohortline.concurrency import for_each
 from cohortline.operators.columns import quoted
 from cohortline.operators.rows import small_table, stack_labelled
 from cohortline.registry import DEFAULT_PERIOD, Period, Registry
+from cohortline.registry.layout import BUCKETS
 from cohortline.sources.schemas import FORM_SCHEMAS, SNAPSHOT_TABLES
 from cohortline.sources.tables import Store
 
@@ -30,10 +31,17 @@ def for_every_field(counts: DataFrame, tables: Mapping[str, DataFrame]) -> DataF
 
 
 def store_raw_tables(source: Registry, names: Sequence[str], store: Store) -> dict[str, DataFrame]:
-    """Publish raw tables under the snapshot's date, once all have been found with their columns."""
+    """Publish raw tables under the snapshot's date, once all have been found with their columns.
+
+    The forms that patches apply to are stored in buckets by id, so no later job moves them for it.
+    """
     source.open(*names)
-    day = source.period.snapshot
-    return for_each(source.spark, names, lambda t: store.write(f"{day}/{t}", source.raw(t)))
+
+    def publish(name: str) -> DataFrame:
+        table = store.table(f"{source.period.snapshot}/{name}", BUCKETS.get(name))
+        return table.write(source.raw(name))
+
+    return for_each(source.spark, names, publish)
 
 
 def load_registry_snapshot(

@@ -21,10 +21,11 @@ from cohortline.sources.tables import Store, VersionedTable
 
 # Scored rows are replaced by assessment, which spreads a catch-all patient's over many tasks.
 _SCORE_KEY = ("pid", "functional_row_no")
+_SHOWN_SCORES = (*PAIR_KEYS, *curation.VISIT_KEYS, *PEG_FLAGS, *SCORES, "kings_c", "mitos")
 
 
 def merge_changes(table: VersionedTable, changes: DataFrame) -> None:
-    """Merge a batch of changes, reading only their forms' parts and writing what they alter."""
+    """Merge a batch of changes, reading only their forms' pages and writing what they alter."""
     stored = table.lookup(changes.select("row_no"))
     table.replace(change_log.unmerged_changes(stored, changes), ["row_no"])
 
@@ -153,18 +154,35 @@ class _StoredScores:
                 self.scores.write(score_visits(*everybody, regions), properties=state)
 
 
+def _current_scores(registry: Registry, store: Store) -> VersionedTable:
+    stored = _StoredScores(registry, store)
+    stored.start()
+    stored.refresh(registry.raw(UPDATES))
+    return stored.scores
+
+
 def incremental_rescore(
     spark: SparkSession, snapshot_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Refresh the stored scored visits after forms change, redoing only the patients concerned.
 
     The snapshot is curated and scored first if the output folder has no scores of it yet. After
-    that a refresh reads the change log and the stored parts of the touched patients, and no raw
+    that a refresh reads the change log and the stored pages of the touched patients, and no raw
     form. It is published in one step and can be repeated.
     """
+    scores = _current_scores(Registry(spark, snapshot_dir), Store(spark, output_dir))
+    return scores.read().select(*_SHOWN_SCORES)
+
+
+def changed_patient_histories(
+    spark: SparkSession, snapshot_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Give, for review, all scored visits of the patients named in the latest snapshot's changes.
+
+    They are looked up in the table that ``incremental_rescore`` keeps, which is first made or
+    refreshed if need be. The lookup reads about one page per patient, whatever the table's size.
+    """
     registry = Registry(spark, snapshot_dir)
-    stored = _StoredScores(registry, Store(spark, output_dir))
-    stored.start()
-    stored.refresh(registry.raw(UPDATES))
-    shown = (*PAIR_KEYS, *curation.VISIT_KEYS, *PEG_FLAGS, *SCORES, "kings_c", "mitos")
-    return stored.scores.read().select(*shown)
+    scores, changes = _current_scores(registry, Store(spark, output_dir)), registry.raw(UPDATES)
+    latest = only_keys(changes, changes.agg(F.max("snapshot_date").alias("snapshot_date")))
+    return scores.lookup(latest.select("pid").dropna()).select(*_SHOWN_SCORES)

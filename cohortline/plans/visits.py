@@ -8,7 +8,7 @@ from cohortline.operators.carry import attach_nearest, forward_fill
 from cohortline.operators.rows import earliest_rows
 from cohortline.registry import DEFAULT_PERIOD, Period, Registry
 from cohortline.registry.curation import VISIT_KEYS
-from cohortline.registry.timeline import PAIR_KEYS, PAIR_ORDER, full_timeline
+from cohortline.registry.timeline import PAIR_KEYS, PAIR_ORDER, full_timeline, pair_sort_keys
 from cohortline.sources.tables import Store
 
 # Adult heights in centimetres. Forms also hold zeros and heights in metres.
@@ -38,8 +38,9 @@ def scored_visits(
     An assessment appears once per nutrition form of its day. Until a patient's tube state is known
     there is no telling which cutting item applies, so fine motor score and total are null.
     """
-    scored = Registry(spark, snapshot_dir).scored_visits.drop("kings_visit")
-    return Store(spark, output_dir).write("scored_visits", scored, sort_by=PAIR_ORDER)
+    registry, store = Registry(spark, snapshot_dir), Store(spark, output_dir)
+    scored, keys = registry.scored_visits.drop("kings_visit"), pair_sort_keys(registry.functional)
+    return store.write("scored_visits", scored, sort_by=PAIR_ORDER, sort_keys=keys)
 
 
 def kings_stage(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -80,6 +81,17 @@ def first_assessments(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return baseline.select("row_no", *VISIT_KEYS, *scores.ITEMS, stage)
 
 
+def earliest_assessments(spark: SparkSession, snapshot_dir: str, *, n: int = 3) -> DataFrame:
+    """Give each patient's run-in: their ``n`` earliest assessments, ranked by date, with MiToS.
+
+    Assessments of one day share a rank and stay together, so a patient can have more than ``n``.
+    Undated ones rank last.
+    """
+    assessments = Registry(spark, snapshot_dir).functional
+    staged = assessments.select("row_no", *VISIT_KEYS, scores.mitos_stage().alias("mitos"))
+    return earliest_rows(staged, ["pid"], "fecha_visita", n, "visit_rank")
+
+
 def bmi_backfill(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Complete the body mass index of nutrition visits with the patient's last known height.
 

@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 
 from cohortline.concurrency import for_each
 from cohortline.operators.rows import one_row_each, small_table, stack_labelled
-from cohortline.plans.batch import publish_registry
+from cohortline.plans.batch import as_curated, publish_registry
 from cohortline.plans.form_quality import chronology_violations
 from cohortline.plans.loading import store_raw_tables
 from cohortline.plans.outcomes import survival_by_onset
 from cohortline.plans.progression import fit_slopes
 from cohortline.plans.reports import export_report
 from cohortline.registry import DEFAULT_PERIOD, Period, Registry, cohorts
+from cohortline.registry.scoring import score_visits
 from cohortline.registry.views import CURATED_TABLES
 from cohortline.sources.schemas import SNAPSHOT_TABLES
 from cohortline.sources.tables import Store
 
-_RETURNED_REPORTS = ("diagnosed_cohort", "first_visit_cohort", "kennedy_visits_report")
-
 
 def source_to_reports(
     spark: SparkSession,
@@ -44,7 +43,7 @@ def source_to_reports(
     curated = map(store.read, ("curate_clinical", "visit_spine", "curate_patients"))
     export_report(store, "ame_visits_report", cohorts.ame_visits(*curated), year)
     columns = ("pid", "nhc", "cip", "report_date")
-    reports = {name: store.read(f"{name}_{year}").toDF(*columns) for name in _RETURNED_REPORTS}
+    reports = {n: store.read(f"{n}_{year}").toDF(*columns) for n in cohorts.STANDARD_REPORTS}
     return stack_labelled("report", reports)
 
 
@@ -135,8 +134,21 @@ def reports_from_curated(
     curated into ``output_dir/curated`` for later runs to reuse. Returns, for every field of the
     eight outputs, its rows, nulls, distinct values and a control total.
     """
-    source, folder = Registry(spark, snapshot_dir, period), Store(spark, output_dir).folder.path
-    curated_dir = snapshot_dir if source.is_curated else f"{folder}/curated"
-    if not source.is_curated:
-        publish_registry(source, Store(spark, curated_dir))
-    return _field_totals(spark, publish_from_curated(spark, curated_dir, folder, year, period))
+    store = Store(spark, output_dir)
+    curated_dir = as_curated(Registry(spark, snapshot_dir, period), store).snapshot_dir
+    outputs = publish_from_curated(spark, curated_dir, store.folder.path, year, period)
+    return _field_totals(spark, outputs)
+
+
+def rescore_curated_visits(
+    spark: SparkSession, snapshot_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Score the stored curated assessments anew, as after a change to a scoring rule.
+
+    The assessments stay in their buckets and only the narrow ledger of tube states is shuffled, so
+    the rows come in no order. ``snapshot_dir`` is the output of ``run_registry_batch``, or a raw
+    snapshot, which is then first curated into ``output_dir/curated``.
+    """
+    curated = as_curated(Registry(spark, snapshot_dir), Store(spark, output_dir))
+    inputs = curated.functional_in_place, curated.nutrition, curated.table_wide_regions
+    return score_visits(*inputs).drop("kings_visit")

@@ -23,6 +23,7 @@ from cohortline.operators.columns import (
 )
 from cohortline.operators.joins import without_keys
 from cohortline.operators.patches import patch_cells
+from cohortline.operators.places import PLACE
 from cohortline.operators.rows import all_null
 from cohortline.registry import vocabulary
 from cohortline.registry.forms import (
@@ -89,7 +90,8 @@ def keyed_forms(raw: DataFrame, form: Form) -> DataFrame:
 
 def patchable_fields(raw: DataFrame, form: Form) -> list[str]:
     """The curated names of the source columns that a patch may overwrite."""
-    return [form.renames.get(name, name) for name in raw.columns if name not in ("row_no", "id")]
+    fixed = ("row_no", "id", PLACE)
+    return [form.renames.get(name, name) for name in raw.columns if name not in fixed]
 
 
 def patches_of(patches: DataFrame, form: Form) -> DataFrame:

@@ -1,16 +1,24 @@
-"""How tables that are kept up to date are divided, so that a change opens few of their files."""
+"""How stored tables are divided, so that a change reads little and a join moves little."""
 
-from cohortline.registry.forms import FUNCTIONAL, VISIT_FORMS
+from cohortline.registry.curation import VISIT_KEYS
+from cohortline.registry.forms import FUNCTIONAL, PATCHED_FORMS, VISIT_FORMS
 from cohortline.registry.views import Registry
-from cohortline.sources.tables import Parts
+from cohortline.sources.layouts import Buckets, Parts
 
 # Forms entered around the same time tend to change together, so such runs share a part.
 FORMS_PER_RUN = 1024
 
+# The wide tables that are stored in buckets: raw forms meet their patches by id, and assessments
+# their tube states by patient and day.
+BUCKETS = {
+    **{form.table: Buckets(["id"]) for form in PATCHED_FORMS},
+    "curate_functional": Buckets(VISIT_KEYS),
+}
+
 
 def by_form(registry: Registry) -> Parts:
     """Parts for a table that is looked up by the ``row_no`` of assessments."""
-    return Parts.hashed(f"row_no div {FORMS_PER_RUN}", registry.size(FUNCTIONAL.table))
+    return Parts.hashed_in_runs("row_no", FORMS_PER_RUN, registry.size(FUNCTIONAL.table))
 
 
 def by_patient(registry: Registry, *further_keys: str) -> Parts:

@@ -3,7 +3,8 @@
 On a patient-day every assessment is paired with every nutrition form. The pairs are ordered by
 date (undated last), assessment and nutrition form, and each flag is its last non-null answer up to
 the pair. Rather than sort all pairs of a patient in one task, the states are worked out on a
-narrow ledger of days and nutrition forms, which the wide assessments then join once.
+narrow ledger of days and nutrition forms, which the wide assessments then join once. If they are
+stored in buckets, the ledger comes to them and they are not shuffled at all.
 """
 
 from collections.abc import Sequence
@@ -23,6 +24,7 @@ from cohortline.operators.carry import (
 )
 from cohortline.operators.columns import move_columns
 from cohortline.operators.joins import join_on
+from cohortline.operators.places import join_in_place, unless_crowded
 from cohortline.operators.rows import stack
 from cohortline.registry.curation import VISIT_KEYS
 from cohortline.sources.storage import materialise
@@ -56,6 +58,11 @@ def peg_answers(nutrition: DataFrame) -> DataFrame:
     return nutrition.select("row_no", *VISIT_KEYS, *PEG_FLAGS)
 
 
+def pair_sort_keys(functional: DataFrame) -> DataFrame:
+    """The first columns of ``PAIR_ORDER``, spread as in the pairs but at the cost of a scan."""
+    return functional.select(*VISIT_KEYS, F.col("row_no").alias("functional_row_no"))
+
+
 def _openings(assessments: DataFrame, answers: DataFrame, others: Sequence[DataFrame]) -> DataFrame:
     """The states at the start of each block of nutrition forms, and of each day without any."""
     firsts = assessments.select(*VISIT_KEYS, F.col("functional_row_no").alias(_FIRST_ASSESSMENT))
@@ -116,11 +123,15 @@ def _settle_flags(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns(flags).drop(BLOCK, _FIRST_ASSESSMENT, *_LATER.values())
 
 
+def _assessments(functional: DataFrame, nutrition: DataFrame) -> DataFrame:
+    return unless_crowded(functional, nutrition).withColumnRenamed("row_no", "functional_row_no")
+
+
 def assessments_with_peg_state(functional: DataFrame, nutrition: DataFrame) -> DataFrame:
     """Every assessment, once per same-day nutrition form or once alone, with the carried flags."""
-    assessments = functional.withColumnRenamed("row_no", "functional_row_no")
+    assessments = _assessments(functional, nutrition)
     ledger = _ledger(assessments, nutrition)
-    pairs = _settle_flags(join_on(assessments, ledger, VISIT_KEYS, "inner"))
+    pairs = _settle_flags(join_in_place(assessments, ledger, VISIT_KEYS, "inner"))
     return move_columns(move_columns(pairs, PAIR_KEYS), PEG_FLAGS, after="fecha_visita")
 
 
@@ -129,10 +140,10 @@ def assessments_by_peg_state(functional: DataFrame, nutrition: DataFrame) -> Dat
 
     This is all that an aggregate needs, and stays linear on a day with many forms of both kinds.
     """
-    assessments = functional.withColumnRenamed("row_no", "functional_row_no")
+    assessments = _assessments(functional, nutrition)
     ledger = _ledger(assessments, nutrition).drop("nutrition_row_no")
     states = ledger.groupBy(*ledger.columns).agg(F.count("*").alias("n_pairs"))
-    return _settle_flags(join_on(assessments, states, VISIT_KEYS, "inner"))
+    return _settle_flags(join_in_place(assessments, states, VISIT_KEYS, "inner"))
 
 
 def full_timeline(

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from cohortline.concurrency import for_each, together
 from cohortline.functions.scores import kings_stage
 from cohortline.operators.columns import move_columns
+from cohortline.operators.places import without_places
 from cohortline.registry import curation, scoring, timeline
 from cohortline.registry.forms import CLINICAL, FUNCTIONAL, NUTRITION, PATIENTS, RESPIRATORY
 from cohortline.registry.period import DEFAULT_PERIOD, Period
 from cohortline.registry.summary import summarise_patients
 from cohortline.sources.schemas import FORM_SCHEMAS, SNAPSHOT_TABLES
-from cohortline.sources.snapshot import is_database, locate_table, read_table
+from cohortline.sources.snapshot import is_database, locate_table, read_in_place
 from cohortline.sources.storage import Location, materialise
 from cohortline.sources.tables import Store
 
@@ -81,8 +82,8 @@ class Registry:
         names = self.table_names
         return names.isdisjoint(FORM_SCHEMAS) and not names.isdisjoint(CURATED_TABLES)
 
-    def curated(self, name: str) -> DataFrame:
-        """One stored curated table.
+    def curated(self, name: str, *, in_place: bool = False) -> DataFrame:
+        """One stored curated table; if ``in_place``, with the places of its buckets.
 
         Raises:
             FileNotFoundError: if it is missing or was never finished.
@@ -92,15 +93,19 @@ class Registry:
         self._origins |= {table.properties().get("inputs")} - {None}
         if len(self._origins) > 1:
             raise SnapshotMismatchError(f"the run that wrote {self.snapshot_dir} is unfinished")
-        return table.read()
+        return table.read_in_place() if in_place else table.read()
 
-    def open(self, *names: str) -> list[DataFrame]:
-        """These raw tables. Each takes a small job to check its columns; the jobs run together."""
+    def open_in_place(self, *names: str) -> list[DataFrame]:
+        """Like ``open``, for patching: tables that were loaded into buckets have their places."""
         unopened = [name for name in names if name not in self._tables]
-        read = partial(read_table, self.spark, self.snapshot_dir)
+        read = partial(read_in_place, self.spark, self.snapshot_dir)
         self._tables |= for_each(self.spark, unopened, read)
         return [self._tables[name] for name in names]
 
+    def open(self, *names: str) -> list[DataFrame]:
+        """These raw tables. Each takes a small job to check its columns; the jobs run together."""
+        return list(map(without_places, self.open_in_place(*names)))
+
     def with_tables(self, tables: Mapping[str, DataFrame]) -> "Registry":
         """This snapshot with some of its raw tables replaced."""
         return Registry(self.spark, self.snapshot_dir, self.period, self._tables | dict(tables))
@@ -161,18 +166,25 @@ class Registry:
     @_stored_as("curate_nutrition")
     def nutrition(self) -> DataFrame:
         """Curated nutrition forms."""
-        return curation.nutrition(*self.open(NUTRITION.table, "patches"))
+        return curation.nutrition(*self.open_in_place(NUTRITION.table, "patches"))
 
     @_stored_as("curate_respiratory")
     def respiratory(self) -> DataFrame:
         """Curated respiratory forms."""
-        return curation.respiratory(*self.open(RESPIRATORY.table, "patches"))
+        return curation.respiratory(*self.open_in_place(RESPIRATORY.table, "patches"))
 
     @_stored_as("curate_functional")
     def functional(self) -> DataFrame:
         """Curated assessments."""
         return curation.functional(self.raw(FUNCTIONAL.table))
 
+    @cached_property
+    def functional_in_place(self) -> DataFrame:
+        """The assessments for scoring: stored ones have their places, and so are not shuffled."""
+        if self.is_curated:
+            return self.curated("curate_functional", in_place=True)
+        return self.functional
+
     @cached_property
     def visit_forms(self) -> dict[str, DataFrame]:
         """The three curated visit tables, by the name of their raw table."""
@@ -213,7 +225,7 @@ class Registry:
     def counted_scores(self) -> DataFrame:
         """The scored visits without ``kings_c``; a row stands for ``n_pairs`` equal ones."""
         self._open_ahead(FUNCTIONAL.table, NUTRITION.table, "patches")
-        pairs = timeline.assessments_by_peg_state(self.functional, self.nutrition)
+        pairs = timeline.assessments_by_peg_state(self.functional_in_place, self.nutrition)
         return scoring.with_scores(pairs)
 
     @cached_property

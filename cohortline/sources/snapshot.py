@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.operators.columns import column, require_columns
+from cohortline.operators.places import PLACE, without_places
 from cohortline.sources.delimited import read_delimited
 from cohortline.sources.schemas import SCHEMAS
 from cohortline.sources.storage import Location
@@ -43,21 +44,31 @@ def is_database(snapshot_dir: str) -> bool:
     return str(snapshot_dir).startswith("jdbc:")
 
 
-def read_as_stored(spark: SparkSession, snapshot_dir: str, table: str) -> DataFrame:
-    """Read one table of a snapshot folder with the names and types that its files have."""
+def _read_files(spark: SparkSession, snapshot_dir: str, table: str) -> DataFrame:
     location = locate_table(spark, snapshot_dir, table)
     if location.path.endswith(".parquet"):
         return spark.read.parquet(location.path)
     if location.path.endswith(".csv"):
         return read_delimited(spark, location.path, SCHEMAS[table])
-    return VersionedTable(location).read()
+    return VersionedTable(location).read_in_place()
 
 
-def read_table(spark: SparkSession, snapshot_dir: str, table: str) -> DataFrame:
-    """Read one raw table from a snapshot folder or a JDBC URL, and check its columns."""
+def read_as_stored(spark: SparkSession, snapshot_dir: str, table: str) -> DataFrame:
+    """Read one table of a snapshot folder with the names and types that its files have."""
+    return without_places(_read_files(spark, snapshot_dir, table))
+
+
+def read_in_place(spark: SparkSession, snapshot_dir: str, table: str) -> DataFrame:
+    """Like ``read_table``, but a table that was checked and loaded into buckets has its places."""
     if is_database(snapshot_dir):
         return read_database_table(spark, snapshot_dir, table)
-    return conform(read_as_stored(spark, snapshot_dir, table), table)
+    rows = _read_files(spark, snapshot_dir, table)
+    return rows if PLACE in rows.columns else conform(rows, table)
+
+
+def read_table(spark: SparkSession, snapshot_dir: str, table: str) -> DataFrame:
+    """Read one raw table from a snapshot folder or a JDBC URL, and check its columns."""
+    return without_places(read_in_place(spark, snapshot_dir, table))
 
 
 def read_database_table(

@@ -4,9 +4,13 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_own_folders: dict[str, "OwnFolder"] = {}
+_open_stage: ContextVar[ExitStack | None] = ContextVar("open_stage", default=None)
+
 
 class Location:
     """A file or folder on the cluster's storage, such as HDFS or an object store."""
@@ -21,6 +25,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    def full_path(self) -> str:
+        """The absolute path with its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
@@ -71,6 +79,17 @@ class Location:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self.path)
 
+    def move_to(self, target: "Location") -> None:
+        """Give this folder a path on the same storage at which nothing lies yet."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(target.path)
+        _own_folders.pop(self.path, None)
+
+    def if_own(self) -> "OwnFolder | None":
+        """This folder as one that may be removed, if this process made it."""
+        return _own_folders.get(self.path)
+
     def new_folder(self, name: str) -> "OwnFolder":
         """Make a folder inside this one, which must not exist yet."""
         return OwnFolder(self.spark, f"{self.path}/{name}")
@@ -84,11 +103,13 @@ class OwnFolder(Location):
         if self.exists():
             raise FileExistsError(self.path)
         self._files.mkdirs(self._path)
+        _own_folders[self.path] = self
 
     def remove(self) -> None:
         """Remove the folder and its content."""
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
+        _own_folders.pop(self.path, None)
 
     def remove_at_exit(self) -> None:
         """Remove the folder and its content when the application ends."""
@@ -133,7 +154,18 @@ def materialise(rows: DataFrame, **parquet_options) -> DataFrame:
     This cuts the lineage, survives the loss of any executor, and lets later steps prune columns
     and plan joins by the table's real size.
     """
-    return store_in(scratch_folder(rows.sparkSession), rows, **parquet_options)
+    folder = scratch_folder(rows.sparkSession)
+    if stage := _open_stage.get():
+        stage.callback(folder.remove)
+    return store_in(folder, rows, **parquet_options)
+
+
+@contextmanager
+def scratch_stage() -> Iterator[None]:
+    """A block at whose end the tables go that ``materialise`` has made in it, in this thread."""
+    with ExitStack() as stage:
+        stage.callback(_open_stage.reset, _open_stage.set(stage))
+        yield
 
 
 @contextmanager

@@ -8,57 +8,58 @@ writer at a time. On a cluster with a transactional table format, this is the mo
 
 import json
 import logging
-import math
 import re
 from collections.abc import Collection, Mapping, Sequence
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cohortline.operators.joins import join_on, only_keys
-from cohortline.operators.rows import no_rows, sort_rows, stack
+from cohortline.operators.places import without_places
+from cohortline.operators.rows import no_rows, stack
 from cohortline.sources import delimited
-from cohortline.sources.storage import Location, OwnFolder, Scratch, scratch_folder
+from cohortline.sources.buckets import bucket_count, read_buckets
+from cohortline.sources.layouts import Buckets, Parts, write_files
+from cohortline.sources.skipping import KEY_HASH, Scan
+from cohortline.sources.storage import Location, scratch_folder
 
 logger = logging.getLogger(__name__)
 
 MAX_AMENDMENTS = 12
 # Amendments are folded into the whole table once they reach this share of its bytes.
 REWRITE_SHARE = 0.25
-PART_BYTES = 256 << 20
-FEWEST_PARTS = 8
 
 _MANIFEST = "_version.json"
 _VERSION_NAME = re.compile(r"v\d{6,}")
 _LAYER, _TOP_LAYER, _CLEARED = "_layer", "_top_layer", "_cleared"
 
 
-class Parts(NamedTuple):
-    """A division of a table into folders ``name=value``, by a whole-numbered SQL expression."""
+def _parts_of(manifest: dict) -> Parts | None:
+    return Parts(*manifest["parts"]) if manifest["parts"] else None
 
-    name: str
-    expression: str
 
-    @classmethod
-    def hashed(cls, by: str, table_bytes: int) -> "Parts":
-        """Even parts by the hash of some SQL expressions, as many as suit a table of this size."""
-        count = max(math.ceil(table_bytes / PART_BYTES), FEWEST_PARTS)
-        return cls("hash_part", f"pmod(xxhash64({by}), {count})")
+def _total(manifest: dict, figure: str) -> int:
+    return sum(layer[figure] for layer in manifest["observed"].values())
+
+
+def _layer_number(manifest: dict) -> Column:
+    """The number of the version folder from which a row is read."""
+    own_path = F.substring_index("_metadata.file_path", "/", -3 if manifest["parts"] else -2)
+    return F.ltrim(F.substring_index(own_path, "/", 1), F.lit("v")).cast("long")
 
 
 class VersionedTable:
     """A stored table that is written whole, amended key by key, or appended to.
 
     Args:
-        parts: how to divide the table when it is written whole. Rows with the same key must fall
-            in the same part. A stored table keeps the division that it has.
+        layout: how to divide the table when it is written whole. Rows with the same key must fall
+            in the same part. Hashed parts multiply as the table grows. A table in buckets can only
+            be written whole.
     """
 
-    def __init__(self, folder: Location, parts: Parts | None = None):
-        self.folder, self._parts = folder, parts
-        self._written: dict[str, OwnFolder] = {}
+    def __init__(self, folder: Location, layout: Parts | Buckets | None = None):
+        self.folder, self._layout = folder, layout
 
     def exists(self) -> bool:
         """Whether some write has finished."""
@@ -74,6 +75,11 @@ class VersionedTable:
         manifest = self._manifest()
         return manifest["properties"] if manifest else {}
 
+    def observed(self) -> dict[str, int]:
+        """``n_rows``, ``n_bytes`` and the other figures that were taken during the last write."""
+        manifest = self._required_manifest()
+        return manifest["observed"][manifest["layers"][-1]]
+
     def current_folders(self) -> list[str]:
         """The folders whose files make up the current content."""
         manifest = self._required_manifest()
@@ -83,40 +89,48 @@ class VersionedTable:
         """The current content. Later writes do not change the returned DataFrame."""
         return self._content(self._required_manifest())
 
+    def read_in_place(self) -> DataFrame:
+        """Like ``read``, but a table in buckets has the places that ``join_in_place`` uses."""
+        manifest = self._required_manifest()
+        schema = StructType.fromJson(manifest["schema"])
+        if not bucket_count(schema):
+            return self._content(manifest)
+        (layer,) = manifest["layers"]
+        return read_buckets(self.folder.spark, (self.folder / layer).full_path(), schema)
+
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``keys``. Only their own parts are opened.
+        """The current rows that agree with a row of ``keys``.
 
-        ``keys`` must have the columns on which the parts depend.
+        Only their own parts are opened, and in those Parquet skips the pages of other keys.
+        ``keys`` must have the columns on which the parts depend, in their stored types.
         """
-        manifest, parts = self._required_manifest(), None
-        if manifest.get("parts"):
-            values = keys.selectExpr(Parts(*manifest["parts"]).expression).distinct()
-            parts = {value for (value,) in values.collect()}
-        return only_keys(self._content(manifest, parts), keys)
+        manifest, scans = self._required_manifest(), None
+        if parts := _parts_of(manifest):
+            scans = parts.scans_for(keys, _total(manifest, "n_rows"))
+        return only_keys(self._content(manifest, scans), keys)
 
     def write(
         self,
         rows: DataFrame,
         *,
         file_format: str = "parquet",
-        sort_by: Sequence[str] = (),
         properties: Mapping | None = None,
-        **writer_options,
+        **options,
     ) -> DataFrame:
-        """Replace the whole content and return it as read back.
+        """Replace the whole content, with the options of ``write_files``, and read it back.
 
         Args:
-            file_format: ``parquet``, or ``csv`` for delimited text with a header.
-            sort_by: columns that order the rows across all files, nulls last.
             properties: JSON values to publish with the content.
         """
+        if isinstance(self._layout, Buckets):
+            rows = self._layout.placed(rows)
         manifest = {
             "schema": rows.schema.jsonValue(),
             "format": file_format,
-            "parts": self._parts,
+            "parts": self._layout if isinstance(self._layout, Parts) else None,
             "properties": dict(properties or {}),
         }
-        return self._content(self._publish(rows, manifest, [], sort_by, **writer_options))
+        return self._content(self._publish(rows, manifest, [], **options))
 
     def replace_parts(
         self, rows: DataFrame, values: Collection[int], sort_by: Sequence[str] = ()
@@ -126,7 +140,7 @@ class VersionedTable:
         for layer, held in manifest["held"].items():
             manifest["held"][layer] = [value for value in held if value not in values]
         still_needed = [layer for layer in manifest["layers"] if manifest["held"][layer]]
-        self._publish(rows, manifest, still_needed, sort_by)
+        self._publish(rows, manifest, still_needed, sort_by=sort_by)
 
     def replace(
         self,
@@ -156,15 +170,16 @@ class VersionedTable:
         return self._amend(rows, [], [], dict(properties or {}))
 
     def discard_superseded(self) -> list[str]:
-        """Remove the outdated folders that this object wrote.
+        """Remove the outdated folders that this process wrote.
 
         Returns:
             The outdated folders of earlier runs, which are left to the site's retention policy.
         """
         in_use = self._required_manifest()["layers"]
-        for name in [name for name in self._written if name not in in_use]:
-            self._written.pop(name).remove()
-        return [f"{self.folder.path}/{name}" for name in self._versions() if name not in in_use]
+        outdated = [self.folder / name for name in self._versions() if name not in in_use]
+        for folder in filter(None, map(Location.if_own, outdated)):
+            folder.remove()
+        return [folder.path for folder in outdated if folder.exists()]
 
     def _versions(self) -> list[str]:
         names = filter(_VERSION_NAME.fullmatch, self.folder.names())
@@ -183,104 +198,112 @@ class VersionedTable:
             raise FileNotFoundError(f"{self.folder.path} is missing or was never finished")
         return manifest
 
-    def _publish(
-        self,
-        rows: DataFrame,
-        manifest: dict,
-        below: list[str],
-        sort_by: Sequence[str] = (),
-        **options,
-    ) -> dict:
+    def _publish(self, rows: DataFrame, manifest: dict, below: list[str], **options) -> dict:
         """Write a layer on top of the layers ``below``, then make it current."""
         versions = self._versions()
         name = f"v{int(versions[-1][1:]) + 1 if versions else 1:06d}"
-        divider = dict([manifest["parts"]] if manifest.get("parts") else [])
-        if manifest["format"] == "csv":
-            options = delimited.WRITE_OPTIONS | options
-        with Scratch() as scratch:
-            if divider:
-                rows = rows.withColumns({part: F.expr(value) for part, value in divider.items()})
-            if sort_by:
-                # A sort reads its input twice, first to sample its ranges, so the input is stored.
-                rows = sort_rows(scratch.store(rows), *divider, *sort_by)
-            elif divider:
-                # Unlike a repartition, this spreads the part of a hot key over many tasks.
-                rows = rows.hint("rebalance", *divider)
-            target = self._written[name] = self.folder.new_folder(name)
-            writer = rows.write.format(manifest["format"]).options(**options).mode("append")
-            writer.partitionBy(*divider).save(target.path)
-        published = {**manifest, "layers": [*below, name]}
-        if divider:
-            values = [int(folder.partition("=")[2]) for folder in target.names() if "=" in folder]
-            published["held"] = {layer: manifest["held"][layer] for layer in below} | {name: values}
+        target = self.folder.new_folder(name)
+        figures = write_files(rows, target, manifest["format"], _parts_of(manifest), **options)
+        facts = {"observed": figures | {"n_bytes": target.size()}}
+        if manifest["parts"]:
+            facts["held"] = [int(part.partition("=")[2]) for part in target.names() if "=" in part]
+        published = manifest | {"layers": [*below, name]}
+        for kind, own in facts.items():
+            published[kind] = {layer: manifest[kind][layer] for layer in below} | {name: own}
         (target / _MANIFEST).create_text(json.dumps(published))
-        logger.info("published %s", target.path)
+        logger.info("published %s with %d row(s)", target.path, figures["n_rows"])
         return published
 
     def _amend(self, rows: DataFrame, marks: list, key: list[str], properties: dict) -> DataFrame:
         manifest = self._manifest()
         if manifest is None:
-            return self.write(rows, properties=properties)
-        if manifest.setdefault("key", key) != key:
-            raise ValueError(f"{self.folder.path} is amended by {manifest['key']}, not by {key}")
-        amendment = stack([rows, *marks])
-        known = {field["name"] for field in manifest["schema"]["fields"]}
-        manifest["schema"]["fields"] += [f.jsonValue() for f in rows.schema if f.name not in known]
-        manifest["properties"] |= properties
-        manifest = self._publish(amendment, manifest, manifest["layers"])
-        if len(manifest["layers"]) - 1 > MAX_AMENDMENTS:
-            self._fold(manifest)
+            self.write(rows, properties=properties)
+            manifest = self._required_manifest()
+        else:
+            if manifest.setdefault("key", key) != key:
+                raise ValueError(f"{self.folder.path} is amended by {manifest['key']}, not {key}")
+            fields = manifest["schema"]["fields"]
+            known = {field["name"] for field in fields}
+            fields += [field.jsonValue() for field in rows.schema if field.name not in known]
+            manifest["properties"] |= properties
+            manifest = self._publish(stack([rows, *marks]), manifest, manifest["layers"])
+        self._fold_if_due(manifest)
         return self._load(manifest, manifest["layers"][-1:])
 
-    def _fold(self, manifest: dict) -> None:
+    def _fold_if_due(self, manifest: dict) -> None:
+        """Fold amendments that have piled up, and divide the table anew if its parts are overfull.
+
+        The whole table is rewritten only after it has grown by a fixed share, so a row is written
+        a bounded number of times on average.
+        """
+        (base, *amendments), parts = manifest["layers"], _parts_of(manifest)
+        stored_bytes = _total(manifest, "n_bytes")
+        is_overfull = parts and parts.are_overfull(stored_bytes)
+        if len(amendments) <= MAX_AMENDMENTS and not is_overfull:
+            return
         # What the previous fold outdated goes now; what this one outdates stays for open readers.
         self.discard_superseded()
-        base, *amendments = manifest["layers"]
-        amended_bytes = sum((self.folder / name).size() for name in amendments)
-        if amended_bytes < REWRITE_SHARE * (self.folder / base).size():
+        base_bytes = manifest["observed"][base]["n_bytes"]
+        if stored_bytes - base_bytes < REWRITE_SHARE * base_bytes and not is_overfull:
             self._publish(self._overlay(manifest, amendments), manifest, [base])
-        else:
-            self._publish(self._content(manifest), manifest, [])
+            return
+        content = self._content(manifest)
+        if parts:
+            largest = max(manifest["observed"].values(), key=lambda layer: layer["n_bytes"])
+            parts = parts.resized(content.count() * largest["n_bytes"] / max(largest["n_rows"], 1))
+        self._publish(content, manifest | {"parts": parts}, [])
 
     def _paths(self, manifest: dict, layer: str, parts: set[int] | None) -> list[str]:
         path = f"{self.folder.path}/{layer}"
-        if not manifest.get("parts"):
+        if not manifest["parts"]:
             return [path]
         wanted = (value for value in manifest["held"][layer] if parts is None or value in parts)
-        return [f"{path}/{Parts(*manifest['parts']).name}={value}" for value in wanted]
+        return [f"{path}/{_parts_of(manifest).name}={value}" for value in wanted]
 
     def _load(
-        self, manifest: dict, layers: list[str], parts: set | None = None, *, marks: bool = False
+        self, manifest: dict, layers: list[str], scans: list | None = None, *, marks: bool = False
     ) -> DataFrame:
-        schema = StructType.fromJson(manifest["schema"])
+        """The stored rows; with ``marks`` also the cleared keys, and the number of each's layer."""
+        spark, schema = self.folder.spark, StructType.fromJson(manifest["schema"])
+        is_filtered = any(scan.condition is not None for scan in scans or [])
         if marks:
-            schema.add(_CLEARED, "boolean")
+            schema.add(_CLEARED, "boolean").add(_LAYER, "long")
+        stored = StructType([*schema, StructField(KEY_HASH, LongType())]) if is_filtered else schema
         options = delimited.READ_OPTIONS if manifest["format"] == "csv" else {}
-        reader = self.folder.spark.read.format(manifest["format"]).options(**options).schema(schema)
-        paths = [path for layer in layers for path in self._paths(manifest, layer, parts)]
-        return reader.load(paths) if paths else no_rows(self.folder.spark, schema)
-
-    def _overlay(self, manifest: dict, layers: list[str], parts: set | None = None) -> DataFrame:
+        reader = spark.read.format(manifest["format"]).options(**options).schema(stored)
+        found = []
+        for parts, condition in [(None, None)] if scans is None else scans:
+            if paths := [path for name in layers for path in self._paths(manifest, name, parts)]:
+                rows = reader.load(paths)
+                if marks:
+                    rows = rows.withColumn(_LAYER, _layer_number(manifest))
+                found.append(rows.where(condition).drop(KEY_HASH) if is_filtered else rows)
+        return without_places(stack(found) if found else no_rows(spark, schema))
+
+    def _overlay(self, manifest: dict, layers: list[str], scans: list | None = None) -> DataFrame:
         """Each key's rows from the top layer that has the key, marks of cleared keys included."""
         if not manifest["key"]:
-            return self._load(manifest, layers, parts, marks=True)
-        bottom, *upper = (self._load(manifest, [name], parts, marks=True) for name in layers)
-        amendments = stack(rows.withColumn(_LAYER, F.lit(n)) for n, rows in enumerate(upper))
+            return self._load(manifest, layers, scans)
+        bottom = self._load(manifest, layers[:1], scans, marks=True).drop(_LAYER)
+        amendments = self._load(manifest, layers[1:], scans, marks=True)
         top = amendments.groupBy(*manifest["key"]).agg(F.max(_LAYER).alias(_TOP_LAYER))
         layered = join_on(stack([bottom, amendments]), top, manifest["key"])
         return layered.where(F.equal_null(_LAYER, _TOP_LAYER)).drop(_LAYER, _TOP_LAYER)
 
-    def _content(self, manifest: dict, parts: set[int] | None = None) -> DataFrame:
-        """The rows of some parts, or of all. Only parts that have amendments cost a join."""
+    def _content(self, manifest: dict, scans: list[Scan] | None = None) -> DataFrame:
+        """The rows that some scans find, or all. Only parts that have amendments cost a join."""
         layers = manifest["layers"]
         if len(layers) == 1 or not manifest.get("key"):
-            return self._load(manifest, layers, parts)
-        amended, untouched = None, []
-        if manifest.get("parts"):
-            held = [{v for v in manifest["held"][n] if parts is None or v in parts} for n in layers]
-            amended = set().union(*held[1:])
-            untouched = [self._load(manifest, layers[:1], held[0] - amended)]
-        current = self._overlay(manifest, layers, amended).where(F.isnull(_CLEARED))
+            return self._load(manifest, layers, scans)
+        untouched = []
+        if manifest["parts"]:
+            amended = set().union(*(manifest["held"][name] for name in layers[1:]))
+            if scans is None:
+                scans = [Scan(amended.union(manifest["held"][layers[0]]))]
+            others = [scan._replace(parts=scan.parts - amended) for scan in scans]
+            scans = [scan._replace(parts=scan.parts & amended) for scan in scans]
+            untouched = [self._load(manifest, layers[:1], others)]
+        current = self._overlay(manifest, layers, scans).where(F.isnull(_CLEARED))
         return stack([current.drop(_CLEARED), *untouched])
 
 
@@ -293,9 +316,9 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.folder = Location(spark, folder) if folder else scratch_folder(spark)
 
-    def table(self, name: str, parts: Parts | None = None) -> VersionedTable:
+    def table(self, name: str, layout: Parts | Buckets | None = None) -> VersionedTable:
         """The table of this name, written or not."""
-        return VersionedTable(self.folder / name, parts)
+        return VersionedTable(self.folder / name, layout)
 
     def read(self, name: str) -> DataFrame:
         """The current content of a table."""

@@ -1,6 +1,7 @@
 """The whole run, the yearly reports and the command line."""
 
 import csv
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -10,8 +11,9 @@ import pytest
 from cohortline import cli
 from cohortline.operators.columns import MissingColumnsError
 from cohortline.plans import reports
-from cohortline.plans.batch import run_registry_batch
+from cohortline.plans.batch import DamagedOutputError, run_registry_batch, verify_published_tables
 from cohortline.registry.corrections import CorrectionError
+from cohortline.sources import tables
 from cohortline.sources.tables import Store
 from tests.support import assert_rows, assessment, by_sql, stopped_at, write_rows
 
@@ -58,6 +60,28 @@ def test_a_restart_on_changed_input_starts_over(spark, snapshot, output):
     assert Store(spark, output).read("curate_patients").count() == 2
 
 
+def test_outputs_that_read_back_differently_fail_the_run(spark, snapshot, output, monkeypatch):
+    write_files = tables.write_files
+
+    def write_and_damage(rows, folder, *arguments, **options):
+        # The storage faults are made up: one file is doubled, and one cell changes.
+        figures = write_files(rows, folder, *arguments, **options)
+        for file in list(Path(folder.path).glob("part-*")):
+            if "curate_patients" in folder.path:
+                shutil.copy(file, file.with_name("doubled.parquet"))
+            elif "diagnosed_cohort" in folder.path:
+                file.write_text(file.read_text().replace("2022-01-01", "2022-01-02"))
+                file.with_name(f".{file.name}.crc").unlink()
+        return figures
+
+    monkeypatch.setattr(tables, "write_files", write_and_damage)
+    folder = snapshot(pacientes=[{"pid": "B"}], datos_clinicos=[diagnosis("A", "1-1-2022")])
+    with pytest.raises(DamagedOutputError, match="written: curate_patients, diagnosed_cohort$"):
+        run_registry_batch(spark, folder, output)
+    damaged = verify_published_tables(spark, output).where("NOT is_intact").drop("is_intact")
+    assert_rows(damaged, [("curate_patients", 1, 2), ("diagnosed_cohort", 1, 1)])
+
+
 def test_nothing_is_written_if_a_column_is_missing(spark, snapshot, output):
     folder = snapshot()
     file = Path(folder, "fun_res.parquet")

@@ -29,6 +29,8 @@ ROWS_WITHOUT_DATA = {
     "reports_from_curated": 57,
     "run_registry_batch": 10,
     "stage_forecast": 432,
+    "verify_published_tables": 10,
+    "withdraw_published_patients": 15,
 }
 
 

@@ -63,6 +63,7 @@ def hot_snapshot(tmp_path_factory):
         visits.peg_state_timeline,
         visits.assessments_with_measurements,
         visits.first_assessments,
+        visits.earliest_assessments,
         form_quality.chronology_violations,
         form_quality.same_day_conflicts,
         population.approx_score_percentiles,

@@ -12,8 +12,9 @@ from cohortline.plans.form_quality import repeated_forms
 from cohortline.plans.updates import incremental_rescore, merge_changes, merge_form_updates
 from cohortline.registry import Registry
 from cohortline.registry.layout import FORMS_PER_RUN
+from cohortline.sources.layouts import Parts
 from cohortline.sources.schemas import AUDIT_COLUMNS
-from cohortline.sources.tables import Parts, Store
+from cohortline.sources.tables import Store
 from cohortline.streaming.forms import stream_form_history
 from tests.support import assert_rows, assessment, by_sql, nutrition_form, stopped_at, write_rows
 
