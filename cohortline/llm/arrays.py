@@ -116,17 +116,21 @@ def from_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.A
     return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
-def batch_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
-    """Cut a column into stretches of about ``max_bytes``. A longer text gets one of its own."""
-    _, offsets = bytes_of(texts)
+def stretches(offsets: np.ndarray, most: int) -> Iterator[slice]:
+    """Cut rows into stretches of at most so many values. A longer row gets one of its own."""
     start = 0
-    while start < len(texts):
-        fitting = np.searchsorted(offsets, offsets[start] + max_bytes, side="right") - 1
+    while start < len(offsets) - 1:
+        fitting = np.searchsorted(offsets, offsets[start] + most, side="right") - 1
         end = max(start + 1, int(fitting))
         yield slice(start, end)
         start = end
 
 
+def batch_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
+    """Cut a column into stretches of about ``max_bytes``. A longer text gets one of its own."""
+    return stretches(bytes_of(texts)[1], max_bytes)
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes, which is read eight bytes at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

@@ -5,23 +5,35 @@ sets are known. So the items are partitioned by size in powers of two, and for t
 sizes up to ``u`` a text is read in windows of ``2u`` shingles that advance by ``u``. A quoted item
 lies wholly in one window, and its containment then implies a least Jaccard similarity, from which
 follows how many slots of the two signatures must agree.
+
+Such signatures fail two kinds of item. One of a few shingles is smaller than its signature. And
+items that share their wording have the same minima, so that a text with that wording would propose
+them all. These are sketched by their lowest shingles in an order that puts rare ones first: so many
+that a text without any of them cannot reach the threshold.
 """
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from cohortline.llm import arrays
 
-# The accepted chance that an item just at the threshold agrees in too few slots.
+# The accepted chance that a quote in one piece, just at the threshold, agrees in too few slots.
 MISS_RATE = 1e-4
+# Items share their wording if more than so many have the same minimum in a slot.
+MOST_SHARERS = 8
 
+_FEW_SHINGLES = 8
+_WINDOWS_AT_ONCE = 4096
+_SHINGLES_AT_ONCE = 1 << 20
 _SEPARATORS = arrays.SPACE | arrays.PUNCTUATION
 _SIEVE_BITS = 24
 
+Candidates = Iterator[tuple[int, np.ndarray]]
+
 
 def _permutations(slots: int) -> np.ndarray:
     """An odd factor and a summand per slot, which together permute the 32-bit numbers."""
@@ -37,41 +49,69 @@ def _slots_to_agree(similarity: np.ndarray, slots: int) -> np.ndarray:
     return np.maximum((exactly.cumsum(axis=1) <= MISS_RATE).sum(axis=1), 1)
 
 
+def _holders(values: np.ndarray) -> np.ndarray:
+    """How often each value occurs among all."""
+    _, which, counts = np.unique(values, return_inverse=True, return_counts=True)
+    return counts[which]
+
+
+def _by_text(texts: np.ndarray, values: np.ndarray) -> Candidates:
+    """Each text's distinct values."""
+    order = np.argsort(texts, kind="stable")
+    for first, end in pairwise(np.flatnonzero(np.diff(texts[order], prepend=-1, append=-1))):
+        yield texts[order[first]], np.unique(values[order[first:end]])
+
+
+class _Postings:
+    """The owners of hashed keys. A sieve turns most other keys away without a search."""
+
+    def __init__(self, keys: np.ndarray, owners: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.owners = keys[order], owners[order].astype(np.int32)
+        self.sieve = np.zeros(1 << min(len(keys).bit_length() + 6, _SIEVE_BITS), bool)
+        self.sieve[self._cells(keys)] = True
+
+    def _cells(self, keys: np.ndarray) -> np.ndarray:
+        return keys.astype(np.uint32, copy=False) & np.uint32(len(self.sieve) - 1)
+
+    def sift(self, keys: np.ndarray) -> np.ndarray:
+        """The positions of the keys that may have an owner, as far as their low bits tell."""
+        return np.flatnonzero(self.sieve.take(self._cells(keys)))
+
+    def owners_of(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The owners of all these keys, and how many each key has."""
+        first = self.keys.searchsorted(keys)
+        counts = self.keys.searchsorted(keys, side="right") - first
+        return self.owners[arrays.ranges(first, counts)], counts
+
+
 class _Partition:
     """The signatures of items of similar size, searchable slot by slot."""
 
     def __init__(self, items: np.ndarray, signatures: np.ndarray, least_similarity: np.ndarray):
         slots = signatures.shape[1]
-        keys = (signatures.astype(np.int64) * slots + np.arange(slots)).reshape(-1)
-        order = np.argsort(keys)
-        self.items, self.keys, self.owners = items, keys[order], (order // slots).astype(np.int32)
+        keys = (np.arange(slots) << 32 | signatures).reshape(-1)
+        self.items, self.postings = items, _Postings(keys, np.arange(len(keys)) // slots)
         self.needed = _slots_to_agree(least_similarity, slots)
-        self.sieve = np.zeros(1 << min(len(keys).bit_length() + 6, _SIEVE_BITS), bool)
-        self.sieve[signatures & np.uint32(len(self.sieve) - 1)] = True
-
-    def search(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a window and an item whose signatures agree in enough slots."""
-        slots = windows.shape[1]
-        passing = np.flatnonzero(self.sieve.take(windows & np.uint32(len(self.sieve) - 1)))
-        window, slot = np.divmod(passing, slots)
-        keys = windows[window, slot].astype(np.int64) * slots + slot
-        first = self.keys.searchsorted(keys)
-        hits = self.keys.searchsorted(keys, side="right") - first
-        pairs = np.repeat(window, hits) * len(self.items) + self.owners[arrays.ranges(first, hits)]
-        pairs, agreeing = np.unique(pairs, return_counts=True)
+
+    def search(self, windows: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """The texts, and under them the items, of which a window agrees in enough slots."""
+        window, slot = np.divmod(self.postings.sift(windows), windows.shape[1])
+        owners, hits = self.postings.owners_of(slot << 32 | windows[window, slot])
+        pairs, agreeing = np.unique_counts(np.repeat(window, hits) * len(self.items) + owners)
         window, owner = np.divmod(pairs, len(self.items))
         enough = agreeing >= self.needed[owner]
-        return window[enough], self.items[owner[enough]]
+        return np.stack([texts[window[enough]], self.items[owner[enough]]])
 
 
-class ContainmentIndex:
-    """Finds the items of which a text contains at least ``threshold`` of the distinct shingles."""
+class _Ensemble:
+    """The items that have shingles of one width, each in a partition or among the sketches."""
 
-    def __init__(self, item_ids: pa.Array, texts: pa.Array, threshold: float, shingle_words: int):
-        self.item_ids, self.threshold, self.shingle_words = item_ids, threshold, shingle_words
-        words, word_offsets = arrays.word_hashes(texts, _SEPARATORS)
-        shingles = arrays.shingle_hashes(words, word_offsets, shingle_words)
+    def __init__(self, texts: pa.Array, threshold: float, width: int):
+        self.threshold, self.width = threshold, width
+        shingles = arrays.shingle_hashes(*arrays.word_hashes(texts, _SEPARATORS), width)
         self.shingles, _, self.offsets = arrays.distinct_in_rows(*shingles)
+        self.sizes = np.diff(self.offsets)
 
         # An item fills over half its partition's size, so no similarity to be found is lower.
         lowest_similarity = threshold / (5 - threshold)
@@ -79,20 +119,40 @@ class ContainmentIndex:
         self.permutations = _permutations(slots)
         short, starts = self.shingles.astype(np.uint32), self.offsets[:-1]
         minima = [np.minimum.reduceat(short * a + b, starts) for a, b in self.permutations]
-        signatures = np.stack(minima, axis=1)
+        shares_wording = np.any([_holders(slot) > MOST_SHARERS for slot in minima], axis=0)
+        is_sketched = shares_wording | (self.sizes <= _FEW_SHINGLES)
+        self.sketches = self._sketches_of(np.flatnonzero(is_sketched))
 
-        sizes = np.diff(self.offsets)
-        strides = np.where(np.diff(word_offsets) > 0, 1 << np.frexp(sizes - 1)[1], 0)
+        signatures = np.stack(minima, axis=1)
+        strides = np.where(is_sketched, 0, 1 << np.frexp(self.sizes - 1)[1])
         self.partitions = {}
         for stride in np.unique(strides[strides > 0]).tolist():
             items = np.flatnonzero(strides == stride)
-            overlap = threshold * sizes[items]
-            similarity = overlap / (2 * stride + sizes[items] - overlap)
+            overlap = threshold * self.sizes[items]
+            similarity = overlap / (2 * stride + self.sizes[items] - overlap)
             self.partitions[stride] = _Partition(items, signatures[items], similarity)
 
-    def _candidates(self, shingles: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-        """Pairs of text and item numbers. Each level's windows are the next level's blocks."""
-        stride = min(self.partitions)
+    def _sketches_of(self, items: np.ndarray) -> _Postings:
+        """One shingle more of each item than a text may lack, the rarest first and then by hash."""
+        rare_first = np.lexsort((_holders(self.shingles), arrays.rows_of(self.offsets)))
+        sizes = self.sizes[items]
+        needed = (self.threshold * sizes).astype(np.int64)
+        needed += needed / sizes < self.threshold
+        counts = sizes - needed + 1
+        chosen = rare_first[arrays.ranges(self.offsets[items], counts)]
+        return _Postings(self.shingles[chosen], np.repeat(items, counts))
+
+    def _sketch_candidates(self, shingles: np.ndarray, offsets: np.ndarray) -> Candidates:
+        """A text's shingles count once, so it cannot propose more than the sketches hold."""
+        passing = self.sketches.sift(shingles)
+        for text, own in _by_text(offsets.searchsorted(passing, "right") - 1, shingles[passing]):
+            yield text, np.unique(self.sketches.owners_of(own)[0])
+
+    def _signature_candidates(self, shingles: np.ndarray, offsets: np.ndarray) -> Candidates:
+        """Each level's windows are the next level's blocks."""
+        if not self.partitions:
+            return
+        stride, found = min(self.partitions), []
         counts = -(-np.diff(offsets) // stride)
         text, number = np.repeat(np.arange(len(counts)), counts), arrays.ranges(0, counts)
         at = offsets[text] + number * stride + np.arange(stride)[:, None]
@@ -101,28 +161,67 @@ class ContainmentIndex:
         while stride <= max(self.partitions):
             following = np.arange(len(text)) + np.append(text[1:] == text[:-1], False)
             windows = np.minimum(blocks, blocks[following])
-            if stride in self.partitions:
-                window, item = self.partitions[stride].search(windows)
-                yield np.stack([text[window], item], axis=1)
+            if partition := self.partitions.get(stride):
+                for start in range(0, len(text), _WINDOWS_AT_ONCE):
+                    some = slice(start, start + _WINDOWS_AT_ONCE)
+                    found.append(partition.search(windows[some], text[some]))
             even = number % 2 == 0
             blocks, text, number, stride = windows[even], text[even], number[even] // 2, 2 * stride
+        yield from _by_text(*np.concatenate(found, axis=1))
 
     def _containments(self, text_shingles: np.ndarray, items: np.ndarray) -> np.ndarray:
-        sizes = self.offsets[items + 1] - self.offsets[items]
-        wanted = self.shingles[arrays.ranges(self.offsets[items], sizes)]
-        return arrays.row_sums(np.isin(wanted, text_shingles), arrays.offsets_of(sizes)) / sizes
+        held, sizes = np.sort(text_shingles), self.sizes[items]
+        shared = np.zeros(len(items))
+        for some in arrays.stretches(arrays.offsets_of(sizes), _SHINGLES_AT_ONCE):
+            wanted = self.shingles[arrays.ranges(self.offsets[items[some]], sizes[some])]
+            is_held = held.take(held.searchsorted(wanted), mode="clip") == wanted
+            shared[some] = arrays.row_sums(is_held, arrays.offsets_of(sizes[some]))
+        return shared / sizes
+
+    def matches(self, words: np.ndarray, word_offsets: np.ndarray) -> Iterator[tuple]:
+        """Texts, each with some items that it contains and their exact containments."""
+        shingles, offsets = arrays.shingle_hashes(words, word_offsets, self.width)
+        searches = self._signature_candidates, self._sketch_candidates
+        for text, items in chain.from_iterable(search(shingles, offsets) for search in searches):
+            shares = self._containments(shingles[offsets[text] : offsets[text + 1]], items)
+            if (sure := shares >= self.threshold).any():
+                yield text, items[sure], shares[sure]
+
+
+class ContainmentIndex:
+    """Finds the items of which a text contains at least ``threshold`` of the distinct shingles.
+
+    An item of fewer than ``shingle_words`` is one shingle of its own length.
+    """
+
+    def __init__(self, item_ids: pa.Array, texts: pa.Array, threshold: float, shingle_words: int):
+        widths = np.minimum(np.diff(arrays.word_hashes(texts, _SEPARATORS)[1]), shingle_words)
+        self._item_ids, self._ensembles = item_ids, []
+        for width in np.unique(widths[widths > 0]).tolist():
+            items = np.flatnonzero(widths == width)
+            self._ensembles.append((items, _Ensemble(texts.take(items), threshold, width)))
+
+    def _matches(self, texts: pa.Array) -> Iterator[tuple]:
+        words = arrays.word_hashes(texts, _SEPARATORS)
+        for items, ensemble in self._ensembles:
+            for text, own, shares in ensemble.matches(*words):
+                yield text, items[own], shares
 
     def search(self, texts: pa.Array) -> pa.ListArray:
         """For each text, the ``item_id`` and exact ``containment`` of every item found in it."""
-        words = arrays.word_hashes(texts, _SEPARATORS)
-        shingles, offsets = arrays.shingle_hashes(*words, self.shingle_words)
-        found = self._candidates(shingles, offsets) if self.partitions else []
-        text, item = np.unique(np.concatenate([np.empty((0, 2), np.int64), *found]), axis=0).T
-        containment = np.zeros(len(item))
-        for first, last in pairwise(np.flatnonzero(np.diff(text, prepend=-1, append=-1))):
-            own = shingles[offsets[text[first]] : offsets[text[first] + 1]]
-            containment[first:last] = self._containments(own, item[first:last])
-        sure = containment >= self.threshold
-        item_ids = self.item_ids.take(item[sure])
-        matches = arrays.records(item_id=item_ids, containment=containment[sure])
-        return arrays.lists(matches, text[sure].searchsorted(np.arange(len(texts) + 1)))
+        counts, items, shares = np.zeros(len(texts), np.int64), [np.empty(0, np.int64)], [[]]
+        for text, own_items, own_shares in sorted(self._matches(texts), key=lambda one: one[0]):
+            counts[text] += len(own_items)
+            items.append(own_items)
+            shares.append(own_shares)
+        item_ids = self._item_ids.take(np.concatenate(items))
+        matches = arrays.records(item_id=item_ids, containment=np.concatenate(shares))
+        return arrays.lists(matches, arrays.offsets_of(counts))
+
+    def tally(self, texts: pa.Array) -> pa.StructArray:
+        """For each text, just ``n_items`` and the highest ``containment``, or 0."""
+        counts, highest = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+        for text, items, shares in self._matches(texts):
+            counts[text] += len(items)
+            highest[text] = shares.max(initial=highest[text])
+        return arrays.records(n_items=counts, containment=highest)

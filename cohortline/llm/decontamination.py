@@ -3,12 +3,14 @@
 import math
 from dataclasses import dataclass
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.llm.containment import ContainmentIndex
 from cohortline.llm.corpus import DOCUMENT_KEY, join_documents, keyed_rows, keyed_texts, text_of
 from cohortline.llm.workers import batched, share
+from cohortline.operators.columns import column
 from cohortline.operators.rows import stack
 from cohortline.sources.storage import materialise
 
@@ -24,7 +26,7 @@ class Containment:
         threshold: the least share of the item's distinct shingles that the document must hold. One
             changed word breaks ``shingle_words`` shingles, so half still catches an edited item.
         block_bytes: about how large one broadcast index may be. A larger benchmark is searched
-            block by block, with the same result.
+            one block after the other, with the same result.
     """
 
     threshold: float = 0.5
@@ -32,24 +34,34 @@ class Containment:
     block_bytes: int = 64 << 20
 
 
-def _block_matches(texts: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
-    spark = texts.sparkSession
-    item_ids, item_texts = (one.combine_chunks() for one in items.toArrow().columns)
-    index = share(spark, ContainmentIndex(item_ids, item_texts, rule.threshold, rule.shingle_words))
-    kind = f"array<struct<item_id {dict(items.dtypes)['item_id']}, containment double>>"
-    search = batched(spark, lambda batch: index.value.search(batch), kind)
-    return texts.select(*DOCUMENT_KEY, F.inline(search("text")))
-
-
-def _matches(texts: DataFrame, benchmark: DataFrame, rule: Containment) -> DataFrame:
+def _blocks(benchmark: DataFrame, rule: Containment) -> list[DataFrame]:
     if not 0 < rule.threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     items = benchmark.select("item_id", text_of("text").alias("text")).distinct()
     index_bytes = items.agg(F.sum(F.octet_length("text") + _SIGNATURE_BYTES)).first()[0]
     blocks = math.ceil((index_bytes or 1) / rule.block_bytes)
-    block = F.pmod(F.xxhash64("item_id", "text"), blocks)
-    found = (_block_matches(texts, items.where(block == n), rule) for n in range(blocks))
-    return stack(found).distinct()
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == n) for n in range(blocks)]
+
+
+def _shared_index(items: DataFrame, rule: Containment) -> Broadcast:
+    item_ids, texts = (one.combine_chunks() for one in items.toArrow().columns)
+    index = ContainmentIndex(item_ids, texts, rule.threshold, rule.shingle_words)
+    return share(items.sparkSession, index)
+
+
+def _block_matches(texts: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
+    """Store the matches of one block, so that its index can go before the next is built."""
+    index = _shared_index(items, rule)
+    kind = f"array<struct<item_id {dict(items.dtypes)['item_id']}, containment double>>"
+    search = batched(texts.sparkSession, lambda batch: index.value.search(batch), kind)
+    try:
+        return materialise(texts.select(*DOCUMENT_KEY, F.inline(search("text"))))
+    finally:
+        index.destroy()
+
+
+def _matches(texts: DataFrame, blocks: list[DataFrame], rule: Containment) -> DataFrame:
+    return stack(_block_matches(texts, items, rule) for items in blocks).distinct()
 
 
 def find_quoted_items(
@@ -66,19 +78,36 @@ def find_quoted_items(
     text, and the exact share of the item's shingles in the whole text decides. Case, spacing and
     ASCII punctuation are ignored. The texts are not shuffled.
 
-    Items without words match nothing, and those shorter than a shingle only a text of just these
-    words. Repeated rows on either side give a pair once, and null ids are passed on.
+    Items without words match nothing. One that is shorter than a shingle matches wherever its words
+    stand in a row, so leave out bare answers such as "yes". Repeated rows on either side give a
+    pair once, and null ids are passed on. A text of any length is searched whole, which takes a
+    worker about 20 bytes for each of its bytes.
 
     Args:
         benchmark: the items, as ``item_id`` and ``text``.
     """
-    return _matches(keyed_texts(docs, id_col, text_col), benchmark, rule).drop("text_hash")
+    texts = keyed_texts(docs, id_col, text_col)
+    return _matches(texts, _blocks(benchmark, rule), rule).drop("text_hash")
 
 
-def _findings(texts: DataFrame, benchmark: DataFrame, rule: Containment) -> DataFrame:
-    by_document = _matches(texts, benchmark, rule).groupBy(*DOCUMENT_KEY)
-    highest = F.max("containment").alias("containment")
-    return materialise(by_document.agg(F.count("*").alias("n_items"), highest))
+def _judged(
+    docs: DataFrame, benchmark: DataFrame, rule: Containment, id_col: str, text_col: str
+) -> DataFrame:
+    """Each untouched ``row`` with its ``doc_id`` and what was ``found`` in it.
+
+    With a benchmark of one block this is a single pass, without a join.
+    """
+    blocks = _blocks(benchmark, rule)
+    if len(blocks) == 1:
+        index, kind = _shared_index(blocks[0], rule), "struct<n_items long, containment double>"
+        tally = batched(docs.sparkSession, lambda batch: index.value.tally(batch), kind)
+        found = tally(text_of(text_col)).alias("found")
+        return docs.select(column(id_col).alias("doc_id"), F.struct("*").alias("row"), found)
+    matches = _matches(keyed_texts(docs, id_col, text_col), blocks, rule)
+    figures = {"n_items": F.count("*"), "containment": F.max("containment")}
+    findings = matches.groupBy(*DOCUMENT_KEY).agg(*(f.alias(name) for name, f in figures.items()))
+    joined = join_documents(keyed_rows(docs, id_col, text_col), materialise(findings), "left")
+    return joined.withColumn("found", F.struct(*(F.zeroifnull(n).alias(n) for n in figures)))
 
 
 def flag_contaminated(
@@ -95,13 +124,9 @@ def flag_contaminated(
         ``doc_id``, ``contaminated``, ``n_items`` and the highest ``containment`` among them, which
         is 0 for a clean document. Null and empty texts are clean.
     """
-    texts = keyed_texts(docs, id_col, text_col)
-    return join_documents(texts, _findings(texts, benchmark, rule), "left").select(
-        "doc_id",
-        F.isnotnull("n_items").alias("contaminated"),
-        F.zeroifnull("n_items").alias("n_items"),
-        F.zeroifnull("containment").alias("containment"),
-    )
+    contaminated = (F.col("found.n_items") > 0).alias("contaminated")
+    judged = _judged(docs, benchmark, rule, id_col, text_col)
+    return judged.select("doc_id", contaminated, "found.*")
 
 
 def drop_contaminated(
@@ -113,5 +138,5 @@ def drop_contaminated(
     text_col: str = "text",
 ) -> DataFrame:
     """Keep the rows that ``flag_contaminated`` finds clean, as they were given."""
-    findings = _findings(keyed_texts(docs, id_col, text_col), benchmark, rule)
-    return join_documents(keyed_rows(docs, id_col, text_col), findings, "anti").select("row.*")
+    judged = _judged(docs, benchmark, rule, id_col, text_col)
+    return judged.where(F.col("found.n_items") == 0).select("row.*")

@@ -2,6 +2,9 @@
 
 import random
 import re
+import time
+import tracemalloc
+from functools import cache
 
 import pyarrow as pa
 import pytest
@@ -19,21 +22,37 @@ from tests.llm.support import AWKWARD_TEXTS, documents, edited, prose
 from tests.support import assert_rows
 
 
-def shingles(text):
-    words = re.findall(r"[^\s!-/:-@\[-`{-~]+", (text or "").lower(), re.ASCII)
-    return {tuple(words[n : n + 5]) for n in range(len(words) - 4)}
+@cache
+def words_of(text):
+    return re.findall(r"[^\s!-/:-@\[-`{-~]+", (text or "").lower(), re.ASCII)
+
+
+@cache
+def shingles(text, width):
+    words = words_of(text)
+    return {tuple(words[n : n + width]) for n in range(len(words) - width + 1)}
 
 
 def exact_matches(rows, items):
-    wanted = [(item_id, own) for item_id, text in items if (own := shingles(text))]
+    widths = [(item_id, text, min(len(words_of(text)), 5)) for item_id, text in items]
+    wanted = [(item_id, shingles(text, width), width) for item_id, text, width in widths if width]
     return {
         (doc_id, item_id, share)
-        for doc_id, held in ((doc_id, shingles(text)) for doc_id, text in rows)
-        for item_id, own in wanted
-        if (share := len(own & held) / len(own)) >= 0.5
+        for doc_id, text in rows
+        for item_id, own, width in wanted
+        if (share := len(own & shingles(text, width)) / len(own)) >= 0.5
     }
 
 
+def index_of(items):
+    return ContainmentIndex(pa.array(range(len(items))), pa.array(items), 0.5, 5)
+
+
+def found_by(index, texts):
+    found = index.search(pa.array(texts)).to_pylist()
+    return {(n, *match.values()) for n, matches in enumerate(found) for match in matches}
+
+
 def benchmark(spark, items):
     return small_table(spark, items, "item_id long, text string")
 
@@ -51,13 +70,37 @@ def test_halves_of_items_of_every_size_are_found_at_any_place():
     items = [prose(size, f"item {size}") for size in [*range(5, 140), 300, 1100]]
     halves = [" ".join(item.split()[: (len(item.split()) + 5) // 2]) for item in items]
     texts = [f"{prose(draw.randint(0, 900), half)} {half} {prose(200, 0)}" for half in halves]
-    index = ContainmentIndex(pa.array(range(len(items))), pa.array(items), 0.5, 5)
-    found = index.search(pa.array(texts)).to_pylist()
-    pairs = {(n, *match.values()) for n, matches in enumerate(found) for match in matches}
+    pairs = found_by(index_of(items), texts)
     assert pairs == exact_matches(enumerate(texts), enumerate(items))
     assert len(pairs) == len(items)
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_long_texts():
+    items = [prose(1 + n % 4, n, "de") for n in range(40)]
+    texts = [f"{prose(n * 30, n)} {items[n].upper()}? {prose(n % 2 * 500, 0)}" for n in range(40)]
+    texts += [*items, *(" ".join(reversed(item.split())) for item in items), "", prose(900, 1)]
+    pairs = found_by(index_of(items), texts)
+    assert pairs == exact_matches(enumerate(texts), enumerate(items))
+    assert pairs >= {(n, n, 1.0) for n in range(40)}
+
+
+def test_wording_that_many_items_share_costs_little_and_hides_no_match():
+    opening = prose(12, "instruction")
+    items = [f"{opening} {prose(9 + n % 30, f'item {n}')}" for n in range(20_000)]
+    items += [opening, f"{opening} {prose(8, 'half shared')}"]
+    quotes = [" ".join(item.split()[: (len(item.split()) + 5) // 2]) for item in items[:15]]
+    quotes += [opening] * 600
+    texts = [f"{prose(150, n)} {quote} {prose(100, -n)}" for n, quote in enumerate(quotes)]
+    index, started = index_of(items), time.process_time()
+    tracemalloc.start()
+    pairs, (_, peak) = found_by(index, texts), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sum(map(len, texts)) > 1e6 and time.process_time() - started < 2 and peak < 50e6
+    expected = exact_matches(enumerate(texts[:20]), enumerate(items))
+    assert {one for one in pairs if one[0] < 20} == expected
+    assert {one[:2] for one in pairs} >= {(n, n) for n in range(15)}
+
+
 @pytest.mark.parametrize("block_bytes", [3000, 1 << 20])
 def test_odd_rows_and_items_in_one_block_or_several(spark, block_bytes):
     short, long = prose(14, 1), prose(60, 2)
@@ -72,19 +115,27 @@ def test_odd_rows_and_items_in_one_block_or_several(spark, block_bytes):
     ]
     rows = [*enumerate([*texts, *AWKWARD_TEXTS]), (1, texts[1]), (None, short)]
     expected, rule = exact_matches(rows, items), Containment(block_bytes=block_bytes)
-    assert {pair[:2] for pair in expected} == {(0, 1), (1, 1), (1, 2), (2, 2), (3, None), (None, 1)}
+    quoted = {(0, 1), (1, 1), (1, 2), (2, 2), (3, None), (None, 1), (len(rows) - 3, 6)}
+    assert {pair[:2] for pair in expected} == quoted
     assert_rows(find_quoted_items(documents(spark, rows), benchmark(spark, items), rule), expected)
 
 
-def test_rows_are_judged_by_their_own_text(spark):
-    item = prose(30, 1)
+@pytest.mark.parametrize("block_bytes", [1000, 1 << 20])
+def test_rows_are_judged_by_their_own_text(spark, block_bytes):
+    item, rule = prose(30, 1), Containment(block_bytes=block_bytes)
     clean = [(1, "clean"), (1, "clean"), (None, "clean"), (2, None)]
     docs, items = documents(spark, [*clean, (1, item), (None, item)]), benchmark(spark, [(1, item)])
-    assert_rows(drop_contaminated(docs, items), documents(spark, clean))
-    flags = flag_contaminated(docs, items).groupBy("contaminated", "n_items").count()
+    assert_rows(drop_contaminated(docs, items, rule), documents(spark, clean))
+    flags = flag_contaminated(docs, items, rule).groupBy("contaminated", "n_items").count()
     assert_rows(flags, [(False, 0, 4), (True, 1, 2)])
 
 
+def test_filtering_is_one_pass(spark, corpus_dir, capsys):
+    docs, items = (jobs.read_table(spark, corpus_dir, name) for name in ("documents", "benchmark"))
+    drop_contaminated(docs, items).explain()
+    assert not re.search("Join|Exchange", capsys.readouterr().out)
+
+
 def test_no_documents_and_no_items(spark, no_documents):
     assert flag_contaminated(no_documents, benchmark(spark, [(1, prose(9, 1))])).isEmpty()
     flags = flag_contaminated(documents(spark, [(1, "a")]), benchmark(spark, []))
