@@ -1,26 +1,33 @@
-"""Content-defined chunks of texts, cut where a gear rolling hash has a local maximum.
+"""Content-defined chunks of texts, cut where a gear rolling hash is highest.
 
-A cut depends only on the few bytes around it, so a passage is cut alike wherever it stands, and an
-insertion changes only the chunks next to it. White space is skipped, so new line breaks do not
-hide a passage. Starts of words outrank other characters, and no cut falls inside a character.
+Of any ``longest`` words in a row, the one with the highest hash opens a chunk. A cut thus depends
+only on the words around it, so a passage is cut alike wherever it stands, and an insertion changes
+only the chunks next to it. And no chunk is longer than that, so every passage of about twice as
+many words holds a whole one, however short its words. White space only separates words, so new
+line breaks do not hide a passage.
 """
 
-from typing import NamedTuple
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from cohortline.llm import arrays
 
 # A gear hash shifts by one bit per byte, so 16 bits remember 16 bytes.
 WINDOW = 16
 GEAR = arrays.mix(np.arange(1, 257, dtype=np.uint64) * arrays.GOLDEN).astype(np.uint16)
+# In text without blanks, about so many characters count as a word.
+PIECE_CHARACTERS = 8
+
+# Of how many earlier words a word's hash may remember some bytes.
+_CONTEXT_WORDS = 2
+_GOLDEN_INVERSE = np.uint64(pow(int(arrays.GOLDEN), -1, 1 << 64))
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
     """``hash = (hash << 1) + GEAR[byte]`` after every byte, by doubling the bytes covered."""
-    hashes = GEAR.take(data)
+    hashes = GEAR[data]
     covered = 1
     while covered < WINDOW:
         hashes[covered:] += hashes[:-covered] << np.uint16(covered)
@@ -38,133 +45,111 @@ def _running_maxima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _peaks(
-    data: np.ndarray, opens_word: np.ndarray, offsets: np.ndarray, radius: int
+def _unspaced_cuts(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, limit: int
 ) -> np.ndarray:
-    """The bytes whose hash is the highest within ``radius`` bytes to both sides in their text."""
-    # Gaps keep the cuts of a text independent of its neighbours in the batch.
-    gap = max(WINDOW, radius)
-    gaps = np.repeat(offsets[:-1], gap)
-    hashes = gear_hashes(np.insert(data, gaps, 0))
-    opens_character = np.insert(data & 0xC0 != 0x80, gaps, False)
-    ranks = (hashes >> 1) | (np.insert(opens_word, gaps, False).astype(np.uint16) << 15) | 1
-    ranks *= opens_character
-    maxima = _running_maxima(np.pad(ranks, radius), radius) | 1
-    # Words may tie with what precedes them, so that text which repeats itself is cut too.
-    unbeaten = (ranks > maxima[: len(ranks)] - (ranks >> 15)) & (ranks >= maxima[radius + 1 :])
-    peaks = np.flatnonzero(unbeaten)
-    text = arrays.rows_of(peaks.searchsorted(offsets + gap * np.arange(len(offsets))))
-    peaks -= gap * (text + 1)
-    return peaks[peaks > offsets[text]]
-
-
-class Chunks(NamedTuple):
-    """The chunks of a batch of texts. Every text has at least one.
-
-    A chunk always starts a word. So in scripts without blanks, each chunk counts as one.
+    """Where the hash divides those stretches that have more than ``limit`` bytes beyond ASCII."""
+    cuts, long = [np.empty(0, np.int64)], ends - starts > limit
+    for start, end in zip(starts[long], ends[long], strict=True):
+        stretch = data[start:end]
+        if np.count_nonzero(stretch >= 0x80) > limit:
+            is_due = gear_hashes(stretch[:-1]) < (1 << WINDOW) // PIECE_CHARACTERS
+            cuts.append(start + 1 + np.flatnonzero(is_due & (stretch[1:] & 0xC0 != 0x80)))
+    return np.concatenate(cuts)
+
+
+class Chunks:
+    """The chunks of a batch of texts, of which every passage of ``min_words`` holds a whole one.
+
+    Words are numbered through the whole batch. A text without words has no chunk.
 
     Attributes:
-        contents: the chunks without white space. A chunk that repeats itself is written once.
+        cuts: the first word of each chunk, and in the end the number of words.
         offsets: the offsets of each text's chunks.
-        ink: the bytes that are not white space, which ``ink_cuts`` divides into chunks and
-            ``word_cuts`` into words.
-        word_places: where words start among all bytes, which ``byte_offsets`` divides into texts.
     """
 
-    contents: pa.Array
-    offsets: np.ndarray
-    ink: np.ndarray
-    ink_cuts: np.ndarray
-    word_cuts: np.ndarray
-    word_places: np.ndarray
-    byte_offsets: np.ndarray
-    radius: int
-
-    @classmethod
-    def of(cls, texts: pa.Array, radius: int) -> "Chunks":
-        """Cut the texts at the peaks of their hashes, but not between equal neighbours."""
-        data, byte_offsets = arrays.bytes_of(texts)
-        inked = np.flatnonzero(np.append(~arrays.SPACE.take(data), True))
-        ink, ink_offsets = data[inked[:-1]], inked.searchsorted(byte_offsets)
-        opens_word = np.diff(inked, prepend=-1) > 1
-        opens_word[ink_offsets] = True
-        peaks = _peaks(ink, opens_word[:-1], ink_offsets, radius)
-        opens_word[peaks] = True
-        word_cuts = np.flatnonzero(opens_word)
-
-        before = peaks.searchsorted(ink_offsets)
-        ink_cuts, offsets = np.insert(peaks, before, ink_offsets), before + np.arange(len(before))
-        contents = arrays.from_bytes(ink, ink_cuts, pa.binary())
-        differs = np.ones(len(ink_cuts), bool)
-        differs[1:-1] = pc.not_equal(contents[1:], contents[:-1]).to_numpy(zero_copy_only=False)
-        differs[offsets] = True
-        return cls(
-            contents=contents.filter(differs[:-1]),
-            offsets=np.flatnonzero(differs).searchsorted(offsets),
-            ink=ink,
-            ink_cuts=ink_cuts[differs],
-            word_cuts=word_cuts,
-            word_places=inked[word_cuts],
-            byte_offsets=byte_offsets,
-            radius=radius,
-        )
+    def __init__(self, texts: pa.Array, min_words: int, unspaced_bytes: int):
+        self._min_words, self._context = min_words, min(_CONTEXT_WORDS, max(min_words - 2, 0))
+        self.longest = max((min_words - self._context) // 2, 1)
+        data, self._byte_offsets = arrays.bytes_of(texts)
+        is_ink = ~arrays.SPACE[data]
+        starts, ends = arrays.runs(is_ink, self._byte_offsets)
+        if len(inner := _unspaced_cuts(data, starts, ends, unspaced_bytes)):
+            starts, ends = (np.sort(np.append(bounds, inner)) for bounds in (starts, ends))
+        self._data, self._starts, self._ends = data, starts, ends
+        self._text_words = starts.searchsorted(self._byte_offsets)
+        self._ink_before = arrays.offsets_of(ends - starts)
+        self.cuts = self._highest_words(data[is_ink])
+        self.offsets = self.cuts.searchsorted(self._text_words)
+
+    def _highest_words(self, ink: np.ndarray) -> np.ndarray:
+        """The first word of each text, and those with the highest hash of some ``longest``."""
+        words, sizes = np.arange(len(self._starts)), np.diff(self._text_words)
+        rolling = np.append(np.uint16(0), gear_hashes(ink))[self._ink_before]
+        # What the hash still holds of words beyond the context, or of another text, is taken out.
+        since = np.maximum(words - self._context, np.repeat(self._text_words[:-1], sizes))
+        shift = np.minimum(self._ink_before[1:] - self._ink_before[since], WINDOW)
+        ranks = (rolling[1:] - (rolling[since] << shift)) % (1 << WINDOW)
+        highest = _running_maxima(ranks << 32 | words, self.longest)
+        inside_texts = arrays.ranges(self._text_words[:-1], np.maximum(sizes - self.longest + 1, 0))
+        is_cut = np.zeros(len(words) + 1, bool)
+        is_cut[highest[inside_texts].astype(np.uint32)] = is_cut[self._text_words] = True
+        return np.flatnonzero(is_cut)
+
+    @cached_property
+    def _polynomial(self) -> tuple[np.ndarray, np.ndarray]:
+        """The running sum of the words' hashes times rising powers, and what undoes each power."""
+        hashes = arrays.span_hashes(self._data, self._starts, self._ends)
+        hashes *= np.full(len(hashes), arrays.GOLDEN).cumprod()
+        inverses = np.full(len(hashes), _GOLDEN_INVERSE).cumprod()
+        return np.append(np.uint64(0), hashes.cumsum()), inverses
+
+    def digests_of(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """A hash of each of some stretches of words."""
+        sums, inverses = self._polynomial
+        return (sums[end] - sums[first]) * inverses[first]
+
+    def sizes_of(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The bytes, other than white space, of each of some stretches of words."""
+        return self._ink_before[end] - self._ink_before[first]
 
     def digests(self) -> tuple[np.ndarray, np.ndarray]:
-        """A hash of each chunk, and one of its setting: both neighbours, and its own repeats."""
-        data, cuts = arrays.bytes_of(self.contents)
-        own = arrays.span_hashes(data, cuts[:-1], cuts[1:])
-        before, after = np.roll(own, 1), np.roll(own, -1)
-        before[self.offsets[:-1]] = after[self.offsets[1:] - 1] = 0
-        lengths = np.diff(self.ink_cuts).view(np.uint64)
-        return own, arrays.mix(arrays.mix(before + lengths) + after)
-
-    def first_words(self, chunks: np.ndarray) -> np.ndarray:
-        """The numbers of the words with which these chunks start."""
-        return self.word_cuts.searchsorted(self.ink_cuts[chunks])
+        """A hash of each chunk, and one of its setting: both of its neighbours."""
+        own = self.digests_of(self.cuts[:-1], self.cuts[1:])
+        before, after = np.append(np.uint64(0), own), np.append(own, np.uint64(0))
+        before[self.offsets] = after[self.offsets] = 0
+        return own, arrays.mix(arrays.mix(before[:-1]) + after[1:])
 
     def _reach(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
         """The words between which any shared passage lies that holds these runs of shared chunks.
 
-        A passage reaches into the chunks beside its run. It cannot cover one of them along with
-        the bytes that decide its cuts, or that chunk would be shared too.
+        Were it to go on for ``longest`` words beyond its run, it would hold one more whole chunk.
         """
         text = self.offsets.searchsorted(first, side="right") - 1
-        text_first, text_end = self.offsets[text], self.offsets[text + 1]
-        low = self.ink_cuts[np.maximum(first - 1, text_first)] - self.radius - WINDOW
-        high = self.ink_cuts[np.minimum(end + 1, text_end)] + self.radius
-        reach = np.clip([low, high], self.ink_cuts[text_first], self.ink_cuts[text_end])
-        return self.word_cuts.searchsorted(reach)
-
-    def windows_over(self, chosen: np.ndarray, shared: np.ndarray, width: int) -> np.ndarray:
-        """Where ``width`` words start that touch a chosen shared chunk and may all be shared."""
+        reach = [self.cuts[first] - self.longest - self._context + 1, self.cuts[end] + self.longest]
+        return np.clip(reach, self._text_words[text], self._text_words[text + 1])
+
+    def windows_over(self, chosen: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        """Where ``min_words`` start that touch a chosen shared chunk and may all be shared."""
         first, end = arrays.runs(shared, self.offsets)
         chunks = np.flatnonzero(chosen)
         low, high = self._reach(first, end)[:, first.searchsorted(chunks, side="right") - 1]
-        earliest = np.maximum(self.first_words(chunks) - width + 1, low)
-        beyond = np.minimum(self.first_words(chunks + 1), high - width + 1)
+        earliest = np.maximum(self.cuts[chunks] - self._min_words + 1, low)
+        beyond = np.minimum(self.cuts[chunks + 1], high - self._min_words + 1)
         fits = earliest < beyond
-        return np.flatnonzero(arrays.covered(earliest[fits], beyond[fits], len(self.word_cuts)))
-
-    def window_digests(self, starts: np.ndarray, width: int) -> np.ndarray:
-        """A hash of the ``width`` words from each start."""
-        needed = np.flatnonzero(arrays.covered(starts, starts + width, len(self.word_cuts)))
-        words = arrays.span_hashes(self.ink, self.word_cuts[needed], self.word_cuts[needed + 1])
-        digests, at = np.zeros(len(starts), np.uint64), needed.searchsorted(starts)
-        for shift in range(width):
-            digests = digests * arrays.GOLDEN + words[at + shift]
-        return digests
+        return np.flatnonzero(arrays.covered(earliest[fits], beyond[fits], len(self._starts)))
 
     def spans(self, first: np.ndarray, end: np.ndarray, **fields: np.ndarray) -> pa.ListArray:
         """By text, the bytes from ``start`` to ``end`` of some stretches of words, given in order.
 
         A word takes the white space behind it along, and a text's first word that before it too.
         """
-        text_words = self.first_words(self.offsets)
-        text = text_words.searchsorted(first, side="right") - 1
-        origin, limit = self.byte_offsets[text], self.byte_offsets[text + 1]
+        text = self._text_words.searchsorted(first, side="right") - 1
+        origin, limit = self._byte_offsets[text], self._byte_offsets[text + 1]
+        places = np.append(self._starts, len(self._data))
         spans = arrays.records(
-            start=np.where(first == text_words[text], 0, self.word_places[first] - origin),
-            end=np.minimum(self.word_places[end], limit) - origin,
+            start=np.where(first == self._text_words[text], 0, places[first] - origin),
+            end=np.minimum(places[end], limit) - origin,
             **fields,
         )
-        return arrays.lists(spans, first.searchsorted(text_words))
+        return arrays.lists(spans, first.searchsorted(self._text_words))

@@ -5,6 +5,9 @@ of a run of chunks without a fork have the whole run, so the digests alone settl
 begin or end only beside a fork, and there the words are compared to find its exact limits.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,10 +25,12 @@ _PASSAGES = """struct<
 # No text has more bytes.
 _LONGEST = (1 << 31) - 1
 
+Chunker = Callable[[pa.Array], Chunks]
+
 
-def _chunk_digests(texts: DataFrame, radius: int) -> DataFrame:
+def _chunk_digests(texts: DataFrame, chunker: Chunker) -> DataFrame:
     def digests(batch: pa.Array) -> pa.Array:
-        chunks = Chunks.of(batch, radius)
+        chunks = chunker(batch)
         own, setting = chunks.digests()
         records = arrays.records(digest=own.view(np.int64), setting=setting.astype(np.int32))
         return arrays.lists(records, chunks.offsets)
@@ -58,25 +63,25 @@ def _flags(chunks: Chunks, marks: pa.ListArray) -> np.ndarray:
     return flags
 
 
-def _passages(texts: DataFrame, min_words: int, radius: int, scratch: Scratch) -> DataFrame:
+def _passages(texts: DataFrame, min_words: int, chunker: Chunker, scratch: Scratch) -> DataFrame:
     """By document, the long runs that digests have ``settled`` and the ``windows`` over forks."""
 
     def trace(batch: pa.Array, marks: pa.Array) -> pa.Array:
-        chunks = Chunks.of(batch, radius)
+        chunks = chunker(batch)
         shared, copied, forks = _flags(chunks, marks)
         runs = np.stack(arrays.runs(shared & ~forks, chunks.offsets))
-        first, end = chunks.first_words(runs)
+        first, end = chunks.cuts[runs]
         long = end - first >= min_words
-        starts = chunks.windows_over(forks, shared, min_words)
-        digest = chunks.window_digests(starts, min_words).view(np.int64)
-        size = chunks.word_cuts[starts + min_words] - chunks.word_cuts[starts]
+        starts = chunks.windows_over(forks, shared)
+        digest = chunks.digests_of(starts, starts + min_words).view(np.int64)
+        size = chunks.sizes_of(starts, starts + min_words)
         return arrays.records(
             settled=chunks.spans(first[long], end[long], copied=copied[runs[0, long]]),
             windows=chunks.spans(starts, starts + min_words, digest=digest, size=size),
         )
 
     fork = (F.min("setting") != F.max("setting")).alias("fork")
-    shared_chunks = _shared(_chunk_digests(texts, radius), ["digest"], scratch, fork)
+    shared_chunks = _shared(_chunk_digests(texts, chunker), ["digest"], scratch, fork)
     marks = scratch.store(_by_document(shared_chunks, "number", "copied", "fork"))
     traced = batched(texts.sparkSession, trace, _PASSAGES)("text", "marks").alias("traced")
     marked = texts.join(marks, DOCUMENT_KEY)
@@ -106,11 +111,11 @@ def _text_in(gaps: Column, text: Column) -> Column:
     return F.transform(F.array(text.cast("binary")), joined)[0]
 
 
-def _cuts(texts: DataFrame, min_words: int, radius: int) -> DataFrame:
+def _cuts(texts: DataFrame, min_words: int, chunker: Chunker) -> DataFrame:
     """For each document with a long shared passage, the ``gaps`` that stay and the totals."""
     spark, marks = texts.sparkSession, F.col("marks")
     with small_transfers(spark), brief_shuffles(spark), Scratch() as scratch:
-        passages = _passages(texts.where(F.isnotnull("doc_id")), min_words, radius, scratch)
+        passages = _passages(texts.where(F.isnotnull("doc_id")), min_words, chunker, scratch)
         settled = passages.select(*DOCUMENT_KEY, F.inline("settled"))
         windows = passages.select(*DOCUMENT_KEY, F.inline("windows"))
         confirmed = _shared(windows, ["digest", "size"], scratch).select(settled.columns)
@@ -127,30 +132,34 @@ def remove_repeated_passages(
     docs: DataFrame,
     *,
     min_words: int = 50,
-    radius: int = 20,
+    unspaced_bytes: int = 96,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Leave each passage of ``min_words`` or more only in the first document, by id, that has it.
 
     Texts are cut into chunks by a gear rolling hash, and chunks with the same digest count as
-    equal, whatever their white space. A passage is found if it holds one whole chunk, which is
-    all but certain from ``10 * radius`` bytes on, and is then cut out from its first word to its
-    last. Shorter passages stay, and so does repetition within one document.
+    equal, whatever their white space. Chunks are so short that every such passage holds a whole
+    one, and the passage is then cut out from its first word to its last. Shorter passages stay,
+    and so does repetition within one document.
 
     Every row gives one row. A null text comes back empty. Rows with the same id are one document,
-    so repeated rows do not erase each other, and rows with a null id take no part.
+    so repeated rows do not erase each other, and rows with a null id take no part. A text of any
+    length is chunked whole, which takes a worker about 20 bytes for each of its bytes.
 
     Args:
-        radius: about half the mean size of a chunk, in bytes other than white space.
+        unspaced_bytes: a stretch without white space that has more bytes beyond ASCII is no word,
+            but text in a script without blanks. About 8 of its characters then count as a word.
+            Addresses and other ASCII stretches are one word however long they are.
 
     Returns:
         ``doc_id``, the remaining ``text``, ``repeated_bytes`` (in long passages that any other
         document has too) and ``removed_bytes``.
     """
     texts = keyed_texts(docs, id_col, text_col)
+    chunker = partial(Chunks, min_words=min_words, unspaced_bytes=unspaced_bytes)
     cut = F.when(F.col("removed_bytes") > 0, _text_in(F.col("gaps"), F.col("text")))
-    return texts.join(_cuts(texts, min_words, radius), DOCUMENT_KEY, "left").select(
+    return texts.join(_cuts(texts, min_words, chunker), DOCUMENT_KEY, "left").select(
         "doc_id",
         F.coalesce(cut, "text").alias("text"),
         *(F.zeroifnull(total).alias(total) for total in ("repeated_bytes", "removed_bytes")),

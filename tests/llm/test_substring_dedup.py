@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from cohortline.llm import jobs
 from cohortline.llm.chunking import GEAR, Chunks, gear_hashes
@@ -19,7 +20,7 @@ from tests.support import assert_rows
 
 
 def chunks_of(*texts):
-    return Chunks.of(pa.array(texts), 20).contents.to_pylist()
+    return Chunks(pa.array(texts), 50, 96).digests()[0].tolist()
 
 
 def by_brute_force(texts, length=50):
@@ -58,17 +59,18 @@ def test_the_gear_hash_rolls():
 
 def test_chunks_are_valid_text_add_up_and_ignore_their_batch():
     texts = [*(text or "" for text in AWKWARD_TEXTS), prose(500, 1, "ru").replace(" ", "")]
-    chunks = Chunks.of(pa.array(texts), 20)
-    cuts = np.unique(chunks.first_words(np.arange(len(chunks.ink_cuts))))
+    texts += [" ".join(str(n**9)) for n in range(1000, 1100)]
+    chunks = Chunks(pa.array(texts), 50, 96)
+    cuts = chunks.cuts
+    assert np.diff(cuts).max() == chunks.longest == 24
     for text, spans in zip(texts, chunks.spans(cuts[:-1], cuts[1:]).to_pylist(), strict=True):
         parts = [text.encode()[span["start"] : span["end"]].decode() for span in spans]
         assert "".join(parts) == (text if text.strip() else "")
-    chunks.contents.cast(pa.string()).validate(full=True)
     assert chunks_of(*texts) == [chunk for text in texts for chunk in chunks_of(text)]
 
 
 def test_an_insertion_changes_only_the_chunks_around_it():
-    before, after = prose(1000, 1), prose(1000, 2)
+    before, after = prose(1500, 1), prose(1500, 2)
     original = chunks_of(f"{before} {after}")
     assert len(original) > 200
     assert len(set(original) - set(chunks_of(f"{before} something new {after}"))) <= 3
@@ -90,6 +92,25 @@ def test_planted_passages_go_from_fifty_words_on_whatever_their_spacing(spark):
     assert_as_by_brute_force(spark, texts)
 
 
+@pytest.mark.parametrize("length", [50, 7])
+def test_only_the_number_of_words_counts_and_not_their_size(spark, length):
+    draw, texts = random.Random(0), {}
+    kinds = [
+        lambda: draw.choice("01"),
+        lambda: str(draw.randrange(10)),
+        lambda: str(draw.randrange(10, 100)),
+        lambda: f"https://example.com/{draw.getrandbits(draw.choice([200, 2000])):x}",
+    ]
+    for n in range(0, 480, 2):
+        word, size = kinds[n // 120], draw.choice([length * 3 // 5, length - 1, length, length])
+        passage = [word() for _ in range(size)]
+        for doc_id in (n, n + 1):
+            before, after = ([word() for _ in range(draw.choice([0, 3, 40]))] for _ in "ab")
+            texts[doc_id] = " ".join(before + passage + after)
+    cleaned = remove_repeated_passages(documents(spark, texts.items()), min_words=length)
+    assert_rows(cleaned, by_brute_force(texts, length))
+
+
 def test_overlapping_quotes_and_edited_copies_are_cut_to_the_word(spark):
     draw, source = random.Random(1), words(1500, "source")
 
