@@ -45,7 +45,8 @@ def cut_into_pieces(
     """Tokenise each document, end it with ``end_id``, and cut it only if it exceeds ``capacity``.
 
     A null or empty text is one piece that holds the end id. Repeated rows and rows with a null id
-    are documents like any other.
+    are documents like any other. A text of any length is tokenised whole, which takes a worker
+    about 15 bytes for each of its bytes.
 
     Returns:
         ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before the piece), ``length``
@@ -67,7 +68,7 @@ def cut_into_pieces(
 
 
 def best_fit(sizes: list[int], capacity: int) -> tuple[list[int], list[int]]:
-    """Put each item in turn into the fullest bin that has room for it.
+    """Put each item in turn into the fullest bin that has room for it; of equals, the last used.
 
     Returns:
         For each item, the position of the first item of its bin, and its offset in the bin.
@@ -93,10 +94,10 @@ def best_fit(sizes: list[int], capacity: int) -> tuple[list[int], list[int]]:
     return bins, offsets
 
 
-def _pack_groups(items: DataFrame, capacity: int, full: float, most_open: int) -> DataFrame:
+def _pack_groups(items: DataFrame, capacity: int, full: float) -> DataFrame:
     """Pack each group's items, largest first. A bin takes the number of its first item.
 
-    On that item's row, ``open_size`` is the bin's size if the bin goes on to the next level.
+    On that item's row, ``open_size`` is the bin's size if the bin is underfull.
     """
 
     def pack(group: pa.Table) -> pa.Table:
@@ -104,9 +105,7 @@ def _pack_groups(items: DataFrame, capacity: int, full: float, most_open: int) -
         sizes = group["size"].to_numpy()
         bins, offsets = best_fit(sizes.tolist(), capacity)
         loads = np.bincount(bins, sizes, len(sizes)).astype(np.int64)
-        underfull = np.flatnonzero((loads > 0) & (loads < full * capacity))
-        closed = np.ones(len(sizes), bool)
-        closed[underfull[np.argsort(loads[underfull], kind="stable")[:most_open]]] = False
+        closed = (loads == 0) | (loads >= full * capacity)
         return pa.table(
             {
                 "group": group["group"],
@@ -121,6 +120,16 @@ def _pack_groups(items: DataFrame, capacity: int, full: float, most_open: int) -
     return items.groupBy("group").applyInArrow(pack, schema)
 
 
+def _mergeable_bins(level: DataFrame, capacity: int) -> tuple[DataFrame, int]:
+    """A level's underfull bins as items, and their number, but for those that none could join."""
+    open_bins = level.where(F.isnotnull("open_size")).selectExpr("item", "open_size AS size")
+    # The capacity bounds the number of sizes.
+    bins_by_size = dict(open_bins.groupBy("size").count().collect())
+    largest = capacity - min(bins_by_size, default=0)
+    count = sum(bins for size, bins in bins_by_size.items() if size <= largest)
+    return open_bins.where(F.col("size") <= largest), count
+
+
 def _final_places(levels: list[DataFrame]) -> DataFrame:
     """Follow each item of the lowest level through the bins that its bin was packed into."""
     places = levels[-1]
@@ -145,11 +154,12 @@ def pack_pieces(
     """Place every piece in one of few sequences of at most ``capacity`` tokens.
 
     Pieces are dealt at random into groups, which are packed by best fit. Bins that are nearly full
-    are final. The others become the items of the next level, where ``fan_in`` groups meet, until
-    one group is left. A group hands on its ``group_size / fan_in`` emptiest bins at most and
-    finishes the rest as they are, so no level's groups outgrow the first's.
+    are final. The others become the items of the next level, which has ``fan_in`` times fewer
+    groups, or as many as keep them to their size. An underfull bin is final only once no open bin
+    fits into it, so in the end no two underfull sequences could be joined.
 
-    Every row is placed once, repeated rows too. Only sizes pass through the levels.
+    Every row is placed once, repeated rows too. Of equally long pieces in a group, the one that was
+    read first is placed first. Only sizes pass through the levels.
 
     Args:
         pieces: rows with a ``length`` from 1 to ``capacity``; any other length is an error.
@@ -160,8 +170,8 @@ def pack_pieces(
         The rows with ``sequence_id`` and ``offset``, which replace columns of these names.
         Offsets run from 0 without gaps.
     """
-    if fan_in < 2:
-        raise ValueError("fan_in must be at least 2")
+    if min(fan_in, group_size) < 2:
+        raise ValueError("fan_in and group_size must be at least 2")
     supply_package(pieces.sparkSession)
     length = F.col("length").cast("long")
     misfit = F.raise_error(F.lit(f"every length must be from 1 to {capacity}"))
@@ -174,16 +184,14 @@ def pack_pieces(
                 F.struct("*").alias("row"),
             )
         )
-    groups = max(1, math.ceil(numbered.count() / group_size))
-    items = numbered.select(F.pmod(F.xxhash64("item"), groups).alias("group"), "item", "size")
-    most_open = max(1, group_size // fan_in)
+    items, count, groups, levels = numbered.select("item", "size"), numbered.count(), 1, []
     with Scratch() as scratch:
-        levels = [scratch.store(_pack_groups(items, capacity, full, most_open))]
-        while groups > 1:
-            groups = math.ceil(groups / fan_in)
-            open_bins = levels[-1].where(F.isnotnull("open_size"))
-            items = open_bins.selectExpr(f"group % {groups} AS group", "item", "open_size AS size")
-            levels.append(scratch.store(_pack_groups(items, capacity, full, most_open)))
+        while count > 1 or not levels:
+            groups = max(math.ceil(groups / fan_in), math.ceil(count / group_size))
+            lot = F.xxhash64("item", F.lit(len(levels)))
+            dealt = items.withColumn("group", F.pmod(lot, groups))
+            levels.append(scratch.store(_pack_groups(dealt, capacity, full)))
+            items, count = _mergeable_bins(levels[-1], capacity)
         places = materialise(_final_places(levels))
     return numbered.join(places, "item").select("row.*", "sequence_id", "offset")
 

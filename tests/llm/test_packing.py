@@ -28,6 +28,38 @@ def test_best_fit_takes_the_fullest_bin_with_room():
     assert best_fit([6, 7, 3, 5, 4, 5], 10) == ([0, 1, 1, 3, 0, 3], [0, 0, 7, 0, 6, 5])
 
 
+def plain_best_fit(sizes, capacity):
+    """The loads of the bins, found by looking through all of them for every item."""
+    loads = []
+    for size in sizes:
+        fullest = max((load for load in loads if load + size <= capacity), default=0)
+        if fullest:
+            loads.remove(fullest)
+        loads.append(fullest + size)
+    return sorted(loads)
+
+
+def loads_of(packed):
+    return sorted(row[1] for row in packed.groupBy("sequence_id").sum("length").collect())
+
+
+def test_ties_go_to_the_piece_read_first_and_the_bin_used_last(spark):
+    pieces = small_table(spark, enumerate([4, 6, 6, 4]), "n int, length int").coalesce(1)
+    places = sorted(pack_pieces(pieces, capacity=10).drop("length").collect())
+    assert places == [(0, 2, 6), (1, 1, 0), (2, 2, 0), (3, 1, 6)]
+
+
+@pytest.mark.parametrize("shortest", [1, 400])
+def test_several_levels_come_close_to_one_plain_best_fit(spark, shortest):
+    draw = random.Random(0)
+    lengths = [draw.randint(shortest, 999) for _ in range(3000)]
+    plain, pieces = plain_best_fit(sorted(lengths, reverse=True), 1000), pieces_of(spark, lengths)
+    assert loads_of(pack_pieces(pieces, capacity=1000)) == plain
+    loads = loads_of(pack_pieces(pieces, capacity=1000, full=1, group_size=200, fan_in=2))
+    assert sum(loads) == sum(lengths) and loads[-1] <= 1000 < loads[0] + loads[1]
+    assert len(loads) <= 1.03 * len(plain)
+
+
 def test_the_job_packs_every_token_almost_perfectly(spark, corpus_dir, corpus_texts):
     packed = jobs.packed_pieces(spark, corpus_dir).collect()
     pieces = expected_pieces(corpus_texts.items(), 2048)
