@@ -1,13 +1,17 @@
 """Exact deduplication by sorting the texts themselves, in Spark SQL functions alone."""
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortline.llm.corpus import keyed_texts, surviving_rows
+from cohortline.llm.corpus import DOCUMENT_KEY, keyed_texts, surviving_rows
+from cohortline.operators.sizes import input_bytes, task_bytes
 from cohortline.sources.storage import materialise
 
 SAMPLES_PER_RANGE = 32
 MOST_SAMPLES = 2_000_000
+MOST_RANGES = 200_000
 
 # Every run of ASCII white space but a lone blank, which needs no replacing.
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
@@ -20,13 +24,22 @@ def _with_position(texts: DataFrame) -> DataFrame:
     """Normalise the texts and give each row a short key that places it among the splitters.
 
     The key is the leading bytes, then a hash of all bytes, which spreads texts with a common
-    opening, then a hash of the id, which lets a large group of copies span several ranges.
+    opening, then a hash of the row's number, which lets a large group of copies span several ranges
+    whatever their ids. Rows are numbered in sorted order, so a repeated task numbers them alike.
     """
     content = F.regexp_replace("text", _IRREGULAR_SPACE, " ").cast("binary")
     leading = F.rpad(F.hex(F.substring("content", 1, _LEADING_BYTES)), 2 * _LEADING_BYTES, "0")
-    hashes = [F.lpad(F.hex(F.xxhash64(name)), _HASH_DIGITS, "0") for name in ("content", "doc_id")]
-    normalised = texts.select("doc_id", "text_hash", content.alias("content"))
-    return normalised.withColumn("position", F.concat(leading, *hashes))
+    hashes = [F.lpad(F.hex(F.xxhash64(name)), _HASH_DIGITS, "0") for name in ("content", "number")]
+    normalised = texts.sortWithinPartitions(*DOCUMENT_KEY).select(
+        *DOCUMENT_KEY, content.alias("content"), F.monotonically_increasing_id().alias("number")
+    )
+    return normalised.withColumn("position", F.concat(leading, *hashes)).drop("number")
+
+
+def _range_count(texts: DataFrame) -> int:
+    spark = texts.sparkSession
+    tasks = math.ceil(input_bytes(texts) / task_bytes(spark))
+    return min(max(tasks, spark.sparkContext.defaultParallelism), MOST_RANGES)
 
 
 def _splitters(texts: DataFrame, ranges: int) -> list[str]:
@@ -85,7 +98,7 @@ def _joined_borders(runs: DataFrame) -> DataFrame:
 
 
 def _decisions(texts: DataFrame, ranges: int | None) -> DataFrame:
-    ranges = ranges or int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = ranges or _range_count(texts)
     placed = _with_range(_with_position(texts), _splitters(texts, ranges))
     runs = materialise(_sorted_runs(placed, ranges))
     return runs.join(F.broadcast(_joined_borders(runs)), ["range", "run"], "left").select(
@@ -108,10 +121,11 @@ def find_exact_duplicates(
     The texts are shuffled once, and a large group of copies is spread over many ranges.
 
     Null and empty texts form one group. Null ids rank after all others. A repeated row counts as
-    a copy, and exactly one row of every group is kept.
+    a copy, and exactly one row of every group is kept. A text of any length is compared whole, in
+    about 15 bytes of heap for each of its bytes.
 
     Args:
-        ranges: how many ranges to sort; by default the session's shuffle partitions.
+        ranges: how many ranges to sort; by default one for each advisory partition of the input.
 
     Returns:
         For every row ``doc_id``, ``keep_id`` (the group's smallest id), ``group_size``, ``kept``

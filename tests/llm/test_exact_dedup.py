@@ -2,6 +2,7 @@
 
 import re
 from hashlib import sha256
+from pathlib import Path
 
 import pytest
 
@@ -43,14 +44,23 @@ def test_groups_are_whole_however_the_splitters_cut_them(spark, ranges):
     assert_rows(find_exact_duplicates(documents(spark, rows), ranges=ranges), by_dictionary(rows))
 
 
-def test_a_hot_text_and_a_common_opening_are_spread_over_the_ranges(spark):
-    rows = [(n, "the same long opening " * 9 + (str(n) if n % 3 else "")) for n in range(3000)]
+@pytest.mark.parametrize("id_of", [int, lambda _: None], ids=["own ids", "no ids"])
+def test_a_hot_text_and_a_common_opening_are_spread_over_the_ranges(spark, id_of):
+    opening = "the same long opening " * 9
+    rows = [(id_of(n), opening + (str(n) if n % 3 else "")) for n in range(3000)]
     texts = keyed_texts(documents(spark, rows), "doc_id", "text")
     splitters = exact_dedup._splitters(texts, 20)
     placed = exact_dedup._with_range(exact_dedup._with_position(texts), splitters)
     assert max(size for _, size in placed.groupBy("range").count().collect()) < 2 * 3000 / 20
 
 
+def test_the_ranges_follow_the_size_of_the_input(spark, corpus_dir, settings):
+    size = Path(corpus_dir, "documents.parquet").stat().st_size
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(size // 500)})
+    ranges = exact_dedup._range_count(jobs.read_table(spark, corpus_dir, "documents"))
+    assert ranges in (500, 501)
+
+
 def test_survivors_are_untouched_rows_and_repeats_stay_once(spark):
     rows = [(2, "a b"), (1, "a\nb"), (3, None), (3, None), (3, "other"), (None, "x"), (None, "x")]
     docs = documents(spark, rows)
