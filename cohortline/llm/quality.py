@@ -13,7 +13,7 @@ from cohortline.llm.corpus import broadcast_if_small, keyed_texts, text_of, unif
 from cohortline.llm.learning import sigmoid
 from cohortline.llm.workers import BATCH_BYTES, batched, share, supply_package
 from cohortline.operators.columns import column
-from cohortline.sources.storage import materialised
+from cohortline.sources.storage import Scratch
 
 # One in so many labelled texts is kept from the fit, to turn margins into probabilities.
 CALIBRATION_ONE_IN = 8
@@ -139,10 +139,12 @@ def train_quality_classifier(
         .agg(F.min(label).cast("int").alias("label"), F.max(label).alias("highest"))
         .where(F.col("label") == F.col("highest"))
     )
-    with materialised(agreed.drop("highest")) as known:
-        examples = keyed_texts(docs, id_col, text_col).join(broadcast_if_small(known), "doc_id")
-        calibrates = F.pmod("text_hash", CALIBRATION_ONE_IN) == 0
-        examples = examples.select("label", "text", "text_hash", calibrates.alias("calibrates"))
+    calibrates = (F.pmod("text_hash", CALIBRATION_ONE_IN) == 0).alias("calibrates")
+    with Scratch() as scratch:
+        known = broadcast_if_small(scratch.store(agreed.drop("highest")))
+        labelled = keyed_texts(docs, id_col, text_col).join(known, "doc_id")
+        # Stored, so that the corpus is read and joined once for the three passes that follow.
+        examples = scratch.store(labelled.select("label", "text", "text_hash", calibrates))
         counts = _document_counts(examples.where(~F.col("calibrates")), buckets)
         sample = _sample(examples, max_sample_bytes)
     return _fit(sample, nbsvm.log_count_ratios(counts, min_documents), cost)
@@ -158,7 +160,8 @@ def score_quality(
     """Give every row its ``doc_id`` and a ``score`` from 0 to 1, which depends on the text alone.
 
     Null and empty texts have no n-grams and get the score of the bias. Every row is scored by
-    itself, repeated rows and null ids too.
+    itself, repeated rows and null ids too. A text of any length is scored whole, which takes a
+    worker about 20 bytes for each of its bytes.
     """
     shared = share(docs.sparkSession, classifier)
     score = batched(docs.sparkSession, lambda texts: shared.value.scores(texts), "double")

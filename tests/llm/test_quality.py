@@ -1,12 +1,16 @@
 """The quality classifier. The spam is made up for the tests."""
 
+import math
+import re
+from itertools import pairwise, product
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cohortline.llm import jobs, nbsvm, quality
+from cohortline.llm import arrays, jobs, nbsvm, quality
 from cohortline.llm.quality import score_quality, train_quality_classifier
 from cohortline.operators.rows import small_table
 from tests.llm.support import AWKWARD_TEXTS, documents, prose, with_clashes
@@ -50,6 +54,48 @@ def test_coordinate_descent_reaches_the_least_hinge_loss():
     assert objective(np.append(*fitted)) == pytest.approx(objective(plane), rel=0.005)
 
 
+def plain_features(text, buckets):
+    """The hashed n-grams of a text, one at a time."""
+
+    def kind(byte):
+        letter = chr(byte) if byte < 0x80 else "a"
+        return ord(re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "0", letter))))
+
+    def word_hash(word):
+        data = np.frombuffer(word, np.uint8)
+        return int(arrays.span_hashes(data, np.array([0]), np.array([len(word)]))[0])
+
+    words, features = (text or "").encode().split(), set()
+    shapes = [kind(w[0]) << 9 | kind(w[-1]) << 1 | (w == v) for v, w in pairwise([b"", *words])]
+    for tokens, orders in ((list(map(word_hash, words)), 2), (shapes, 3)):
+        for end, order in product(range(1, len(tokens) + 1), range(1, orders + 1)):
+            gram = np.zeros(1, np.uint64)
+            for token in tokens[max(end - order, 0) : end]:
+                gram = arrays.mix(gram * arrays.GOLDEN + np.uint64(token))
+            features.add((int(gram[0]) >> 32) * buckets >> 32)
+    return features
+
+
+def test_ratios_and_scores_equal_plain_loops(spark):
+    rows = [(n, prose(40, n) if n % 2 else spam(n)) for n in range(40)]
+    docs = documents(spark, rows)
+    classifier = train_quality_classifier(docs, labels(spark, [(n, n % 2) for n, _ in rows]))
+    ratios, counts = classifier.ratios, np.zeros((2, len(classifier.ratios)), int)
+    for row in docs.where(F.pmod(F.xxhash64("text"), quality.CALIBRATION_ONE_IN) > 0).collect():
+        counts[row.doc_id % 2, list(plain_features(row.text, len(ratios)))] += 1
+    assert (ratios == nbsvm.log_count_ratios(counts, 3)).all()
+
+    def score(text):
+        own = plain_features(text, len(ratios))
+        length = math.hypot(*(ratios[feature] for feature in own)) or 1
+        margin = sum(ratios[n] / length * classifier.weights[n] for n in own) + classifier.bias
+        return 1 / (1 + math.exp(-classifier.slope * margin - classifier.intercept))
+
+    texts = [spam(99), prose(60, 99), "BUY BUY now", *AWKWARD_TEXTS[:12]]
+    found = sorted(score_quality(documents(spark, enumerate(texts)), classifier).collect())
+    assert [row.score for row in found] == pytest.approx(list(map(score, texts)), abs=1e-5)
+
+
 def test_the_job_is_accurate_and_blind_to_held_out_labels(spark, corpus_dir, corpus, tmp_path):
     truth = dict(corpus.sql("SELECT doc_id, quality FROM labels").fetchall())
     rows = jobs.quality_scores(spark, corpus_dir).collect()
