@@ -8,6 +8,8 @@ is that of the whole corpus and stays a distributed table.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from cohortline.sources.storage import materialise
 
 # Long texts need many steps, whose cost is shared among all lanes of a batch.
 _UNIT_BYTES = 8 << 20
+_WEIGHT_SCALE = 1 << 32
 _ENCODED = "struct<units binary, n_tokens long, known long, log_counts double, rare array<long>>"
 
 
@@ -35,8 +38,9 @@ class Training:
     Attributes:
         units: how many things the network tells apart, in so many output ``classes``.
         window: the steps through which gradients flow back.
-        phases: in each, every partition learns from its share of a part of the texts, and the
-            results are averaged. The phases of one epoch read every training token once.
+        phases: in each, a part of the texts is dealt to shards of about ``shard_tokens``, every
+            shard trains a copy of the model, and the copies are averaged. The phases of one epoch
+            read every training token once.
         common_words: the bound on the counts that are broadcast; the others are joined. Beyond
             half the units, it does not affect the result.
     """
@@ -47,6 +51,7 @@ class Training:
     window: int = 16
     epochs: int = 1
     phases: int = 4
+    shard_tokens: int = 1 << 20
     rate: float = 0.02
     common_words: int = 1 << 18
 
@@ -84,34 +89,52 @@ def _by_spelling(counts: DataFrame) -> np.ndarray:
 
 
 def _averaged_phase(texts: DataFrame, network: Gru, window: int, rate: float) -> Gru:
-    """Let every partition train its own copy, and average them by the tokens that each has read."""
+    """Let every shard train its own copy, and average them by the tokens that each has read."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = network.with_weights(network.flattened())
-        optimiser, tokens = Adam(own.weights), 0
-        for batch in batches:
-            units, _ = units_in(batch["units"])
-            own.learn(units, optimiser, window, rate)
-            tokens += len(units)
-        if tokens:
-            weights = own.flattened()
+        for _, stretches in groupby(_shard_stretches(batches), itemgetter(0)):
+            own = network.with_weights(network.flattened())
+            optimiser, tokens = Adam(own.weights), 0
+            for _, units in stretches:
+                own.learn(units, optimiser, window, rate)
+                tokens += len(units)
+            weights = np.rint(own.flattened().astype(np.float64) * _WEIGHT_SCALE).astype(np.int64)
             columns = [np.arange(len(weights)), weights, np.full(len(weights), tokens)]
             yield pa.record_batch(columns, names=["position", "weight", "tokens"])
 
-    copies = texts.select("units").mapInArrow(learn, "position long, weight float, tokens long")
-    mean = F.sum(F.col("weight").cast("double") * F.col("tokens")) / F.sum("tokens")
-    means = copies.groupBy("position").agg(mean.cast("float").alias("weight")).toArrow()
-    averaged = means.sort_by("position")["weight"].to_numpy()
-    return network.with_weights(averaged) if len(averaged) else network
-
-
-def _trained(texts: DataFrame, masses: np.ndarray, training: Training) -> Gru:
+    ordered = texts.sortWithinPartitions("shard", "lot").select("shard", "units")
+    copies = ordered.mapInArrow(learn, "position long, weight long, tokens long")
+    # Whole numbers add up to the same in any order.
+    total = F.sum(F.col("weight").cast("decimal(18)") * F.col("tokens")).cast("double")
+    mean = (total / F.sum("tokens") / _WEIGHT_SCALE).cast("float").alias("weight")
+    averaged = copies.groupBy("position").agg(mean).toArrow().sort_by("position")["weight"]
+    return network.with_weights(averaged.to_numpy()) if len(averaged) else network
+
+
+def _shard_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """The shards' units in stretches of whole texts that do not depend on Spark's batches."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+    for shard, texts in groupby(rows, itemgetter(0)):
+        waiting = bytearray()
+        for _, units in texts:
+            if len(waiting) >= _UNIT_BYTES:
+                yield shard, units_in(pa.array([waiting]))[0]
+                waiting = bytearray()
+            waiting += units
+        yield shard, units_in(pa.array([waiting]))[0]
+
+
+def _trained(texts: DataFrame, tokens: int, masses: np.ndarray, training: Training) -> Gru:
+    """A text's phase, shard and turn follow from its ``lot``, and so not from where it lies."""
     network = Gru.untrained(masses, training.hidden, training.classes)
     phases = training.epochs * training.phases
+    shards = max(1, round(tokens / training.phases / training.shard_tokens))
     for number in range(phases):
-        part = texts.where(F.pmod(F.col("row") - number, training.phases) == 0)
+        part = texts.where(F.pmod("lot", training.phases) == number % training.phases)
+        shard = F.pmod(F.xxhash64("lot", F.lit(number)), shards).cast("int")
+        dealt = part.select(shard.alias("shard"), "lot", "units").repartitionById(shards, "shard")
         rate = training.rate * (1 - number / phases)
-        network = _averaged_phase(part, network, training.window, rate)
+        network = _averaged_phase(dealt, network, training.window, rate)
     return network
 
 
@@ -133,8 +156,10 @@ def score_with_language_model(
     """Train on every token of the rows for which ``learn_from`` is true, and score all rows.
 
     A null or empty text has one token, its end. Repeated rows and rows with null ids are documents
-    like any other. Without training rows the network stays untrained and every count is 0. As with
-    any parallel gradient descent, ``score`` varies a little with the partitioning.
+    like any other. Without training rows the network stays untrained and every count is 0. The
+    model depends on the rows alone, not on their order or partitioning. A text of any length is
+    scored whole, in about 20 bytes of a worker for each of its bytes. Its tokens come one after
+    the other, so a very long one takes some twenty times longer than as many in short texts.
 
     Returns:
         ``doc_id``; ``n_tokens``; ``n_known``, the tokens seen in training; ``train_tokens``;
@@ -156,10 +181,14 @@ def score_with_language_model(
     encode = batched(spark, lambda batch: lexicon.value.encode(batch), _ENCODED)
     # The row numbers are stored, so that a repeated task cannot deal them differently.
     numbered = texts.withColumn("encoded", encode("text")).select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "trains", "encoded.*"
+        F.monotonically_increasing_id().alias("row"),
+        F.xxhash64("doc_id", "text").alias("lot"),
+        "doc_id",
+        "trains",
+        "encoded.*",
     )
     encoded = materialise(numbered)
-    network = _trained(encoded.where("trains"), masses, training)
+    network = _trained(encoded.where("trains"), int(tokens.sum()), masses, training)
 
     def unit_scores(batch: pa.Array) -> pa.Array:
         values, offsets = units_in(batch)

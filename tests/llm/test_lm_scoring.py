@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cohortline.llm import arrays, job_sql, jobs
+from cohortline.llm import arrays, job_sql, jobs, lm_scoring
 from cohortline.llm.gru import END, Gru
 from cohortline.llm.lexicon import END_TOKEN, SPELLINGS, Lexicon, tokens_of, units_in
 from cohortline.llm.lm_scoring import Training, score_with_language_model
@@ -123,6 +123,45 @@ def test_odd_rows_score_alike_whether_counts_are_broadcast_or_joined(spark):
     assert_rows(*results)
 
 
+def test_scores_depend_on_neither_partitions_nor_batches(spark, settings):
+    rows, results = [(n % 150, prose(20 + n % 150, n % 150)) for n in range(160)], []
+    training = Training(**SMALL, phases=2, shard_tokens=2500)
+    for partitions, batch_rows in ((1, 10_000), (16, 7)):
+        settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
+        docs = documents(spark, rows := rows[::-1], partitions)
+        scored = score_with_language_model(docs, F.lit(True), training)
+        results.append([row.score for row in sorted(scored.collect())])
+    assert results[0] == pytest.approx(results[1], rel=1e-6)
+
+
+def test_the_score_is_the_network_times_each_token_s_share_of_its_unit(spark, monkeypatch):
+    made = {}
+
+    def recording(name):
+        make = getattr(lm_scoring, name)
+        return lambda *arguments: made.setdefault(name, make(*arguments))
+
+    for name in ("_lexicon", "_trained"):
+        monkeypatch.setattr(lm_scoring, name, recording(name))
+    texts = [prose(400, 1), "", f"{prose(30, 1)} unseen"]
+    training = Training(**SMALL, hidden=5, phases=1)
+    docs = documents(spark, enumerate(texts))
+    found = sorted(score_with_language_model(docs, F.col("doc_id") < 2, training).collect())
+
+    def unit_of(token):
+        return int(units_in(made["_lexicon"].encode(pa.array([token])).field("units"))[0][0])
+
+    counts = Counter(token for text in texts[:2] for token in [*text.split(), ""])
+    masses = Counter(dict.fromkeys(range(16, 32), 0.1))
+    for token, count in counts.items():
+        masses[unit_of(token)] += count + 0.1
+    for row, text in zip(found, texts, strict=True):
+        tokens = [*text.split(), ""]
+        shares = sum(math.log10((counts[token] + 0.1) / masses[unit_of(token)]) for token in tokens)
+        by_network = step_by_step(made["_trained"], map(unit_of, tokens))
+        assert row.score == pytest.approx(by_network + shares, rel=1e-5)
+
+
 def test_without_training_rows_scores_are_still_finite(spark):
     docs = documents(spark, [(1, "two words")])
     (row,) = score_with_language_model(docs, F.lit(False), Training(**SMALL, phases=1)).collect()
