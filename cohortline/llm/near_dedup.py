@@ -6,7 +6,9 @@ the nodes known so far to be linked. No bucket is capped and none is expanded in
 1. Each node is compared with one pivot per bucket, which settles most buckets in linear work.
 2. In buckets that still hold several clusters, nodes leave that provably resemble no node of
    another cluster, such as pages that share only boilerplate.
-3. What remains is compared exactly, in tiles of bounded size that return only spanning links.
+3. Buckets that are still crowded, as by pages from one template, are cut into blocks, and each is
+   compared within itself. That is linear work, and unites most of what can be united.
+4. What remains is compared exactly, in tiles of bounded size that return only spanning links.
 """
 
 from dataclasses import dataclass
@@ -34,6 +36,8 @@ _LEAST_LOAD = 1024
 # Keeps rounding from turning an upper bound on the similarity into a missed link.
 _SLACK = 1e-9
 _MATRIX_COLUMNS = 8192
+# A bucket is crowded if the nodes outside its largest cluster fill more blocks than this.
+_CROWDED_BLOCKS = 2
 
 
 @dataclass(frozen=True)
@@ -87,7 +91,10 @@ def _pivot_links(pairs: DataFrame, node_texts: DataFrame, rule: Similarity) -> D
 
 def _with_cluster(rows: DataFrame, *root_maps: DataFrame) -> DataFrame:
     """Follow each row's node through maps from ``node`` to ``root``, as far as they lead."""
-    rows = rows.withColumn("cluster", F.col("node"))
+    return _followed(rows.withColumn("cluster", F.col("node")), *root_maps)
+
+
+def _followed(rows: DataFrame, *root_maps: DataFrame) -> DataFrame:
     for roots in root_maps:
         step = broadcast_if_small(roots.toDF("cluster", "root"))
         rows = rows.join(step, "cluster", "left")
@@ -114,14 +121,10 @@ def _with_several_clusters(rows: DataFrame, key: str) -> DataFrame:
     return spread.where("several").select(key)
 
 
-def _tiles(members: DataFrame, rule: Similarity, scratch: Scratch) -> DataFrame:
-    """Deal nodes to tiles so that any two of a bucket that might still link meet in one.
-
-    A bucket's largest cluster and the rest are cut into blocks. Blocks of the largest cluster
-    need not meet each other, so a huge group of near copies costs only its size.
-    """
+def _layouts(members: DataFrame, rule: Similarity, scratch: Scratch) -> DataFrame:
+    """For each bucket of several clusters, the blocks that its largest one and the rest fill."""
     load, private = F.greatest("size", F.lit(_LEAST_LOAD)), F.col("size") - F.col("shared")
-    layouts = scratch.store(
+    return scratch.store(
         members.groupBy("bucket", "cluster")
         .agg(F.sum(load).alias("load"), F.min(private).alias("private"))
         .groupBy("bucket")
@@ -133,16 +136,34 @@ def _tiles(members: DataFrame, rule: Similarity, scratch: Scratch) -> DataFrame:
         )
         .where(F.col("rest_blocks") > 0)
     )
+
+
+def _contenders(members: DataFrame, layouts: DataFrame, rule: Similarity) -> DataFrame:
+    """The members that might still link in their bucket, with its layout."""
     # A partner's private shingles add to the union but never to the overlap.
     best_case = F.col("shared") / (F.col("size") + F.col("least_private"))
+    laid_out = members.join(broadcast_if_small(layouts), "bucket")
+    return laid_out.where(best_case + _SLACK >= rule.threshold)
+
+
+def _lone_blocks(contenders: DataFrame) -> DataFrame:
+    """Deal each node to one tile per bucket, with other neighbours in each."""
+    block = F.pmod(F.xxhash64("node", "bucket"), F.col("rest_blocks") + F.col("largest_blocks"))
+    return contenders.select("bucket", block.alias("low"), block.alias("high"), "node", "cluster")
+
+
+def _tiles(contenders: DataFrame) -> DataFrame:
+    """Deal nodes to tiles so that any two of a bucket that might still link meet in one.
+
+    A bucket's largest cluster and the rest are cut into blocks. Blocks of the largest cluster
+    need not meet each other, so a huge group of near copies costs only its size.
+    """
     in_largest = F.col("cluster") == F.col("largest")
     rest, largest, draw = F.col("rest_blocks"), F.col("largest_blocks"), F.xxhash64("node")
     block = F.when(in_largest, rest + F.pmod(draw, largest)).otherwise(F.pmod(draw, rest))
     partners = F.when(in_largest, rest).otherwise(rest + largest)
     return (
-        members.join(broadcast_if_small(layouts), "bucket")
-        .where(best_case + _SLACK >= rule.threshold)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        contenders.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least(block, "partner"), "high": F.greatest(block, "partner")})
         .select("bucket", "low", "high", "node", "cluster")
     )
@@ -182,16 +203,21 @@ def _spanning_links(bags: Bags, clusters: np.ndarray, threshold: float) -> np.nd
     return np.stack([names, names[lowest]], axis=1)[names != names[lowest]]
 
 
-def _remaining_links(
+def _further_roots(
     members: DataFrame, node_texts: DataFrame, rule: Similarity, scratch: Scratch
-) -> DataFrame:
-    """Links between the clusters that share a bucket, for all that the pivots have not shown."""
+) -> list[DataFrame]:
+    """Maps that unite the clusters of a bucket, for all links that the pivots have not shown."""
 
     def link(tile: pa.Table) -> pa.Table:
         bags = Bags.of(tile["text"].combine_chunks(), rule.shingle_words)
         links = _spanning_links(bags, tile["cluster"].to_numpy(), rule.threshold)
         return pa.table({"node": links[:, 0], "root": links[:, 1]})
 
+    def roots_from(tiles: DataFrame) -> DataFrame:
+        by_tile = tiles.join(node_texts, "node").groupBy("bucket", "low", "high")
+        links = by_tile.applyInArrow(link, "node long, root long")
+        return lowest_in_component(links, scratch.max_files)
+
     mixed = scratch.store(_with_several_clusters(members, "bucket"))
     members = members.join(broadcast_if_small(mixed), "bucket", "left_semi")
     nodes = scratch.store(members.select("node", "cluster").distinct())
@@ -199,14 +225,19 @@ def _remaining_links(
     shared = scratch.store(_shared_sizes(open_texts, rule, scratch))
     hopeful = members.join(broadcast_if_small(shared), "node")
     hopeful = hopeful.where(F.col("shared") / F.col("size") + _SLACK >= rule.threshold)
-    tiles = _tiles(hopeful, rule, scratch).join(node_texts, "node")
-    return tiles.groupBy("bucket", "low", "high").applyInArrow(link, "node long, root long")
+    layouts, maps = _layouts(hopeful, rule, scratch), []
+    crowded = layouts.where(F.col("rest_blocks") > _CROWDED_BLOCKS)
+    if not crowded.isEmpty():
+        maps = [roots_from(_lone_blocks(_contenders(hopeful, crowded, rule)))]
+        hopeful = _followed(hopeful, *maps)
+        layouts = _layouts(hopeful, rule, scratch)
+    return [*maps, roots_from(_tiles(_contenders(hopeful, layouts, rule)))]
 
 
 def _root_maps(
     nodes: DataFrame, texts: DataFrame, rule: Similarity, scratch: Scratch
 ) -> list[DataFrame]:
-    """Two maps, which together lead from any node to the lowest node of its class."""
+    """Maps that, one after the other, lead from any node to the lowest node of its class."""
     members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     ends = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
     pivots = scratch.store(ends.where(F.col("pivot") != F.col("last")).drop("last"))
@@ -220,8 +251,7 @@ def _root_maps(
 
     links = _pivot_links(followers.select("node", "pivot").distinct(), node_texts, rule)
     roots = lowest_in_component(links, scratch.max_files)
-    further = _remaining_links(_with_cluster(followers, roots), node_texts, rule, scratch)
-    return [roots, lowest_in_component(further, scratch.max_files)]
+    return [roots, *_further_roots(_with_cluster(followers, roots), node_texts, rule, scratch)]
 
 
 def _classes(texts: DataFrame, rule: Similarity) -> DataFrame:
@@ -261,7 +291,8 @@ def find_near_duplicates(
     Similarity is the weighted Jaccard index of the texts' bags of lower-cased word shingles. A text
     with fewer words than a shingle is similar only to texts with the same words, and all texts
     without words, null ones too, form one class. Null ids rank after all others. A repeated row
-    counts as a copy, and exactly one row of every class is kept.
+    counts as a copy, and exactly one row of every class is kept. A text of any length is sketched
+    whole, which takes a worker about 20 bytes for each of its bytes.
 
     Returns:
         For every row ``doc_id``, ``class_id`` (the class's smallest id), ``class_size``, ``kept``.

@@ -90,15 +90,34 @@ def test_crowded_buckets_lose_no_link(spark):
     assert_rows(find_near_duplicates(documents(spark, enumerate(texts)), rule), expected)
 
 
-def test_huge_groups_and_boilerplate_need_no_tiles(spark, monkeypatch):
-    deal, dealt = near_dedup._tiles, []
+@pytest.fixture
+def dealt(monkeypatch):
+    """How many texts each round of tiles is sent."""
+    sizes = []
 
-    def counted(*arguments):
-        tiles = deal(*arguments)
-        dealt.append(tiles.count())
-        return tiles
+    def counting(deal):
+        def counted(contenders):
+            sizes.append(deal(contenders).count())
+            return deal(contenders)
 
-    monkeypatch.setattr(near_dedup, "_tiles", counted)
+        return counted
+
+    for name in ("_lone_blocks", "_tiles"):
+        monkeypatch.setattr(near_dedup, name, counting(getattr(near_dedup, name)))
+    return sizes
+
+
+def test_pages_from_one_template_are_sent_about_once_per_band(spark, dealt):
+    draw, template = random.Random(0), prose(200, 1)
+    variants = ([n for n in range(5, 200, 10) if draw.random() < 0.5] for _ in range(1500))
+    pages = [edited(template, *positions) for positions in variants]
+    rule = Similarity(block_shingles=32 * 1024)
+    classes = find_near_duplicates(documents(spark, enumerate(pages)), rule)
+    assert classes.where("class_size > 1400").count() > 1400
+    assert len(dealt) == 2 and sum(dealt) < rule.bands * len(pages)
+
+
+def test_huge_groups_and_boilerplate_need_no_tiles(spark, dealt):
     copies = [edited(prose(200, 1), n % 200, tag=f"v{n}x") for n in range(1500)]
     boilerplate = [f"{prose(80, 2)} {prose(25, n)}" for n in range(10, 1510)]
     classes = find_near_duplicates(documents(spark, enumerate(copies + boilerplate)))
