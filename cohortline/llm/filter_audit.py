@@ -168,11 +168,12 @@ def audit_filters(
     kinds = {f"kind_{n}": kind for n, kind in enumerate([F.lit(True), *losses.values()])}
     fails = sum(F.when(failed, 1 << n).otherwise(0) for n, failed in enumerate(filters.values()))
     part = F.coalesce(column(part_col).cast("string"), F.lit(""))
+    patterns = F.collect_list(F.struct("fails", *kinds)).alias("patterns")
     games = (
         verdicts.groupBy(part.alias("part"), fails.alias("fails"))
         .agg(*(F.count_if(kind).alias(name) for name, kind in kinds.items()))
         .groupBy("part")
-        .agg(F.sum("kind_0").alias("n"), F.collect_list(F.struct("fails", *kinds)).alias("patterns"))
+        .agg(F.sum("kind_0").alias("n"), patterns)
         .select("part", "n", *(_worths(name, 1 << players).alias(name) for name in kinds))
     )
     worth, *lost = map(F.col, kinds)

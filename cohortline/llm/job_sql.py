@@ -101,7 +101,8 @@ counted AS (
     SELECT part, filter_order, step,
            count(*) FILTER (removed_at > step) AS kept,
            count(*) FILTER (removed_at = step) AS removed,
-           count(*) FILTER (removed_at < step AND contains(failed, filter_order[step])) AS redundant,
+           count(*) FILTER (removed_at < step AND contains(failed, filter_order[step]))
+               AS redundant,
            count(*) FILTER (failed = filter_order[step]) AS unique_fails,
            count(*) FILTER (removed_at = step AND good) AS good_lost,
            count(*) FILTER (removed_at = step AND toxic) AS toxic_lost

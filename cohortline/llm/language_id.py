@@ -120,6 +120,7 @@ def identify_languages(
 
     A text that is null or has no letter is ``und`` with score 0. Of equally likely languages the
     first in alphabetical order wins. Every row is judged by itself, repeated rows and null ids too.
+    A text of any length is read whole, which takes a worker about 5 bytes for each of its bytes.
 
     Returns:
         ``doc_id``, ``lang_pred`` and ``score``, that language's mean probability over the text.

@@ -205,7 +205,7 @@ class Aligner:
 
 
 def load_aligner(a_file: str, b_file: str, tokenizer_dir: str | None = None) -> Aligner:
-    """Read a byte-level ``.json`` tokenizer and a SentencePiece ``.model``, as ``load_encoder`` does.
+    """Read a byte-level ``.json`` tokenizer and a SentencePiece ``.model``, like ``load_encoder``.
 
     Raises:
         UnsupportedTokenizerError: if they are of other kinds, or their tokens can span words.

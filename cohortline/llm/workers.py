@@ -47,6 +47,11 @@ def share(spark: SparkSession, model: object) -> Broadcast:
 
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
+    """Change a setting during a block. Queries of other threads in this session see it too.
+
+    None of these settings alters a result. To shield such queries, give the operator DataFrames of
+    ``spark.newSession()``.
+    """
     before = spark.conf.get(name)
     spark.conf.set(name, value)
     try:

@@ -21,6 +21,8 @@ JOBS = (
     jobs.texts_without_repeats,
     jobs.contamination_flags,
     jobs.packed_pieces,
+    jobs.tiered_pieces,
+    jobs.token_alignments,
 )
 
 

@@ -113,7 +113,7 @@ def test_links_of_odd_rows_have_exact_byte_spans(odd_alignments, brute_force):
 
 
 @pytest.mark.parametrize("common_pairs", [0, 40, 1 << 20])
-def test_joined_and_broadcast_pairs_give_the_same_figures(odd_alignments, brute_force, common_pairs):
+def test_joined_and_broadcast_pairs_count_alike(odd_alignments, brute_force, common_pairs):
     summaries = summarise_alignments(odd_alignments, common_pairs=common_pairs).collect()
     assert_rows(summaries, brute_force.summaries(ODD_ROWS))
     assert {row.doc_id for row in summaries if row[1:] == (0, 0, 0, 0, 0, 0, "")} == {0, 1, 7}

@@ -54,7 +54,7 @@ def test_odd_rows_and_labels(spark, tmp_path):
     docs = [(n, text, [None, "", "web"][n % 3]) for n, text in enumerate(AWKWARD_TEXTS)]
     docs += [(20, clean, "clean"), (20, clean, "clean"), (None, clean, "clean"), (21, clean, "web")]
     docs += [(22, "A # " * 60, "web"), (23, "A # " * 60, "web"), (24, f"{clean} ", "web")]
-    labels = [(0, 1, None), (21, 1, 0), (21, 0, 1), (23, 1, 1), (23, 1, 1), (None, 1, 1), (99, 1, 1)]
+    labels = [(0, 1, None), (21, 1, 0), (21, 0, 1), *[(23, 1, 1)] * 2, (None, 1, 1), (99, 1, 1)]
     rows = assert_job_equals_sql(spark, write_corpus(tmp_path, docs, labels))
     assert len(rows) == 3 * 120 * 5
     assert {row[3:] for row in rows if row.part == "clean"} == {(3, 0, 0, 0, 0, 0, 0)}

@@ -3,11 +3,14 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cohortline.llm import jobs, language_id
-from cohortline.llm.byte_cnn import ByteCnn, CnnShape
+from cohortline.llm.byte_cnn import PADDING, ByteCnn, CnnShape
 from cohortline.llm.language_id import (
+    LanguageIdentifier,
     identify_languages,
     keep_identified,
     train_language_identifier,
@@ -49,6 +52,43 @@ def test_the_job_is_accurate_on_held_out_documents(spark, corpus_dir, corpus):
     assert all(0 <= row.score <= 1 for row in rows)
 
 
+def by_plain_loops(network, text):
+    """The probability of each language, window by window, filter by filter and byte by byte."""
+    weights, shape, data, total = network.weights, network.shape, text.encode(), 0
+    for start in range(0, len(data), shape.stride):
+        window = data[start : start + shape.window].ljust(shape.window, bytes([PADDING]))
+        embedded, features = weights["embedding"][list(window)], []
+        for number, width in enumerate(np.repeat(shape.widths, shape.filters)):
+            taps = weights["filters"][: width * shape.embedding, number]
+            peak = max(embedded[at : at + width].ravel() @ taps for at in range(shape.stride))
+            features.append(max(peak + weights["filter_bias"][number], 0))
+        odds = np.exp(features @ weights["output"] + weights["output_bias"])
+        total += odds / odds.sum() * min(len(data) - start, shape.stride)
+    return total / len(data)
+
+
+def test_predictions_equal_plain_loops(spark, identifier):
+    texts = ["a", f"{prose(20, 1)} {prose(12, 2, 'ru')}", f"{prose(30, 3, 'de')} {prose(25, 4)}"]
+    chances = [by_plain_loops(identifier.network, text) for text in texts]
+    found = sorted(identify_languages(documents(spark, enumerate(texts)), identifier).collect())
+    assert [row.lang_pred for row in found] == [identifier.languages[p.argmax()] for p in chances]
+    assert [row.score for row in found] == pytest.approx([p.max() for p in chances], abs=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language():
+    network = ByteCnn(CnnShape(), 2, np.random.default_rng(0))
+    network.weights["output"][:] = 0
+    predicted = LanguageIdentifier(["de", "en"], network).predict(pa.array(["text"]))
+    assert predicted.to_pylist() == [{"lang_pred": "de", "score": 0.5}]
+
+
+def test_held_out_languages_have_no_effect(spark, small_snapshot, tmp_path):
+    docs = jobs.read_table(spark, small_snapshot, "documents")
+    misleading = F.when(jobs.held_out(jobs.CLASSIFIER_FOLDS), "xx").otherwise(F.col("lang"))
+    docs.withColumn("lang", misleading).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_rows(*(jobs.language_predictions(spark, one) for one in (small_snapshot, tmp_path)))
+
+
 def test_the_whole_text_decides(spark, identifier):
     text = f"{prose(2000, 20, 'en')} {prose(30_000, 21, 'de')}"
     (row,) = identify_languages(documents(spark, [(1, text)]), identifier).collect()

@@ -58,7 +58,7 @@ def test_without_short_texts_a_long_one_is_cut_up_and_ties_keep_their_order():
 @given(st.lists(st.integers(1, 70), max_size=40), st.sets(st.integers(1, 32), min_size=1))
 def test_any_plan_holds_every_id_once_in_full_windows(lengths, tiers):
     planned = plan_windows(lengths, sorted(tiers))
-    placed = [(s.text, s.start + n) for _, window in planned for s in window for n in range(s.length)]
+    placed = [(s.text, s.start + n) for _, own in planned for s in own for n in range(s.length)]
     assert sorted(placed) == [(text, n) for text, size in enumerate(lengths) for n in range(size)]
     gaps = [tier - sum(window) for tier, window in lengths_in(planned)]
     assert not any(gaps[:-1]) and min(gaps, default=0) >= 0
@@ -89,11 +89,12 @@ def test_the_job_places_every_id_and_pads_one_sequence(spark, corpus_dir, corpus
     assert sum(windows.values()) - sum(piece.length for piece in pieces) < 2048
 
 
-def test_odd_rows_come_back_through_small_pools_and_several_levels(spark, encoder, ids_of, settings):
+def test_odd_rows_come_back_through_several_pools_and_levels(spark, encoder, ids_of, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
     rows = [*enumerate(AWKWARD_TEXTS), (4, "a"), (None, "a " * 63), (None, None)]
     rows += [(100 + n, prose(n, n)) for n in range(30)]
-    packed = pack_in_tiers(documents(spark, rows, 7), encoder, tiers=[64, 8], end_id=1, pool_tokens=128)
+    docs = documents(spark, rows, 7)
+    packed = pack_in_tiers(docs, encoder, tiers=[64, 8], end_id=1, pool_tokens=128)
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     pieces = packed.collect()
     read_back = [
