@@ -2,7 +2,8 @@
 
 Every stage takes a session, the documents that the stage before has kept, and the corpus folder.
 All but the last return rows of their input unchanged, with whatever columns those have, and all
-return no rows for an empty input.
+return no rows for an empty input. Each reads a text of any length whole, in at most about 20 bytes
+of memory for each of its bytes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from cohortline.llm.language_id import keep_identified, train_language_identifie
 from cohortline.llm.near_dedup import drop_near_duplicates
 from cohortline.llm.packing import cut_into_pieces, pack_pieces
 from cohortline.llm.tokenizing import load_encoder
-from cohortline.sources.storage import scratch_folder, store_in
+from cohortline.sources.storage import scratch_folder, scratch_stage, store_in
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,12 +72,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents`` and return the packed pieces.
 
     Each stage's result is written as Parquet to shared scratch space, and removed as soon as the
-    next one is there.
+    next one is there. The intermediate tables of a stage go when it ends.
     """
     docs, outdated = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
         folder = scratch_folder(spark)
-        docs = store_in(folder, stage(spark, docs, sf_dir))
+        with scratch_stage():
+            docs = store_in(folder, stage(spark, docs, sf_dir))
         if outdated:
             outdated.remove()
         outdated = folder
