@@ -21,10 +21,11 @@ VISITS_PER_PATIENT = 8
 @pytest.fixture
 def scanned(settings):
     """Collects a lookup, and tells how many rows Parquet handed to its scans."""
-    settings({"spark.sql.adaptive.enabled": "false"})
 
     def run(lookup):
+        settings({"spark.sql.adaptive.enabled": "false"})
         rows, leaves = lookup.collect(), lookup._jdf.queryExecution().executedPlan().collectLeaves()
+        settings({"spark.sql.adaptive.enabled": "true"})
         steps = map(leaves.apply, range(leaves.size()))
         scans = [step for step in steps if "parquet" in step.nodeName()]
         return rows, sum(scan.longMetric("numOutputRows").value() for scan in scans)
