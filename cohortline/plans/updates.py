@@ -129,10 +129,11 @@ class _StoredScores:
             return
         is_new = F.coalesce(F.col("change_no") > stored["last_change"], F.lit(True))
         replaced, edited = changes.select("row_no"), _changed_assessments(changes)
-        everybody = (
-            stack([without_keys(self._assessments.read(), replaced), edited]),
-            self._answers.read(),
-        )
+
+        def everybody() -> tuple[DataFrame, DataFrame]:
+            unedited = without_keys(self._assessments.read(), replaced)
+            return stack([unedited, edited]), self._answers.read()
+
         with Scratch() as scratch:
             touched = scratch.store(self._touched_patients(changes, is_new))
             unedited = without_keys(self._assessments.lookup(touched), replaced)
@@ -144,14 +145,14 @@ class _StoredScores:
             # A region that is affected in the touched patients is affected table-wide.
             regions = table_wide_regions(*theirs)
             if not all(regions.values()):
-                regions = table_wide_regions(*everybody, self._registry.respiratory)
+                regions = table_wide_regions(*everybody(), self._registry.respiratory)
 
             state = stored | {"last_change": last_change, "regions": regions}
             if regions == stored["regions"]:
                 outdated = self.scores.lookup(touched)
                 self.scores.replace(score_visits(*theirs, regions), _SCORE_KEY, outdated, state)
             else:
-                self.scores.write(score_visits(*everybody, regions), properties=state)
+                self.scores.write(score_visits(*everybody(), regions), properties=state)
 
 
 def _current_scores(registry: Registry, store: Store) -> VersionedTable:

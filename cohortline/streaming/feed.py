@@ -16,12 +16,17 @@ from pyspark.sql.types import StructType
 from cohortline.concurrency import for_each
 from cohortline.operators.rows import no_rows, stack
 from cohortline.registry import Registry
+from cohortline.registry.forms import PATCHED_FORMS
 from cohortline.registry.views import SnapshotMismatchError
+from cohortline.sources.layouts import Parts
 from cohortline.sources.schemas import SCHEMAS
 from cohortline.sources.snapshot import conform, read_as_stored
-from cohortline.sources.storage import materialised
+from cohortline.sources.storage import Scratch, materialised
 from cohortline.sources.tables import Store, VersionedTable
 
+# A patch list up to this size costs a batch less to read than to search.
+SMALL_PATCH_BYTES = 2 << 20
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -94,10 +99,15 @@ class StreamJob:
         The stream itself then has no join and no state, where a hot key would fill one task. All
         work is done in ordinary jobs, in which adaptive execution splits such keys.
         """
+        patched = [form.table for form in PATCHED_FORMS if form.table in tables]
+        patches = self._indexed_patches() if patched else None
 
         def unpack(batch: DataFrame, batch_no: int) -> None:
-            with materialised(batch, reader=self.spark) as forms:
+            with materialised(batch, reader=self.spark) as forms, Scratch() as scratch:
                 raw = {t: forms.where(F.isnotnull(t)).select(f"{t}.*") for t in tables}
+                if patches:
+                    ids = stack(raw[table].select("id") for table in patched)
+                    raw["patches"] = scratch.store(patches.lookup(ids))
                 handle(self.snapshot.with_tables(raw), batch_no)
 
         streams = for_each(self.spark, tables, self._stream)
@@ -125,6 +135,17 @@ class StreamJob:
         table = self.store.table(name)
         return self.each_batch(name, aggregate, lambda changed, _: table.replace(changed, key))
 
+    def _indexed_patches(self) -> VersionedTable | None:
+        """A long patch list stored by form id, so that a batch reads only its own patches."""
+        size = self.snapshot.size("patches")
+        if size <= SMALL_PATCH_BYTES:
+            return None
+        table = self.store.table("patches_by_id", Parts.hashed("id", size))
+        origin = {"inputs": self.snapshot.fingerprint("patches")}
+        if table.properties() != origin:
+            table.write(self.snapshot.raw("patches"), properties=origin)
+        return table
+
     def _stream(self, table: str) -> DataFrame:
         if self.feed.inbox_dir:
             path, files_per_batch = f"{self.feed.inbox_dir}/{table}", self.feed.files_per_batch

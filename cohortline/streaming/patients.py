@@ -1,7 +1,7 @@
 """Streaming jobs that keep patient timelines current, whatever the order in which forms arrive.
 
 What they remember lies in tables that are divided by patient, and not in stream state, where all
-rows of a key meet in one task. Each batch is reduced first, and then opens only its own parts.
+rows of a key meet in one task. Each batch is reduced first, and then reads only its own pages.
 """
 
 from pyspark.sql import DataFrame, SparkSession
