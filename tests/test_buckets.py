@@ -12,6 +12,8 @@ from cohortline.plans.curation import repatch_stored_forms
 from cohortline.plans.loading import store_raw_tables
 from cohortline.plans.workflows import rescore_curated_visits
 from cohortline.registry import Registry
+from cohortline.registry.corrections import check_patches
+from cohortline.registry.forms import NUTRITION
 from cohortline.registry.layout import BUCKETS
 from cohortline.sources.layouts import Buckets
 from cohortline.sources.tables import Store
@@ -77,7 +79,10 @@ def test_only_patches_move_and_a_hot_id_is_spread(spark, snapshot, output, setti
     )
     store = Store(spark, output)
     store_raw_tables(Registry(spark, folder), ["datos_antro", "patches"], store)
-    curated = Registry(spark, f"{output}/2023-02-24").nutrition
+    loaded = Registry(spark, f"{output}/2023-02-24")
+    curated, checked = loaded.nutrition, check_patches(loaded, [NUTRITION])
+    assert sorted(row.n_matched for row in checked.collect()) == [1, 1, 200]
+    assert "Exchange" not in steps_from_join_to_buckets(checked, capsys)
     assert_rows(curated, by_sql(folder, "curate_nutrition").fetchall())
     assert steps_from_join_to_buckets(curated, capsys).isdisjoint({"Exchange", "Sort"})
     assert_rows(curated.groupBy("peso").count(), [(None, 1), (60.0, 200), (70.0, 400)])
