@@ -45,8 +45,9 @@ def export_research_extract(
         is_rare = (F.count("*") < smallest_group).alias("masked")
         groups = F.broadcast(subjects.groupBy(*TELLING_TRAITS).agg(is_rare))
         days = join_on(subjects, groups, TELLING_TRAITS).join(registry.daily_scores, "pid", "left")
+        pseudonym = F.sha2(F.concat(F.lit(f"{salt}:"), "pid"), 256).alias("subject_id")
         extract = days.select(
-            F.sha2(F.concat(F.lit(f"{salt}:"), "pid"), 256).alias("subject_id"),
+            pseudonym,
             F.datediff("fecha_visita", "fecha_diagnostico").alias("day_no"),
             *(F.when(~F.col("masked"), F.col(name)).alias(name) for name in TELLING_TRAITS),
             "masked",
@@ -56,6 +57,6 @@ def export_research_extract(
             "kings_visit",
             "mitos",
         )
-        return Store(spark, output_dir).write(
-            "research_extract", extract, file_format="csv", sort_by=("subject_id", "day_no")
-        )
+        order = {"sort_by": ("subject_id", "day_no"), "sort_keys": subjects.select(pseudonym)}
+        store = Store(spark, output_dir)
+        return store.write("research_extract", extract, file_format="csv", **order)

@@ -22,7 +22,7 @@ from cohortline.sources import delimited
 from cohortline.sources.buckets import bucket_count, read_buckets
 from cohortline.sources.layouts import Buckets, Parts, write_files
 from cohortline.sources.skipping import KEY_HASH, Scan
-from cohortline.sources.storage import Location, scratch_folder
+from cohortline.sources.storage import Location, OwnFolder, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -60,6 +60,7 @@ class VersionedTable:
 
     def __init__(self, folder: Location, layout: Parts | Buckets | None = None):
         self.folder, self._layout = folder, layout
+        self._written: dict[str, OwnFolder] = {}
 
     def exists(self) -> bool:
         """Whether some write has finished."""
@@ -169,17 +170,18 @@ class VersionedTable:
         """
         return self._amend(rows, [], [], dict(properties or {}))
 
-    def discard_superseded(self) -> list[str]:
-        """Remove the outdated folders that this process wrote.
+    def discard_superseded(self, *, of_application: bool = False) -> list[str]:
+        """Remove the outdated folders that this object wrote, or any of this application did.
 
         Returns:
             The outdated folders of earlier runs, which are left to the site's retention policy.
         """
         in_use = self._required_manifest()["layers"]
-        outdated = [self.folder / name for name in self._versions() if name not in in_use]
-        for folder in filter(None, map(Location.if_own, outdated)):
-            folder.remove()
-        return [folder.path for folder in outdated if folder.exists()]
+        for name in [name for name in self._versions() if name not in in_use]:
+            written = self._written.pop(name, None)
+            if own := (self.folder / name).if_own() if of_application else written:
+                own.remove()
+        return [f"{self.folder.path}/{name}" for name in self._versions() if name not in in_use]
 
     def _versions(self) -> list[str]:
         names = filter(_VERSION_NAME.fullmatch, self.folder.names())
@@ -202,7 +204,7 @@ class VersionedTable:
         """Write a layer on top of the layers ``below``, then make it current."""
         versions = self._versions()
         name = f"v{int(versions[-1][1:]) + 1 if versions else 1:06d}"
-        target = self.folder.new_folder(name)
+        target = self._written[name] = self.folder.new_folder(name)
         figures = write_files(rows, target, manifest["format"], _parts_of(manifest), **options)
         facts = {"observed": figures | {"n_bytes": target.size()}}
         if manifest["parts"]:

@@ -49,6 +49,7 @@ def test_place_names_are_repaired_then_folded(spark):
         "L' \t ALCORA DE L' HORTA": "L'ALCORA DE L' HORTA",
         "L'ALDEA DE L' EBRE": "L'ALDEA DE L'EBRE",
         "l' escala": "l' escala",
+        "L'\u00a0ESCALA\u00a0\u2003DE\u3000DALT ": "L'ESCALA  DE DALT ",
         "L’ ESCALA": "L' ESCALA",
         "PRAT DE LLOBREGAT": "EL PRAT DE LLOBREGAT",
         "FERROL (2)": "FERROL",
