@@ -3,5 +3,6 @@
 Operators take a DataFrame with an id and a text column, named by ``id_col`` and ``text_col``. Those
 that annotate return the id as ``doc_id`` with columns of their own, so other input columns cannot
 clash with them. Those that filter return the input's columns untouched. Everywhere a null text
-counts as empty, texts of any length are read whole, and an empty table gives an empty result.
+counts as empty, an empty table gives an empty result, and a text is read whole, in memory that
+grows with its length as each operator states.
 """

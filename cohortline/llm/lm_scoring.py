@@ -28,6 +28,8 @@ from cohortline.sources.storage import materialise
 # Long texts need many steps, whose cost is shared among all lanes of a batch.
 _UNIT_BYTES = 8 << 20
 _WEIGHT_SCALE = 1 << 32
+# Beyond this, a task trains several shards, one after the other.
+_MOST_TASKS = 100_000
 _ENCODED = "struct<units binary, n_tokens long, known long, log_counts double, rare array<long>>"
 
 
@@ -129,10 +131,11 @@ def _trained(texts: DataFrame, tokens: int, masses: np.ndarray, training: Traini
     network = Gru.untrained(masses, training.hidden, training.classes)
     phases = training.epochs * training.phases
     shards = max(1, round(tokens / training.phases / training.shard_tokens))
+    tasks = min(shards, _MOST_TASKS)
     for number in range(phases):
         part = texts.where(F.pmod("lot", training.phases) == number % training.phases)
         shard = F.pmod(F.xxhash64("lot", F.lit(number)), shards).cast("int")
-        dealt = part.select(shard.alias("shard"), "lot", "units").repartitionById(shards, "shard")
+        dealt = part.select(shard.alias("shard"), "lot", "units").repartitionById(tasks, "shard")
         rate = training.rate * (1 - number / phases)
         network = _averaged_phase(dealt, network, training.window, rate)
     return network

@@ -167,14 +167,13 @@ class Aligner:
         return _Tokens(ids, characters[ends], ends <= np.append(starts[1:], len(characters)))
 
     def _b_tokens(self, texts: pa.Array) -> _Tokens:
-        """B's spans count bytes after its own blank. An end is exact unless the span is empty."""
+        """B's spans count bytes after its own blank. An end is exact if it moves on."""
         bare = [text[1:] for text in texts.view(pa.binary()).to_pylist()]
         encodings = self._model.encode(bare, return_type="offset_mapping", num_threads=1)
         ids, spans = [one["ids"] for one in encodings], [one["offsets"] for one in encodings]
         origins = arrays.bytes_of(texts)[1][:-1] + 1
-        ids, starts, ends = _flattened(ids, spans, origins)
-        is_own_blank = np.diff(ends, prepend=0) > 0
-        return _Tokens(ids, ends, (starts < ends) | is_own_blank)
+        ids, _, ends = _flattened(ids, spans, origins)
+        return _Tokens(ids, ends, np.diff(ends, prepend=0) > 0)
 
     def _link(self, pre_tokens: pa.Array) -> pa.Array:
         """The packed links of each pre-token; none if the tokens of a side do not spell it."""

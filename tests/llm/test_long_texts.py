@@ -1,21 +1,31 @@
-"""A worker's memory for one very long text stays within what the operators state."""
+"""A very long text gives whole results, in no more memory than the operators state."""
 
 import tracemalloc
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from cohortline.llm import jobs, nbsvm
+from cohortline.llm.alignment import align_tokens, summarise_alignments
 from cohortline.llm.bag_minhash import Bags, band_keys
 from cohortline.llm.byte_cnn import ByteCnn, CnnShape
 from cohortline.llm.chunking import Chunks
 from cohortline.llm.containment import ContainmentIndex
+from cohortline.llm.exact_dedup import find_exact_duplicates
+from cohortline.llm.filter_audit import judge_documents
 from cohortline.llm.language_id import LanguageIdentifier
 from cohortline.llm.lexicon import tokens_of
+from cohortline.llm.tiered_packing import pack_in_tiers
+from cohortline.llm.token_counts import count_tokens
 from cohortline.llm.token_spans import load_aligner
 from cohortline.llm.tokenizing import load_encoder
 from tests.llm.support import prose
+from tests.llm.tokens import library
+
+PASSAGE, REPEATS = prose(20_000, 0), 144
 
 
 def identify(texts):
@@ -46,7 +56,7 @@ WORK = {
 
 @pytest.fixture(scope="module")
 def long_text():
-    text = " ".join([prose(100_000, 0)] * 28)
+    text = " ".join([PASSAGE] * REPEATS)
     assert len(text) > 20e6
     return text
 
@@ -61,3 +71,27 @@ def test_memory_for_a_text_of_twenty_megabytes(long_text, name):
     finally:
         tracemalloc.stop()
     assert peak / len(long_text) < bytes_per_byte
+
+
+@pytest.fixture(scope="module")
+def long_document(spark, long_text, tmp_path_factory):
+    file = tmp_path_factory.mktemp("long") / "documents.parquet"
+    pq.write_table(pa.table({"doc_id": [1], "text": [long_text], "source": ["web"]}), file)
+    return spark.read.parquet(str(file))
+
+
+def test_operators_of_sql_functions_take_it_whole(long_document, long_text):
+    digest = sha256(long_text.encode()).hexdigest()
+    assert find_exact_duplicates(long_document).collect() == [(1, 1, 1, True, digest)]
+    assert judge_documents(long_document).first()[2:] == (False, True, False, False, False)
+
+
+def test_tokenising_operators_take_it_whole(long_document):
+    files = jobs.BYTE_LEVEL_TOKENIZER, jobs.COUNTING_TOKENIZER
+    (a, b), (a_ids, b_ids) = map(load_encoder, files), map(library, files)
+    n_a, n_b = len(a_ids(f" {PASSAGE}")), len(b_ids(PASSAGE))
+    assert count_tokens(long_document, b).first().n_tokens == REPEATS * n_b
+    summary = summarise_alignments(align_tokens(long_document, load_aligner(*files))).first()
+    assert (summary.n_a, summary.n_b) == (REPEATS * n_a, REPEATS * n_b)
+    (packed,) = pack_in_tiers(long_document, a).groupBy().sum("length").first()
+    assert packed == len(a_ids(PASSAGE)) + (REPEATS - 1) * n_a + 1

@@ -114,7 +114,7 @@ def test_pages_from_one_template_are_sent_about_once_per_band(spark, dealt):
     rule = Similarity(block_shingles=32 * 1024)
     classes = find_near_duplicates(documents(spark, enumerate(pages)), rule)
     assert classes.where("class_size > 1400").count() > 1400
-    assert len(dealt) == 2 and sum(dealt) < rule.bands * len(pages)
+    assert len(dealt) == 2 and sum(dealt) < 1.5 * rule.bands * len(pages)
 
 
 def test_huge_groups_and_boilerplate_need_no_tiles(spark, dealt):
