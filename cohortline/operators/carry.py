@@ -17,12 +17,12 @@ BLOCK = "_block"
 # Blocks and summaries are in balance when this is near the number of distinct days.
 FIRST_BLOCK = 4_096
 
-_AFTER_ALL_DAYS = 2**31 - 1
+AFTER_ALL_DAYS = 2**31 - 1
 
 
 def day_order(date_column: str) -> Column:
     """A never-null number that orders dates with nulls last."""
-    return F.coalesce(F.unix_date(date_column), F.lit(_AFTER_ALL_DAYS))
+    return F.coalesce(F.unix_date(date_column), F.lit(AFTER_ALL_DAYS))
 
 
 def block_of(row_number: str, first_block: int) -> Column:

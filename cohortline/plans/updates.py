@@ -14,7 +14,13 @@ from cohortline.registry import Registry, curation
 from cohortline.registry.forms import FUNCTIONAL, UPDATES, VISIT_FORMS
 from cohortline.registry.layout import by_form, by_patient
 from cohortline.registry.scoring import score_visits, table_wide_regions
-from cohortline.registry.timeline import PAIR_KEYS, PEG_FLAGS, peg_answers
+from cohortline.registry.timeline import (
+    PAIR_KEYS,
+    PEG_FLAGS,
+    order_sensitive_days,
+    peg_answers,
+    visit_days,
+)
 from cohortline.sources.schemas import AUDIT_COLUMNS
 from cohortline.sources.storage import Scratch
 from cohortline.sources.tables import Store, VersionedTable
@@ -83,9 +89,10 @@ class _StoredScores:
     """
 
     def __init__(self, registry: Registry, store: Store):
-        self._registry, patients = registry, by_patient(registry)
+        self._registry = registry
+        patients, days = by_patient(registry), by_patient(registry, "fecha_visita")
         self.scores = store.table("current_scores", patients)
-        self._assessments = store.table("rescoring/assessments", patients)
+        self._assessments = store.table("rescoring/assessments", days)
         self._answers = store.table("rescoring/peg_answers", patients)
         self._owners = store.table("rescoring/owners", by_form(registry))
 
@@ -102,26 +109,26 @@ class _StoredScores:
             lambda: self._assessments.write(registry.functional, properties=origin),
             lambda: self._answers.write(peg_answers(registry.nutrition), properties=origin),
         )
-        self._owners.write(assessments.select("row_no", "pid"), properties=origin)
+        self._owners.write(assessments.select(*curation.VISIT_ORDER), properties=origin)
         regions = table_wide_regions(assessments, answers, registry.respiratory)
         state = origin | {"last_change": None, "regions": regions}
         self.scores.write(score_visits(assessments, answers, regions), properties=state)
 
-    def _touched_patients(self, changes: DataFrame, is_new: Column) -> DataFrame:
-        """The patients under whom a newly changed form is scored now, or will be."""
+    def _touched_places(self, changes: DataFrame, is_new: Column) -> DataFrame:
+        """The patient and day under which each newly changed form is scored now, or will be."""
         forms = changes.where(is_new).select("row_no")
         their_changes = only_keys(changes, forms)
         applied = their_changes.where(~is_new)
         as_in_snapshot = without_keys(self._owners.lookup(forms), applied.select("row_no"))
         versions = [as_in_snapshot, *map(_changed_assessments, (applied, their_changes))]
-        return stack(version.select("pid") for version in versions).distinct()
+        return stack(version.select(*curation.VISIT_ORDER) for version in versions).distinct()
 
     def refresh(self, changes: DataFrame) -> None:
         """Bring the scores up to date with the whole log of changes since the snapshot.
 
-        The table records the last change that it reflects, and only the patients whom later changes
-        touch are scored again. It also records the table-wide King's regions; only if the changes
-        alter those is everybody rescored.
+        The table records the last change that it reflects, and of the patients whom later changes
+        touch, only the assessments that these can affect are scored again. It also records the
+        table-wide King's regions; only if the changes alter those is everybody rescored.
         """
         stored = self.scores.properties()
         (last_change,) = changes.agg(F.max("change_no")).first()
@@ -130,26 +137,27 @@ class _StoredScores:
         is_new = F.coalesce(F.col("change_no") > stored["last_change"], F.lit(True))
         replaced, edited = changes.select("row_no"), _changed_assessments(changes)
 
+        def current(as_in_snapshot: DataFrame) -> DataFrame:
+            return stack([without_keys(as_in_snapshot, replaced), edited])
+
         def everybody() -> tuple[DataFrame, DataFrame]:
-            unedited = without_keys(self._assessments.read(), replaced)
-            return stack([unedited, edited]), self._answers.read()
+            return current(self._assessments.read()), self._answers.read()
 
         with Scratch() as scratch:
-            touched = scratch.store(self._touched_patients(changes, is_new))
-            unedited = without_keys(self._assessments.lookup(touched), replaced)
-            theirs = together(
-                self._registry.spark,
-                lambda: scratch.store(stack([unedited, only_keys(edited, touched)])),
-                lambda: scratch.store(self._answers.lookup(touched)),
-            )
-            # A region that is affected in the touched patients is affected table-wide.
+            touched = scratch.store(self._touched_places(changes, is_new))
+            answers = scratch.store(self._answers.lookup(touched.select("pid")))
+            days = scratch.store(only_keys(order_sensitive_days(answers), visit_days(touched)))
+            whole_days = only_keys(current(self._assessments.lookup(days)), days)
+            alone = without_keys(only_keys(edited, touched.select("row_no")), days)
+            theirs = scratch.store(stack([whole_days, alone])), answers
+            # A region that is affected in these assessments is affected table-wide.
             regions = table_wide_regions(*theirs)
             if not all(regions.values()):
                 regions = table_wide_regions(*everybody(), self._registry.respiratory)
 
             state = stored | {"last_change": last_change, "regions": regions}
             if regions == stored["regions"]:
-                outdated = self.scores.lookup(touched)
+                outdated = touched.withColumnRenamed("row_no", "functional_row_no")
                 self.scores.replace(score_visits(*theirs, regions), _SCORE_KEY, outdated, state)
             else:
                 self.scores.write(score_visits(*everybody(), regions), properties=state)

@@ -63,6 +63,15 @@ def pair_sort_keys(functional: DataFrame) -> DataFrame:
     return functional.select(*VISIT_KEYS, F.col("row_no").alias("functional_row_no"))
 
 
+def order_sensitive_days(nutrition: DataFrame) -> DataFrame:
+    """The patient-days with several nutrition forms.
+
+    Only there does an assessment's tube state depend on whether it is the day's first. So on any
+    other day, adding or removing an assessment changes no row but its own.
+    """
+    return nutrition.groupBy(*VISIT_KEYS).count().where(F.col("count") > 1).drop("count")
+
+
 def _openings(assessments: DataFrame, answers: DataFrame, others: Sequence[DataFrame]) -> DataFrame:
     """The states at the start of each block of nutrition forms, and of each day without any."""
     firsts = assessments.select(*VISIT_KEYS, F.col("functional_row_no").alias(_FIRST_ASSESSMENT))

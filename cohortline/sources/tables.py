@@ -22,7 +22,7 @@ from cohortline.sources import delimited
 from cohortline.sources.buckets import bucket_count, read_buckets
 from cohortline.sources.layouts import Buckets, Parts, write_files
 from cohortline.sources.skipping import KEY_HASH, Scan
-from cohortline.sources.storage import Location, OwnFolder, scratch_folder
+from cohortline.sources.storage import Location, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -60,7 +60,7 @@ class VersionedTable:
 
     def __init__(self, folder: Location, layout: Parts | Buckets | None = None):
         self.folder, self._layout = folder, layout
-        self._written: dict[str, OwnFolder] = {}
+        self._written: set[str] = set()
 
     def exists(self) -> bool:
         """Whether some write has finished."""
@@ -178,8 +178,8 @@ class VersionedTable:
         """
         in_use = self._required_manifest()["layers"]
         for name in [name for name in self._versions() if name not in in_use]:
-            written = self._written.pop(name, None)
-            if own := (self.folder / name).if_own() if of_application else written:
+            own = (self.folder / name).if_own()
+            if own and (of_application or name in self._written):
                 own.remove()
         return [f"{self.folder.path}/{name}" for name in self._versions() if name not in in_use]
 
@@ -204,7 +204,8 @@ class VersionedTable:
         """Write a layer on top of the layers ``below``, then make it current."""
         versions = self._versions()
         name = f"v{int(versions[-1][1:]) + 1 if versions else 1:06d}"
-        target = self._written[name] = self.folder.new_folder(name)
+        target = self.folder.new_folder(name)
+        self._written.add(name)
         figures = write_files(rows, target, manifest["format"], _parts_of(manifest), **options)
         facts = {"observed": figures | {"n_bytes": target.size()}}
         if manifest["parts"]:
@@ -265,7 +266,7 @@ class VersionedTable:
     def _load(
         self, manifest: dict, layers: list[str], scans: list | None = None, *, marks: bool = False
     ) -> DataFrame:
-        """The stored rows; with ``marks`` also the cleared keys, and the number of each's layer."""
+        """The stored rows; with ``marks`` also the cleared keys, and every row's layer."""
         spark, schema = self.folder.spark, StructType.fromJson(manifest["schema"])
         is_filtered = any(scan.condition is not None for scan in scans or [])
         if marks:

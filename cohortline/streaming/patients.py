@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.functions.scores import ITEMS, SCORES
-from cohortline.operators.carry import day_order
-from cohortline.operators.joins import join_on, without_keys
+from cohortline.operators.carry import AFTER_ALL_DAYS, day_order
+from cohortline.operators.joins import join_on, only_keys, without_keys
 from cohortline.operators.rows import in_year, stack, stack_labelled
 from cohortline.registry import Registry, cohorts
 from cohortline.registry.curation import VISIT_KEYS
@@ -20,6 +20,7 @@ from cohortline.registry.timeline import (
     PAIR_KEYS,
     PEG_FLAGS,
     assessments_with_peg_state,
+    order_sensitive_days,
     peg_answers,
 )
 from cohortline.sources.storage import Scratch, materialised
@@ -117,17 +118,29 @@ def stream_peg_state(
     return current.selectExpr("pid", *shown, "n_forms", "last_visit")
 
 
-def _forms_to_rescore(seen: VersionedTable, new: DataFrame) -> DataFrame:
+def _forms_to_rescore(
+    seen: VersionedTable, new: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
     """The assessments whose scores the new forms can change, and their patients' nutrition forms.
 
-    A nutrition form reaches forward from its day. An assessment affects no day but its own.
+    A nutrition form reaches forward from its day. An assessment reaches its own day at most, and
+    mostly nothing, so the stored assessments of a catch-all patient are seldom read.
     """
+
+    def stored(table: str, patients: DataFrame) -> DataFrame:
+        return seen.lookup(patients.select("pid", F.lit(table).alias("form_table")))
+
     day, is_nutrition = day_order("fecha_visita"), F.col("form_table") == NUTRITION.table
-    reach = new.where(is_nutrition).groupBy("pid").agg(F.min(day).alias("changed_since"))
-    days = new.select(*VISIT_KEYS).distinct().withColumn("is_new_day", F.lit(True))
-    theirs = join_on(join_on(seen.lookup(new.select("pid")), reach, ["pid"]), days, VISIT_KEYS)
-    is_needed = is_nutrition | F.col("is_new_day") | (day >= F.col("changed_since"))
-    return theirs.where(is_needed).select(*new.columns)
+    answers, assessed = scratch.store(stored(NUTRITION.table, new)), new.where(~is_nutrition)
+    reaching = stack([new.where(is_nutrition), only_keys(assessed, order_sensitive_days(answers))])
+    last_day = F.when(is_nutrition, AFTER_ALL_DAYS).otherwise(day)
+    reach = reaching.groupBy("pid").agg(F.min(day).alias("since"), F.max(last_day).alias("until"))
+    sources = {"stored": stored(FUNCTIONAL.table, reach), "new": assessed}
+    # The new assessments are stored already, so those within reach would otherwise come twice.
+    source = F.when(day.between(F.col("since"), F.col("until")), "stored").otherwise("new")
+    offered = join_on(stack_labelled("source", sources), reach, ["pid"])
+    due = offered.where(F.col("source") == source).select("row_no", *VISIT_KEYS, *ITEMS)
+    return scratch.store(due), answers
 
 
 def stream_scored_visits(
@@ -138,8 +151,8 @@ def stream_scored_visits(
     Each batch replaces only those scored rows of its patients that it can affect.
     """
     job = StreamJob(spark, snapshot_dir, output_dir, feed)
-    parts = by_patient(job.snapshot)
-    seen, scores = (job.store.table(t, parts) for t in ("scoring_inputs", "live_scored_visits"))
+    seen = job.store.table("scoring_inputs", by_patient(job.snapshot, "form_table"))
+    scores = job.store.table("live_scored_visits", by_patient(job.snapshot))
 
     def rescore(arrived: Registry, batch_no: int) -> None:
         inputs = {
@@ -149,10 +162,8 @@ def stream_scored_visits(
         new = stack_labelled("form_table", inputs)
         if seen.properties().get("last_batch") != batch_no:
             new = seen.append(new, {"last_batch": batch_no})
-        with materialised(_forms_to_rescore(seen, new)) as due:
-            is_nutrition = F.col("form_table") == NUTRITION.table
-            assessments = due.where(~is_nutrition).select("row_no", *VISIT_KEYS, *ITEMS)
-            pairs = assessments_with_peg_state(assessments, due.where(is_nutrition))
+        with Scratch() as scratch:
+            pairs = assessments_with_peg_state(*_forms_to_rescore(seen, new, scratch))
             shown = (*PAIR_KEYS, *VISIT_KEYS, *PEG_FLAGS, *SCORES, "kings_visit", "mitos")
             scores.replace(with_scores(pairs).select(*shown), ["pid", "functional_row_no"])
 

@@ -83,6 +83,18 @@ def test_a_refresh_rewrites_only_the_touched_patients(spark, snapshot, output):
     assert {row[2] for row in expected} == {"new", "untouched"}
 
 
+def test_a_refresh_rewrites_little_of_a_catch_all_patient(spark, snapshot, output):
+    folder = snapshot(
+        esc_val_ela=[assessment("all", f"{1 + n // 2}-1-2022", IMPAIRED) for n in range(40)],
+        datos_antro=[nutrition_form("all", "2-1-2022", fitted=answer) for answer in (None, "Sí")],
+        esc_val_ela_updates=[change(3), change(30, assessment("all", "9-1-2022", IMPAIRED))],
+    )
+    expected = by_sql(folder, "incremental_rescore").fetchall()
+    assert_rows(incremental_rescore(spark, folder, output), expected)
+    rewritten = spark.read.parquet(f"{output}/current_scores/v000002")
+    assert {row.functional_row_no for row in rewritten.collect()} == {3, 4, 30}
+
+
 def test_a_later_refresh_takes_up_new_changes_and_a_new_snapshot(spark, snapshot, output):
     changes = [change(1, assessment("B", DAY, IMPAIRED)), change(2)]
     forms = [assessment(pid, DAY, IMPAIRED) for pid in "AXY"]
