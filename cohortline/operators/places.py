@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.operators.joins import join_on
-from cohortline.operators.sizes import input_bytes
+from cohortline.operators.sizes import input_bytes, task_bytes
 
 PLACE = "_place"
 MOST_CROWDED_KEYS = 256
@@ -65,7 +65,7 @@ def unless_crowded(rows: DataFrame, partners: DataFrame) -> DataFrame:
 
     Adaptive execution can do that only if both sides of a join are shuffled.
     """
-    if PLACE not in rows.columns:
+    if PLACE not in rows.columns or input_bytes(partners) <= task_bytes(rows.sparkSession):
         return rows
     rule = rows.schema[PLACE].metadata
     return rows.drop(PLACE) if crowded_keys(partners, rule["keys"], rule["buckets"]) else rows

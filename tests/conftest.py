@@ -22,6 +22,7 @@ def spark():
         .config("spark.driver.memory", "6g")
         # Tiny jobs spend their time on compiling code and on starting processes for file modes.
         .config("spark.driver.extraJavaOptions", QUICK_JVM)
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

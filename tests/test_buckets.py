@@ -112,8 +112,9 @@ def test_no_assessment_moves_and_a_hot_day_is_split(spark, snapshot, output, set
 
 
 def test_a_day_crowded_with_nutrition_forms_is_left_to_adaptive_execution(
-    spark, snapshot, output, capsys
+    spark, snapshot, output, settings, capsys
 ):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"})
     forms = [nutrition_form("hot", "1-1-2022", fitted="No")] * 100
     curate(spark, snapshot(esc_val_ela=[assessment("hot", "1-1-2022")], datos_antro=forms), output)
     scored = rescore_curated_visits(spark, output)
