@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortline.llm import arrays, nbsvm
 from cohortline.llm.corpus import broadcast_if_small, keyed_texts, text_of, uniform
 from cohortline.llm.learning import sigmoid
-from cohortline.llm.workers import BATCH_BYTES, batched, share, supply_package
+from cohortline.llm.workers import BATCH_BYTES, batched, brief_shuffles, share, supply_package
 from cohortline.operators.columns import column
 from cohortline.sources.storage import Scratch
 
@@ -140,7 +140,7 @@ def train_quality_classifier(
         .where(F.col("label") == F.col("highest"))
     )
     calibrates = (F.pmod("text_hash", CALIBRATION_ONE_IN) == 0).alias("calibrates")
-    with Scratch() as scratch:
+    with brief_shuffles(docs.sparkSession), Scratch() as scratch:
         known = broadcast_if_small(scratch.store(agreed.drop("highest")))
         labelled = keyed_texts(docs, id_col, text_col).join(known, "doc_id")
         # Stored, so that the corpus is read and joined once for the three passes that follow.
