@@ -67,8 +67,8 @@ def read_delimited(spark: SparkSession, path: str, declared: StructType) -> Data
     Records may end in the Unix or the Windows way, as the first header shows. A file that ends its
     records in the other way fails the check of its header.
 
-    A large file is read by many tasks. Only if its quotes do not pair up, as when an unquoted value
-    holds an inch mark, is it left to one.
+    A large file is read by many tasks. Only if a quoted value has no clear end, because a quote in
+    it is not doubled or the last one is missing, is the file left to one.
     """
     lines = spark.read.text(path, lineSep="\n")
     (header,) = lines.first() or [""]

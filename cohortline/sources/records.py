@@ -1,29 +1,45 @@
 """Finding the records of large delimited files in many tasks, although values hold line breaks.
 
-A line break ends a record if the quotes before it in its file are even in number. So each task
-counts the quotes of its own split, and a prefix scan over the splits gives the parity at the start
-of each. Only *fragments* are shuffled for this: the lines with an odd number of quotes, which alone
-change the parity, and those with too few commas to be a record. All other lines stay in place.
+A line break ends a record unless it lies inside a quoted value. What a line does to that state can
+be told from the line alone: it leaves it, turns it over, or resets it to one side. A plain count of
+quotes would not do, as an unquoted value may hold an inch mark. Such effects compose into one of
+the same kind, so a prefix scan within each split, and then over the splits, gives every line's
+state. Only *fragments* are shuffled for this: the lines that have an effect or are no record by
+themselves. All other lines stay in place.
+
+In the end each record is checked to be one whole record, which proves that a reader who starts at
+the top of the file finds the same ones.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortline.operators.rows import stack
 from cohortline.sources.storage import Scratch, materialise
 
-_VALUE = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
-_WELL_QUOTED = rf"\A{_VALUE}(?:,{_VALUE})*+\r?\z"
+_INSIDE = r'(?:[^"]++|"")*+'
+# Spark reads text that clings to a closing quote, like an unquoted value, up to the next comma.
+_VALUE = rf'(?:"{_INSIDE}"(?:[^\x00-\x20,][^,\n]*+)?+|(?!")[^,\n]*+)'
+_IS_RECORD = rf"\A{_VALUE}(?:,{_VALUE})*+\r?\z"
+# A line that starts outside a quoted value and ends inside one, and the other way round.
+_OPENS = rf'\A(?:{_VALUE},)*+"{_INSIDE}\z'
+_CLOSES = rf'\A{_INSIDE}"(?:,{_VALUE})*+\r?\z'
+_SPLIT = ["file", "split"]
 _LINE = ["file", "number"]
 _RECORD = ["file", "record"]
 
 
 class UnsplittableError(ValueError):
-    """The files differ in their headers, or have quotes that neither open nor close a value."""
+    """The files differ in their headers, or have a quoted value without a clear end."""
 
 
-def _occurrences(character: str) -> Column:
-    return F.octet_length("line") - F.octet_length(F.replace("line", F.lit(character)))
+def _is_fragment(header: str, n_columns: int) -> Column:
+    line = F.col("line")
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    # Most lines have quotes only in pairs, if at all, and are spared the patterns.
+    has_single_quote = F.replace(line, F.lit('""')).contains('"')
+    is_doubtful = has_single_quote & (line.rlike(_CLOSES) | ~line.rlike(_IS_RECORD))
+    return (commas < n_columns - 1) | (line == header) | is_doubtful
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
@@ -36,37 +52,74 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _survey(lines: DataFrame, is_fragment: Column, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """In one scan, what numbers the lines of each split, and the fragments with their records.
+def _before(in_order: WindowSpec) -> WindowSpec:
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _turns_undone() -> Column:
+    """Aggregate: the turns before the last reset, which no longer count. Null without a reset."""
+    return F.max(F.when(F.col("resets"), F.col("turns_before")))
+
+
+def _with_earlier_effect(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add what all earlier lines or splits do together: ``was_reset``, and the ``parity`` since.
 
-    A record is named by the odd lines of its file up to its end. A fragment that lies outside all
-    quotes is a record by itself, and is named by its negated line number.
+    A step that ``resets`` first puts the state outside quotes. Then it ``turns`` it so many times.
     """
+    return (
+        steps.withColumn("turns_before", F.zeroifnull(F.sum("turns").over(_before(in_order))))
+        .withColumn("undone", _turns_undone().over(_before(in_order)))
+        .withColumn("was_reset", F.isnotnull("undone"))
+        .withColumn("parity", (F.col("turns_before") - F.zeroifnull("undone")) % 2)
+    )
+
+
+def _last_start(entry: Column) -> Column:
+    """Aggregate: the last position that starts a record, given the parity at its split's start."""
+    state = F.col("parity") + F.when(F.col("was_reset"), 0).otherwise(entry)
+    return F.max(F.when(state % 2 == 0, F.col("position")))
+
+
+def _splits(surveyed: DataFrame) -> DataFrame:
+    """Each split's ``shift`` from positions to line numbers, ``entry`` parity and ``open_record``.
+
+    A split is summed up for both parities, as its own is known only after the scan over them all.
+    """
+    in_file = Window.partitionBy("file").orderBy("split")
+    summaries = surveyed.groupBy(*_SPLIT).agg(
+        F.min("first").alias("first"),
+        (F.max("last") - F.min("first") + 1).alias("size"),
+        F.bool_or("resets").alias("resets"),
+        (F.sum("turns") - F.zeroifnull(_turns_undone())).alias("turns"),
+        F.array(_last_start(F.lit(0)), _last_start(F.lit(1))).alias("last_starts"),
+    )
+    last_start = F.get("last_starts", F.col("parity").cast("int")) + F.col("shift")
+    return (
+        _with_earlier_effect(summaries, in_file)
+        .withColumn("shift", F.zeroifnull(F.sum("size").over(_before(in_file))) - F.col("first"))
+        .withColumn("open_record", F.max(last_start).over(_before(in_file)))
+        .select(*_SPLIT, "shift", F.col("parity").alias("entry"), "open_record")
+    )
+
+
+def _survey(lines: DataFrame, is_fragment: Column, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """In one scan, the ``_splits`` and the fragments, each with its record's first line number."""
     fragment = (F.when(is_fragment, F.col(name)).alias(name) for name in ("position", "line"))
     ends = F.min("position").alias("first"), F.max("position").alias("last")
+    opens, closes = F.col("line").rlike(_OPENS), F.col("line").rlike(_CLOSES)
+    effect = {"resets": opens != closes, "turns": opens.cast("int")}
     # All other lines of a split have no fragment, and so become one row before the shuffle.
-    surveyed = scratch.store(lines.groupBy("file", "split", *fragment).agg(*ends))
-    surveyed = surveyed.withColumn("odd", F.zeroifnull(_occurrences('"') % 2))
-
-    def before(name: str) -> Column:
-        return F.sum(name).over(Window.partitionBy("file").orderBy("split")) - F.col(name)
-
-    size = (F.max("last") - F.min("first") + 1).alias("size")
-    splits = (
-        surveyed.groupBy("file", "split")
-        .agg(F.min("first").alias("first"), size, F.sum("odd").alias("odd"))
-        .withColumns({"shift": before("size") - F.col("first"), "odd_before": before("odd")})
-        .select("file", "split", "shift", "odd_before")
-    )
-    in_split = Window.partitionBy("file", "split").orderBy("position")
-    odd_so_far, number = F.col("odd_before") + F.col("odd_in_split"), F.expr("position + shift")
-    is_quoted = (odd_so_far % 2 == 1) | (F.col("odd") == 1)
-    record = F.when(is_quoted, odd_so_far + odd_so_far % 2).otherwise(-number)
+    surveyed = scratch.store(lines.groupBy(*_SPLIT, *fragment).agg(*ends).withColumns(effect))
+
+    in_split = Window.partitionBy(*_SPLIT).orderBy("position")
+    surveyed = _with_earlier_effect(surveyed, in_split)
+    splits = _splits(surveyed)
+    own_start = _last_start(F.col("entry")).over(in_split) + F.col("shift")
     fragments = (
         surveyed.where(F.isnotnull("line"))
-        .withColumn("odd_in_split", F.sum("odd").over(in_split))
-        .join(splits, ["file", "split"])
-        .select("file", number.alias("number"), record.alias("record"), "line")
+        .join(splits, _SPLIT)
+        .withColumn("record", F.coalesce(own_start, "open_record"))
+        .select("file", F.expr("position + shift").alias("number"), "record", "line")
     )
     return splits, fragments
 
@@ -84,13 +137,13 @@ def _missed_lines(records: DataFrame) -> DataFrame:
     return records.select(*_RECORD, F.explode(F.array_except(spanned, "numbers")).alias("number"))
 
 
-def _count_missed(records: DataFrame, splits: DataFrame, header: str) -> int:
-    """How many lines ``_missed_lines`` has, once the records are known to be sound."""
+def _check(records: DataFrame, splits: DataFrame, header: str) -> int:
+    """Make sure that the records are sound, and tell how many lines ``_missed_lines`` has."""
     is_header = (F.col("record") == 0) & (F.col("line") == header)
     missed = F.array_max("numbers") - F.array_min("numbers") + 1 - F.array_size("numbers")
     figures = stack([records, splits.select("file")]).agg(
         (F.count_distinct("file") - F.count_if(is_header)).alias("headless"),
-        F.count_if(~F.col("line").rlike(_WELL_QUOTED)).alias("misquoted"),
+        F.count_if(~F.col("line").rlike(_IS_RECORD)).alias("misquoted"),
         F.sum(missed).alias("missed"),
     )
     headless, misquoted, n_missed = figures.first()
@@ -105,13 +158,11 @@ def read_records(spark: SparkSession, path: str, header: str, n_columns: int) ->
     Raises:
         UnsplittableError: if only reading each file from its start can tell its records.
     """
-    lines = _lines(spark, path)
-    is_broken = (_occurrences('"') % 2 == 1) | (_occurrences(",") < n_columns - 1)
-    is_fragment = is_broken | (F.col("line") == header)
+    lines, is_fragment = _lines(spark, path), _is_fragment(header, n_columns)
     with Scratch() as scratch:
         splits, fragments = _survey(lines, is_fragment, scratch)
         records, whole = materialise(_joined(fragments)), lines.where(~is_fragment)
-        if _count_missed(records, splits, header):
+        if _check(records, splits, header):
             # A later scan may split the files differently, so lines are stored to be found again.
             lines = materialise(lines)
             splits, fragments = _survey(lines, is_fragment, scratch)
@@ -119,5 +170,6 @@ def read_records(spark: SparkSession, path: str, header: str, n_columns: int) ->
             numbered = lines.where(~is_fragment).join(materialise(splits), ["file", "split"])
             numbered = numbered.select("file", F.expr("position + shift").alias("number"), "line")
             records = materialise(_joined(stack([fragments, numbered.join(missed, _LINE)])))
+            _check(records, splits, header)
             whole = numbered.join(missed, _LINE, "anti")
     return stack(part.select("line") for part in (whole, records.where(F.col("record") != 0)))

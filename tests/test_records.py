@@ -72,10 +72,36 @@ def test_whole_records_are_not_shuffled(tmp_path, read, capsys):
     assert rows.count() == 2000
 
 
-def test_stray_quotes_leave_the_file_to_one_task(tmp_path, read, caplog):
-    (tmp_path / "one.csv").write_text(HEADER + '\n1,5" tall,a\n2,b,c' * 500)
-    assert_rows(read(), [(1, '5" tall', "a"), (2, "b", "c")] * 500)
+def test_inch_marks_do_not_keep_a_file_from_being_split(tmp_path, read, caplog):
+    lines = '\n1,5" tall,a\n2,b,6"\n3,7","two\nlines"\n4,"a,b,\n",8"'
+    (tmp_path / "one.csv").write_text(HEADER + lines * 500)
+    rows = [(1, '5" tall', "a"), (2, "b", '6"'), (3, '7"', "two\nlines"), (4, "a,b,\n", '8"')]
+    assert_rows(read(), rows * 500)
+    assert not caplog.text
+
+
+def test_any_mix_of_stray_quotes_is_read_as_by_one_task(tmp_path, read, caplog, settings):
+    draw = random.Random(1)
+
+    def written():
+        if draw.random() < 0.5:
+            return draw.choice(["", "a", '5"', 'a"b"', 'a""', ' "a', '"a"b', '"a"b"c'])
+        return cell("".join(draw.choices(['"', ",", "\n", "a", '",', ',"'], k=draw.randint(0, 7))))
+
+    lines = [HEADER, *(f"{n},{written()},{written()}" for n in range(3000))]
+    (tmp_path / "one.csv").write_text("\n".join(lines) + "\n")
+    in_splits = read().collect()
+    settings({"spark.sql.files.maxPartitionBytes": "1m"})
+    assert_rows(in_splits, read())
+    assert len(in_splits) == 3000 and not caplog.text
+
+
+def test_a_value_without_a_clear_end_leaves_the_file_to_one_task(tmp_path, read, caplog, settings):
+    (tmp_path / "one.csv").write_text(HEADER + '\n1,"a\n5"x,b\n2,b,c' * 500)
+    in_splits = read().collect()
     assert "read by one task" in caplog.text
+    settings({"spark.sql.files.maxPartitionBytes": "1m"})
+    assert_rows(in_splits, read())
 
 
 @pytest.mark.parametrize("other", [f"{HEADER}\n1,short\n", "row_no,last,first\n1,a,b\n"])
