@@ -4,12 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.operators.columns import column
+from cohortline.operators.joins import join_on
 from cohortline.sources.storage import materialise
 
 VERDICTS = ("allow", "block")
-# A rule index of up to this many bytes is broadcast; a larger one is joined in salted copies.
+# A rule index of up to this many bytes is broadcast; a larger one is joined by a shuffle.
 BROADCAST_BYTES = 32 << 20
-SALTS = 16
+# In that join the most frequent hash prefixes are salted. Any other has a smaller share of all
+# expressions than one in this many.
+SALTED_PREFIXES = 100_000
+PROBES_PER_SALT = 250_000
 
 _URL = r"(?s)://([^/?#]*)([^?#]*)"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -63,6 +67,23 @@ def _expressions(urls: DataFrame, depths: list[int], lengths: list[int]) -> Data
     )
 
 
+def _salted(probes: DataFrame, index: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``salt``, of which a hash prefix has as many as its expressions need.
+
+    So the URLs under ``com/`` spread over more tasks as they grow, and only their rule is copied.
+    """
+    counts = probes.groupBy("hash_prefix").count().where(F.col("count") > PROBES_PER_SALT)
+    needed = F.ceil(F.col("count") / PROBES_PER_SALT).alias("salts")
+    frequent = counts.orderBy(F.desc("count")).limit(SALTED_PREFIXES).select("hash_prefix", needed)
+    frequent, salts = F.broadcast(materialise(frequent)), F.coalesce("salts", F.lit(1))
+
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        return join_on(rows, frequent, ["hash_prefix"]).withColumn("salt", salt).drop("salts")
+
+    own_salt, every_salt = F.pmod(F.xxhash64("row"), salts), F.sequence(F.lit(0), salts - 1)
+    return with_salt(probes, own_salt), with_salt(index, F.explode(every_salt))
+
+
 def judge_urls(
     pages: DataFrame,
     rules: DataFrame,
@@ -116,8 +137,7 @@ def judge_urls(
     if (index_bytes or 0) <= BROADCAST_BYTES:
         hits = probes.join(F.broadcast(index), "hash_prefix", "left")
     else:
-        copies = index.withColumn("salt", F.explode(F.lit(list(range(SALTS)))))
-        probes = probes.withColumn("salt", F.pmod(F.hash("row"), SALTS))
+        probes, copies = _salted(probes, index)
         hits = probes.join(copies, ["hash_prefix", "salt"], "left")
 
     confirmed = F.when(F.col("digest") == F.col("rule_digest"), F.col("entry"))

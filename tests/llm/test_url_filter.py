@@ -46,6 +46,8 @@ def test_parsing_and_precedence(spark):
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_colliding_hash_prefixes_and_ties_are_settled(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(url_filter, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(url_filter, "PROBES_PER_SALT", 10)
+    monkeypatch.setattr(url_filter, "SALTED_PREFIXES", 20)
     draw = random.Random(0)
 
     def place():
@@ -66,6 +68,16 @@ def test_colliding_hash_prefixes_and_ties_are_settled(spark, monkeypatch, broadc
     assert_rows(judged(spark, pages, rules, prefix_bytes=1, default="block"), expected)
 
 
+def test_frequent_prefixes_are_spread_and_only_their_rules_are_copied(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "PROBES_PER_SALT", 100)
+    prefix = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS hash_prefix"
+    index = small_table(spark, [("hot",), ("1",), ("unasked",)], "hash_prefix string")
+    probes, copies = url_filter._salted(spark.range(15_000).selectExpr("id AS row", prefix), index)
+    shares = [row["count"] for row in probes.groupBy("hash_prefix", "salt").count().collect()]
+    assert sum(shares) == 15_000 and max(shares) < 150
+    assert_rows(copies, [("1", 0), ("unasked", 0), *(("hot", salt) for salt in range(50))])
+
+
 def test_incomplete_rules(spark):
     rules = [(None, "/", "allow"), ("A.org", None, "block")]
     assert_rows(judged(spark, [(1, "x://a.org")], rules), [(1, "a.org", "", "a.org", "block")])
