@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.llm import arrays
@@ -260,3 +260,40 @@ def balance_steps(pieces: DataFrame, *, devices: int = 8, device_tokens: int = 2
         (in_order * _scatter_stride(steps) % max(steps, 1)).cast("long").alias("step"),
         F.least(turn, 2 * devices - 1 - turn).cast("int").alias("device"),
     )
+
+
+def assemble_steps(pieces: DataFrame, schedule: DataFrame, *, pad_id: int = 0) -> DataFrame:
+    """Join packed pieces into what each device reads in each step of ``balance_steps``.
+
+    A device's sequences follow each other by id, each padded to its tier, so a row is no longer
+    than ``device_tokens`` or the longest tier. A device without work in a step has no row.
+
+    Returns:
+        ``step``, ``device``, ``tier``, ``ids`` (little-endian unsigned 32-bit numbers) and, for the
+        attention mask, the ``segments``: each piece's ``doc_id`` and its ``start`` and ``length``
+        among these ids. Padding lies in no segment.
+    """
+
+    def in_order(*fields: Column | str) -> Column:
+        return F.array_sort(F.collect_list(F.struct(*fields))).alias("parts")
+
+    def placed(own: Column, number: Column) -> Column:
+        shift = number * F.col("tier")
+        return F.transform(own, lambda piece: piece.withField("start", piece["start"] + shift))
+
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    pad = F.lit(pad_id.to_bytes(ID_BYTES, "little").hex())
+    padded = F.concat(ids, F.unhex(F.repeat(pad, F.col("padding").cast("int"))))
+    segment = F.struct("doc_id", F.col("offset").alias("start"), "length").alias("segment")
+    sequences = (
+        pieces.groupBy("sequence_id")
+        .agg(in_order("offset", "ids", segment), *(F.max(n).alias(n) for n in ("tier", "padding")))
+        .select("sequence_id", "tier", padded.alias("ids"), F.col("parts.segment").alias("own"))
+    )
+    segments = F.flatten(F.transform("parts.own", placed))
+    return (
+        sequences.join(schedule.select("sequence_id", "step", "device"), "sequence_id")
+        .groupBy("step", "device", "tier")
+        .agg(in_order("sequence_id", "ids", "own"))
+        .select("step", "device", "tier", ids.alias("ids"), segments.alias("segments"))
+    )

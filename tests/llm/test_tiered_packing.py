@@ -11,7 +11,13 @@ from hypothesis import strategies as st
 
 from cohortline.llm import jobs
 from cohortline.llm.packing import assemble_sequences
-from cohortline.llm.tiered_packing import TIERS, balance_steps, pack_in_tiers, plan_windows
+from cohortline.llm.tiered_packing import (
+    TIERS,
+    assemble_steps,
+    balance_steps,
+    pack_in_tiers,
+    plan_windows,
+)
 from cohortline.llm.tokenizing import load_encoder
 from cohortline.operators.rows import small_table
 from tests.llm.support import AWKWARD_TEXTS, documents, prose
@@ -133,6 +139,24 @@ def test_steps_hold_one_tier_and_load_their_devices_evenly(spark):
     assert len({tiers[steps[step][0].sequence_id] for step in range(10)}) == 2
 
 
+def test_a_device_reads_its_sequences_in_order_with_padding_in_no_segment(spark):
+    placed = [(7, 4, 0, 0, None, [5]), (7, 4, 0, 1, 1, [6, 7, 8]), (3, 4, 2, 0, 2, [70000, 1])]
+    placed += [(5, 4, 0, 0, 2, [2, 2, 2, 2]), (9, 8, 0, 0, 2, [*range(8)])]
+    pieces = small_table(
+        spark,
+        [(*place, len(ids), as_bytes(ids), "clash") for *place, ids in placed],
+        "sequence_id long, tier long, padding long, offset long, doc_id long, length long, "
+        "ids binary, step string",
+    )
+    turns = [(3, 1, 0), (7, 1, 0), (5, 1, 1), (9, 0, 0)]
+    schedule = small_table(spark, turns, "sequence_id long, step long, device int")
+    assert sorted(assemble_steps(pieces, schedule, pad_id=300).collect()) == [
+        (0, 0, 8, as_bytes([*range(8)]), [(2, 0, 8)]),
+        (1, 0, 4, as_bytes([70000, 1, 300, 300, 5, 6, 7, 8]), [(2, 0, 2), (None, 4, 1), (1, 5, 3)]),
+        (1, 1, 4, as_bytes([2, 2, 2, 2]), [(2, 0, 4)]),
+    ]
+
+
 def test_tiers_must_hold_something(no_documents, encoder):
     with pytest.raises(ValueError, match="at least one id"):
         pack_in_tiers(no_documents, encoder, tiers=[0, 8])
@@ -141,3 +165,4 @@ def test_tiers_must_hold_something(no_documents, encoder):
 def test_no_documents(no_documents, encoder):
     packed = pack_in_tiers(no_documents, encoder)
     assert packed.isEmpty() and balance_steps(packed).isEmpty()
+    assert assemble_steps(packed, balance_steps(packed)).isEmpty()
