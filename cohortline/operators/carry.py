@@ -20,6 +20,11 @@ FIRST_BLOCK = 4_096
 AFTER_ALL_DAYS = 2**31 - 1
 
 
+def day_order_sql(date_column: str) -> str:
+    """``day_order`` as SQL, which can be stored with a table."""
+    return f"coalesce(unix_date(`{date_column}`), {AFTER_ALL_DAYS})"
+
+
 def day_order(date_column: str) -> Column:
     """A never-null number that orders dates with nulls last."""
     return F.coalesce(F.unix_date(date_column), F.lit(AFTER_ALL_DAYS))

@@ -7,9 +7,12 @@ splits the partition of a hot key over many tasks. Put the side with the hot key
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The limits of a span, both included.
+SPAN = ("since", "until")
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on equally named keys, nulls matching nulls, and keep the left side's key columns.
@@ -33,3 +36,25 @@ def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with no row of ``keys`` in all of its columns."""
     return join_on(rows, keys.distinct(), keys.columns, "anti")
+
+
+def _against_spans(rows: DataFrame, spans: DataFrame, position: Column, how: str) -> DataFrame:
+    theirs = {name: f"_right_{name}" for name in spans.columns}
+    matches = [F.equal_null(key, other) for key, other in theirs.items() if key not in SPAN]
+    is_covered = position.between(*(F.col(theirs[limit]) for limit in SPAN))
+    return rows.join(spans.withColumnsRenamed(theirs), [*matches, is_covered], how)
+
+
+def within_spans(rows: DataFrame, spans: DataFrame, position: Column) -> DataFrame:
+    """The rows whose position some span of their key covers, each once.
+
+    Args:
+        spans: key columns and ``SPAN``. A row is held against all spans of its key, so give a key
+            only a few. One with a null limit covers nothing.
+    """
+    return _against_spans(rows, spans, position, "semi")
+
+
+def outside_spans(rows: DataFrame, spans: DataFrame, position: Column) -> DataFrame:
+    """The rows that ``within_spans`` leaves out."""
+    return _against_spans(rows, spans, position, "anti")

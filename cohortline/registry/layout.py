@@ -1,5 +1,6 @@
 """How stored tables are divided, so that a change reads little and a join moves little."""
 
+from cohortline.operators.carry import day_order_sql
 from cohortline.registry.curation import VISIT_KEYS
 from cohortline.registry.forms import FUNCTIONAL, PATCHED_FORMS, VISIT_FORMS
 from cohortline.registry.views import Registry
@@ -25,3 +26,8 @@ def by_patient(registry: Registry, *further_keys: str) -> Parts:
     """Parts for a table that is looked up by ``pid``, and perhaps by further columns with it."""
     size = registry.size(*(form.table for form in VISIT_FORMS))
     return Parts.hashed(", ".join(["pid", *further_keys]), size)
+
+
+def by_timeline(registry: Registry, *further_keys: str) -> Parts:
+    """Like ``by_patient``, for visits that are looked up by spans of days, undated ones last."""
+    return by_patient(registry, *further_keys)._replace(order=day_order_sql("fecha_visita"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortline.functions.scores import ITEMS
 from cohortline.operators.carry import (
+    AFTER_ALL_DAYS,
     BLOCK,
     FIRST_BLOCK,
     block_of,
@@ -25,13 +26,15 @@ from cohortline.operators.carry import (
 from cohortline.operators.columns import move_columns
 from cohortline.operators.joins import join_on
 from cohortline.operators.places import join_in_place, unless_crowded
-from cohortline.operators.rows import stack
+from cohortline.operators.rows import stack, stack_labelled
 from cohortline.registry.curation import VISIT_KEYS
 from cohortline.sources.storage import materialise
 
 PEG_FLAGS = ("indicacion_peg", "portador_peg")
 PAIR_KEYS = ("functional_row_no", "nutrition_row_no")
 PAIR_ORDER = (*VISIT_KEYS, *PAIR_KEYS)
+# More spans of one patient are joined with their neighbours, and then cover the days between too.
+SPANS_PER_PATIENT = 8
 
 # The ledger holds each flag twice: for a day's first assessment, and for its later ones. Say a
 # patient without a tube has two nutrition forms on a day, one unanswered and then one "yes". The
@@ -72,6 +75,43 @@ def order_sensitive_days(nutrition: DataFrame) -> DataFrame:
     return nutrition.groupBy(*VISIT_KEYS).count().where(F.col("count") > 1).drop("count")
 
 
+def affected_spans(
+    new_assessments: DataFrame, new_nutrition: DataFrame, nutrition: DataFrame
+) -> DataFrame:
+    """The days on which new forms can change the pairs of other assessments.
+
+    A nutrition form reaches from its own day to the one by which later forms have answered again
+    all that it answers. An assessment reaches its own day, and only if that is order-sensitive.
+
+    Args:
+        nutrition: all nutrition forms of the patients concerned, the new ones among them.
+
+    Returns:
+        ``pid``, ``since`` and ``until``, in the numbers of ``day_order``.
+    """
+    forms = {"assessed": visit_days(new_assessments), "new": new_nutrition, "all": nutrition}
+    is_new, day = F.col("source") == "new", F.col("since")
+    later = Window.partitionBy("pid").orderBy(day.desc())
+    counts, reaches = [F.count_if(F.col("source") == name).alias(f"n_{name}") for name in forms], []
+    for flag in PEG_FLAGS:
+        counts.append(F.count(flag).alias(flag))
+        counts.append(F.count_if(is_new & F.isnotnull(flag)).alias(f"new_{flag}"))
+        next_answer = F.min(F.when(F.col(flag) > 0, day))
+        next_answer = next_answer.over(later.rowsBetween(Window.unboundedPreceding, -1))
+        reaches.append(F.when(F.col(f"new_{flag}") > 0, F.nvl(next_answer, F.lit(AFTER_ALL_DAYS))))
+    return (
+        stack_labelled("source", forms)
+        .groupBy("pid", day_order("fecha_visita").alias("since"))
+        .agg(*counts)
+        .withColumn("until", F.greatest(day, *reaches))
+        .where("n_new > 0 OR (n_assessed > 0 AND n_all > 1)")
+        .withColumn("span", F.ntile(SPANS_PER_PATIENT).over(later))
+        .groupBy("pid", "span")
+        .agg(F.min("since").alias("since"), F.max("until").alias("until"))
+        .drop("span")
+    )
+
+
 def _openings(assessments: DataFrame, answers: DataFrame, others: Sequence[DataFrame]) -> DataFrame:
     """The states at the start of each block of nutrition forms, and of each day without any."""
     firsts = assessments.select(*VISIT_KEYS, F.col("functional_row_no").alias(_FIRST_ASSESSMENT))

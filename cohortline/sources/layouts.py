@@ -30,16 +30,19 @@ class Parts(NamedTuple):
     Attributes:
         count: if given, the expression is a 64-bit hash of the key, and the parts are so many equal
             ranges of it. Their files are sorted and indexed by that hash.
+        order: a whole-numbered SQL expression by which the rows of each hashed key are sorted, so
+            that spans of it can be looked up.
     """
 
     name: str
     expression: str
     count: int | None = None
+    order: str | None = None
 
     @classmethod
-    def hashed(cls, by: str, table_bytes: int) -> "Parts":
+    def hashed(cls, by: str, table_bytes: int, order: str | None = None) -> "Parts":
         """Even parts by the hash of some SQL expressions, as many as suit a table of this size."""
-        return cls("hash_part", f"xxhash64({by})", _part_count(table_bytes))
+        return cls("hash_part", f"xxhash64({by})", _part_count(table_bytes), order)
 
     @classmethod
     def hashed_in_runs(cls, number: str, run: int, table_bytes: int) -> "Parts":
@@ -54,11 +57,18 @@ class Parts(NamedTuple):
             return number
         return F.shiftright((F.shiftright(number, 32) + (1 << 31)) * self.count, 32)
 
-    def scans_for(self, keys: DataFrame, stored_rows: int) -> list[skipping.Scan]:
-        """How to find a batch of keys in a table of so many rows."""
+    def index_columns(self) -> dict[str, Column]:
+        """The columns that are stored with the rows of hashed parts, in the order of sorting."""
+        own_order = {skipping.KEY_ORDER: F.expr(self.order).cast("long")} if self.order else {}
+        return {skipping.KEY_HASH: F.expr(self.expression), **own_order}
+
+    def scans_for(
+        self, keys: DataFrame, stored_rows: int, limits: Sequence[str] = ()
+    ) -> list[skipping.Scan]:
+        """How to find a batch of keys, or of their spans, in a table of so many rows."""
         if not self.count:
             return skipping.whole_parts(keys, self.value())
-        return skipping.plan_scans(keys, F.expr(self.expression), self.value(), stored_rows)
+        return skipping.plan_scans(keys, F.expr(self.expression), self.value(), stored_rows, limits)
 
     def are_overfull(self, table_bytes: int) -> bool:
         """Whether these are hashed parts, and too few for a table of this size."""
@@ -113,8 +123,9 @@ def write_files(
         # Unlike a repartition, this spreads the part of a hot key over many tasks.
         rows = rows.hint("rebalance", parts.name)
         if parts.count:
-            rows = rows.withColumn(skipping.KEY_HASH, F.expr(parts.expression))
-            order, options = [skipping.KEY_HASH], skipping.writer_options() | options
+            index = parts.index_columns()
+            rows = rows.withColumns(index)
+            order, options = list(index), skipping.writer_options() | options
 
     # Observed in the stage that writes, where Spark counts a repeated task only once.
     observation, figures = Observation(), {"n_rows": F.count("*"), **(figures or {})}

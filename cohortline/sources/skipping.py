@@ -5,6 +5,9 @@ little. Rows are therefore stored with the hash of their key and in its order, i
 and pages, and the batch's hashes are pushed into the scan. Parquet then drops row groups by their
 statistics and Bloom filters, and pages by their index. Parts are ranges of the hash, so a key falls
 between the bounds of just one page of the whole table, however large that is.
+
+A catch-all key fills many pages, and more as the table grows. So a key's rows can have an order of
+their own, such as by day, and a lookup for spans of that order skips the key's other pages too.
 """
 
 import math
@@ -14,13 +17,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-KEY_HASH = "_key_hash"
+KEY_HASH, KEY_ORDER = "_key_hash", "_key_order"
 ROWS_PER_PAGE = 256
 ROWS_PER_GROUP = 32_768
 # The most keys that are collected and pushed. A larger batch reads its parts whole.
 MOST_KEYS = 250_000
 # The page index is asked about single keys only, which a scan's code can spell out this many of.
 KEYS_PER_SCAN = 256
+# A span takes three comparisons.
+SPANS_PER_SCAN = KEYS_PER_SCAN // 3
 MOST_SCANS = 32
 
 
@@ -31,6 +36,17 @@ class Scan(NamedTuple):
     condition: Column | None = None
 
 
+class _Span(NamedTuple):
+    key_hash: int
+    part: int
+    since: int
+    until: int
+
+    def condition(self) -> str:
+        is_covered = f"{KEY_ORDER} >= {self.since}L AND {KEY_ORDER} <= {self.until}L"
+        return f"({KEY_HASH} = {self.key_hash}L AND {is_covered})"
+
+
 def writer_options() -> dict:
     """The Parquet options for files that are sorted by ``KEY_HASH`` and searched for it."""
     return {
@@ -60,16 +76,46 @@ def whole_parts(keys: DataFrame, part: Column) -> list[Scan]:
     return [Scan({value for (value,) in keys.select(part).distinct().collect()})]
 
 
-def plan_scans(keys: DataFrame, key_hash: Column, part: Column, stored_rows: int) -> list[Scan]:
+def _shares(items: list, size: int) -> list[list]:
+    return [items[at : at + size] for at in range(0, len(items), size)]
+
+
+def _key_scans(keys: list[tuple[int, int]]) -> list[Scan]:
+    size = max(KEYS_PER_SCAN, math.ceil(len(keys) / MOST_SCANS))
+    shares = (zip(*share, strict=True) for share in _shares(keys, size))
+    return [Scan(set(parts), _is_one_of(hashes)) for hashes, parts in shares]
+
+
+def _span_scans(spans: list[_Span]) -> list[Scan]:
+    """Spans that overlap are joined first, since those of one key may end up in two scans."""
+    apart: list[_Span] = []
+    for span in spans:
+        if apart and apart[-1].key_hash == span.key_hash and span.since <= apart[-1].until:
+            apart[-1] = apart[-1]._replace(until=max(apart[-1].until, span.until))
+        else:
+            apart.append(span)
+    return [
+        Scan({span.part for span in share}, F.expr(" OR ".join(map(_Span.condition, share))))
+        for share in _shares(apart, SPANS_PER_SCAN)
+    ]
+
+
+def plan_scans(
+    keys: DataFrame, key_hash: Column, part: Column, stored_rows: int, limits: Sequence[str] = ()
+) -> list[Scan]:
     """Divide a batch's keys among a few scans, each of which opens only its own keys' parts.
 
-    No hash is in two scans, so no row is read twice. A batch with more keys than the table has
-    pages could skip next to nothing, and is not pushed.
+    No row passes the filters of two scans. A batch with more keys than the table has pages could
+    skip next to nothing, and is not pushed.
+
+    Args:
+        limits: the columns of ``keys``, if any, with the lowest and highest ``KEY_ORDER`` wanted.
+            If there are more such spans than the scans can spell out, their keys are read whole.
     """
     most = min(MOST_KEYS, stored_rows // ROWS_PER_PAGE)
-    found = sorted(keys.select(key_hash, part).distinct().take(most + 1)) if most else None
+    found = keys.select(key_hash, part, *limits).distinct().take(most + 1) if most else None
     if found is None or len(found) > most:
         return whole_parts(keys, part)
-    size = max(KEYS_PER_SCAN, math.ceil(len(found) / MOST_SCANS))
-    shares = (zip(*found[at : at + size], strict=True) for at in range(0, len(found), size))
-    return [Scan(set(parts), _is_one_of(hashes)) for hashes, parts in shares]
+    if limits and len(found) <= SPANS_PER_SCAN * MOST_SCANS:
+        return _span_scans(sorted(map(_Span._make, found)))
+    return _key_scans(sorted({row[:2] for row in found}))

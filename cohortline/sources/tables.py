@@ -15,13 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from cohortline.operators.joins import join_on, only_keys
+from cohortline.operators.joins import SPAN, join_on, only_keys, within_spans
 from cohortline.operators.places import without_places
 from cohortline.operators.rows import no_rows, stack
 from cohortline.sources import delimited
 from cohortline.sources.buckets import bucket_count, read_buckets
 from cohortline.sources.layouts import Buckets, Parts, write_files
-from cohortline.sources.skipping import KEY_HASH, Scan
+from cohortline.sources.skipping import KEY_HASH, KEY_ORDER, Scan
 from cohortline.sources.storage import Location, scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -33,6 +33,7 @@ REWRITE_SHARE = 0.25
 _MANIFEST = "_version.json"
 _VERSION_NAME = re.compile(r"v\d{6,}")
 _LAYER, _TOP_LAYER, _CLEARED = "_layer", "_top_layer", "_cleared"
+_INDEX = StructType([StructField(name, LongType()) for name in (KEY_HASH, KEY_ORDER)])
 
 
 def _parts_of(manifest: dict) -> Parts | None:
@@ -110,6 +111,20 @@ class VersionedTable:
             scans = parts.scans_for(keys, _total(manifest, "n_rows"))
         return only_keys(self._content(manifest, scans), keys)
 
+    def lookup_spans(self, spans: DataFrame) -> DataFrame:
+        """Like ``lookup``, for only the rows from ``since`` to ``until`` in their key's order.
+
+        Parquet skips the key's other pages, unless rows have been replaced: what replaced a row may
+        lie outside the span, so the key is then read whole.
+        """
+        manifest, spans = self._required_manifest(), spans.where("since <= until")
+        parts = _parts_of(manifest)
+        if not (parts and parts.order):
+            raise ValueError(f"{self.folder.path} was written without an order within its keys")
+        limits = () if manifest.get("key") else SPAN
+        scans = parts.scans_for(spans, _total(manifest, "n_rows"), limits)
+        return within_spans(self._content(manifest, scans), spans, F.expr(parts.order))
+
     def write(
         self,
         rows: DataFrame,
@@ -271,7 +286,7 @@ class VersionedTable:
         is_filtered = any(scan.condition is not None for scan in scans or [])
         if marks:
             schema.add(_CLEARED, "boolean").add(_LAYER, "long")
-        stored = StructType([*schema, StructField(KEY_HASH, LongType())]) if is_filtered else schema
+        stored = StructType([*schema, *_INDEX]) if is_filtered else schema
         options = delimited.READ_OPTIONS if manifest["format"] == "csv" else {}
         reader = spark.read.format(manifest["format"]).options(**options).schema(stored)
         found = []
@@ -280,7 +295,7 @@ class VersionedTable:
                 rows = reader.load(paths)
                 if marks:
                     rows = rows.withColumn(_LAYER, _layer_number(manifest))
-                found.append(rows.where(condition).drop(KEY_HASH) if is_filtered else rows)
+                found.append(rows.where(condition).drop(*_INDEX.names) if is_filtered else rows)
         return without_places(stack(found) if found else no_rows(spark, schema))
 
     def _overlay(self, manifest: dict, layers: list[str], scans: list | None = None) -> DataFrame:

@@ -8,19 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.functions.scores import ITEMS, SCORES
-from cohortline.operators.carry import AFTER_ALL_DAYS, day_order
-from cohortline.operators.joins import join_on, only_keys, without_keys
+from cohortline.operators.carry import day_order
+from cohortline.operators.joins import outside_spans, without_keys
 from cohortline.operators.rows import in_year, stack, stack_labelled
 from cohortline.registry import Registry, cohorts
 from cohortline.registry.curation import VISIT_KEYS
 from cohortline.registry.forms import FUNCTIONAL, NUTRITION, PATIENTS, VISIT_FORMS
-from cohortline.registry.layout import by_patient
+from cohortline.registry.layout import by_patient, by_timeline
 from cohortline.registry.scoring import with_scores
 from cohortline.registry.timeline import (
     PAIR_KEYS,
     PEG_FLAGS,
+    affected_spans,
     assessments_with_peg_state,
-    order_sensitive_days,
     peg_answers,
 )
 from cohortline.sources.storage import Scratch, materialised
@@ -123,24 +123,17 @@ def _forms_to_rescore(
 ) -> tuple[DataFrame, DataFrame]:
     """The assessments whose scores the new forms can change, and their patients' nutrition forms.
 
-    A nutrition form reaches forward from its day. An assessment reaches its own day at most, and
-    mostly nothing, so the stored assessments of a catch-all patient are seldom read.
+    Stored assessments are read only for the days that the new forms reach, so a catch-all patient
+    costs a batch what changes, and not their whole history.
     """
-
-    def stored(table: str, patients: DataFrame) -> DataFrame:
-        return seen.lookup(patients.select("pid", F.lit(table).alias("form_table")))
-
-    day, is_nutrition = day_order("fecha_visita"), F.col("form_table") == NUTRITION.table
-    answers, assessed = scratch.store(stored(NUTRITION.table, new)), new.where(~is_nutrition)
-    reaching = stack([new.where(is_nutrition), only_keys(assessed, order_sensitive_days(answers))])
-    last_day = F.when(is_nutrition, AFTER_ALL_DAYS).otherwise(day)
-    reach = reaching.groupBy("pid").agg(F.min(day).alias("since"), F.max(last_day).alias("until"))
-    sources = {"stored": stored(FUNCTIONAL.table, reach), "new": assessed}
+    is_nutrition = F.col("form_table") == NUTRITION.table
+    patients = new.select("pid", F.lit(NUTRITION.table).alias("form_table"))
+    answers, assessed = scratch.store(seen.lookup(patients)), new.where(~is_nutrition)
+    spans = scratch.store(affected_spans(assessed, new.where(is_nutrition), answers))
+    reached = seen.lookup_spans(spans.withColumn("form_table", F.lit(FUNCTIONAL.table)))
     # The new assessments are stored already, so those within reach would otherwise come twice.
-    source = F.when(day.between(F.col("since"), F.col("until")), "stored").otherwise("new")
-    offered = join_on(stack_labelled("source", sources), reach, ["pid"])
-    due = offered.where(F.col("source") == source).select("row_no", *VISIT_KEYS, *ITEMS)
-    return scratch.store(due), answers
+    due = stack([reached, outside_spans(assessed, spans, day_order("fecha_visita"))])
+    return scratch.store(due.select("row_no", *VISIT_KEYS, *ITEMS)), answers
 
 
 def stream_scored_visits(
@@ -151,7 +144,7 @@ def stream_scored_visits(
     Each batch replaces only those scored rows of its patients that it can affect.
     """
     job = StreamJob(spark, snapshot_dir, output_dir, feed)
-    seen = job.store.table("scoring_inputs", by_patient(job.snapshot, "form_table"))
+    seen = job.store.table("scoring_inputs", by_timeline(job.snapshot, "form_table"))
     scores = job.store.table("live_scored_visits", by_patient(job.snapshot))
 
     def rescore(arrived: Registry, batch_no: int) -> None:

@@ -66,14 +66,19 @@ def output(tmp_path):
 @pytest.fixture
 def opened_parts(monkeypatch):
     """For every lookup in a stored table, the names of the parts whose files it reads."""
-    lookup, opened = VersionedTable.lookup, []
+    opened = []
 
-    def recording(table, keys):
-        rows = lookup(table, keys)
-        opened.append({Path(f).parent.name for f in rows.inputFiles() if table.folder.path in f})
-        return rows
+    def recorded(lookup):
+        def recording(table, keys):
+            rows = lookup(table, keys)
+            own = (file for file in rows.inputFiles() if table.folder.path in file)
+            opened.append({Path(file).parent.name for file in own})
+            return rows
 
-    monkeypatch.setattr(VersionedTable, "lookup", recording)
+        return recording
+
+    for name in ("lookup", "lookup_spans"):
+        monkeypatch.setattr(VersionedTable, name, recorded(getattr(VersionedTable, name)))
     return opened
 
 

@@ -91,6 +91,52 @@ def test_odd_keys_are_found_once_however_they_are_divided(spark, output, monkeyp
     assert table.lookup(keys.limit(0)).isEmpty()
 
 
+def daily_visits(spark, days):
+    """Every day, ten visits of a catch-all patient and twenty of others, in no order."""
+    pid = F.when(F.col("id") % 3 == 0, "catch-all").otherwise(F.expr("string(id div 8)"))
+    return spark.range(30 * days).select(pid.alias("pid"), F.expr(f"id div 3 % {days} AS day"))
+
+
+def spans(spark, rows):
+    return small_table(spark, rows, "pid string, since int, until int")
+
+
+def test_a_month_of_a_catch_all_patient_costs_the_same_in_a_longer_history(spark, output, scanned):
+    for days in (1_000, 10_000):
+        table = Store(spark, output).table(f"days_{days}", Parts.hashed("pid", 0, order="day"))
+        table.write(daily_visits(spark, days))
+        table.append(small_table(spark, [("catch-all", 510)], "pid string, day long"))
+        rows, rows_read = scanned(table.lookup_spans(spans(spark, [("catch-all", 500, 529)])))
+        assert sorted(row.day for row in rows) == sorted([*range(500, 530)] * 10 + [510])
+        # Beyond the span's rows: a page at each of its ends, and the two shared with other keys.
+        assert rows_read <= len(rows) + 4 * skipping.ROWS_PER_PAGE
+
+
+@pytest.mark.parametrize("limit", [{}, {"MOST_SCANS": 1}, {"MOST_KEYS": 1}], ids=str)
+def test_odd_spans_give_each_row_once(spark, output, monkeypatch, limit):
+    for name, value in ({"ROWS_PER_PAGE": 2, "SPANS_PER_SCAN": 1} | limit).items():
+        monkeypatch.setattr(skipping, name, value)
+    rows = [(pid, day) for pid in (None, "", "A", "unasked") for day in (None, 3, *range(-3, 9))]
+    table = Store(spark, output).table("t", Parts.hashed("pid", 0, order="day"))
+    table.write(small_table(spark, rows, "pid string, day int"))
+    overlapping = [("A", -2, 3), ("A", -2, 3), ("A", 0, 1), ("A", 3, 4), ("A", 7, 7)]
+    covering_nothing = [("", 5, 4), ("", None, 4), ("", 1, None), ("unknown", 0, 9)]
+    asked = spans(spark, [*overlapping, *covering_nothing, (None, 8, 99)])
+    days = [-2, -1, 0, 1, 2, 3, 3, 4, 7]
+    assert_rows(table.lookup_spans(asked), [(None, 8), *(("A", day) for day in days)])
+    assert table.lookup_spans(asked.limit(0)).isEmpty()
+
+
+def test_a_row_that_was_moved_out_of_a_span_stays_out(spark, output):
+    table = Store(spark, output).table("t", Parts.hashed("pid", 0, order="day"))
+    table.write(daily_visits(spark, 100))
+    table.replace(small_table(spark, [("catch-all", 70)], "pid string, day long"), ["pid"])
+    assert table.lookup_spans(spans(spark, [("catch-all", 0, 69)])).isEmpty()
+    assert_rows(table.lookup_spans(spans(spark, [("catch-all", 0, 70)])), [("catch-all", 70)])
+    with pytest.raises(ValueError, match="without an order"):
+        stored_visits(spark, output, 10).lookup_spans(spans(spark, [("A", 0, 1)]))
+
+
 def part_sizes(table):
     sizes = {}
     for folder in map(Path, table.current_folders()):
