@@ -30,16 +30,20 @@ def for_every_field(counts: DataFrame, tables: Mapping[str, DataFrame]) -> DataF
     return fields.join(counts, ["form_table", "field"], "left").fillna(0)
 
 
-def store_raw_tables(source: Registry, names: Sequence[str], store: Store) -> dict[str, DataFrame]:
+def store_raw_tables(
+    source: Registry, names: Sequence[str], store: Store, *, in_buckets: bool = True
+) -> dict[str, DataFrame]:
     """Publish raw tables under the snapshot's date, once all have been found with their columns.
 
-    The forms that patches apply to are stored in buckets by id, so no later job moves them for it.
+    Args:
+        in_buckets: whether to store the forms that patches apply to in buckets by id, so that no
+            later job moves them for it. That shuffles them whole, which a single run never regains.
     """
     source.open(*names)
 
     def publish(name: str) -> DataFrame:
-        table = store.table(f"{source.period.snapshot}/{name}", BUCKETS.get(name))
-        return table.write(source.raw(name))
+        layout = BUCKETS.get(name) if in_buckets else None
+        return store.table(f"{source.period.snapshot}/{name}", layout).write(source.raw(name))
 
     return for_each(source.spark, names, publish)
 

@@ -36,8 +36,8 @@ def source_to_reports(
     that cannot apply are reported and skipped, or stop the run if ``strict`` is set. Returns the
     rows of the diagnosis, first-visit and Kennedy reports, as read back from their files.
     """
-    store = Store(spark, output_dir)
-    store_raw_tables(Registry(spark, snapshot_dir, period), SNAPSHOT_TABLES, store)
+    delivery, store = Registry(spark, snapshot_dir, period), Store(spark, output_dir)
+    store_raw_tables(delivery, SNAPSHOT_TABLES, store, in_buckets=False)
     loaded = Registry(spark, f"{store.folder.path}/{period.snapshot}", period)
     publish_registry(loaded, store, year, strict=strict)
     curated = map(store.read, ("curate_clinical", "visit_spine", "curate_patients"))

@@ -38,18 +38,19 @@ READ_OPTIONS = {
 }
 
 
-def write_delimited(rows: DataFrame, path: str) -> None:
-    """Write rows to a new folder of text files, each with a header."""
-    rows.write.options(**WRITE_OPTIONS).csv(path)
+def write_delimited(rows: DataFrame, path: str, compression: str | None = None) -> None:
+    """Write rows to a new folder of text files, each with a header, plain or such as ``gzip``."""
+    rows.write.options(**WRITE_OPTIONS).csv(path, compression=compression)
 
 
 def _has_large_file(lines: DataFrame, path: str) -> bool:
-    """Whether some file is larger than what the session gives one task to read."""
+    """Whether some file is larger than what the session gives one task to read, and can be cut."""
     spark = lines.sparkSession
     split_bytes = bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
     if input_bytes(lines) <= split_bytes:
         return False
-    return not spark.read.format("binaryFile").load(path).where(f"length > {split_bytes}").isEmpty()
+    files = spark.read.format("binaryFile").load(path)
+    return not files.where(f"length > {split_bytes} AND NOT endswith(path, '.gz')").isEmpty()
 
 
 def _read_in_splits(spark: SparkSession, path: str, header: str, schema: StructType) -> DataFrame:

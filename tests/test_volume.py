@@ -10,8 +10,12 @@ from cohortline.operators import sieve
 from cohortline.operators.patches import patch_cells
 from cohortline.operators.rows import small_table
 from cohortline.plans.withdrawal import withdraw_published_patients
+from cohortline.plans.workflows import source_to_reports
 from cohortline.registry import Registry, timeline
+from cohortline.registry.cohorts import STANDARD_REPORTS
 from cohortline.registry.scoring import score_visits
+from cohortline.sources.delimited import write_delimited
+from cohortline.sources.schemas import SNAPSHOT_TABLES
 from cohortline.sources.storage import materialise
 from cohortline.sources.tables import Store
 from tests.support import assert_rows, assessment, by_sql, nutrition_form
@@ -96,3 +100,19 @@ def test_a_withdrawal_stores_raw_forms_compactly_and_unshuffled(
     files = [file for file in stored_files(Store(spark, output), "datos_antro") if file.num_rows]
     assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
     assert not any("_place" in file.schema.to_arrow_schema().names for file in files)
+
+
+def test_a_gzipped_delivery_is_loaded_without_a_shuffle(
+    spark, odd_snapshot, tmp_path, output, large_tables
+):
+    registry = Registry(spark, odd_snapshot)
+    for name in SNAPSHOT_TABLES:
+        write_delimited(registry.raw(name), f"{tmp_path}/delivery/{name}.csv", "gzip")
+    assert {file.suffix for file in tmp_path.glob("delivery/*/part-*")} == {".gz"}
+    reports = source_to_reports(spark, f"{tmp_path}/delivery", output)
+    expected = [(n, *row) for n in STANDARD_REPORTS for row in by_sql(odd_snapshot, n).fetchall()]
+    assert_rows(reports, expected)
+    loaded = Store(spark, f"{output}/2023-02-24")
+    for name in SNAPSHOT_TABLES:
+        assert_rows(loaded.read(name), registry.raw(name))
+        assert loaded.table(name).read_in_place().columns == registry.raw(name).columns
