@@ -117,17 +117,23 @@ def affected_spans(
         next_answer = F.min(F.when(F.col(flag) > 0, day))
         next_answer = next_answer.over(later.rowsBetween(Window.unboundedPreceding, -1))
         reaches.append(F.when(F.col(f"new_{flag}") > 0, F.nvl(next_answer, F.lit(AFTER_ALL_DAYS))))
-    return (
-        stack_labelled("source", forms)
-        .groupBy("pid", day_order("fecha_visita").alias("since"))
-        .agg(*counts)
-        .withColumn("until", F.greatest(day, *reaches))
-        .where("n_new > 0 OR (n_assessed > 0 AND n_all > 1)")
-        .withColumn("span", F.ntile(SPANS_PER_PATIENT).over(later))
-        .groupBy("pid", "span")
-        .agg(F.min("since").alias("since"), F.max("until").alias("until"))
-        .drop("span")
-    )
+
+    def spans_of(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("pid", day_order("fecha_visita").alias("since"))
+            .agg(*counts)
+            .withColumn("until", F.greatest(day, *reaches))
+            .where("n_new > 0 OR (n_assessed > 0 AND n_all > 1)")
+            .withColumn("span", F.ntile(SPANS_PER_PATIENT).over(later))
+            .groupBy("pid", "span")
+            .agg(F.min("since").alias("since"), F.max("until").alias("until"))
+            .drop("span")
+        )
+
+    # A long history is reduced to days before it meets in one task. A short one is shuffled once.
+    rows = stack_labelled("source", forms).select("source", *VISIT_KEYS, *PEG_FLAGS)
+    is_long = _has_long_history(new_assessments, nutrition)
+    return stack(map(spans_of, [rows.where(is_long), rows.where(~is_long).repartition("pid")]))
 
 
 def _openings(assessments: DataFrame, answers: DataFrame, others: Sequence[DataFrame]) -> DataFrame:

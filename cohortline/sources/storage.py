@@ -169,7 +169,9 @@ def scratch_stage() -> Iterator[None]:
 
 
 @contextmanager
-def materialised(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+def materialised(
+    rows: DataFrame, reader: SparkSession | None = None, **parquet_options
+) -> Iterator[DataFrame]:
     """Like ``materialise``, but the table goes after the block, as a long-running job needs.
 
     Args:
@@ -177,7 +179,7 @@ def materialised(rows: DataFrame, reader: SparkSession | None = None) -> Iterato
     """
     folder = scratch_folder(reader or rows.sparkSession)
     try:
-        yield store_in(folder, rows)
+        yield store_in(folder, rows, **parquet_options)
     finally:
         folder.remove()
 
@@ -185,13 +187,13 @@ def materialised(rows: DataFrame, reader: SparkSession | None = None) -> Iterato
 class Scratch(ExitStack):
     """A block whose intermediate tables all go when it ends, each in ``max_files`` at most."""
 
-    def __init__(self, max_files: int | None = None):
+    def __init__(self, max_files: int | None = None, **parquet_options):
         super().__init__()
-        self.max_files = max_files
+        self.max_files, self._options = max_files, parquet_options
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Like ``materialise``, for the length of the block."""
-        return self.enter_context(materialised(in_few_files(rows, self.max_files)))
+        return self.enter_context(materialised(in_few_files(rows, self.max_files), **self._options))
 
 
 @contextmanager

@@ -305,8 +305,12 @@ class VersionedTable:
         bottom = self._load(manifest, layers[:1], scans, marks=True).drop(_LAYER)
         amendments = self._load(manifest, layers[1:], scans, marks=True)
         top = amendments.groupBy(*manifest["key"]).agg(F.max(_LAYER).alias(_TOP_LAYER))
-        layered = join_on(stack([bottom, amendments]), top, manifest["key"])
-        return layered.where(F.equal_null(_LAYER, _TOP_LAYER)).drop(_LAYER, _TOP_LAYER)
+        between = self._load(manifest, layers[1:-1], scans, marks=True)
+        layered = join_on(stack([bottom, between]), top, manifest["key"])
+        # Nothing can have replaced the rows of the last amendment, so they stay out of the join.
+        last = self._load(manifest, layers[1:][-1:], scans, marks=True)
+        kept = layered.where(F.equal_null(_LAYER, _TOP_LAYER))
+        return stack([kept, last]).drop(_LAYER, _TOP_LAYER)
 
     def _content(self, manifest: dict, scans: list[Scan] | None = None) -> DataFrame:
         """The rows that some scans find, or all. Only parts that have amendments cost a join."""

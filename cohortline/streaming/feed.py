@@ -15,11 +15,13 @@ from pyspark.sql.types import StructType
 
 from cohortline.concurrency import for_each
 from cohortline.operators.rows import no_rows, stack
+from cohortline.operators.sieve import is_worth_sieving
+from cohortline.operators.sizes import input_bytes
 from cohortline.registry import Registry
 from cohortline.registry.forms import PATCHED_FORMS
 from cohortline.registry.views import SnapshotMismatchError
 from cohortline.sources.layouts import Parts
-from cohortline.sources.schemas import SCHEMAS
+from cohortline.sources.schemas import AUDIT_COLUMNS, SCHEMAS
 from cohortline.sources.snapshot import conform, read_as_stored
 from cohortline.sources.storage import Scratch, materialised
 from cohortline.sources.tables import Store, VersionedTable
@@ -97,7 +99,8 @@ class StreamJob:
         """Like ``each_batch``, but ``handle`` gets a registry in which ``tables`` hold the batch.
 
         The stream itself then has no join and no state, where a hot key would fill one task. All
-        work is done in ordinary jobs, in which adaptive execution splits such keys.
+        work is done in ordinary jobs, in which adaptive execution splits such keys. The batch is
+        stored for them without what curation never reads: audit times, and ids that take no patch.
         """
         patched = [form.table for form in PATCHED_FORMS if form.table in tables]
         patches = self._indexed_patches() if patched else None
@@ -105,14 +108,16 @@ class StreamJob:
         def unpack(batch: DataFrame, batch_no: int) -> None:
             with materialised(batch, reader=self.spark) as forms, Scratch() as scratch:
                 raw = {t: forms.where(F.isnotnull(t)).select(f"{t}.*") for t in tables}
-                if patches:
+                if patches and not self._outweighs_patches(forms):
                     ids = stack(raw[table].select("id") for table in patched)
                     raw["patches"] = scratch.store(patches.lookup(ids))
                 handle(self.snapshot.with_tables(raw), batch_no)
 
-        streams = for_each(self.spark, tables, self._stream)
-        packed = stack(rows.select(F.struct("*").alias(t)) for t, rows in streams.items())
-        return self.each_batch(name, packed, unpack)
+        def pack(table: str) -> DataFrame:
+            unread = AUDIT_COLUMNS if table in patched else ("id", *AUDIT_COLUMNS)
+            return self._stream(table).drop(*unread).select(F.struct("*").alias(table))
+
+        return self.each_batch(name, stack(for_each(self.spark, tables, pack).values()), unpack)
 
     def start_from(
         self, table: VersionedTable, source: str, write: Callable[[DataFrame, dict], object]
@@ -146,6 +151,10 @@ class StreamJob:
             table.write(self.snapshot.raw("patches"), properties=origin)
         return table
 
+    def _outweighs_patches(self, forms: DataFrame) -> bool:
+        """Whether shuffling a batch's ids for a lookup would cost more than reading all patches."""
+        return is_worth_sieving(forms) and input_bytes(forms) > self.snapshot.size("patches")
+
     def _stream(self, table: str) -> DataFrame:
         if self.feed.inbox_dir:
             path, files_per_batch = f"{self.feed.inbox_dir}/{table}", self.feed.files_per_batch

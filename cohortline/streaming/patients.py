@@ -23,6 +23,7 @@ from cohortline.registry.timeline import (
     assessments_with_peg_state,
     peg_answers,
 )
+from cohortline.sources.layouts import COMPACT_PARQUET
 from cohortline.sources.storage import Scratch, materialised
 from cohortline.sources.tables import VersionedTable
 from cohortline.streaming.feed import REPLAY, Feed, StreamJob
@@ -119,7 +120,7 @@ def stream_peg_state(
 
 
 def _forms_to_rescore(
-    seen: VersionedTable, new: DataFrame, scratch: Scratch
+    seen: VersionedTable, new: DataFrame, batch_no: int, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
     """The assessments whose scores the new forms can change, and their patients' nutrition forms.
 
@@ -132,7 +133,11 @@ def _forms_to_rescore(
     spans = scratch.store(affected_spans(assessed, new.where(is_nutrition), answers))
     reached = seen.lookup_spans(spans.withColumn("form_table", F.lit(FUNCTIONAL.table)))
     # The new assessments are stored already, so those within reach would otherwise come twice.
-    due = stack([reached, outside_spans(assessed, spans, day_order("fecha_visita"))])
+    # Their batch's number tells them without a join, unless the table was stored without any.
+    if "batch_no" in reached.columns:
+        due = stack([reached.where(~F.equal_null("batch_no", F.lit(batch_no))), assessed])
+    else:
+        due = stack([reached, outside_spans(assessed, spans, day_order("fecha_visita"))])
     return scratch.store(due.select("row_no", *VISIT_KEYS, *ITEMS)), answers
 
 
@@ -152,11 +157,12 @@ def stream_scored_visits(
             FUNCTIONAL.table: arrived.functional.select("row_no", *VISIT_KEYS, *ITEMS),
             NUTRITION.table: peg_answers(arrived.nutrition),
         }
-        new = stack_labelled("form_table", inputs)
+        new = stack_labelled("form_table", inputs).withColumn("batch_no", F.lit(batch_no))
         if seen.properties().get("last_batch") != batch_no:
             new = seen.append(new, {"last_batch": batch_no})
-        with Scratch() as scratch:
-            pairs = assessments_with_peg_state(*_forms_to_rescore(seen, new, scratch))
+        with Scratch(**COMPACT_PARQUET) as scratch:
+            forms = _forms_to_rescore(seen, new, batch_no, scratch)
+            pairs = assessments_with_peg_state(*forms, stored=True)
             shown = (*PAIR_KEYS, *VISIT_KEYS, *PEG_FLAGS, *SCORES, "kings_visit", "mitos")
             scores.replace(with_scores(pairs).select(*shown), ["pid", "functional_row_no"])
 

@@ -18,7 +18,9 @@ from cohortline.sources.delimited import write_delimited
 from cohortline.sources.schemas import SNAPSHOT_TABLES
 from cohortline.sources.storage import materialise
 from cohortline.sources.tables import Store
-from tests.support import assert_rows, assessment, by_sql, nutrition_form
+from cohortline.streaming import feed
+from cohortline.streaming.patients import stream_scored_visits
+from tests.support import assert_rows, assessment, by_sql, nutrition_form, stopped_at
 
 
 @pytest.fixture
@@ -116,3 +118,34 @@ def test_a_gzipped_delivery_is_loaded_without_a_shuffle(
     for name in SNAPSHOT_TABLES:
         assert_rows(loaded.read(name), registry.raw(name))
         assert loaded.table(name).read_in_place().columns == registry.raw(name).columns
+
+
+def test_the_spans_of_short_histories_take_one_shuffle(spark, snapshot):
+    registry = Registry(spark, snapshot(**random_visits([str(n // 9) for n in range(450)])))
+    assessed, answers = materialise(registry.functional), materialise(registry.nutrition)
+    spans = timeline.affected_spans(assessed, answers.where("row_no <= 100"), answers)
+    assert rows_shuffled(spans) == 1_000
+
+
+def test_the_rows_of_the_last_amendment_are_read_without_a_shuffle(spark, output, large_tables):
+    table = Store(spark, output).table("t")
+    table.write(spark.range(3).selectExpr("id AS key", "-1L AS n"))
+    table.replace(spark.range(2).selectExpr("id AS key", "-2L AS n"), ["key"])
+    table.replace(spark.range(0, 1_000, 1, 2).selectExpr("0L AS key", "id AS n"), ["key"])
+    assert rows_shuffled(table.read()) < 20
+    assert_rows(table.read(), [(2, -1), (1, -2), *((0, n) for n in range(1_000))])
+
+
+def test_large_batches_of_long_and_short_histories_score_every_pair_once(
+    spark, snapshot, output, large_tables, monkeypatch
+):
+    monkeypatch.setattr(timeline, "LONG_HISTORY", 128)
+    monkeypatch.setattr(feed, "SMALL_PATCH_BYTES", 0)
+    visits = random_visits(["catch-all", "-"] * 150 + [str(n % 50) for n in range(450)])
+    visits["datos_antro"].append(nutrition_form("7", "1-1-2022", id="f"))
+    patch = {"form_table": "datos_antro", "id": "f", "field": "pid", "new_value": "catch-all"}
+    folder = snapshot(**visits, patches=[patch])
+    with stopped_at("live_scored_visits/v000002"):
+        stream_scored_visits(spark, folder, output)
+    scores = stream_scored_visits(spark, folder, output)
+    assert_rows(scores, by_sql(folder, "stream_scored_visits").fetchall())
